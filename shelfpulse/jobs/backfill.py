@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.jobs.progress import Progress
+from shelfpulse.jobs.progress import Progress, stamped
 from shelfpulse.operators.history import report_history
 from shelfpulse.params import ReportParams, weekly_dates
 from shelfpulse.sources.frames import settings_frame
@@ -30,13 +30,12 @@ HISTORY_SCHEMA = columns(
     eligible=INT,
     verdict=TEXT,
     group_verdict=TEXT,
-    batch=LONG,
 )
 _DATES = columns(report_date=DAY)
 
 
 def _open(spark: SparkSession, output: str) -> tuple[PartitionedTable, Progress]:
-    history = PartitionedTable(spark, f"{output}/history", HISTORY_SCHEMA, _DATES.names)
+    history = PartitionedTable(spark, f"{output}/history", stamped(HISTORY_SCHEMA), _DATES.names)
     return history, Progress(spark, f"{output}/history_progress", _DATES, _DATES.names)
 
 
@@ -75,8 +74,8 @@ def backfill_reports(
 
     for start in range(0, len(pending), weeks_per_batch):
         report_dates = pending[start : start + weeks_per_batch]
-        batch = progress.next_batch()
+        batch = progress.begin()
         rows = report_history(tables, params, [runs[report_date] for report_date in report_dates])
-        history.replace_partitions(rows.withColumn("batch", F.lit(batch)))
+        history.replace_partitions(batch.stamp(rows))
         progress.commit(dates_frame(report_dates), batch)
     return read_history(spark, output).where(asked_for)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import total, totals
 from shelfpulse.functions.text import clean_code
-from shelfpulse.jobs.progress import Progress
+from shelfpulse.jobs.progress import Progress, stamped
 from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
@@ -42,7 +42,7 @@ class FunnelStore:
     _UNIT = ("loaded_at", "dt")
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = extended(SCHEMAS["funnel_daily"], batch=LONG)
+        schema = stamped(SCHEMAS["funnel_daily"])
         loads = columns(loaded_at=TIME, dt=DAY, row_count=LONG)
         self._table = PartitionedTable(spark, f"{output}/funnel", schema, ["dt", "batch"])
         self._quarantine = PartitionedTable(spark, f"{output}/funnel_quarantine", extended(schema, reason=TEXT), ["batch"])
@@ -56,10 +56,9 @@ class FunnelStore:
         pending = broadcast_if_small(lookup(offered, known, self._UNIT, "left_anti", match_nulls=True, where=complete))
         if pending.isEmpty():
             return
-        batch = self._progress.next_batch()
+        batch = self._progress.begin()
         rows = lookup(funnel, pending, self._UNIT, "left_semi", match_nulls=True)
-        stamped = rows.withColumns({"batch": F.lit(batch), "reason": _missing("dt", "listing_id")})
-        _store(stamped, self._table, self._quarantine)
+        _store(batch.stamp(rows).withColumn("reason", _missing("dt", "listing_id")), self._table, self._quarantine)
         self._progress.commit(pending, batch)
 
     def stored(self) -> DataFrame:
@@ -90,15 +89,15 @@ class StockStore:
     _UNIT = columns(marketplace=TEXT, dt=DAY)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = extended(SCHEMAS["stock_daily"], batch=LONG)
+        schema = stamped(SCHEMAS["stock_daily"])
         self._table = PartitionedTable(spark, f"{output}/stock", schema, self._UNIT.names)
         self._quarantine = PartitionedTable(spark, f"{output}/stock_quarantine", extended(schema, reason=TEXT), ["batch"])
         self._progress = Progress(spark, f"{output}/stock_progress", self._UNIT, self._UNIT.names)
 
     def ingest(self, stock: DataFrame) -> None:
         """Replace the snapshots that ``stock`` holds, rejected rows included, and leave all others alone."""
-        batch = self._progress.next_batch()
-        cleaned = stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size"), "batch": F.lit(batch)})
+        batch = self._progress.begin()
+        cleaned = batch.stamp(stock).withColumns({"item_id": clean_code("item_id"), "size": clean_code("size")})
         reason = F.coalesce(_missing("dt", "item_id"), F.when(F.col("item_id") == "", "empty item_id"))
         _store(cleaned.withColumn("reason", reason), self._table, self._quarantine)
         self._progress.commit(stock.select(*self._UNIT.names).distinct(), batch)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +15,45 @@ from shelfpulse.sources.schemas import LONG, extended
 from shelfpulse.sources.stores import VersionedTable
 
 
+class Batch(NamedTuple):
+    """One try at a piece of work. A retry has the same ``number``, and so replaces what the last try left."""
+
+    number: int
+    attempt: int
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"batch": F.lit(self.number), "attempt": F.lit(self.attempt)})
+
+
+def stamped(schema: StructType) -> StructType:
+    """``schema`` with the columns that :meth:`Batch.stamp` adds."""
+    return extended(schema, batch=LONG, attempt=LONG)
+
+
 class Progress:
-    """For each unit of work, such as a load or a report date, the ``batch`` that wrote it completely.
+    """For each unit of work, such as a load or a report date, the attempt that wrote it completely.
 
-    A job stamps its rows with a batch number and commits the units last. Rows count only if their stamp is
-    the committed one, so neither an interrupted batch nor a superseded one shows.
+    A job stamps its rows, writes them, and commits the units last. Rows count only if their stamp is the
+    committed one, so neither an interrupted attempt nor a superseded one shows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> None:
-        self._table = VersionedTable(spark, path, extended(schema, batch=LONG), unit)
+        self._table = VersionedTable(spark, path, extended(schema, attempt=LONG), unit)
 
     def finished(self) -> DataFrame:
-        return with_keys(self._table.read(), "batch")
+        return with_keys(self._table.read(), "attempt")
 
-    def next_batch(self) -> int:
-        """The number stays the same until something is committed, so a retry replaces its own leftovers."""
-        return self._table.latest_version() + 1
+    def begin(self) -> Batch:
+        return Batch(self._table.latest_version() + 1, secrets.randbits(63))
 
-    def commit(self, units: DataFrame, batch: int) -> None:
-        self._table.upsert(units.withColumn("batch", F.lit(batch)), batch)
+    def commit(self, units: DataFrame, batch: Batch) -> None:
+        self._table.upsert(batch.stamp(units), batch.number)
 
     def reopen(self, units: DataFrame) -> None:
         """Mark finished units as unfinished, before their rows are replaced."""
-        self._table.upsert(units.withColumn("batch", F.lit(None)))
+        self._table.upsert(units.withColumn("attempt", F.lit(None)))
 
     def committed(self, rows: DataFrame) -> DataFrame:
         """The stamped ``rows`` that count, without their stamp."""
-        return lookup(rows, self.finished(), [*self._table.keys, "batch"], "left_semi", match_nulls=True).drop("batch")
+        valid = lookup(rows, self.finished(), [*self._table.keys, "attempt"], "left_semi", match_nulls=True)
+        return valid.drop("batch", "attempt")

@@ -27,9 +27,12 @@ def _summary(name: str) -> Column:
     return F.struct(varies.alias("varies"), _repeatable_mean(value).alias("mean"), _repeatable_mean(value * value).alias("square"))
 
 
+def _deviation(summary: Row) -> float:
+    return math.sqrt(max(summary.square - summary.mean**2, 0.0)) if summary.varies else 0.0
+
+
 def _standardised(name: str, summary: Row) -> Column:
-    variance = summary.square - summary.mean**2 if summary.varies else 0.0
-    return (F.col(name) - summary.mean) / math.sqrt(variance) if variance > 0 else F.lit(0.0)
+    return (F.col(name) - summary.mean) / _deviation(summary) if _deviation(summary) else F.lit(0.0)
 
 
 def peer_segments(eligible: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
@@ -42,7 +45,7 @@ def peer_segments(eligible: DataFrame, segments: int = 8, seed: int = 0) -> Data
     items = materialize(eligible.withColumns(logs).select("item_id", *FEATURES))
     count, *summaries = items.agg(F.count("*"), *map(_summary, FEATURES)).first()
     points = items.withColumns(dict(zip(FEATURES, map(_standardised, FEATURES, summaries), strict=True)))
-    if count == 0:
+    if not any(map(_deviation, summaries)):
         return points.select("item_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     partitions = max(MIN_PARTITIONS, math.ceil(count / ITEMS_PER_PARTITION))

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Labels may be padded or span lines, and '' is not null; these options keep all of that through a CSV file.
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -19,6 +20,7 @@ _FORMAT_OPTIONS = {
         "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": TIME_FORMAT,
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)

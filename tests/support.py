@@ -1,14 +1,18 @@
-"""Building small tables, and comparing results with DuckDB."""
+"""Building small tables, comparing results with DuckDB, and looking at what a job wrote."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -98,3 +102,37 @@ def by_key(result: DataFrame, *keys: str) -> dict:
     keyed = {tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]]: row for row in rows}
     assert len(keyed) == len(rows), f"{keys} is not unique"
     return keyed
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under ``folder``. Spark never reuses a name, so a rewritten file shows as another."""
+    files = set(Path(folder).rglob("part-*.parquet"))
+    assert files, f"nothing was written to {folder}"
+    return files
+
+
+def rows_in_files(folder: str | Path) -> list[dict]:
+    """What a reader without Spark finds under ``folder``, in the order of the files."""
+    return [row for file in sorted(data_files(folder)) for row in pq.ParquetFile(file).read().to_pylist()]
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan as it was really run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to die at, or just after, that call of a method, as if its process had been killed."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) != call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise RuntimeError("stopped on purpose")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
