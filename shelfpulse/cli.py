@@ -11,6 +11,8 @@ from dataclasses import asdict
 from datetime import date, datetime
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from shelfpulse.jobs.backfill import backfill_reports
 from shelfpulse.jobs.exports import run_photo_audit
 from shelfpulse.jobs.ingest import CostStore, FunnelStore, StockStore
@@ -21,7 +23,7 @@ from shelfpulse.plans.registry import all_queries
 from shelfpulse.session import build_session
 from shelfpulse.sources.sheets import scan_id_list
 from shelfpulse.sources.sinks import FORMATS, write_output
-from shelfpulse.sources.tables import FileSource, JdbcSource, Tables
+from shelfpulse.sources.tables import FileSource, JdbcSource, Source, Tables
 from shelfpulse.streaming.cards import CardStream
 from shelfpulse.streaming.funnel import ItemVerdictStream, WeeklyFunnelStream
 from shelfpulse.streaming.settlements import AcquiringReleaseStream, SettlementMatchingStream
@@ -63,11 +65,17 @@ def _params(args: Namespace, defaults: ReportParams | None = None) -> ReportPara
     return ReportParams.from_settings(args.run_date, settings)
 
 
+def _source(spark: SparkSession, table: str, description: dict) -> Source:
+    if "ingested" in description:
+        return STORES[table](spark, description["ingested"]).stored()
+    return JdbcSource(**description) if "url" in description else FileSource(**description)
+
+
 @stage("sources")
 def _tables(args: Namespace) -> Tables:
-    described = _read_json(args.sources)
-    sources = {name: JdbcSource(**spec) if "url" in spec else FileSource(**spec) for name, spec in described.items()}
-    return Tables(build_session(args.master), args.data, **sources)
+    spark = build_session(args.master)
+    sources = {table: _source(spark, table, description) for table, description in _read_json(args.sources).items()}
+    return Tables(spark, args.data, **sources)
 
 
 def _report(args: Namespace) -> None:
@@ -141,7 +149,9 @@ def _add_format(parser: ArgumentParser) -> None:
 
 
 def _add_settings(parser: ArgumentParser) -> None:
-    parser.add_argument("--run-date", "--last-run", type=date.fromisoformat, default=date.today(), help="default: today")
+    parser.add_argument(
+        "--run-date", "--last-run", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
     parser.add_argument("--settings", type=Path, help="JSON file with the period, thresholds and filters")
     for name, meaning in NUMERIC_SETTINGS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
@@ -154,7 +164,9 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shelfpulse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable[[Namespace], None], *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def command(
+        name: str, run: Callable[[Namespace], None], *options: Callable[[ArgumentParser], None]
+    ) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         subparser.add_argument("--master", help="Spark master, if not set by spark-submit")

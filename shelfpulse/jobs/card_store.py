@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.stages import optional_stage
-from shelfpulse.operators import cards
-from shelfpulse.operators.card_history import VERSION_COLUMNS, VERSION_KEY, card_versions
+from shelfpulse.operators import card_history, cards
+from shelfpulse.operators.card_history import VERSION_COLUMNS, VERSION_KEY
 from shelfpulse.operators.cards import CacheState
 from shelfpulse.operators.ordering import order_by_key
 from shelfpulse.sources.schemas import INT, LONG, TEXT, TIME, columns
@@ -111,8 +111,9 @@ def merge_card_history(pages: DataFrame, output: str) -> DataFrame:
     stored = history.read()
     last_page = stored.agg(F.max("last_page_no")).first()[0]
     if last_page is None:
-        history.upsert(card_versions(cards.scan_cards(pages)))
+        versions = card_history.card_versions(cards.scan_cards(pages))
     else:
         later = cards.scan_cards(pages.where(F.col("page_no") > last_page))
-        history.upsert(card_versions(later, stored.where(F.col("valid_to").isNull())))
+        versions = card_history.continued_versions(later, stored.where(F.col("valid_to").isNull()))
+    history.upsert(card_history.with_valid_to(versions))
     return history.read().select(*VERSION_COLUMNS)

@@ -45,7 +45,9 @@ class FunnelStore:
         schema = stamped(SCHEMAS["funnel_daily"])
         loads = columns(loaded_at=TIME, dt=DAY, row_count=LONG)
         self._table = PartitionedTable(spark, f"{output}/funnel", schema, ["dt", "batch"])
-        self._quarantine = PartitionedTable(spark, f"{output}/funnel_quarantine", extended(schema, reason=TEXT), ["batch"])
+        self._quarantine = PartitionedTable(
+            spark, f"{output}/funnel_quarantine", extended(schema, reason=TEXT), ["batch"]
+        )
         self._progress = Progress(spark, f"{output}/funnel_progress", loads, self._UNIT)
 
     def ingest(self, funnel: DataFrame) -> None:
@@ -91,15 +93,17 @@ class StockStore:
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = stamped(SCHEMAS["stock_daily"])
         self._table = PartitionedTable(spark, f"{output}/stock", schema, self._UNIT.names)
-        self._quarantine = PartitionedTable(spark, f"{output}/stock_quarantine", extended(schema, reason=TEXT), ["batch"])
+        self._quarantine = PartitionedTable(
+            spark, f"{output}/stock_quarantine", extended(schema, reason=TEXT), ["batch"]
+        )
         self._progress = Progress(spark, f"{output}/stock_progress", self._UNIT, self._UNIT.names)
 
     def ingest(self, stock: DataFrame) -> None:
         """Replace the snapshots that ``stock`` holds, rejected rows included, and leave all others alone."""
         batch = self._progress.begin()
-        cleaned = batch.stamp(stock).withColumns({"item_id": clean_code("item_id"), "size": clean_code("size")})
-        reason = F.coalesce(_missing("dt", "item_id"), F.when(F.col("item_id") == "", "empty item_id"))
-        _store(cleaned.withColumn("reason", reason), self._table, self._quarantine)
+        reason = F.coalesce(_missing("dt", "item_id"), F.when(F.rtrim("item_id") == "", "empty item_id"))
+        cleaned = stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size"), "reason": reason})
+        _store(batch.stamp(cleaned), self._table, self._quarantine)
         self._progress.commit(stock.select(*self._UNIT.names).distinct(), batch)
 
     def stored(self) -> DataFrame:

@@ -40,14 +40,14 @@ def write_audit(audit: DataFrame, folder: ReportFolder) -> None:
         folder.write(AUDIT, audit)
 
 
-def write_report(items: DataFrame, audit: DataFrame, folder: ReportFolder) -> None:
+def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> None:
     """Write the rows, totals, benchmarks and audit of one report, and log how well it was enriched."""
     coverage, *_ = run_together(
-        items.sparkSession,
-        lambda: report.enrichment_coverage(items).first(),
-        lambda: folder.write(DETAIL, report.order_by_impressions(report.report_projection(items))),
-        lambda: folder.write(TOTALS, report.report_totals(items)),
-        lambda: folder.write(BENCHMARKS, peer_benchmarks(items)),
+        detail.sparkSession,
+        lambda: report.enrichment_coverage(detail).first(),
+        lambda: folder.write(DETAIL, detail),
+        lambda: folder.write(TOTALS, report.report_totals(detail)),
+        lambda: folder.write(BENCHMARKS, peer_benchmarks(detail)),
         lambda: write_audit(audit, folder),
     )
     log.info(
@@ -73,7 +73,7 @@ def run_weekly_report(
     strict_pages: bool = False,
     generated_at: datetime | None = None,
 ) -> DataFrame:
-    """Build the report, replace the outputs of its report date in ``output``, and return the written rows.
+    """Build the report, replace the outputs of its report date in ``output``, and return its rows in order.
 
     Nothing of an earlier report is touched before the new one is fully computed. A failure raises a
     ``StageError``; only the manager sheet, the audit and saving card data may fail without stopping the run.
@@ -88,11 +88,12 @@ def run_weekly_report(
         stage("cards")(lambda: card_data(tables, output, use_cache, strict_pages)),
     )
     with stage("enrich"):
-        items = materialize(attach_cards(attach_manager(judged, managers), cards.rows, params.photo_offset))
+        items = attach_cards(attach_manager(judged, managers), cards.rows, params.photo_offset)
+        detail = materialize(report.order_by_impressions(report.report_projection(items)))
 
     with stage("write"):
-        writes = [lambda: write_report(items, run_audit(spark, params, generated_at or datetime.now()), folder)]
+        writes = [lambda: write_report(detail, run_audit(spark, params, generated_at or datetime.now()), folder)]
         if not cards.from_cache:
-            writes.append(optional_stage("snapshot")(lambda: write_card_snapshot(items, cards.rows, output)))
+            writes.append(optional_stage("snapshot")(lambda: write_card_snapshot(detail, cards.rows, output)))
         run_together(spark, *writes)
-        return read_report(spark, folder)
+    return detail

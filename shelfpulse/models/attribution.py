@@ -28,7 +28,9 @@ BRAND_PRIOR_ITEMS = 5
 def listing_prices(funnel: DataFrame, last_day: date) -> DataFrame:
     """Each listing's ``paid_price`` over all days so far, since a flagged one may have no recent orders."""
     paid = funnel.where((F.col("dt") <= last_day) & (F.col("orders") > 0) & (F.col("order_amount") > 0))
-    return paid.groupBy("listing_id").agg(ratio(F.sum("order_amount").cast("double"), F.sum("orders")).alias("paid_price"))
+    return paid.groupBy("listing_id").agg(
+        ratio(F.sum("order_amount").cast("double"), F.sum("orders")).alias("paid_price")
+    )
 
 
 def item_traits(report: DataFrame, prices: DataFrame, stock: DataFrame, as_of: date) -> DataFrame:
@@ -65,7 +67,10 @@ def _slopes(deviations: DataFrame) -> dict[str, float]:
     products = [or_zero(F.sum(F.col(left) * F.col(right))) for left in DIRECTIONS for right in (*DIRECTIONS, "lead")]
     sums = np.array(deviations.agg(*products).first()).reshape(len(DIRECTIONS), -1)
     slopes = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-9)[0]
-    return {name: float(slope) if slope * DIRECTIONS[name] >= 0 else 0.0 for name, slope in zip(DIRECTIONS, slopes, strict=True)}
+    return {
+        name: float(slope) if slope * DIRECTIONS[name] >= 0 else 0.0
+        for name, slope in zip(DIRECTIONS, slopes, strict=True)
+    }
 
 
 def attribute_shortfall(traits: DataFrame) -> DataFrame:
@@ -91,8 +96,10 @@ def attribute_shortfall(traits: DataFrame) -> DataFrame:
     orders_per_harm = safe_ratio("shortfall", F.greatest(-F.col("performance"), sum(map(F.col, CAUSES))))
     split = harms.withColumns({cause: F.col(cause) * orders_per_harm for cause in CAUSES})
     largest = F.greatest(*CAUSES)
-    main_cause = F.coalesce(*(F.when((largest > 0) & (F.col(cause) == largest), cause) for cause in CAUSES), F.lit(UNEXPLAINED))
-    unexplained = F.greatest(F.lit(0.0), F.col("shortfall") - sum(map(F.col, CAUSES)))
-    return split.select(
-        "item_id", "orders", "expected_orders", "shortfall", *CAUSES, unexplained.alias(UNEXPLAINED), main_cause.alias("main_cause")
+    if_largest = [F.when((largest > 0) & (F.col(cause) == largest), cause) for cause in CAUSES]
+    return split.select("item_id", "orders", "expected_orders", "shortfall", *CAUSES).withColumns(
+        {
+            UNEXPLAINED: F.greatest(F.lit(0.0), F.col("shortfall") - sum(map(F.col, CAUSES))),
+            "main_cause": F.coalesce(*if_largest, F.lit(UNEXPLAINED)),
+        }
     )

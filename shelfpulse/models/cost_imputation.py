@@ -25,8 +25,8 @@ def selling_prices(ledger: DataFrame) -> DataFrame:
 
 def _of_others(evidence: str) -> tuple[Column, Column]:
     """The sum and number of the log shares in ``evidence``, without the row's own."""
-    own = F.col("log_share")
-    return (F.col(evidence)["sum"] - or_zero(own)).cast("double"), F.col(evidence)["items"] - own.isNotNull().cast("int")
+    everyone, own = F.col(evidence), F.col("log_share")
+    return (everyone["sum"] - or_zero(own)).cast("double"), everyone["items"] - own.isNotNull().cast("int")
 
 
 def impute_costs(items: DataFrame, prices: DataFrame, costs: DataFrame) -> DataFrame:
@@ -55,5 +55,7 @@ def impute_costs(items: DataFrame, prices: DataFrame, costs: DataFrame) -> DataF
         level_sum, level_items = _of_others(f"in_{level}")
         log_share = (level_sum + PRIOR_ITEMS * log_share) / (level_items + PRIOR_ITEMS)
 
-    estimated = rows.select("item_id", "avg_price", "known_cost", (F.col("avg_price") * F.exp(log_share)).alias("estimated_cost"))
+    estimated = rows.select(
+        "item_id", "avg_price", "known_cost", (F.col("avg_price") * F.exp(log_share)).alias("estimated_cost")
+    )
     return estimated.withColumn("final_cost", F.coalesce("known_cost", "estimated_cost"))

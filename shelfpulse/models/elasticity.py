@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.operators.outliers import peer_group
+
 # Below this sum of squared log-price deviations, prices have not really moved.
 MIN_PRICE_VARIATION = 1e-6
 
@@ -27,6 +29,6 @@ def price_elasticity(series: DataFrame, items: DataFrame) -> DataFrame:
     slope = F.when(F.sum("variation") >= MIN_PRICE_VARIATION, F.try_divide(F.sum("covariation"), F.sum("variation")))
     return (
         per_item.join(items, "item_id")
-        .groupBy(F.lower("product_group").alias("peer_group"))
+        .groupBy(peer_group())
         .agg(F.count("*").alias("item_count"), F.sum("days").alias("day_count"), F.round(slope, 6).alias("elasticity"))
     )

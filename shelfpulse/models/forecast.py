@@ -44,7 +44,9 @@ def _predictors() -> dict[str, Column]:
 
 def _blends() -> list[Settings]:
     """Weighted means of the predictors, each with several growth rates. The first repeats the last week."""
-    splits = [parts for parts in product(range(BLEND_STEPS, -1, -1), repeat=len(PREDICTORS)) if sum(parts) == BLEND_STEPS]
+    splits = [
+        parts for parts in product(range(BLEND_STEPS, -1, -1), repeat=len(PREDICTORS)) if sum(parts) == BLEND_STEPS
+    ]
     return [
         {f"{name}_weight": growth * part / BLEND_STEPS for name, part in zip(PREDICTORS, parts, strict=True)}
         for parts in splits
@@ -61,7 +63,8 @@ def orders_forecast(funnel: DataFrame, last_day: date) -> DataFrame:
     weeks = materialize(weeks.select("listing_id", "week", "next_orders", *PREDICTORS))
     forecast = F.greatest(sum(F.col(name) * F.col(f"{name}_weight") for name in PREDICTORS), F.lit(0.0))
     blend = best_settings(weeks.where(F.col("week") < 0), _blends(), F.abs(forecast - F.col("next_orders")))
-    return with_settings(weeks.where(F.col("week") == 0), blend).select("listing_id", "last_orders", forecast.alias("forecast"))
+    current = with_settings(weeks.where(F.col("week") == 0), blend)
+    return current.select("listing_id", "last_orders", forecast.alias("forecast"))
 
 
 def with_actual_orders(forecasts: DataFrame, traffic: DataFrame) -> DataFrame:

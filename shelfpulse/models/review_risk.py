@@ -54,7 +54,8 @@ def _examples(history: DataFrame, params: ReportParams) -> DataFrame:
     # An item that loses its eligibility is not flagged either, so nearness to the thresholds counts too.
     stock = F.greatest("stock_qty", F.lit(1))
     sell_through = F.least(F.greatest("orders", F.lit(0)) / stock, F.lit(2.0))
-    near_thresholds = [params.min_impressions / F.greatest("impressions", F.lit(1)), params.min_stock / stock, sell_through]
+    impressions = F.greatest("impressions", F.lit(1))
+    near_thresholds = [params.min_impressions / impressions, params.min_stock / stock, sell_through]
     features = F.array(is_flagged().cast("double"), *margins(""), *margins("all_"), *near_thresholds)
     return known.where(is_eligible()).select(
         "report_date", "item_id", is_flagged().alias("flagged_now"), "flagged_next", features.alias("features")
@@ -67,8 +68,10 @@ def review_risk(history: DataFrame, report_date: date, params: ReportParams) ->
     Later reports in ``history`` only fill in ``flagged_next``; the risk does not depend on them.
     """
     examples = materialize(_examples(history, params).where(F.col("report_date") <= report_date))
-    examples = examples.withColumn("features", array_to_vector(F.col("features")))
-    training = examples.where(F.col("report_date") < report_date).withColumn("label", F.col("flagged_next").cast("double"))
+    examples = examples.withColumns(
+        {"features": array_to_vector(F.col("features")), "label": F.col("flagged_next").cast("double")}
+    )
+    training = examples.where(F.col("report_date") < report_date)
     current = examples.where(F.col("report_date") == report_date)
 
     seen, flagged = training.agg(F.count("*"), F.count_if("flagged_next")).first()

@@ -24,7 +24,9 @@ def _repeatable_mean(value: Column) -> Column:
 def _summary(name: str) -> Column:
     value = F.col(name)
     varies = F.min(value) < F.max(value)
-    return F.struct(varies.alias("varies"), _repeatable_mean(value).alias("mean"), _repeatable_mean(value * value).alias("square"))
+    return F.struct(
+        varies.alias("varies"), _repeatable_mean(value).alias("mean"), _repeatable_mean(value * value).alias("square")
+    )
 
 
 def _deviation(summary: Row) -> float:
@@ -41,7 +43,10 @@ def peer_segments(eligible: DataFrame, segments: int = 8, seed: int = 0) -> Data
     Seeding samples rows by position, so they are first laid out in a way that depends on the items alone.
     That makes a rerun give the same segments, on any cluster.
     """
-    logs = {"log_impressions": F.log(F.greatest("impressions", F.lit(1))), "log_stock": F.log(F.greatest("stock_qty", F.lit(1)))}
+    logs = {
+        "log_impressions": F.log(F.greatest("impressions", F.lit(1))),
+        "log_stock": F.log(F.greatest("stock_qty", F.lit(1))),
+    }
     items = materialize(eligible.withColumns(logs).select("item_id", *FEATURES))
     count, *summaries = items.agg(F.count("*"), *map(_summary, FEATURES)).first()
     points = items.withColumns(dict(zip(FEATURES, map(_standardised, FEATURES, summaries), strict=True)))
@@ -51,9 +56,12 @@ def peer_segments(eligible: DataFrame, segments: int = 8, seed: int = 0) -> Data
     partitions = max(MIN_PARTITIONS, math.ceil(count / ITEMS_PER_PARTITION))
     points = materialize(points.repartition(partitions, "item_id").sortWithinPartitions("item_id"))
     points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    assigned = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment").fit(points).transform(points)
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
+    assigned = k_means.fit(points).transform(points)
 
     # One row per segment.
-    centres = assigned.groupBy("segment").agg(*(_repeatable_mean(F.col(name)).alias(f"mean_{name}") for name in FEATURES))
+    centres = assigned.groupBy("segment").agg(
+        *(_repeatable_mean(F.col(name)).alias(f"mean_{name}") for name in FEATURES)
+    )
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES))
     return assigned.join(F.broadcast(centres), "segment").select("item_id", "segment", distance.alias("distance"))

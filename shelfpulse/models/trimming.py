@@ -53,7 +53,8 @@ def trimmed_benchmarks(eligible: DataFrame, factor: float) -> DataFrame:
             break
         remaining = lookup(items, unsettled, "peer_group", "inner", where=above_floors)
 
-    paths = reduce(DataFrame.union, steps).groupBy("peer_group").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    by_group = reduce(DataFrame.union, steps).groupBy("peer_group")
+    paths = by_group.agg(F.sort_array(F.collect_list("step")).alias("steps"))
     first_failed = F.get(F.filter("steps", lambda step: _falls_short(step, factor)), 0)
     final = F.try_element_at("steps", F.lit(-1))
     return lookup(items, paths, "peer_group").select(

@@ -105,7 +105,9 @@ def brand_owner(items: DataFrame, owners: DataFrame) -> DataFrame:
 
 def assortment_conflicts(items: DataFrame) -> DataFrame:
     """The attributes on which an item's rows disagree, where :func:`item_attributes` picks silently."""
-    values = with_keys(items.unpivot("item_id", list(RAW_ATTRIBUTES), "attribute", "value"), "value").distinct()
+    repeated = items.groupBy("item_id").count().where(F.col("count") > 1)
+    suspects = lookup(items, repeated, "item_id", "left_semi")
+    values = with_keys(suspects.unpivot("item_id", list(RAW_ATTRIBUTES), "attribute", "value"), "value").distinct()
     return (
         values.groupBy("item_id", "attribute")
         .agg(

@@ -15,6 +15,8 @@ from shelfpulse.sources.schemas import LONG, TEXT, columns
 AUDIT_SCHEMA = columns(section=TEXT, key=TEXT, value=TEXT)
 SELECTION_SCHEMA = columns(facet=TEXT, value=TEXT, value_no=LONG, value_count=LONG)
 VALUES_SHOWN = 30
+# Rarely changed, and recorded only when they are.
+OTHER_SETTINGS = ("outlier_factor", "photo_offset", "sizes_need_units", "marketplace", "entity", "item_class")
 
 
 def _selected_in(spark: SparkSession, params: ReportParams) -> DataFrame:
@@ -42,6 +44,8 @@ def run_audit(
         ("thresholds", "min_coverage_pct", str(params.min_coverage_pct)),
         ("thresholds", "min_impressions", str(params.min_impressions)),
     ]
+    changed = [name for name in OTHER_SETTINGS if getattr(params, name) != getattr(ReportParams, name)]
+    settings += [("other", name, str(getattr(params, name))) for name in changed]
     selected = _selected_in(spark, params)
     if picked is not None:
         selected = selected.unionByName(picked.select(*SELECTION_SCHEMA.names))

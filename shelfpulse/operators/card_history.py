@@ -9,7 +9,7 @@ from shelfpulse.functions.dates import leading_date
 from shelfpulse.functions.rates import ratio
 from shelfpulse.functions.sums import or_zero, total
 from shelfpulse.operators.funnel import listing_traffic
-from shelfpulse.operators.joins import lookup, with_keys
+from shelfpulse.operators.joins import lookup, narrowed_to, with_keys
 from shelfpulse.operators.ordering import number_runs
 from shelfpulse.workspace import materialize
 
@@ -17,30 +17,18 @@ VERSION_KEY = ["listing_id", "version_no"]
 VERSION_COLUMNS = (*VERSION_KEY, "photo_count", "seen_count", "updated_at", "valid_from", "valid_to")
 
 
-def card_versions(cards: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
-    """One row per stretch in which a listing's card kept its photo count.
-
-    ``open_versions`` are the stored versions without a ``valid_to``, all from pages before ``cards``. Each
-    stands in for its listing's past, and comes back extended or closed if the listing was seen again.
-    """
-    sightings = with_keys(cards, "listing_id").select(
-        "listing_id",
-        "page_no",
-        "pos",
-        "photo_count",
-        "updated_at",
-        F.col("fetched_at").alias("valid_from"),
-        F.lit(1).cast("bigint").alias("seen_count"),
+def _sightings(cards: DataFrame) -> DataFrame:
+    """Each card as a version of its own. They are materialized because ordering them reads them twice."""
+    seen = with_keys(cards, "listing_id").withColumns({"valid_from": F.col("fetched_at"), "seen_count": F.lit(1)})
+    return materialize(
+        seen.select("listing_id", "page_no", "pos", "photo_count", "updated_at", "valid_from", "seen_count")
     )
-    sightings = materialize(sightings)
-    if open_versions is not None:
-        open_versions = open_versions.join(sightings.select("listing_id").distinct(), "listing_id", "left_semi")
-        past = open_versions.withColumns({"page_no": F.col("last_page_no"), "pos": F.lit(0)})
-        sightings = sightings.unionByName(past.select(*sightings.columns))
-
-    versions = (
-        number_runs(sightings, ["listing_id"], ["page_no", "pos"], "photo_count", "version_no")
-        .groupBy(*VERSION_KEY, "photo_count")
+
+
+def _collapse(sightings: DataFrame) -> DataFrame:
+    runs = number_runs(sightings, ["listing_id"], ["page_no", "pos"], "photo_count", "run")
+    return (
+        runs.groupBy("listing_id", F.col("run").cast("int").alias("version_no"), "photo_count")
         .agg(
             F.sum("seen_count").alias("seen_count"),
             F.min(F.struct("page_no", "pos", "updated_at", "valid_from")).alias("first"),
@@ -48,14 +36,32 @@ def card_versions(cards: DataFrame, open_versions: DataFrame | None = None) -> D
         )
         .select(*VERSION_KEY, "photo_count", "seen_count", "first.updated_at", "first.valid_from", "last_page_no")
     )
-    if open_versions is not None:
-        closed = open_versions.select("listing_id", (F.col("version_no") - 1).alias("closed"))
-        versions = lookup(versions, closed, "listing_id").withColumn("version_no", F.col("version_no") + or_zero("closed"))
 
-    # The next version is found by its number; a window would put all versions of a listing in one task.
-    versions = materialize(versions.withColumn("version_no", F.col("version_no").cast("int")))
-    ends = versions.select("listing_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
-    return versions.join(ends, VERSION_KEY, "left").select(*VERSION_COLUMNS, "last_page_no")
+
+def card_versions(cards: DataFrame) -> DataFrame:
+    """One numbered row per stretch in which a listing's card kept its photo count."""
+    return materialize(_collapse(_sightings(cards)))
+
+
+def continued_versions(cards: DataFrame, open_versions: DataFrame) -> DataFrame:
+    """The versions that later ``cards`` add or touch, given the last stored version of each listing.
+
+    A stored version goes in front of its listing's new cards, as one sighting that stands for all of its own.
+    """
+    sightings = _sightings(cards)
+    touched = open_versions.join(sightings.select("listing_id").distinct(), "listing_id", "left_semi")
+    past = touched.withColumns({"page_no": F.col("last_page_no"), "pos": F.lit(0)}).select(*sightings.columns)
+    closed = touched.select("listing_id", (F.col("version_no") - 1).alias("closed"))
+    versions = lookup(_collapse(sightings.unionByName(past)), closed, "listing_id")
+    return materialize(versions.withColumn("version_no", F.col("version_no") + or_zero("closed")).drop("closed"))
+
+
+def with_valid_to(versions: DataFrame) -> DataFrame:
+    """End each version where the next begins. A window would put all versions of a listing in one task."""
+    ends = versions.select(
+        "listing_id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    )
+    return versions.join(ends, VERSION_KEY, "left")
 
 
 def photo_changes(versions: DataFrame) -> DataFrame:
@@ -78,10 +84,13 @@ def photo_changes(versions: DataFrame) -> DataFrame:
 
 def photo_change_effect(changes: DataFrame, funnel: DataFrame, days: int = 7) -> DataFrame:
     """Impressions and click-through rate in the ``days`` before and after each change, without its own day."""
+    changes = materialize(changes)
+    daily = listing_traffic(narrowed_to(funnel, changes, "listing_id"), ["dt"])
     offset = F.datediff("dt", "change_date")
     spans = {"before": offset < 0, "after": offset > 0}
-    nearby = lookup(changes, listing_traffic(funnel, ["dt"]), "listing_id", where=F.abs(offset) <= days)
+    nearby = lookup(changes, daily, "listing_id", where=F.abs(offset) <= days)
+    shown = {name: total("impressions", span) for name, span in spans.items()}
     return nearby.groupBy(*changes.columns).agg(
-        *(total("impressions", span).alias(f"impressions_{name}") for name, span in spans.items()),
-        *(ratio(total("clicks", span), total("impressions", span)).alias(f"ctr_{name}") for name, span in spans.items()),
+        *(shown[name].alias(f"impressions_{name}") for name in spans),
+        *(ratio(total("clicks", span), shown[name]).alias(f"ctr_{name}") for name, span in spans.items()),
     )

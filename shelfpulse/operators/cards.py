@@ -110,7 +110,8 @@ def first_cards(cards: DataFrame) -> DataFrame:
 def latest_cards(cards: DataFrame) -> DataFrame:
     """The latest copy of each listing's card, and how many were seen. It can be applied to its own results."""
     seen = F.sum("seen_count") if "seen_count" in cards.columns else F.count("*")
-    latest = with_keys(cards, "listing_id").groupBy("listing_id").agg(F.max(_copy()).alias("card"), seen.alias("seen_count"))
+    by_listing = with_keys(cards, "listing_id").groupBy("listing_id")
+    latest = by_listing.agg(F.max(_copy()).alias("card"), seen.alias("seen_count"))
     return latest.select("listing_id", "card.*", "seen_count")
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import week_start
 from shelfpulse.functions.money import money
 from shelfpulse.functions.rates import own_rates, rate_pct, ratio
-from shelfpulse.functions.sums import total, totals
+from shelfpulse.functions.sums import or_zero, total, totals
 from shelfpulse.operators.joins import lookup, with_keys
 from shelfpulse.params import Period
 
@@ -64,7 +64,9 @@ def daily_orders_price(funnel: DataFrame, links: DataFrame, since: date) -> Data
     sums = [F.sum("orders").alias("orders"), F.sum("order_amount").alias("order_amount")]
     ordered = funnel.where((F.col("dt") >= since) & (F.col("orders") > 0)).groupBy("listing_id", "dt").agg(*sums)
     by_item = lookup(ordered, links, "listing_id", "inner").groupBy("dt", "item_id").agg(*sums)
-    return by_item.select("dt", "item_id", "orders", ratio(F.col("order_amount").cast("double"), "orders").alias("price"))
+    return by_item.select(
+        "dt", "item_id", "orders", ratio(F.col("order_amount").cast("double"), "orders").alias("price")
+    )
 
 
 def rolling_listing_rates(funnel: DataFrame, days: int, min_impressions: int, factor: float) -> DataFrame:
@@ -73,16 +75,24 @@ def rolling_listing_rates(funnel: DataFrame, days: int, min_impressions: int, fa
     The window runs over daily totals, so even the best seller has only one row per calendar day in it.
     """
     by_day = Window.partitionBy("listing_id").orderBy("day_no")
-    span, span_before = by_day.rangeBetween(1 - days, 0), by_day.rangeBetween(1 - 2 * days, -days)
+
+    def span(counter: str, days_ago: int) -> Column:
+        """The difference of two running sums; a sliding frame would add up the whole span again for each day."""
+        up_to_end, before_start = (
+            or_zero(F.sum(counter).over(by_day.rangeBetween(Window.unboundedPreceding, -back)))
+            for back in (days_ago, days_ago + days)
+        )
+        return up_to_end - before_start
+
     sums = (
         listing_traffic(funnel, ["dt"])
         .withColumn("day_no", F.unix_date("dt"))
         .select(
             "listing_id",
             "dt",
-            *(F.sum(counter).over(span).alias(counter) for counter in COUNTERS),
-            F.sum("impressions").over(span_before).alias("impressions_before"),
-            F.sum("clicks").over(span_before).alias("clicks_before"),
+            *(span(counter, 0).alias(counter) for counter in COUNTERS),
+            span("impressions", days).alias("impressions_before"),
+            span("clicks", days).alias("clicks_before"),
         )
     )
     well_shown = (F.col("impressions") >= min_impressions) & (F.col("impressions_before") >= min_impressions)

@@ -42,6 +42,10 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def _size_in_bytes(table: DataFrame) -> int:
+    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure ``table``, and mark it for broadcast if it is small; else joins shuffle it.
 
@@ -49,8 +53,16 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     its input, and would shuffle all the facts before finding out that it is tiny.
     """
     table = materialize(table)
-    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if _size_in_bytes(table) <= max_bytes else table
+
+
+def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Drop, at the scan, the facts that a later join with ``wanted`` on ``key`` would not use anyway.
+
+    This only saves work. If the keys are too many to broadcast, all facts are returned.
+    """
+    keys = materialize(wanted.select(key).distinct())
+    return facts.join(F.broadcast(keys), key, "left_semi") if _size_in_bytes(keys) <= max_bytes else facts
 
 
 def zero_fill(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -78,9 +78,13 @@ def _with_percentages(joined: DataFrame, size_count: str, by: Sequence[str] = ()
     return rated.withColumn("coverage_pct", coverage_pct(size_count, "catalog_sizes")).select(*by, *METRIC_COLUMNS)
 
 
-def listed_metrics(listed: DataFrame, stock: DataFrame, traffic: DataFrame) -> DataFrame:
-    """The metrics of listed, active items. A size counts as stocked if it is listed, even with no units."""
-    return active_items(_with_percentages(catalog_join(listed, stock, traffic), "listed_sizes"))
+def _size_count(params: ReportParams) -> str:
+    return "stocked_sizes" if params.sizes_need_units else "listed_sizes"
+
+
+def listed_metrics(listed: DataFrame, stock: DataFrame, traffic: DataFrame, params: ReportParams) -> DataFrame:
+    """The metrics of the active ones among listed items, from stock levels per item and traffic per listing."""
+    return active_items(_with_percentages(catalog_join(listed, stock, traffic), _size_count(params)))
 
 
 def catalog_metrics(tables: Tables, params: ReportParams, owner: str = OWNER_MATRIX) -> DataFrame:
@@ -93,6 +97,7 @@ def catalog_metrics(tables: Tables, params: ReportParams, owner: str = OWNER_MAT
         catalog_items(tables, params, owner).join(primary, "item_id"),
         closing_stock(clean_stock(tables["stock_daily"], params.marketplace), params.period.end),
         listing_traffic(period_filter(tables["funnel_daily"], params.period)),
+        params,
     )
 
 
@@ -140,4 +145,4 @@ def weekly_metrics(tables: Tables, params: ReportParams, run_dates: Sequence[dat
     item_traffic = lookup(primary, traffic, "listing_id", "inner").drop("listing_id")
     activity = item_traffic.join(stock, [*by, "item_id"], "full")
     joined = catalog_items(tables, params, NO_OWNER).join(primary, "item_id").join(activity, "item_id")
-    return active_items(_with_percentages(joined, "listed_sizes", by))
+    return active_items(_with_percentages(joined, _size_count(params), by))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.rates import LOW, own_rates, pooled_rates, rate_band
 from shelfpulse.functions.sums import totals
 from shelfpulse.operators.funnel import COUNTERS
-from shelfpulse.operators.joins import lookup
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.params import ReportParams
 from shelfpulse.workspace import materialize
 
@@ -26,6 +26,11 @@ BENCHMARKS = ("ctr_benchmark", "cr_benchmark")
 LABELS = ("eligible", "verdict", "ctr_band", "cr_band", "group_verdict", "group_ctr_band", "group_cr_band")
 
 
+def peer_group() -> Column:
+    """The items that are compared with each other: a product group, in whatever case its label is typed."""
+    return F.lower("product_group").alias("peer_group")
+
+
 def is_eligible() -> Column:
     return F.col("eligible") == 1
 
@@ -41,14 +46,14 @@ def eligibility(metrics: DataFrame, params: ReportParams) -> DataFrame:
     return metrics.withColumns(
         {
             **own_rates(),
-            "peer_group": F.lower("product_group"),
+            "peer_group": peer_group(),
             "held_back": reason,
             "eligible": reason.isNull().cast("int"),
         }
     )
 
 
-def benchmarks(gated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def benchmarks(gated: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """The pooled rates of the eligible items: ratios of sums, not means of ratios."""
     sums = gated.groupBy(*by).agg(
         F.count_if(is_eligible()).alias("eligible_count"), *totals(*COUNTERS, where=is_eligible())
@@ -60,7 +65,7 @@ def with_global_benchmark(items: DataFrame, gated: DataFrame, by: Sequence[str]
     """Put the overall benchmarks of ``gated``, or those of each ``by``, on every item."""
     overall = benchmarks(gated, by)
     if by:
-        return lookup(items, overall.select(*by, *BENCHMARKS), by)
+        return lookup(items, broadcast_if_small(overall.select(*by, *BENCHMARKS)), by)
     pair = overall.select(F.struct(*BENCHMARKS)).scalar()
     return items.withColumn("overall", pair).select("*", "overall.*").drop("overall")
 
@@ -73,7 +78,9 @@ def with_group_benchmark(items: DataFrame, gated: DataFrame, by: Sequence[str] =
 
 
 def _bands(prefix: str, factor: float) -> dict[str, Column]:
-    return {f"{prefix}{rate}_band": rate_band(F.col(rate), F.col(f"{prefix}{rate}_benchmark"), factor) for rate in RATES}
+    return {
+        f"{prefix}{rate}_band": rate_band(F.col(rate), F.col(f"{prefix}{rate}_benchmark"), factor) for rate in RATES
+    }
 
 
 def _verdict(prefix: str) -> Column:
@@ -108,8 +115,8 @@ def item_verdicts(metrics: DataFrame, params: ReportParams, by: Sequence[str] =
 
 
 def peer_benchmarks(gated: DataFrame) -> DataFrame:
-    """The benchmarks overall and per peer group, as one table."""
-    groups = materialize(benchmarks(gated, ["peer_group"]))
+    """The benchmarks overall and per peer group, as one table. Both come from the same shuffle."""
+    groups = benchmarks(gated, [peer_group()])
     overall = groups.agg(*totals("eligible_count", *COUNTERS)).withColumns(pooled_rates("_benchmark"))
     return overall.select(F.lit("overall").alias("scope"), F.lit("").alias("peer_group"), "*").unionByName(
         groups.withColumn("scope", F.lit("group"))

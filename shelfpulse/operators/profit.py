@@ -59,7 +59,8 @@ def item_margin(ledger: DataFrame, cost_history: DataFrame, vat: Vat = VAT) -> D
 
 def settlement_profit(operations: DataFrame, postings: DataFrame, by: GroupBy, vat: Vat = VAT) -> DataFrame:
     """The second marketplace's revenue less commission, acquiring, promotion and goods, all without VAT."""
-    known = settlements.posting_totals(postings, vat).join(settlements.first_deliveries(operations), "posting_id", "full")
+    deliveries = settlements.first_deliveries(operations)
+    known = settlements.posting_totals(postings, vat).join(deliveries, "posting_id", "full")
     booked_fee = is_operation(ACQUIRING) & F.col("delivered_at").isNotNull()
     summed = (
         lookup(operations, known, "posting_id")
@@ -77,7 +78,9 @@ def settlement_profit(operations: DataFrame, postings: DataFrame, by: GroupBy, v
     return summed.withColumn("profit", money(F.col("revenue_net") - expenses))
 
 
-def cross_marketplace_sales(ledger: DataFrame, operations: DataFrame, skus: DataFrame, postings: DataFrame) -> DataFrame:
+def cross_marketplace_sales(
+    ledger: DataFrame, operations: DataFrame, skus: DataFrame, postings: DataFrame
+) -> DataFrame:
     """Each item's net units on the three marketplaces, and where it sells best. Ties go to the earlier one."""
     units = {
         MAIN_MARKETPLACE: ledger.where(sales.is_sale() | sales.is_return()).select("item_id", sales.signed_units()),

@@ -14,7 +14,7 @@ from shelfpulse.functions.dates import week_start
 from shelfpulse.functions.rates import ratio
 from shelfpulse.functions.sums import total, totals
 from shelfpulse.functions.text import clean_code
-from shelfpulse.operators.joins import lookup, with_keys
+from shelfpulse.operators.joins import with_keys
 from shelfpulse.operators.sales import is_sale
 from shelfpulse.params import MAIN_MARKETPLACE, SECOND_MARKETPLACE
 from shelfpulse.sources.tables import Tables
@@ -74,7 +74,8 @@ def posting_match_by_age(settlements: DataFrame, postings: DataFrame, as_of: dat
 def funnel_ledger_reconciliation(funnel: DataFrame, listing_items: DataFrame, ledger: DataFrame) -> DataFrame:
     """Units bought out in the funnel against units sold in the ledger, per item and week."""
     keys = ["item_id", "week_start"]
-    by_listing = funnel.groupBy("listing_id", week_start("dt").alias("week_start")).agg(total("buyouts").alias("funnel_units"))
+    listing_weeks = funnel.groupBy("listing_id", week_start("dt").alias("week_start"))
+    by_listing = listing_weeks.agg(total("buyouts").alias("funnel_units"))
     bought = by_listing.join(listing_items, "listing_id").select(*keys, "funnel_units")
     sold = ledger.where(is_sale()).select(*keys, F.col("qty").alias("ledger_units"))
     difference = F.col("ledger_units") - F.col("funnel_units")

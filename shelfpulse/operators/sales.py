@@ -47,7 +47,8 @@ def _unit_totals() -> list[Column]:
 
 def net_units(ledger: DataFrame, by: Sequence[str]) -> DataFrame:
     """Units sold less units returned."""
-    return ledger.groupBy(*by).agg(*_unit_totals()).withColumn("net_units", F.col("sold_units") - F.col("returned_units"))
+    units = ledger.groupBy(*by).agg(*_unit_totals())
+    return units.withColumn("net_units", F.col("sold_units") - F.col("returned_units"))
 
 
 def net_gmv(ledger: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -52,7 +52,10 @@ def stock_sketches(stock: DataFrame) -> DataFrame:
 
 
 def _breadth_estimates() -> list[Column]:
-    return [F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in ("item", "variant")]
+    return [
+        F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate")
+        for name in ("item", "variant")
+    ]
 
 
 def stocked_in_period(sketches: DataFrame, period: Period) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.sums import total
 from shelfpulse.functions.text import clean_code
 from shelfpulse.operators.funnel import listing_traffic
-from shelfpulse.operators.joins import lookup, with_keys
+from shelfpulse.operators.joins import lookup, narrowed_to, with_keys
+from shelfpulse.workspace import materialize
 
 
 def clean_stock(stock: DataFrame, marketplace: str | None = None) -> DataFrame:
@@ -92,7 +93,8 @@ def stockout_spells(stock: DataFrame, marketplace: str) -> DataFrame:
 
 def spell_impressions(spells: DataFrame, primary: DataFrame, funnel: DataFrame) -> DataFrame:
     """Add the impressions that the item's primary listing drew during each spell."""
-    daily = listing_traffic(funnel, ["dt"]).select("listing_id", "dt", "impressions")
+    listed = materialize(spells.join(primary, "item_id", "left"))
+    daily = listing_traffic(narrowed_to(funnel, listed, "listing_id"), ["dt"])
     during = F.col("dt").between(F.col("first_day"), F.col("last_day"))
-    days = lookup(spells.join(primary, "item_id", "left"), daily, "listing_id", where=during)
+    days = lookup(listed, daily, "listing_id", where=during)
     return days.groupBy(*spells.columns).agg(total("impressions").alias("impressions"))

@@ -15,21 +15,21 @@ from shelfpulse.operators.assortment import catalog_size_count, item_variants
 from shelfpulse.operators.joins import lookup, zero_fill
 from shelfpulse.sources.sheets import DEPOT_STOCK, INBOUND, files_of_kind, sheet_field, sheet_lines
 
-DEPOT_FIELDS = range(4, 11)
+FIRST_DEPOT_FIELD, DEPOTS = 4, 7
 DEPOT_QUANTITY = rf"[+-]?{SMALL_COUNT}(\.[0-9]+)?"
 
 
 def warehouse_stock(files: DataFrame, by: Sequence[str] = ("item_id",)) -> DataFrame:
     """``depot_qty`` over all depots per item, or item and size. Unreadable cells count 0, as ``bad_cells``."""
-    lines = sheet_lines(files_of_kind(files, DEPOT_STOCK)).select(
-        clean_code(sheet_field(1)).alias("item_id"),
-        clean_code(sheet_field(2)).alias("size"),
-        F.array(*(F.trim(sheet_field(position)) for position in DEPOT_FIELDS)).alias("cells"),
+    lines = sheet_lines(files_of_kind(files, DEPOT_STOCK)).withColumns(
+        {"item_id": clean_code(sheet_field(1)), "size": clean_code(sheet_field(2))}
     )
-    cell = F.col("cell")
-    cells = lines.where(F.col("item_id") != "").select(*by, F.explode("cells").alias("cell"))
+    cell = F.trim("cell")
+    readable = (cell != "") & matches(cell, DEPOT_QUANTITY)
     return (
-        cells.withColumn("qty", F.when(matches(cell, DEPOT_QUANTITY), cell.try_cast("double")))
+        lines.where(F.col("item_id") != "")
+        .select(*by, F.explode_outer(F.slice("fields", FIRST_DEPOT_FIELD, DEPOTS)).alias("cell"))
+        .withColumn("qty", F.when(readable, cell.try_cast("double")))
         .groupBy(*by)
         .agg(total("qty").alias("depot_qty"), F.count_if(F.col("qty").isNull() & (cell != "")).alias("bad_cells"))
     )

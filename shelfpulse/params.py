@@ -56,7 +56,12 @@ def weekly_dates(first: date, last: date) -> list[date]:
 
 @dataclass(frozen=True)
 class ReportParams:
-    """Everything that decides a report's rows. Equal parameters on equal data give equal reports."""
+    """Everything that decides a report's rows. Equal parameters on equal data give equal reports.
+
+    An item is flagged below ``outlier_factor`` times a benchmark. ``photo_offset`` is the number of standard
+    photos that are not counted. A sold-out size still counts toward coverage as long as the snapshot lists
+    it, unless ``sizes_need_units`` is set. ``filters`` maps facets, or 'buyer', to the values to keep.
+    """
 
     run_date: date
     period_days: int = 7
@@ -66,6 +71,7 @@ class ReportParams:
     min_impressions: int = 1200
     outlier_factor: float = 0.5
     photo_offset: int = 2
+    sizes_need_units: bool = False
     filters: Mapping[str, Sequence[str]] = field(default_factory=dict)
     marketplace: str = MAIN_MARKETPLACE
     entity: str = MAIN_ENTITY

@@ -1,6 +1,7 @@
 -- uses: card_records
 WITH seen AS (
-    SELECT *, photo_count IS DISTINCT FROM lag(photo_count) OVER (PARTITION BY listing_id ORDER BY page_no, pos) AS starts
+    SELECT *,
+           photo_count IS DISTINCT FROM lag(photo_count) OVER (PARTITION BY listing_id ORDER BY page_no, pos) AS starts
     FROM card_records JOIN (SELECT page_no, fetched_at FROM card_pages) USING (page_no)
     WHERE listing_id IS NOT NULL
 ), numbered AS (

@@ -24,13 +24,17 @@ def card_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.scan_cards(Tables(spark, data_dir)["card_pages"]).select(*cards.RECORD_COLUMNS)
 
 
-def card_page_validation(spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None) -> DataFrame:
+def card_page_validation(
+    spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Check every landed page, tell retryable failures from fatal ones, and quarantine the bad pages."""
     output = output or new_run_folder(spark, "cards")
     return card_store.validate_card_pages(Tables(spark, data_dir)["card_pages"], output, strict)
 
 
-def card_snapshot_refresh(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, strict: bool = False, output: str | None = None) -> DataFrame:
+def card_snapshot_refresh(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, strict: bool = False, output: str | None = None
+) -> DataFrame:
     """Rebuild the saved snapshot of photo counts and creation times for the report's listings."""
     tables, output = Tables(spark, data_dir), output or new_run_folder(spark, "cards")
     latest = card_store.landed_cards(tables["card_pages"], output, strict)
@@ -55,12 +59,16 @@ def photo_audit(spark: SparkSession, data_dir: str, output: str | None = None) -
 def photo_counts_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current photo count of every loosely typed listing id in the id lists."""
     tables = Tables(spark, data_dir)
-    return photos.photo_counts_for_ids(dropped_id_lists(tables["dropped_files"]), cards.scan_cards(tables["card_pages"]))
+    return photos.photo_counts_for_ids(
+        dropped_id_lists(tables["dropped_files"]), cards.scan_cards(tables["card_pages"])
+    )
 
 
 def card_change_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the versions of every card's photo count over successive crawls."""
-    return card_store.merge_card_history(Tables(spark, data_dir)["card_pages"], output or new_run_folder(spark, "cards"))
+    return card_store.merge_card_history(
+        Tables(spark, data_dir)["card_pages"], output or new_run_folder(spark, "cards")
+    )
 
 
 def photo_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:

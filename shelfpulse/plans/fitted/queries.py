@@ -48,7 +48,9 @@ def peer_segments(spark: SparkSession, data_dir: str, params: ReportParams = PAR
     return segments.peer_segments(eligible_items(Tables(spark, data_dir), params))
 
 
-def price_elasticity(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, since: date = PRICES_SINCE) -> DataFrame:
+def price_elasticity(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, since: date = PRICES_SINCE
+) -> DataFrame:
     """How daily orders respond to price, per product group."""
     tables = Tables(spark, data_dir)
     series = daily_orders_price(tables["funnel_daily"], listing_links(tables["listings"], params.marketplace), since)
@@ -72,7 +74,9 @@ def orders_forecast(spark: SparkSession, data_dir: str, params: ReportParams = P
     return outcomes
 
 
-def review_risk(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN) -> DataFrame:
+def review_risk(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+) -> DataFrame:
     """The chance, as seen one week before, that the latest report flags each eligible item."""
     runs = weekly_dates(first_run, params.run_date)
     history = report_history(Tables(spark, data_dir), params, runs)
@@ -85,7 +89,9 @@ def cost_imputation(spark: SparkSession, data_dir: str, params: ReportParams = P
     """A unit cost for every sold item: its own, or one learned from its price and from similar items."""
     tables = Tables(spark, data_dir)
     costs = item_cost(retain_cost_history(tables["unit_costs"].where(F.col("partner") == params.marketplace)))
-    return impute_costs(catalog_items(tables, params, NO_OWNER), selling_prices(clean_ledger(tables["sale_ledger"])), costs)
+    return impute_costs(
+        catalog_items(tables, params, NO_OWNER), selling_prices(clean_ledger(tables["sale_ledger"])), costs
+    )
 
 
 def outlier_cause_attribution(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:

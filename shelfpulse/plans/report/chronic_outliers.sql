@@ -1,6 +1,7 @@
 -- uses: weekly_report_backfill
 WITH flagged AS (
-    SELECT *, lag(report_date) OVER (PARTITION BY item_id ORDER BY report_date) IS DISTINCT FROM report_date - 7 AS starts
+    SELECT *,
+           lag(report_date) OVER (PARTITION BY item_id ORDER BY report_date) IS DISTINCT FROM report_date - 7 AS starts
     FROM weekly_report_backfill
     WHERE verdict = 'review'
 ), streaks AS (

@@ -34,28 +34,46 @@ def _folder(spark: SparkSession, params: ReportParams, output: str | None) -> Re
     return ReportFolder(output or new_run_folder(spark, "report"), params.period.report_date)
 
 
-def outlier_report(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def outlier_report(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Write the weekly report of well-stocked items whose click-through or conversion rate lags their peers'."""
     return run_weekly_report(Tables(spark, data_dir), params, output or new_run_folder(spark, "report"))
 
 
-def outlier_report_cached(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def outlier_report_cached(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Rerun the weekly report with card data from the saved cache, unless that is missing or damaged."""
     output = output or new_run_folder(spark, "report")
     return run_weekly_report(Tables(spark, data_dir), params, output, use_cache=True)
 
 
-def outlier_report_filtered(spark: SparkSession, data_dir: str, params: ReportParams = FASHION_FORTNIGHT, output: str | None = None) -> DataFrame:
+def outlier_report_filtered(
+    spark: SparkSession, data_dir: str, params: ReportParams = FASHION_FORTNIGHT, output: str | None = None
+) -> DataFrame:
     """Write the report for one user's slice of the assortment; by default, two weeks of current fashion."""
     return outlier_report(spark, data_dir, params, output)
 
 
-def weekly_report_backfill(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN, output: str | None = None) -> DataFrame:
+def weekly_report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    params: ReportParams = PARAMS,
+    first_run: date = FIRST_RUN,
+    output: str | None = None,
+) -> DataFrame:
     """Write the reports of past weeks into a history table, resuming where an earlier run stopped."""
     return backfill_reports(Tables(spark, data_dir), params, first_run, output or new_run_folder(spark, "history"))
 
 
-def run_audit(spark: SparkSession, data_dir: str, params: ReportParams = CURRENT_COLLECTIONS, generated_at: datetime = RUN_TIME, output: str | None = None) -> DataFrame:
+def run_audit(
+    spark: SparkSession,
+    data_dir: str,
+    params: ReportParams = CURRENT_COLLECTIONS,
+    generated_at: datetime = RUN_TIME,
+    output: str | None = None,
+) -> DataFrame:
     """Store the period, thresholds and filters of a run in which the user ticked every brand on offer."""
     brands = assortment.facet_values(assortment.goods(Tables(spark, data_dir)["assortment"]), ["brand"])
     record = materialize(audit.run_audit(spark, params, generated_at, picked=brands))
@@ -63,7 +81,9 @@ def run_audit(spark: SparkSession, data_dir: str, params: ReportParams = CURRENT
     return record
 
 
-def catalog_metrics(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def catalog_metrics(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Write the base query: traffic, closing stock and size coverage of every listed, active item."""
     rows = metrics.catalog_metrics(Tables(spark, data_dir), params)
     return export_metrics(rows, _folder(spark, params, output), "catalog_metrics")
@@ -79,7 +99,9 @@ def activity_in_stock_metrics(spark: SparkSession, data_dir: str, params: Report
     return metrics.activity_metrics(Tables(spark, data_dir), params, metrics.IN_STOCK_OR_SEEN)
 
 
-def stock_only_metrics(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def stock_only_metrics(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Write the base query over items that held stock in the period, with no allowance for one-size goods."""
     rows = metrics.activity_metrics(Tables(spark, data_dir), params, metrics.STOCK_ONLY)
     return export_metrics(rows, _folder(spark, params, output), "stock_only_metrics")
@@ -137,10 +159,14 @@ def rates_by_photos_and_age(spark: SparkSession, data_dir: str, params: ReportPa
     return report.rates_by_photos_and_age(items, params.run_date)
 
 
-def manager_worklist(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def manager_worklist(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Write each manager's flagged items in order of traffic, with the weak rate and a typical peer's orders."""
     tables = Tables(spark, data_dir)
-    flagged = attach_manager(report.flagged_items(judged_items(tables, params)), manager_lookup(tables["dropped_files"]))
+    flagged = attach_manager(
+        report.flagged_items(judged_items(tables, params)), manager_lookup(tables["dropped_files"])
+    )
     worklist = materialize(report.manager_worklist(with_latest_cards(flagged, tables, params)))
     write_worklists(worklist, _folder(spark, params, output))
     return worklist
@@ -151,14 +177,18 @@ def threshold_sweep(spark: SparkSession, data_dir: str, params: ReportParams = P
     return sweep.threshold_sweep(base_metrics(Tables(spark, data_dir), params))
 
 
-def verdict_transitions(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN) -> DataFrame:
+def verdict_transitions(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+) -> DataFrame:
     """How many items moved between verdicts from each weekly report to the next."""
     runs = weekly_dates(first_run, params.run_date)
     first, last = (params.period_of(run).report_date for run in (runs[0], runs[-1]))
     return history.verdict_transitions(history.report_history(Tables(spark, data_dir), params, runs), first, last)
 
 
-def chronic_outliers(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN) -> DataFrame:
+def chronic_outliers(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+) -> DataFrame:
     """Items that were flagged for review three or more weeks in a row."""
     runs = weekly_dates(first_run, params.run_date)
     reports = history.report_history(Tables(spark, data_dir), params, runs)

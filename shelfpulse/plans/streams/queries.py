@@ -19,7 +19,9 @@ def stream_weekly_funnel(spark: SparkSession, data_dir: str, output: str | None
     return WeeklyFunnelStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
 
 
-def stream_item_verdicts(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None) -> DataFrame:
+def stream_item_verdicts(
+    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
     """Keep the period's verdicts live as funnel and stock rows arrive."""
     return ItemVerdictStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream"), params).catch_up()
 

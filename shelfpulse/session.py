@@ -17,7 +17,9 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which keeps long-running streams tidy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # One report compiles more classes than the default cache holds; streams and fits reuse theirs constantly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

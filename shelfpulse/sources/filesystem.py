@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,3 +29,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
+
+
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns that the first file of a Parquet scan really has, with those in its folder names.
+
+    Letting Spark infer the schema would tell the same, but lists all files again and runs a job.
+    """
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if len(files) == 0:
+        return scan.columns
+    path = unquote(files[0])
+    filesystem, location = _resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(filesystem.getConf(), location).getFileMetaData().getSchema()
+    return [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", path)]

@@ -14,8 +14,8 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    present = {name.lower() for name in rows.columns}
+def require_columns(found: Iterable[str], names: Iterable[str], table: str) -> None:
+    present = {name.lower() for name in found}
     missing = [name for name in names if name.lower() not in present]
     if missing:
         raise MissingColumnsError(f"{table} lacks required columns: {', '.join(missing)}")
@@ -23,7 +23,7 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
 
 def conform(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    require_columns(rows, schema.names, table)
+    require_columns(rows.columns, schema.names, table)
     return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema))
 
 

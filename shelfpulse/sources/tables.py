@@ -65,8 +65,12 @@ def scan_table(spark: SparkSession, source: Source, schema: StructType, name: st
         return conform(spark.read.format("jdbc").options(**source.reader_options()).load(), schema, name)
     if source.format == "csv":
         return conform(spark.read.options(**{"header": "true", **source.options}).csv(source.path), schema, name)
-    require_columns(spark.read.load(source.path, source.format, **source.options), schema.names, name)
-    return spark.read.load(source.path, source.format, schema, **source.options).select(*schema.names)
+    scan = spark.read.load(source.path, source.format, schema, **source.options)
+    if source.format == "parquet":
+        require_columns(filesystem.stored_columns(scan), schema.names, name)
+    else:
+        require_columns(spark.read.load(source.path, source.format, **source.options).columns, schema.names, name)
+    return scan if scan.columns == schema.names else scan.select(*schema.names)
 
 
 class Tables:

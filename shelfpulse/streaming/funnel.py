@@ -78,7 +78,7 @@ class ItemVerdictStream(StreamJob):
         sums = self.totals.read()
         stock = stock_levels(with_keys(sums, "item_id"))
         traffic = with_keys(sums, "listing_id").select("listing_id", *COUNTERS)
-        metrics = listed_metrics(self._listed_items, stock, traffic).select(*VERDICT_INPUTS)
+        metrics = listed_metrics(self._listed_items, stock, traffic, self.params).select(*VERDICT_INPUTS)
         self.verdicts.replace(item_verdicts(metrics, self.params), batch_id)
 
     def result(self) -> DataFrame:

@@ -63,16 +63,13 @@ class SettlementMatchingStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        is_line, loaded_at = F.col("line_count").isNotNull(), F.col("loaded_at")
-        arrivals = batch.select(F.when(~is_line, loaded_at), F.when(is_line, loaded_at))
-        clock = self.clock.read(before=batch_id).union(arrivals).agg(*(F.max(name).alias(name) for name in CLOCK_SCHEMA.names))
-        lines = self.lines.read(before=batch_id).unionByName(batch.where(is_line).select(*LINE_SCHEMA.names))
-        clock, lines = materialize(clock), materialize(lines.groupBy("posting_id", "loaded_at").agg(*totals(*LINE_SUMS)))
-        deliveries = self.waiting.read(before=batch_id).unionByName(batch.where(is_operation(DELIVERED)), allowMissingColumns=True)
+        clock, lines = self._advanced_clock(batch, batch_id), self._known_lines(batch, batch_id)
+        arrived = batch.where(is_operation(DELIVERED))
+        deliveries = self.waiting.read(before=batch_id).unionByName(arrived, allowMissingColumns=True)
         matches = materialize(match_deliveries(deliveries, lines, self.wait))
 
         operations_until, lines_until = (clock.select(name).scalar() for name in CLOCK_SCHEMA.names)
-        deadline = loaded_at + F.lit(self.wait)
+        deadline = F.col("loaded_at") + F.lit(self.wait)
         final = F.col("posting_id").isNull() | (deadline < lines_until).eqNullSafe(True)
         expired = ((deadline < operations_until) & (deadline + F.lit(self.wait) < lines_until)).eqNullSafe(True)
         run_together(
@@ -88,6 +85,19 @@ class SettlementMatchingStream(StreamJob):
         upcoming = self.clock.latest_version() + 1
         return self.matched.read(before=upcoming).unionByName(self.waiting.read(before=upcoming)).drop("loaded_at")
 
+    def _advanced_clock(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row with the latest arrival so far on each of the two streams."""
+        is_line = F.col("line_count").isNotNull()
+        arrivals = batch.select(F.when(~is_line, F.col("loaded_at")), F.when(is_line, F.col("loaded_at")))
+        times = self.clock.read(before=batch_id).union(arrivals)
+        return materialize(times.agg(*(F.max(name).alias(name) for name in CLOCK_SCHEMA.names)))
+
+    def _known_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The remembered and the new order lines, summed per posting and time of arrival."""
+        arrived = batch.where(F.col("line_count").isNotNull()).select(*LINE_SCHEMA.names)
+        lines = self.lines.read(before=batch_id).unionByName(arrived)
+        return materialize(lines.groupBy("posting_id", "loaded_at").agg(*totals(*LINE_SUMS)))
+
 
 class AcquiringReleaseStream(StreamJob):
     """One stored row per card fee, pending until a delivery of its posting has arrived, before or after it."""

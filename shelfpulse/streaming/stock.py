@@ -25,7 +25,8 @@ class LatestStockStream(StreamJob):
         self.levels = self._table("levels", LEVEL_SCHEMA, ["marketplace", "item_id"])
 
     def source(self) -> DataFrame:
-        return clean_stock(self._stream("stock_daily")).withColumnRenamed("qty", "stock_qty").select(*LEVEL_SCHEMA.names)
+        stock = clean_stock(self._stream("stock_daily"))
+        return stock.select("marketplace", "item_id", "dt", F.col("qty").alias("stock_qty"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.levels.fold(latest_stock(batch), latest_stock, batch_id)

@@ -73,7 +73,9 @@ BROKEN_PAGES = [
     '{"error": "true", "cards": [{"nmID": 101, "photos": [1]}]}',
     ' {"error": 1, "cards": [null, 7, "card", [], {}, {"nmid": 102}]}\n',
 ]
-ID_PIECES = ["100", "0101", "102.0", "103.9", "1.04e2", "+105", "-7.5", ".5", "106.", "000", "nan", "12d", "0x10", "1e15"]
+ID_PIECES = [
+    "100", "0101", "102.0", "103.9", "1.04e2", "+105", "-7.5", ".5", "106.", "000", "nan", "12d", "0x10", "1e15"
+]
 ID_PIECES += ["1e999", "9223372036854775807", "9" * 40, "١٢٣", "№107", f"108{NBSP}109", "catalog/110/detail", ""]
 
 
@@ -96,7 +98,10 @@ def _card_pages(rng: random.Random) -> list[dict]:
     cards = [_rows(rng, 12, nmID=numbers, photos=photos, createdAt=CARD_TIMES, updatedAt=CARD_TIMES) for _ in range(20)]
     bodies = [*(json.dumps({"cards": page, "error": False}) for page in cards), *BROKEN_PAGES]
     page_numbers = rng.sample(range(-5, 500), len(bodies))
-    return [{"page_no": n, "fetched_at": rng.choice(LOADS), "body": body} for n, body in zip(page_numbers, bodies, strict=True)]
+    return [
+        {"page_no": n, "fetched_at": rng.choice(LOADS), "body": body}
+        for n, body in zip(page_numbers, bodies, strict=True)
+    ]
 
 
 def _dropped_files(rng: random.Random) -> list[dict]:
@@ -104,28 +109,64 @@ def _dropped_files(rng: random.Random) -> list[dict]:
     keys = [*map(str, range(100, 120)), " 101 ", f"102{NBSP}", "0103", "104.0", "word", ""]
     times = [time for time in CARD_TIMES if isinstance(time, str) and "\n" not in time]
     cells = ["", " ", "12", " 12.5 ", "-3", "+0.25", "1,5", "n/a", "12.", ".5", "1e3", "1234567890", "7\t"]
-    transfers = (["t"], ["North", "north", "North ", ""], MARKETPLACES, ITEMS, SIZES, ["5", "007", " 5", "-1", "many", ""])
+    transfers = (
+        ["t"], ["North", "north", "North ", ""], MARKETPLACES, ITEMS, SIZES, ["5", "007", " 5", "-1", "many", ""]
+    )
     texts = [
         ("managers", _sheet(rng, "Группа;Manager", 20, labels, PEOPLE)),
-        ("managers", _sheet(rng, f"Manager;retail group;ФИО;{NBSP}ГРУППА ;фио", 60, PEOPLE, labels, PEOPLE, labels, PEOPLE)),
+        (
+            "managers",
+            _sheet(rng, f"Manager;retail group;ФИО;{NBSP}ГРУППА ;фио", 60, PEOPLE, labels, PEOPLE, labels, PEOPLE),
+        ),
         ("card_cache", _sheet(rng, "listing;photos;created", 30, keys, ["", "1", " 4 ", "012"], times)),
         ("card_cache", _sheet(rng, "listing;photos", 10, keys, ["", "7"]) + ";not a count"),
         *(("depot_stock", _sheet(rng, "header", 40, ITEMS, SIZES, ["box"], *[cells] * 7)) for _ in range(3)),
         *(("inbound", _sheet(rng, "header", 25, *transfers)) for _ in range(5)),
-        *(("id_list", "".join(piece + rng.choice(" ,;\t\n\v") for piece in rng.sample(ID_PIECES, 15))) for _ in range(4)),
-        *((kind, text) for kind in ("card_cache", "depot_stock", "inbound", "id_list", "other") for text in (None, "", "header")),
+        *(
+            ("id_list", "".join(piece + rng.choice(" ,;\t\n\v") for piece in rng.sample(ID_PIECES, 15)))
+            for _ in range(4)
+        ),
+        *(
+            (kind, text)
+            for kind in ("card_cache", "depot_stock", "inbound", "id_list", "other")
+            for text in (None, "", "header")
+        ),
+    ]
+    return [
+        {"file_no": n, "kind": kind, "dropped_at": rng.choice(LOADS[:2]), "text": text}
+        for n, (kind, text) in enumerate(texts)
     ]
-    return [{"file_no": n, "kind": kind, "dropped_at": rng.choice(LOADS[:2]), "text": text} for n, (kind, text) in enumerate(texts)]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    updates = [*_rows(rng, 30, offer_id=["a", "A", "b", "c", "", None], updated_at=[*LOADS[:2], None], buyer_price=AMOUNTS, seller_price=AMOUNTS), None]
+    updates = [
+        *_rows(
+            rng,
+            30,
+            offer_id=["a", "A", "b", "c", "", None],
+            updated_at=[*LOADS[:2], None],
+            buyer_price=AMOUNTS,
+            seller_price=AMOUNTS,
+        ),
+        None,
+    ]
     operations = _rows(
         rng,
         300,
         posting_id=POSTINGS,
-        operation_type=["delivered", "delivered", "returned", "reversed", "acquiring", "acquiring", "promotion", "storage", "Delivered", None],
+        operation_type=[
+            "delivered",
+            "delivered",
+            "returned",
+            "reversed",
+            "acquiring",
+            "acquiring",
+            "promotion",
+            "storage",
+            "Delivered",
+            None,
+        ],
         operation_date=DAYS,
         accrual=AMOUNTS,
         commission=AMOUNTS,
@@ -210,5 +251,14 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             cost=AMOUNTS,
             loaded_at=LOADS,
         ),
-        "unit_costs": _rows(rng, 900, item_id=ITEMS[10:], partner=[*MARKETPLACES, None], dt=DAYS, cost_gross=AMOUNTS, cost_net=AMOUNTS, loaded_at=LOADS[:3]),
+        "unit_costs": _rows(
+            rng,
+            900,
+            item_id=ITEMS[10:],
+            partner=[*MARKETPLACES, None],
+            dt=DAYS,
+            cost_gross=AMOUNTS,
+            cost_net=AMOUNTS,
+            loaded_at=LOADS[:3],
+        ),
     }

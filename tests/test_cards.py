@@ -39,11 +39,15 @@ def test_page_status(spark):
         '"{}"': "unreadable",
         None: "unreadable",
     }
-    assert [row.status for row in validate_pages(pages_of(spark, cases)).select("status").collect()] == list(cases.values())
+    assert [
+        row.status for row in validate_pages(pages_of(spark, cases)).select("status").collect()
+    ] == list(cases.values())
 
 
 def test_listing_ids_and_photo_counts_follow_the_json_types(spark):
-    ids = {"101": 101, '"0101"': 101, "-5": -5, '"-5"': None, "101.0": None, "1e2": None, "true": None, str(2**63): None}
+    ids = {
+        "101": 101, '"0101"': 101, "-5": -5, '"-5"': None, "101.0": None, "1e2": None, "true": None, str(2**63): None
+    }
     photos = {"[{}, null, 3]": 3, "[]": 0, "{}": 0, '"[1,2]"': 0, "null": 0}
     cards = [f'{{"nmID": {value}}}' for value in ids] + [f'{{"photos": {value}}}' for value in photos]
     records = scan_cards(pages_of(spark, [f'{{"cards": [{",".join(cards)}]}}'])).orderBy("pos").collect()
@@ -75,7 +79,9 @@ def test_strict_validation_quarantines_and_then_fails(spark, output):
     ],
 )
 def test_card_cache(spark, texts, state, rows):
-    cache = load_card_cache(source_frame(spark, "dropped_files", [dropped(n, "card_cache", t) for n, t in enumerate(texts)]))
+    cache = load_card_cache(
+        source_frame(spark, "dropped_files", [dropped(n, "card_cache", t) for n, t in enumerate(texts)])
+    )
     assert cache.state is state
     assert_same_rows(cache.rows.collect(), rows)
 
@@ -100,7 +106,12 @@ def test_later_pages_extend_close_and_add_versions(spark, output):
     first, _, third, fourth = (datetime(2026, 4, day) for day in range(1, 5))
     assert_same_rows(
         history.drop("updated_at").collect(),
-        [(7, 1, 3, 2, first, third), (7, 2, 5, 1, third, fourth), (7, 3, 3, 1, fourth, None), (8, 1, 1, 1, first, None)],
+        [
+            (7, 1, 3, 2, first, third),
+            (7, 2, 5, 1, third, fourth),
+            (7, 3, 3, 1, fourth, None),
+            (8, 1, 1, 1, first, None),
+        ],
     )
 
 

@@ -21,11 +21,15 @@ def run(example_dir, output):
 
 def test_report_options_override_the_settings_file(run, output, tmp_path):
     settings, log_file = tmp_path / "settings.json", tmp_path / "run.log"
-    settings.write_text(json.dumps({"min_stock": 3, "offset_days": 5, "filters": {"buyer": ["Buyer 001", "Buyer 002"]}}))
+    settings.write_text(
+        json.dumps({"min_stock": 3, "offset_days": 5, "filters": {"buyer": ["Buyer 001", "Buyer 002"]}})
+    )
     options = ["--offset-days", 3, "--filter", "product_group=002 Shirts", "--filter", "product_group=003 Shirts"]
     assert run("report", "--run-date", "2026-04-15", "--settings", settings, "--log-file", log_file, *options) == 0
 
-    assert [row["item_id"] for row in rows_in_files(f"{output}/detail/report_date=2026-04-13")] == ["ONE-SIZE", "SCARCE"]
+    assert [
+        row["item_id"] for row in rows_in_files(f"{output}/detail/report_date=2026-04-13")
+    ] == ["ONE-SIZE", "SCARCE"]
     audit = {row["key"]: row["value"] for row in rows_in_files(f"{output}/audit")}
     assert (audit["min_stock"], audit["offset_days"], audit["period_days"]) == ("3", "3", "7")
     assert "2 rows" in log_file.read_text()
@@ -57,13 +61,17 @@ def test_photo_audit_as_csv(run, output, tmp_path):
     assert found.read_text() == "listing_id,request_no,photo_count\n101,1,3\n"
 
 
-def test_ingest_from_a_described_source(run, output, tmp_path):
+def test_ingest_from_a_described_source_and_report_from_the_result(run, output, tmp_path):
     export, sources = tmp_path / "stock.csv", tmp_path / "sources.json"
-    export.write_text("qty;size;warehouse;marketplace;dt;item_id\n4;m;East;alpha;2026-04-12;hat\n")
+    export.write_text("qty;size;warehouse;marketplace;dt;item_id\n4;m;East;alpha;2026-04-12;healthy\n")
     sources.write_text(json.dumps({"stock_daily": {"path": str(export), "format": "csv", "options": {"sep": ";"}}}))
     assert run("ingest", "stock_daily", "--sources", sources) == 0
     [row] = rows_in_files(f"{output}/stock/marketplace=alpha/dt=2026-04-12")
-    assert (row["item_id"], row["size"], row["qty"]) == ("HAT", "M", 4)
+    assert (row["item_id"], row["size"], row["qty"]) == ("HEALTHY", "M", 4)
+
+    sources.write_text(json.dumps({"stock_daily": {"ingested": output}}))
+    assert run("report", "--run-date", "2026-04-13", "--sources", sources) == 0
+    assert sum(row["stock_qty"] for row in rows_in_files(f"{output}/detail")) == 4
 
 
 def test_stream(run, output):

@@ -17,7 +17,14 @@ from shelfpulse.functions.cards import extra_photos
 from shelfpulse.functions.dates import card_date, leading_date, parse_display_date, week_start
 from shelfpulse.functions.money import Vat, ex_mixed_vat, ex_vat, is_reduced_rate
 from shelfpulse.functions.rates import rate_band, rate_pct, safe_ratio
-from shelfpulse.functions.text import canonical_id, clean_code, extract_ids, group_label, normalize_key, summarize_values
+from shelfpulse.functions.text import (
+    canonical_id,
+    clean_code,
+    extract_ids,
+    group_label,
+    normalize_key,
+    summarize_values,
+)
 from tests.support import frame
 
 few_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -139,16 +146,25 @@ def test_card_dates(spark, configure):
     readable = ["2024-01-15T23:30:00Z", "2024-01-15T10:30:00.12Z", "2024-01-15T00:00:00", "2024-1-15T1:2:3.123456"]
     others = ["2024-01-15", "2024-01-15T10:30:00+03:00", "2024-02-30T10:30:00Z", "2024-01-15T10:30:00.1234567Z", ""]
     others += ["2024-01-15T24:00:00", "2024-01-15T10:30:60", "0000-01-15T10:30:00", "2024-01-15T10:30:00Z\n"]
-    check(spark, card_date, "string", dict.fromkeys(readable, "15.01.2024") | {text: text for text in others} | {None: ""})
+    check(
+        spark, card_date, "string", dict.fromkeys(readable, "15.01.2024") | {text: text for text in others} | {None: ""}
+    )
 
 
 @few_batches
 @given(st.lists(st.datetimes(min_value=datetime(1, 1, 1)), min_size=30))
 def test_card_dates_can_be_read_back(spark, times):
     texts = [time.isoformat() for time in times]
-    assert evaluate(spark, lambda text: parse_display_date(card_date(text)), "string", texts) == [t.date() for t in times]
+    assert evaluate(
+        spark, lambda text: parse_display_date(card_date(text)), "string", texts
+    ) == [t.date() for t in times]
     assert evaluate(spark, leading_date, "string", texts) == [time.date() for time in times]
 
 
 def test_weeks_start_on_monday(spark):
-    check(spark, week_start, "date", {date(2026, 4, 12): date(2026, 4, 6), date(2026, 4, 13): date(2026, 4, 13), None: None})
+    check(
+        spark,
+        week_start,
+        "date",
+        {date(2026, 4, 12): date(2026, 4, 6), date(2026, 4, 13): date(2026, 4, 13), None: None},
+    )

@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import Tables

@@ -98,7 +98,9 @@ def test_factors_fit_a_chain_of_brands_with_unclicked_cells(spark):
 
 
 def test_elasticity_ignores_each_items_price_level(spark):
-    series = [(item, level * price, 3600 // price**2) for item, level in (("a", 1.0), ("b", 500.0)) for price in (1, 2, 3)]
+    series = [
+        (item, level * price, 3600 // price**2) for item, level in (("a", 1.0), ("b", 500.0)) for price in (1, 2, 3)
+    ]
     series += [("fixed", 9.99, orders) for orders in (1, 5)]
     items = frame(spark, "item_id string, product_group string", [("a", "Hats"), ("b", "HATS"), ("fixed", "Socks")])
     slopes = price_elasticity(frame(spark, "item_id string, price double, orders long", series), items)
@@ -127,7 +129,9 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir, realistic):
     assert (rows.actual_orders == week_in_sql(data_dir, "2026-04-06").orders.reindex(rows.index, fill_value=0)).all()
     assert np.isfinite(rows.forecast).all() and (rows.forecast >= 0).all()
     if realistic:
-        assert (rows.forecast - rows.actual_orders).abs().sum() < 0.9 * (rows.last_orders - rows.actual_orders).abs().sum()
+        assert (rows.forecast - rows.actual_orders).abs().sum() < 0.9 * (
+            rows.last_orders - rows.actual_orders
+        ).abs().sum()
 
 
 @pytest.mark.parametrize("model", [orders_forecast, smoothed_conversion])
@@ -156,7 +160,10 @@ def test_risk_is_the_same_without_later_rows(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     known = {name: tables[name].where(F.col("dt") <= LAST_KNOWN_DAY) for name in ("stock_daily", "funnel_daily")}
     with_future, without = (
-        table(review_risk(report_history(source, PARAMS, weekly_dates(FIRST_RUN, PARAMS.run_date)), WEEK_BEFORE, PARAMS), "item_id")
+        table(
+            review_risk(report_history(source, PARAMS, weekly_dates(FIRST_RUN, PARAMS.run_date)), WEEK_BEFORE, PARAMS),
+            "item_id",
+        )
         for source in (tables, Tables(spark, sample_dir, **known))
     )
     assert without.risk.to_dict() == pytest.approx(with_future.risk.to_dict(), abs=2e-6)
@@ -170,7 +177,9 @@ def test_estimated_costs_beat_one_common_markup(spark, data_dir, realistic):
     stored = pd.DataFrame(expected_rows(data_dir, "item_cost")).query("partner == 'alpha' and avg_cost > 0")
     known = costs.dropna(subset="known_cost")
     assert costs.avg_price.to_dict() == pytest.approx((sales.retail_price / sales.qty).to_dict())
-    assert known.known_cost.to_dict() == pytest.approx(stored.set_index("item_id").avg_cost.filter(sales.index).to_dict())
+    assert known.known_cost.to_dict() == pytest.approx(
+        stored.set_index("item_id").avg_cost.filter(sales.index).to_dict()
+    )
     assert np.isfinite(costs.estimated_cost).all() and (costs.estimated_cost > 0).all()
     assert costs.final_cost.equals(costs.known_cost.fillna(costs.estimated_cost))
     if realistic:
@@ -180,11 +189,15 @@ def test_estimated_costs_beat_one_common_markup(spark, data_dir, realistic):
 
 
 def test_an_items_own_cost_never_moves_its_estimate(spark):
-    items = frame(spark, "item_id string, department string, product_group string", [(item, None, "Hats") for item in "abc"])
+    items = frame(
+        spark, "item_id string, department string, product_group string", [(item, None, "Hats") for item in "abc"]
+    )
     prices = frame(spark, "item_id string, avg_price double", [(item, 100.0) for item in "abc"])
 
     def estimates(**costs):
-        rows = by_key(impute_costs(items, prices, frame(spark, "item_id string, avg_cost double", costs.items())), "item_id")
+        rows = by_key(
+            impute_costs(items, prices, frame(spark, "item_id string, avg_cost double", costs.items())), "item_id"
+        )
         return {item: row.estimated_cost for item, row in rows.items()}
 
     alone = estimates(b=40.0)
@@ -198,7 +211,9 @@ def test_segments_are_tight_and_settled(spark, data_dir, realistic):
     features = items[["ctr", "cr"]].assign(shown=np.log(items.impressions), stocked=np.log(items.stock_qty))
     features = (features - features.mean()) / features.std(ddof=0)
     by_segment = features.groupby(segments.segment)
-    assert np.allclose(segments.distance, np.linalg.norm(features - by_segment.transform("mean"), axis=1), rtol=0, atol=1e-9)
+    assert np.allclose(
+        segments.distance, np.linalg.norm(features - by_segment.transform("mean"), axis=1), rtol=0, atol=1e-9
+    )
     nearest = np.linalg.norm(features.to_numpy()[:, None] - by_segment.mean().to_numpy(), axis=2).min(axis=1)
     assert (segments.distance <= nearest + 1e-9).mean() >= 0.95
     if realistic:
@@ -213,20 +228,26 @@ def test_segments_do_not_depend_on_partitioning(spark, sample_dir, configure):
 
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_identical_items_share_a_segment(spark, kinds):
-    segments = table(peer_segments(items_of(spark, [("hats", "", 3000, 7 + n, 1) for n in range(kinds)] * 3)), "item_id")
+    segments = table(
+        peer_segments(items_of(spark, [("hats", "", 3000, 7 + n, 1) for n in range(kinds)] * 3)), "item_id"
+    )
     assert segments.segment.nunique() == kinds and np.allclose(segments.distance, 0)
 
 
 def test_causes_add_up_to_the_shortfall_of_each_flagged_item(spark, data_dir):
     causes = table(queries.outlier_cause_attribution(spark, data_dir), "item_id")
     flagged = pd.DataFrame(expected_rows(data_dir, "manager_worklist")).set_index("item_id")
-    assert causes.shortfall.to_dict() == pytest.approx((flagged.expected_orders - flagged.orders).clip(lower=0).to_dict())
+    assert causes.shortfall.to_dict() == pytest.approx(
+        (flagged.expected_orders - flagged.orders).clip(lower=0).to_dict()
+    )
     parts = causes[[*CAUSES, "unexplained"]]
     assert (parts >= 0).all(axis=None) and np.allclose(parts.sum(axis=1), causes.shortfall)
 
 
 def test_planted_causes_are_recovered(spark):
-    typical = {"orders": 100, "brand_key": "fine", "few_photos": 2.0, "price": 5.0, "missing_sizes": 1.0, "card_age": None}
+    typical = {
+        "orders": 100, "brand_key": "fine", "few_photos": 2.0, "price": 5.0, "missing_sizes": 1.0, "card_age": None
+    }
     planted = {
         "few_photos": {"orders": 30, "few_photos": 0.0},
         "price": {"orders": 40, "price": 6.0},
@@ -234,7 +255,10 @@ def test_planted_causes_are_recovered(spark):
         "brand": {"orders": 35, "brand_key": "weak"},
     }
     kinds = [*planted] * 10 + ["none"] * 200
-    rows = [(f"{kind} {n}", "hats", 5000, kind in planted, *{**typical, **planted.get(kind, {})}.values()) for n, kind in enumerate(kinds)]
+    rows = [
+        (f"{kind} {n}", "hats", 5000, kind in planted, *{**typical, **planted.get(kind, {})}.values())
+        for n, kind in enumerate(kinds)
+    ]
     ddl = "item_id string, peer_group string, impressions long, flagged boolean, orders long, brand_key string"
     traits = frame(spark, f"{ddl}, few_photos double, price double, missing_sizes double, card_age double", rows)
     causes = attribute_shortfall(traits).collect()

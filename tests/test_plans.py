@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shelfpulse import FileSource, Tables
+from shelfpulse import Tables
 from shelfpulse.jobs.ingest import StockStore
 from shelfpulse.operators.cards import latest_cards, scan_cards
 from shelfpulse.operators.metrics import catalog_metrics
@@ -35,9 +35,10 @@ def test_base_query_reads_each_fact_once_and_only_what_it_needs(spark, sample_di
 
 
 def test_ingested_stock_is_pruned_to_one_snapshot(spark, example_dir, output):
-    StockStore(spark, output).ingest(Tables(spark, example_dir)["stock_daily"])
-    tables = Tables(spark, example_dir, stock_daily=FileSource(f"{output}/stock"))
-    [scan] = scans_of(final_plan(catalog_metrics(tables, PARAMS)), f"{output}/stock")
+    store = StockStore(spark, output)
+    store.ingest(Tables(spark, example_dir)["stock_daily"])
+    tables = Tables(spark, example_dir, stock_daily=store.stored())
+    [scan] = scans_of(final_plan(catalog_metrics(tables, PARAMS)), f"{output}/stock]")
     assert re.search(r"PartitionFilters: \[[^]]*= alpha[^]]*= 2026-04-12", scan)
 
 
@@ -48,7 +49,14 @@ def test_card_pages_are_parsed_once(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["item_verdicts", "enrichment_coverage", "settlement_weekly_profit", "stockout_spells", "missing_sizes", "cost_imputation"],
+    [
+        "item_verdicts",
+        "enrichment_coverage",
+        "settlement_weekly_profit",
+        "stockout_spells",
+        "missing_sizes",
+        "cost_imputation",
+    ],
 )
 def test_plan_has_no_python_no_cross_join_and_no_unchecked_broadcast(spark, example_dir, name):
     plan = all_queries()[name](spark, example_dir)._jdf.queryExecution().executedPlan().toString()

@@ -72,6 +72,12 @@ def test_totals_cover_all_items(judged):
     assert tuple(by_key(report_totals(judged), "scope")["all"]) == ("all", 7, 4, 13299, 166, 29, 166 / 13299, 29 / 166)
 
 
+def test_sold_out_sizes_can_be_left_out_of_coverage(spark, tables):
+    params = replace(PARAMS, sizes_need_units=True)
+    assert by_key(metrics.catalog_metrics(tables, params), "item_id")["HEALTHY"].coverage_pct == 50
+    assert ("other", "sizes_need_units", "True") in run_audit(spark, params, datetime(2026, 4, 13)).collect()
+
+
 def test_gate_uses_the_rounded_coverage(spark):
     ddl = "product_group string, impressions long, clicks long, orders long, stock_qty long, coverage_pct decimal(9,2)"
     rows = frame(spark, ddl, [("g", 1200, 0, 0, 10, Decimal(coverage)) for coverage in ("19.99", "20.00")])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.operators import components
-from shelfpulse.operators.joins import broadcast_if_small, lookup
+from shelfpulse.operators.joins import broadcast_if_small, lookup, narrowed_to
 from shelfpulse.operators.ordering import number_rows, number_runs, running_sums
 from tests.support import assert_same_rows, final_plan, frame
 
@@ -24,7 +24,10 @@ def rows():
     rng = random.Random(0)
     teams = ["hot", "hot", "hot", "steady", "steady", None, ""]
     picked = [rng.choice([*teams, str(rng.randrange(40)), str(rng.randrange(40))]) for _ in range(900)]
-    return [(team, place, 1 if team == "steady" else rng.choice([1, 1, 1, -2, None, None])) for place, team in enumerate(picked)]
+    return [
+        (team, place, 1 if team == "steady" else rng.choice([1, 1, 1, -2, None, None]))
+        for place, team in enumerate(picked)
+    ]
 
 
 def by_team(rows):
@@ -38,7 +41,11 @@ def test_row_numbers_continue_across_slices(spark, rows):
 
 
 def test_numbering_all_rows_does_not_gather_them(spark, rows):
-    numbered = number_rows(frame(spark, DDL, rows), [], ["place"], "number").withColumn("task", F.spark_partition_id()).collect()
+    numbered = (
+        number_rows(frame(spark, DDL, rows), [], ["place"], "number")
+        .withColumn("task", F.spark_partition_id())
+        .collect()
+    )
     assert sorted((row.place + 1, row.number) for row in numbered) == [(n, n) for n in range(1, len(rows) + 1)]
     assert len({row.task for row in numbered}) > 3
 
@@ -87,6 +94,11 @@ def test_only_a_measured_small_table_is_broadcast(spark, max_bytes, join):
     assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
 
 
+@pytest.mark.parametrize(("max_bytes", "kept"), [(10_000, 100), (100, 1000)])
+def test_facts_are_narrowed_only_by_few_keys(spark, max_bytes, kept):
+    assert narrowed_to(spark.range(1000), spark.range(100), "id", max_bytes).count() == kept
+
+
 def least_relatives(edges):
     families = {node: {node} for edge in edges for node in edge}
     for left, right in edges:

@@ -38,6 +38,12 @@ def test_missing_columns_are_an_error_not_nulls(spark, example_dir, output):
         tables.stream("funnel_daily")
 
 
+def test_partition_columns_count_as_present(spark, example_dir, tmp_path):
+    funnel, folder = Tables(spark, example_dir)["funnel_daily"], str(tmp_path / "by day, 100%")
+    funnel.write.partitionBy("dt", "loaded_at").parquet(folder)
+    assert_same_rows(Tables(spark, funnel_daily=FileSource(folder))["funnel_daily"].collect(), funnel.collect())
+
+
 def test_unknown_table_is_rejected(spark):
     with pytest.raises(ValueError, match="unknown tables: funel"):
         Tables(spark, funel=FileSource("anywhere"))
@@ -45,7 +51,9 @@ def test_unknown_table_is_rejected(spark):
 
 def test_database_is_read_in_parallel_and_held_to_the_schema(spark):
     # The address and password are made up, and a stand-in takes the place of Spark's reader.
-    source = JdbcSource("jdbc:example://host/db", "owners", "dt", date(2026, 1, 1), date(2026, 4, 1), 16, {"password": "made-up"})
+    source = JdbcSource(
+        "jdbc:example://host/db", "owners", "dt", date(2026, 1, 1), date(2026, 4, 1), 16, {"password": "made-up"}
+    )
     session = MagicMock()
     options = session.read.format.return_value.options
     options.return_value.load.return_value = spark.sql("SELECT 'Ann' MANAGER_NAME, 'Acme' BRAND, 7 GROUP_CODE")
@@ -77,7 +85,9 @@ def test_manager_sheet(spark, text, expected):
     assert manager_lookup(source_frame(spark, "dropped_files", files)).collect() == expected
 
 
-@pytest.mark.parametrize("texts", [[], ["группа;фио\nOld;Edition", None], ["группа;note\nHats;Ann"], ["note;фио\nHats;Ann"]])
+@pytest.mark.parametrize(
+    "texts", [[], ["группа;фио\nOld;Edition", None], ["группа;note\nHats;Ann"], ["note;фио\nHats;Ann"]]
+)
 def test_unusable_manager_sheet_gives_a_warning_and_no_rows(spark, caplog, texts):
     files = source_frame(spark, "dropped_files", [dropped(n, "managers", text) for n, text in enumerate(texts)])
     assert manager_lookup(files).collect() == []

@@ -50,7 +50,12 @@ def inbox(spark, tmp_path):
 
 
 def operation(number: int, operation_type: str, posting: str | None, day: int) -> dict:
-    return {"operation_id": number, "operation_type": operation_type, "posting_id": posting, "loaded_at": START + timedelta(day)}
+    return {
+        "operation_id": number,
+        "operation_type": operation_type,
+        "posting_id": posting,
+        "loaded_at": START + timedelta(day),
+    }
 
 
 def order_line(posting: str, day: int) -> dict:
@@ -129,7 +134,9 @@ def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output):
 
     def stored():
         job.catch_up()
-        return [sorted(row.posting_id for row in table.read().collect()) for table in (job.matched, job.waiting, job.lines)]
+        return [
+            sorted(row.posting_id for row in table.read().collect()) for table in (job.matched, job.waiting, job.lines)
+        ]
 
     inbox.land("settlements", operation(1, "delivered", "found", 0), operation(2, "delivered", "lost", 0))
     inbox.land("postings", order_line("found", 14))

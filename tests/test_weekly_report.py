@@ -12,8 +12,9 @@ import pytest
 from shelfpulse import FileSource, Tables
 from shelfpulse.jobs.card_store import read_card_snapshot
 from shelfpulse.jobs.stages import StageError
-from shelfpulse.jobs.weekly_report import run_weekly_report
+from shelfpulse.jobs.weekly_report import read_report, run_weekly_report
 from shelfpulse.plans.registry import check_sql
+from shelfpulse.sources.sinks import ReportFolder
 from tests.support import assert_matches_sql, by_key, data_files, rows_in_files, source_frame
 from tests.worked_example import PARAMS, dropped
 
@@ -34,7 +35,7 @@ def card_columns(report):
     return {item: (row.extra_photos, row.card_created) for item, row in by_key(report, "item_id").items()}
 
 
-def test_report_is_enriched_ordered_and_written(spark, example_dir, output, caplog):
+def test_report_is_enriched_ordered_and_written(spark, example_dir, output, caplog, as_on_a_cluster):
     caplog.set_level(logging.INFO, "shelfpulse")
     rows = by_key(run_weekly_report(Tables(spark, example_dir), PARAMS, output), "item_id")
 
@@ -44,15 +45,21 @@ def test_report_is_enriched_ordered_and_written(spark, example_dir, output, capl
     assert enriched["SCARCE"] == ("Unassigned", 0, "")
     assert "7 rows, 3 with a known manager, 2 with a card date" in caplog.text
 
-    written = {name: rows_in_files(f"{output}/{name}/report_date=2026-04-13") for name in ("detail", "totals", "benchmarks", "audit")}
-    assert {name: len(table) for name, table in written.items()} == {"detail": 7, "totals": 5, "benchmarks": 5, "audit": 14}
+    written = {
+        name: rows_in_files(f"{output}/{name}/report_date=2026-04-13")
+        for name in ("detail", "totals", "benchmarks", "audit")
+    }
+    assert {name: len(table) for name, table in written.items()} == {
+        "detail": 7, "totals": 5, "benchmarks": 5, "audit": 14
+    }
     assert [row["item_id"] for row in written["detail"]] == MOST_SHOWN_FIRST
     assert read_card_snapshot(spark, output).count() == 7
     assert [row["page_no"] for row in rows_in_files(f"{output}/card_quarantine")] == [3]
 
 
 def test_csv_keeps_blanks_nulls_quotes_and_line_breaks(spark, awkward_dir, output):
-    report = run_weekly_report(Tables(spark, awkward_dir), PARAMS, output, file_format="csv")
+    run_weekly_report(Tables(spark, awkward_dir), PARAMS, output, file_format="csv")
+    report = read_report(spark, ReportFolder(output, PARAMS.run_date, "csv"))
     assert_matches_sql(report, awkward_dir, check_sql("outlier_report"))
     assert list(Path(output, "totals").rglob("*.csv"))
 

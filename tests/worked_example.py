@@ -62,12 +62,21 @@ def example_tables() -> dict[str, list[dict]]:
         tables["listings"] += [{**on_sale, "listing_id": listing} for listing in listings]
         tables["stock_daily"] += [{**on_sale, "dt": LAST_DAY, "size": size, "qty": qty} for size, qty in stock.items()]
     tables["funnel_daily"] = [
-        {"listing_id": listing, "dt": date(2026, 4, day), "impressions": shown, "clicks": clicks, "orders": orders, "loaded_at": LOADED}
+        {
+            "listing_id": listing,
+            "dt": date(2026, 4, day),
+            "impressions": shown,
+            "clicks": clicks,
+            "orders": orders,
+            "loaded_at": LOADED,
+        }
         for listing, day, shown, clicks, orders in TRAFFIC
     ]
     tables["group_owners"] = [{"group_code": "001", "manager_name": name} for name in ("Owner A", "Owner B", None)]
     # The last page stands for a failed call to the card service.
     failed = {**page(3, {}), "body": '{"error": true, "errorText": "timeout"}'}
     tables["card_pages"] = [page(1, {101: 3, 102: 0}), page(2, {101: 5, 777: 9}), failed]
-    tables["dropped_files"] = [dropped(1, "managers", "Группа;ФИО\n001 Shirts;Old Manager\n 001 SHIRTS ;New Manager\n001 Shirts;")]
+    tables["dropped_files"] = [
+        dropped(1, "managers", "Группа;ФИО\n001 Shirts;Old Manager\n 001 SHIRTS ;New Manager\n001 Shirts;")
+    ]
     return tables
