@@ -118,7 +118,8 @@ def _query(args: Namespace) -> None:
     if "params" in accepted:
         given["params"] = _params(args, accepted["params"].default)
     options = {name: value for name, value in given.items() if name in accepted and value is not None}
-    result = query(build_session(args.master), args.data, **options)
+    tables = _tables(args)
+    result = query(tables.spark, tables, **options)
     if args.output:
         write_output(result, args.output, f"results/{args.name}", args.format)
     else:
@@ -138,9 +139,13 @@ def _facet_value(text: str) -> tuple[str, str]:
     return facet, value
 
 
-def _add_locations(parser: ArgumentParser) -> None:
+def _add_sources(parser: ArgumentParser) -> None:
     parser.add_argument("--data", help="folder that holds the source tables as NAME.parquet")
     parser.add_argument("--sources", type=Path, help="JSON file that gives other files or databases for tables")
+
+
+def _add_locations(parser: ArgumentParser) -> None:
+    _add_sources(parser)
     parser.add_argument("--output", required=True, help="folder for the job's outputs")
 
 
@@ -193,9 +198,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running, and look for files at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
 
-    query = command("query", _query, _add_settings, _add_format)
+    query = command("query", _query, _add_sources, _add_settings, _add_format)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="folder that holds the source tables as NAME.parquet")
     query.add_argument("--output", help="folder for the result and for whatever else the query stores")
     query.add_argument("--first-run", type=date.fromisoformat, help="first week of queries over many reports")
     query.add_argument("--since", type=date.fromisoformat, help="first day of the price series")

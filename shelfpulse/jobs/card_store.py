@@ -88,20 +88,27 @@ def write_card_snapshot(ids: DataFrame, latest: DataFrame, output: str) -> None:
     log.info("Card snapshot saved: %d listings found, %d not found", found, requested - found)
 
 
-def card_data(tables: Tables, output: str, use_cache: bool = False, strict: bool = False) -> CardData:
-    """Card data for a report: saved data if that is asked for and sound, else from the landed pages.
-
-    Saved data are the cache sheets or, where none were dropped, the snapshot of an earlier run into
-    ``output``. They never expire and are not topped up: when they are used, no page is read.
-    """
-    if use_cache:
+def _saved_cards(tables: Tables, output: str) -> DataFrame | None:
+    """The cache sheets or, where none were dropped, the snapshot of an earlier run; None if neither is sound."""
+    with optional_stage("card cache"):
         cache = cards.load_card_cache(tables["dropped_files"])
         if cache.state is CacheState.USABLE:
-            return CardData(cache.as_snapshot(), from_cache=True)
+            return cache.as_snapshot()
         snapshot = _snapshot_table(tables.spark, output)
         if cache.state is CacheState.MISSING and snapshot.latest_version() >= 0:
-            return CardData(snapshot.read(), from_cache=True)
+            return materialize(snapshot.read())
         log.warning("The card cache is %s; rebuilding it from the card pages", cache.state.value)
+    return None
+
+
+def card_data(tables: Tables, output: str, use_cache: bool = False, strict: bool = False) -> CardData:
+    """Card data for a report: saved data if that is asked for and sound, else from the landed pages.
+
+    Saved data never expire and are not topped up: when they are used, no page is read.
+    """
+    saved = _saved_cards(tables, output) if use_cache else None
+    if saved is not None:
+        return CardData(saved, from_cache=True)
     return CardData(landed_cards(tables["card_pages"], output, strict), from_cache=False)
 
 

@@ -15,6 +15,7 @@ from shelfpulse.operators.audit import run_audit
 from shelfpulse.operators.cards import attach_cards
 from shelfpulse.operators.managers import MANAGER_SCHEMA, attach_manager, manager_lookup
 from shelfpulse.operators.metrics import catalog_metrics
+from shelfpulse.operators.ordering import order_by_key
 from shelfpulse.operators.outliers import item_verdicts, peer_benchmarks
 from shelfpulse.params import ReportParams
 from shelfpulse.sources.frames import empty_frame
@@ -37,7 +38,7 @@ def _managers(tables: Tables) -> DataFrame:
 def write_audit(audit: DataFrame, folder: ReportFolder) -> None:
     """Store the audit with its report. The report stands even if this fails."""
     with optional_stage("audit"):
-        folder.write(AUDIT, audit)
+        folder.write(AUDIT, order_by_key(audit, "section", "key"))
 
 
 def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> None:
@@ -46,8 +47,8 @@ def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> N
         detail.sparkSession,
         lambda: report.enrichment_coverage(detail).first(),
         lambda: folder.write(DETAIL, detail),
-        lambda: folder.write(TOTALS, report.report_totals(detail)),
-        lambda: folder.write(BENCHMARKS, peer_benchmarks(detail)),
+        lambda: folder.write(TOTALS, order_by_key(report.report_totals(detail), "scope")),
+        lambda: folder.write(BENCHMARKS, order_by_key(peer_benchmarks(detail), "peer_group")),
         lambda: write_audit(audit, folder),
     )
     log.info(

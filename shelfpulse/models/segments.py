@@ -56,7 +56,8 @@ def peer_segments(eligible: DataFrame, segments: int = 8, seed: int = 0) -> Data
     partitions = max(MIN_PARTITIONS, math.ceil(count / ITEMS_PER_PARTITION))
     points = materialize(points.repartition(partitions, "item_id").sortWithinPartitions("item_id"))
     points = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, predictionCol="segment")
+    # Spark's block solver fails if there are fewer distinct items than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=0.01, maxIter=100, solver="row", predictionCol="segment")
     assigned = k_means.fit(points).transform(points)
 
     # One row per segment.

@@ -1,4 +1,4 @@
-"""Ready-made queries, each a function of a session and the folder that holds the source tables.
+"""Ready-made queries, each a function of a session and the source tables, as a folder or as ``Tables``.
 
 A query that writes something takes an ``output`` folder, and without one uses a new folder under
 ``spark.checkpoint.dir``. Beside the code of most queries lies a ``.sql`` file that states the same result

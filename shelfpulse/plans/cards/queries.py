@@ -11,68 +11,65 @@ from shelfpulse.jobs.exports import run_photo_audit
 from shelfpulse.operators import card_history, cards
 from shelfpulse.operators import photo_audit as photos
 from shelfpulse.params import ReportParams
-from shelfpulse.plans.common import PARAMS, base_metrics
+from shelfpulse.plans.common import PARAMS, Data, base_metrics, open_tables
 from shelfpulse.sources.sheets import dropped_id_lists
-from shelfpulse.sources.tables import Tables
 from shelfpulse.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
 
-def card_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_records(spark: SparkSession, data: Data) -> DataFrame:
     """One typed row per product card on the landed pages, with its photo count and creation date."""
-    return cards.scan_cards(Tables(spark, data_dir)["card_pages"]).select(*cards.RECORD_COLUMNS)
+    return cards.scan_cards(open_tables(spark, data)["card_pages"]).select(*cards.RECORD_COLUMNS)
 
 
-def card_page_validation(
-    spark: SparkSession, data_dir: str, strict: bool = False, output: str | None = None
-) -> DataFrame:
+def card_page_validation(spark: SparkSession, data: Data, strict: bool = False, output: str | None = None) -> DataFrame:
     """Check every landed page, tell retryable failures from fatal ones, and quarantine the bad pages."""
     output = output or new_run_folder(spark, "cards")
-    return card_store.validate_card_pages(Tables(spark, data_dir)["card_pages"], output, strict)
+    return card_store.validate_card_pages(open_tables(spark, data)["card_pages"], output, strict)
 
 
 def card_snapshot_refresh(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, strict: bool = False, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, strict: bool = False, output: str | None = None
 ) -> DataFrame:
     """Rebuild the saved snapshot of photo counts and creation times for the report's listings."""
-    tables, output = Tables(spark, data_dir), output or new_run_folder(spark, "cards")
+    tables, output = open_tables(spark, data), output or new_run_folder(spark, "cards")
     latest = card_store.landed_cards(tables["card_pages"], output, strict)
     card_store.write_card_snapshot(base_metrics(tables, params), latest, output)
     return card_store.read_card_snapshot(spark, output)
 
 
-def card_cache_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_cache_load(spark: SparkSession, data: Data) -> DataFrame:
     """The card cache sheets as one keyed table; a warning and no rows if they are missing or damaged."""
-    cache = cards.load_card_cache(Tables(spark, data_dir)["dropped_files"])
+    cache = cards.load_card_cache(open_tables(spark, data)["dropped_files"])
     if cache.state is not cards.CacheState.USABLE:
         log.warning("The card cache is %s", cache.state.value)
     return cache.rows
 
 
-def photo_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def photo_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Write, for every listing id in the pasted id lists, whether it has a card and how many photos."""
-    tables, output = Tables(spark, data_dir), output or new_run_folder(spark, "photo-audit")
+    tables, output = open_tables(spark, data), output or new_run_folder(spark, "photo-audit")
     return run_photo_audit(dropped_id_lists(tables["dropped_files"]), tables["card_pages"], output)
 
 
-def photo_counts_for_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def photo_counts_for_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The current photo count of every loosely typed listing id in the id lists."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return photos.photo_counts_for_ids(
         dropped_id_lists(tables["dropped_files"]), cards.scan_cards(tables["card_pages"])
     )
 
 
-def card_change_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def card_change_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep the versions of every card's photo count over successive crawls."""
     return card_store.merge_card_history(
-        Tables(spark, data_dir)["card_pages"], output or new_run_folder(spark, "cards")
+        open_tables(spark, data)["card_pages"], output or new_run_folder(spark, "cards")
     )
 
 
-def photo_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def photo_change_effect(spark: SparkSession, data: Data) -> DataFrame:
     """A listing's click-through rate in the weeks before and after its photos changed."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     versions = card_history.card_versions(cards.scan_cards(tables["card_pages"]))
     return card_history.photo_change_effect(card_history.photo_changes(versions), tables["funnel_daily"])

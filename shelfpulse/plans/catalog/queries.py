@@ -10,61 +10,62 @@ from shelfpulse.operators.managers import manager_lookup
 from shelfpulse.operators.metrics import catalog_items
 from shelfpulse.operators.reconcile import source_coverage
 from shelfpulse.params import ReportParams
-from shelfpulse.plans.common import PARAMS, period_traffic
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import PARAMS, Data, open_tables, period_traffic
 from shelfpulse.workspace import new_run_folder
 
 
-def item_dimension(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def item_dimension(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """One clean row per sellable item, with its attributes, group owner and number of sizes."""
-    return catalog_items(Tables(spark, data_dir), params)
+    return catalog_items(open_tables(spark, data), params)
 
 
-def item_variants(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def item_variants(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Every size in which a sellable item has a barcode, with the item's attributes."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     sizes = assortment.barcode_sizes(tables["barcodes"], params.entity)
     return assortment.item_variants(catalog_items(tables, params).drop("catalog_sizes"), sizes)
 
 
-def primary_listing(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def primary_listing(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The listing whose traffic the report counts for each listed item."""
-    return listings.primary_listing(Tables(spark, data_dir)["listings"], params.marketplace)
+    return listings.primary_listing(open_tables(spark, data)["listings"], params.marketplace)
 
 
-def facet_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def facet_values(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Refresh the saved lists of values that users can pick in the report's filters."""
-    return refresh_facet_values(Tables(spark, data_dir), output or new_run_folder(spark, "facets")).drop("refreshed_at")
+    return refresh_facet_values(
+        open_tables(spark, data), output or new_run_folder(spark, "facets")
+    ).drop("refreshed_at")
 
 
-def manager_lookup_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_lookup_load(spark: SparkSession, data: Data) -> DataFrame:
     """The hand-kept manager sheet as a lookup from product group to manager."""
-    return manager_lookup(Tables(spark, data_dir)["dropped_files"])
+    return manager_lookup(open_tables(spark, data)["dropped_files"])
 
 
-def brand_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_owner(spark: SparkSession, data: Data) -> DataFrame:
     """Each item's owner by product group and brand, and whether the group's owner is someone else."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return assortment.brand_owner(assortment.goods(tables["assortment"]), tables["group_owners"])
 
 
-def assortment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assortment_conflicts(spark: SparkSession, data: Data) -> DataFrame:
     """Items whose catalog rows disagree on an attribute."""
-    return assortment.assortment_conflicts(assortment.goods(Tables(spark, data_dir)["assortment"]))
+    return assortment.assortment_conflicts(assortment.goods(open_tables(spark, data)["assortment"]))
 
 
-def sku_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_categories(spark: SparkSession, data: Data) -> DataFrame:
     """Current items with their category and parent category on the main marketplace."""
-    return listings.sku_categories(Tables(spark, data_dir)["listings"])
+    return listings.sku_categories(open_tables(spark, data)["listings"])
 
 
-def listing_families(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def listing_families(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Items that are tied together through shared listings, with their traffic counted once."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     links = listings.listing_links(tables["listings"], params.marketplace)
     return listings.listing_families(links, period_traffic(tables, params))
 
 
-def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """How well the sources link up: traffic to listings, stock and sales to the catalog, items to costs."""
-    return source_coverage(Tables(spark, data_dir))
+    return source_coverage(open_tables(spark, data))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators.cards import attach_cards, latest_cards, scan_cards
 from shelfpulse.operators.funnel import listing_traffic, period_filter
@@ -19,6 +19,13 @@ PARAMS = ReportParams(run_date=RUN_TIME.date())
 FIRST_RUN = date(2026, 2, 9)
 PRICES_SINCE = date(2026, 2, 15)
 
+Data = str | Tables
+
+
+def open_tables(spark: SparkSession, data: Data) -> Tables:
+    """The tables in a folder, or ones that the caller has gathered from several sources."""
+    return data if isinstance(data, Tables) else Tables(spark, data)
+
 
 def base_metrics(tables: Tables, params: ReportParams, *attributes: str) -> DataFrame:
     """The report's rows, cut down to what verdicts need and the given catalog attributes."""

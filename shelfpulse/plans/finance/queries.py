@@ -11,8 +11,7 @@ from shelfpulse.operators import costs, profit, reconcile, settlements
 from shelfpulse.operators.listings import current_skus
 from shelfpulse.operators.sales import clean_ledger
 from shelfpulse.params import MAIN_MARKETPLACE, SECOND_MARKETPLACE, ReportParams
-from shelfpulse.plans.common import PARAMS
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import PARAMS, Data, open_tables
 from shelfpulse.workspace import new_run_folder
 
 BY_DAY = ("operation_date",)
@@ -22,64 +21,64 @@ def _by_week() -> list[Column]:
     return [week_start("operation_date").alias("week_start")]
 
 
-def settlement_net_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_net_units(spark: SparkSession, data: Data) -> DataFrame:
     """Daily net deliveries on the second marketplace, by the finance formula and with fees left out."""
-    return settlements.settlement_net_units(Tables(spark, data_dir)["settlements"], BY_DAY)
+    return settlements.settlement_net_units(open_tables(spark, data)["settlements"], BY_DAY)
 
 
-def revenue_ex_vat(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_ex_vat(spark: SparkSession, data: Data) -> DataFrame:
     """Daily revenue of the second marketplace without VAT, at each order's own rate."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return settlements.revenue_ex_vat(tables["settlements"], tables["postings"], BY_DAY)
 
 
-def delivered_acquiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_acquiring(spark: SparkSession, data: Data) -> DataFrame:
     """Daily card-acquiring fees of the postings that were delivered."""
-    return settlements.delivered_acquiring(Tables(spark, data_dir)["settlements"], BY_DAY)
+    return settlements.delivered_acquiring(open_tables(spark, data)["settlements"], BY_DAY)
 
 
-def promo_ex_vat(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_ex_vat(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly promotion spend on the second marketplace, with and without VAT."""
-    return settlements.promo_ex_vat(Tables(spark, data_dir)["settlements"], _by_week())
+    return settlements.promo_ex_vat(open_tables(spark, data)["settlements"], _by_week())
 
 
-def settlement_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_items(spark: SparkSession, data: Data) -> DataFrame:
     """Each settlement line traced to the retailer's item and its market niche."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return settlements.settlement_items(tables["settlements"], current_skus(tables["listings"]))
 
 
-def posting_match_by_age(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def posting_match_by_age(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """How the share of settlements that find their order grows with age."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return reconcile.posting_match_by_age(tables["settlements"], tables["postings"], params.run_date)
 
 
-def settlement_weekly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_weekly_profit(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly profit of the second marketplace, without VAT."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return profit.settlement_profit(tables["settlements"], tables["postings"], _by_week())
 
 
-def unit_cost_ex_vat(spark: SparkSession, data_dir: str, partner: str = SECOND_MARKETPLACE) -> DataFrame:
+def unit_cost_ex_vat(spark: SparkSession, data: Data, partner: str = SECOND_MARKETPLACE) -> DataFrame:
     """One marketplace's unit costs without VAT, from the gross cost where the net cost is missing."""
-    return costs.unit_cost(Tables(spark, data_dir)["unit_costs"], partner)
+    return costs.unit_cost(open_tables(spark, data)["unit_costs"], partner)
 
 
-def item_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cost(spark: SparkSession, data: Data) -> DataFrame:
     """The average and highest unit cost without VAT per marketplace and item."""
-    return costs.item_cost(costs.retain_cost_history(Tables(spark, data_dir)["unit_costs"]))
+    return costs.item_cost(costs.retain_cost_history(open_tables(spark, data)["unit_costs"]))
 
 
-def cost_history_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cost_history_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge the cost loads into a stored history that outlasts the seven days the source keeps."""
     store = CostStore(spark, output or new_run_folder(spark, "costs"))
-    store.ingest(Tables(spark, data_dir)["unit_costs"])
+    store.ingest(open_tables(spark, data)["unit_costs"])
     return store.stored()
 
 
-def item_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_margin(spark: SparkSession, data: Data) -> DataFrame:
     """Operating margin per item on the main marketplace, at the cost of goods on each day of sale."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     history = costs.retain_cost_history(tables["unit_costs"].where(F.col("partner") == MAIN_MARKETPLACE))
     return profit.item_margin(clean_ledger(tables["sale_ledger"]), history)

@@ -22,8 +22,16 @@ from shelfpulse.operators.metrics import NO_OWNER, catalog_items
 from shelfpulse.operators.sales import clean_ledger
 from shelfpulse.operators.stock import clean_stock, closing_stock
 from shelfpulse.params import WEEK, Period, ReportParams, weekly_dates
-from shelfpulse.plans.common import FIRST_RUN, PARAMS, PRICES_SINCE, eligible_items, judged_items, with_latest_cards
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import (
+    FIRST_RUN,
+    PARAMS,
+    PRICES_SINCE,
+    Data,
+    eligible_items,
+    judged_items,
+    open_tables,
+    with_latest_cards,
+)
 from shelfpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -33,38 +41,38 @@ def _last_known_day(params: ReportParams) -> date:
     return params.period.start - timedelta(days=1)
 
 
-def trimmed_benchmarks(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def trimmed_benchmarks(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Group benchmarks without their own outliers, which exposes weak items that weaker ones were hiding."""
-    return trimming.trimmed_benchmarks(eligible_items(Tables(spark, data_dir), params), params.outlier_factor)
+    return trimming.trimmed_benchmarks(eligible_items(open_tables(spark, data), params), params.outlier_factor)
 
 
-def ctr_group_brand_fit(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def ctr_group_brand_fit(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Expected clicks by product group and brand together, so that weak brands are not taken for weak cards."""
-    return brand_fit.ctr_group_brand_fit(eligible_items(Tables(spark, data_dir), params, "brand"))
+    return brand_fit.ctr_group_brand_fit(eligible_items(open_tables(spark, data), params, "brand"))
 
 
-def peer_segments(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def peer_segments(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Eligible items clustered by traffic, rates and stock."""
-    return segments.peer_segments(eligible_items(Tables(spark, data_dir), params))
+    return segments.peer_segments(eligible_items(open_tables(spark, data), params))
 
 
 def price_elasticity(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, since: date = PRICES_SINCE
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, since: date = PRICES_SINCE
 ) -> DataFrame:
     """How daily orders respond to price, per product group."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     series = daily_orders_price(tables["funnel_daily"], listing_links(tables["listings"], params.marketplace), since)
     return elasticity.price_elasticity(series, catalog_items(tables, params, NO_OWNER))
 
 
-def smoothed_conversion(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def smoothed_conversion(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Conversion rates steadied by a learned prior, so that chance alone does not flag a listing."""
-    return conversion.smoothed_conversion(Tables(spark, data_dir)["funnel_daily"], _last_known_day(params))
+    return conversion.smoothed_conversion(open_tables(spark, data)["funnel_daily"], _last_known_day(params))
 
 
-def orders_forecast(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def orders_forecast(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Forecast a week's orders per listing, beside those of the week before and those that really came."""
-    funnel, last_day = Tables(spark, data_dir)["funnel_daily"], _last_known_day(params)
+    funnel, last_day = open_tables(spark, data)["funnel_daily"], _last_known_day(params)
     actual = listing_traffic(period_filter(funnel, Period(params.period.start, last_day + WEEK)))
     outcomes = materialize(forecast.with_actual_orders(forecast.orders_forecast(funnel, last_day), actual))
     log.info(
@@ -75,28 +83,28 @@ def orders_forecast(spark: SparkSession, data_dir: str, params: ReportParams = P
 
 
 def review_risk(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """The chance, as seen one week before, that the latest report flags each eligible item."""
     runs = weekly_dates(first_run, params.run_date)
-    history = report_history(Tables(spark, data_dir), params, runs)
+    history = report_history(open_tables(spark, data), params, runs)
     risks = materialize(risk_model.review_risk(history, params.period_of(runs[-1]).report_date - WEEK, params))
     log.info("Held-out week: %s", risk_model.risk_quality(risks))
     return risks
 
 
-def cost_imputation(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def cost_imputation(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """A unit cost for every sold item: its own, or one learned from its price and from similar items."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     costs = item_cost(retain_cost_history(tables["unit_costs"].where(F.col("partner") == params.marketplace)))
     return impute_costs(
         catalog_items(tables, params, NO_OWNER), selling_prices(clean_ledger(tables["sale_ledger"])), costs
     )
 
 
-def outlier_cause_attribution(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def outlier_cause_attribution(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Each flagged item's missing orders, split among few photos, price, missing sizes, card age and brand."""
-    tables, last_day = Tables(spark, data_dir), params.period.end
+    tables, last_day = open_tables(spark, data), params.period.end
     traits = attribution.item_traits(
         with_latest_cards(judged_items(tables, params, "brand"), tables, params),
         attribution.listing_prices(tables["funnel_daily"], last_day),

@@ -13,9 +13,17 @@ from shelfpulse.jobs.weekly_report import run_weekly_report, write_audit
 from shelfpulse.operators import assortment, audit, history, metrics, outliers, report, sweep
 from shelfpulse.operators.managers import attach_manager, manager_lookup
 from shelfpulse.params import ReportParams, weekly_dates
-from shelfpulse.plans.common import FIRST_RUN, PARAMS, RUN_TIME, base_metrics, judged_items, with_latest_cards
+from shelfpulse.plans.common import (
+    FIRST_RUN,
+    PARAMS,
+    RUN_TIME,
+    Data,
+    base_metrics,
+    judged_items,
+    open_tables,
+    with_latest_cards,
+)
 from shelfpulse.sources.sinks import ReportFolder
-from shelfpulse.sources.tables import Tables
 from shelfpulse.workspace import materialize, new_run_folder
 
 CURRENT_COLLECTIONS = replace(PARAMS, filters={"collection": ("SS26", "Core")})
@@ -35,135 +43,137 @@ def _folder(spark: SparkSession, params: ReportParams, output: str | None) -> Re
 
 
 def outlier_report(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Write the weekly report of well-stocked items whose click-through or conversion rate lags their peers'."""
-    return run_weekly_report(Tables(spark, data_dir), params, output or new_run_folder(spark, "report"))
+    return run_weekly_report(open_tables(spark, data), params, output or new_run_folder(spark, "report"))
 
 
 def outlier_report_cached(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Rerun the weekly report with card data from the saved cache, unless that is missing or damaged."""
     output = output or new_run_folder(spark, "report")
-    return run_weekly_report(Tables(spark, data_dir), params, output, use_cache=True)
+    return run_weekly_report(open_tables(spark, data), params, output, use_cache=True)
 
 
 def outlier_report_filtered(
-    spark: SparkSession, data_dir: str, params: ReportParams = FASHION_FORTNIGHT, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = FASHION_FORTNIGHT, output: str | None = None
 ) -> DataFrame:
     """Write the report for one user's slice of the assortment; by default, two weeks of current fashion."""
-    return outlier_report(spark, data_dir, params, output)
+    return outlier_report(spark, data, params, output)
 
 
 def weekly_report_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     params: ReportParams = PARAMS,
     first_run: date = FIRST_RUN,
     output: str | None = None,
 ) -> DataFrame:
     """Write the reports of past weeks into a history table, resuming where an earlier run stopped."""
-    return backfill_reports(Tables(spark, data_dir), params, first_run, output or new_run_folder(spark, "history"))
+    return backfill_reports(open_tables(spark, data), params, first_run, output or new_run_folder(spark, "history"))
 
 
 def run_audit(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     params: ReportParams = CURRENT_COLLECTIONS,
     generated_at: datetime = RUN_TIME,
     output: str | None = None,
 ) -> DataFrame:
     """Store the period, thresholds and filters of a run in which the user ticked every brand on offer."""
-    brands = assortment.facet_values(assortment.goods(Tables(spark, data_dir)["assortment"]), ["brand"])
+    brands = assortment.facet_values(assortment.goods(open_tables(spark, data)["assortment"]), ["brand"])
     record = materialize(audit.run_audit(spark, params, generated_at, picked=brands))
     write_audit(record, _folder(spark, params, output))
     return record
 
 
 def catalog_metrics(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Write the base query: traffic, closing stock and size coverage of every listed, active item."""
-    rows = metrics.catalog_metrics(Tables(spark, data_dir), params)
+    rows = metrics.catalog_metrics(open_tables(spark, data), params)
     return export_metrics(rows, _folder(spark, params, output), "catalog_metrics")
 
 
-def activity_metrics(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def activity_metrics(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The base query over every catalog item with a stock or funnel row in the period, listed or not."""
-    return metrics.activity_metrics(Tables(spark, data_dir), params, metrics.ANY_ACTIVITY)
+    return metrics.activity_metrics(open_tables(spark, data), params, metrics.ANY_ACTIVITY)
 
 
-def activity_in_stock_metrics(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def activity_in_stock_metrics(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The base query over items that had units on sale in the period, or drew traffic while sold out."""
-    return metrics.activity_metrics(Tables(spark, data_dir), params, metrics.IN_STOCK_OR_SEEN)
+    return metrics.activity_metrics(open_tables(spark, data), params, metrics.IN_STOCK_OR_SEEN)
 
 
 def stock_only_metrics(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Write the base query over items that held stock in the period, with no allowance for one-size goods."""
-    rows = metrics.activity_metrics(Tables(spark, data_dir), params, metrics.STOCK_ONLY)
+    rows = metrics.activity_metrics(open_tables(spark, data), params, metrics.STOCK_ONLY)
     return export_metrics(rows, _folder(spark, params, output), "stock_only_metrics")
 
 
-def activity_universe(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def activity_universe(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Every item code with a stock or funnel row in the period, including codes that the catalog lacks."""
-    return metrics.activity_universe(Tables(spark, data_dir), params, metrics.ANY_ACTIVITY)
+    return metrics.activity_universe(open_tables(spark, data), params, metrics.ANY_ACTIVITY)
 
 
-def item_verdicts(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def item_verdicts(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Each item's rates, bands and verdicts, against all eligible items and against its product group."""
-    items = judged_items(Tables(spark, data_dir), params)
+    items = judged_items(open_tables(spark, data), params)
     return items.select("item_id", "product_group", *outliers.RATES, *outliers.LABELS)
 
 
-def status_counts(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def status_counts(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """How many items pass the stock and traffic thresholds, and how many do not."""
-    return report.status_counts(outliers.eligibility(base_metrics(Tables(spark, data_dir), params), params), "eligible")
+    return report.status_counts(
+        outliers.eligibility(base_metrics(open_tables(spark, data), params), params), "eligible"
+    )
 
 
-def report_totals(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def report_totals(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The report's totals line, for all rows and for each verdict."""
-    return report.report_totals(judged_items(Tables(spark, data_dir), params))
+    return report.report_totals(judged_items(open_tables(spark, data), params))
 
 
-def peer_benchmarks(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def peer_benchmarks(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The pooled rates that items are judged against, overall and per product group."""
-    return outliers.peer_benchmarks(outliers.eligibility(base_metrics(Tables(spark, data_dir), params), params))
+    return outliers.peer_benchmarks(outliers.eligibility(base_metrics(open_tables(spark, data), params), params))
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def enrichment_coverage(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """How many report rows found a manager and a card date."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     items = attach_manager(base_metrics(tables, params), manager_lookup(tables["dropped_files"]))
     return report.enrichment_coverage(with_latest_cards(items, tables, params))
 
 
-def top_items(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, k: int = 10) -> DataFrame:
+def top_items(spark: SparkSession, data: Data, params: ReportParams = PARAMS, k: int = 10) -> DataFrame:
     """The most-shown items of the period, with their photo counts."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     best = report.top_items(base_metrics(tables, params).select("item_id", "listing_id", "impressions"), k)
     return with_latest_cards(best, tables, params).drop("card_created").orderBy("rank_no").limit(k)
 
 
-def hierarchy_rollup(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def hierarchy_rollup(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The report summed by product group, department and business group, and in total."""
-    return report.hierarchy_rollup(judged_items(Tables(spark, data_dir), params, "business_group", "department"))
+    return report.hierarchy_rollup(judged_items(open_tables(spark, data), params, "business_group", "department"))
 
 
-def rates_by_photos_and_age(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def rates_by_photos_and_age(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Rates and review counts by number of photos and age of the card."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     items = with_latest_cards(judged_items(tables, params), tables, params)
     return report.rates_by_photos_and_age(items, params.run_date)
 
 
 def manager_worklist(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Write each manager's flagged items in order of traffic, with the weak rate and a typical peer's orders."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     flagged = attach_manager(
         report.flagged_items(judged_items(tables, params)), manager_lookup(tables["dropped_files"])
     )
@@ -172,24 +182,24 @@ def manager_worklist(
     return worklist
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """How the benchmarks and the number of flagged items respond to the thresholds."""
-    return sweep.threshold_sweep(base_metrics(Tables(spark, data_dir), params))
+    return sweep.threshold_sweep(base_metrics(open_tables(spark, data), params))
 
 
 def verdict_transitions(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """How many items moved between verdicts from each weekly report to the next."""
     runs = weekly_dates(first_run, params.run_date)
     first, last = (params.period_of(run).report_date for run in (runs[0], runs[-1]))
-    return history.verdict_transitions(history.report_history(Tables(spark, data_dir), params, runs), first, last)
+    return history.verdict_transitions(history.report_history(open_tables(spark, data), params, runs), first, last)
 
 
 def chronic_outliers(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Items that were flagged for review three or more weeks in a row."""
     runs = weekly_dates(first_run, params.run_date)
-    reports = history.report_history(Tables(spark, data_dir), params, runs)
+    reports = history.report_history(open_tables(spark, data), params, runs)
     return history.chronic_outliers(reports, params.period_of(runs[-1]).report_date)

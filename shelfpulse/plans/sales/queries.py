@@ -5,62 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators import listings, profit, reconcile, sales, sketches
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import Data, open_tables
 
 
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.clean_ledger(Tables(spark, data_dir)["sale_ledger"])
+def _ledger(spark: SparkSession, data: Data) -> DataFrame:
+    return sales.clean_ledger(open_tables(spark, data)["sale_ledger"])
 
 
-def net_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_units(spark: SparkSession, data: Data) -> DataFrame:
     """Units sold less units returned on the main marketplace, per item and week."""
-    return sales.net_units(_ledger(spark, data_dir), ["item_id", "week_start"])
+    return sales.net_units(_ledger(spark, data), ["item_id", "week_start"])
 
 
-def net_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_gmv(spark: SparkSession, data: Data) -> DataFrame:
     """Daily merchandise value on the main marketplace, net of returns."""
-    return sales.net_gmv(_ledger(spark, data_dir), ["sale_date"])
+    return sales.net_gmv(_ledger(spark, data), ["sale_date"])
 
 
-def avg_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_daily_price(spark: SparkSession, data: Data) -> DataFrame:
     """The average price at which each item sold on each day."""
-    return sales.avg_daily_price(_ledger(spark, data_dir))
+    return sales.avg_daily_price(_ledger(spark, data))
 
 
-def sales_commission(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_commission(spark: SparkSession, data: Data) -> DataFrame:
     """The main marketplace's commission per item, VAT included."""
-    return sales.commission(_ledger(spark, data_dir), ["item_id"])
+    return sales.commission(_ledger(spark, data), ["item_id"])
 
 
-def sales_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_warehouse(spark: SparkSession, data: Data) -> DataFrame:
     """Units, payout and logistics cost per shipping warehouse of the main marketplace."""
-    return sales.sales_by_warehouse(_ledger(spark, data_dir))
+    return sales.sales_by_warehouse(_ledger(spark, data))
 
 
-def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_best_sellers(spark: SparkSession, data: Data) -> DataFrame:
     """The items that dominate the sales ledger, found without a counter for every item."""
-    return sketches.best_sellers(_ledger(spark, data_dir))
+    return sketches.best_sellers(_ledger(spark, data))
 
 
-def site_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_price(spark: SparkSession, data: Data) -> DataFrame:
     """The price that buyers now see for each offer on the second marketplace."""
-    return listings.site_price(Tables(spark, data_dir)["listings"])
+    return listings.site_price(open_tables(spark, data)["listings"])
 
 
-def delivered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Daily sales on the third marketplace, where only delivered order lines count."""
-    return sales.delivered_sales(Tables(spark, data_dir)["postings"], ["order_date"])
+    return sales.delivered_sales(open_tables(spark, data)["postings"], ["order_date"])
 
 
-def cross_marketplace_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_marketplace_sales(spark: SparkSession, data: Data) -> DataFrame:
     """Each item's units sold on the three marketplaces, side by side."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     skus = listings.current_skus(tables["listings"])
-    return profit.cross_marketplace_sales(_ledger(spark, data_dir), tables["settlements"], skus, tables["postings"])
+    return profit.cross_marketplace_sales(_ledger(spark, data), tables["settlements"], skus, tables["postings"])
 
 
-def funnel_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_ledger_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Units bought out in the funnel against units sold in the ledger, per item and week."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     owners = listings.primary_item(tables["listings"])
-    return reconcile.funnel_ledger_reconciliation(tables["funnel_daily"], owners, _ledger(spark, data_dir))
+    return reconcile.funnel_ledger_reconciliation(tables["funnel_daily"], owners, _ledger(spark, data))

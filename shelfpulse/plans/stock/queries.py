@@ -10,53 +10,52 @@ from shelfpulse.operators import sketches, stock, supply
 from shelfpulse.operators.assortment import barcode_sizes
 from shelfpulse.operators.listings import primary_listing
 from shelfpulse.params import ReportParams
-from shelfpulse.plans.common import PARAMS, base_metrics
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import PARAMS, Data, base_metrics, open_tables
 from shelfpulse.workspace import new_run_folder
 
 
-def stock_snapshot_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stock_snapshot_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load the daily snapshots into one table with clean keys, and reveal missing days."""
     store = StockStore(spark, output or new_run_folder(spark, "stock"))
-    store.ingest(Tables(spark, data_dir)["stock_daily"])
+    store.ingest(open_tables(spark, data)["stock_daily"])
     return store.summary()
 
 
-def closing_stock(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def closing_stock(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Units and sizes in stock per marketplace and item on the period's last day."""
-    rows = stock.clean_stock(Tables(spark, data_dir)["stock_daily"])
+    rows = stock.clean_stock(open_tables(spark, data)["stock_daily"])
     return stock.closing_stock(rows, params.period.end, by=["marketplace"]).drop("stocked_labels")
 
 
-def stockout_spells(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def stockout_spells(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The stretches in which an item was sold out, and the impressions it drew meanwhile."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     spells = stock.stockout_spells(tables["stock_daily"], params.marketplace)
     primary = primary_listing(tables["listings"], params.marketplace)
     return stock.spell_impressions(spells, primary, tables["funnel_daily"])
 
 
-def depot_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def depot_stock_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Total stock per item in the retailer's own depots."""
-    return supply.warehouse_stock(Tables(spark, data_dir)["dropped_files"])
+    return supply.warehouse_stock(open_tables(spark, data)["dropped_files"])
 
 
-def inbound_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbound_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each region's share of the units on their way to the marketplaces, per snapshot."""
-    return supply.inbound_share(supply.inbound_lines(Tables(spark, data_dir)["dropped_files"]))
+    return supply.inbound_share(supply.inbound_lines(open_tables(spark, data)["dropped_files"]))
 
 
-def stock_days_of_cover(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def stock_days_of_cover(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """How many days each item's stock will last, with what is on its way and what the depots hold."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     files = tables["dropped_files"]
     inbound, depots = supply.current_inbound(files, params.marketplace), supply.warehouse_stock(files)
     return supply.stock_days_of_cover(base_metrics(tables, params), inbound, depots, params.period_days)
 
 
-def missing_sizes(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def missing_sizes(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The catalog sizes that active items lack at the marketplace, and what the depots could send."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return supply.missing_sizes(
         base_metrics(tables, params),
         barcode_sizes(tables["barcodes"], params.entity),
@@ -66,7 +65,7 @@ def missing_sizes(spark: SparkSession, data_dir: str, params: ReportParams = PAR
     )
 
 
-def approx_stocked_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_stocked_items(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store daily sketches, and estimate from them the range in stock over each trailing four weeks."""
     output = output or new_run_folder(spark, "stock")
-    return sketches.trailing_stocked(store_stock_sketches(Tables(spark, data_dir)["stock_daily"], output))
+    return sketches.trailing_stocked(store_stock_sketches(open_tables(spark, data)["stock_daily"], output))

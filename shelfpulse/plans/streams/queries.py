@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.params import ReportParams
-from shelfpulse.plans.common import PARAMS
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import PARAMS, Data, open_tables
 from shelfpulse.streaming.cards import CardStream
 from shelfpulse.streaming.funnel import ItemVerdictStream, WeeklyFunnelStream
 from shelfpulse.streaming.settlements import AcquiringReleaseStream, SettlementMatchingStream
@@ -14,33 +13,33 @@ from shelfpulse.streaming.stock import LatestStockStream
 from shelfpulse.workspace import new_run_folder
 
 
-def stream_weekly_funnel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weekly_funnel(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep weekly funnel totals per listing up to date, with late rows correcting earlier weeks."""
-    return WeeklyFunnelStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
+    return WeeklyFunnelStream(open_tables(spark, data), output or new_run_folder(spark, "stream")).catch_up()
 
 
 def stream_item_verdicts(
-    spark: SparkSession, data_dir: str, params: ReportParams = PARAMS, output: str | None = None
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
 ) -> DataFrame:
     """Keep the period's verdicts live as funnel and stock rows arrive."""
-    return ItemVerdictStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream"), params).catch_up()
+    return ItemVerdictStream(open_tables(spark, data), output or new_run_folder(spark, "stream"), params).catch_up()
 
 
-def stream_card_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_card_upsert(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep every listing's latest card data current as pages land."""
-    return CardStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
+    return CardStream(open_tables(spark, data), output or new_run_folder(spark, "stream")).catch_up()
 
 
-def stream_latest_stock(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_stock(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Keep each item's most recent stock level as snapshots arrive in pieces and out of order."""
-    return LatestStockStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
+    return LatestStockStream(open_tables(spark, data), output or new_run_folder(spark, "stream")).catch_up()
 
 
-def stream_settlement_matching(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_settlement_matching(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Match deliveries to their slowly arriving order lines, for the VAT rate and cost of goods."""
-    return SettlementMatchingStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
+    return SettlementMatchingStream(open_tables(spark, data), output or new_run_folder(spark, "stream")).catch_up()
 
 
-def stream_acquiring_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_acquiring_release(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Hold each card fee until its posting's delivery arrives, then book it once."""
-    return AcquiringReleaseStream(Tables(spark, data_dir), output or new_run_folder(spark, "stream")).catch_up()
+    return AcquiringReleaseStream(open_tables(spark, data), output or new_run_folder(spark, "stream")).catch_up()

@@ -9,48 +9,47 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.jobs.ingest import FunnelStore
 from shelfpulse.operators import funnel, listings, sketches
 from shelfpulse.params import ReportParams
-from shelfpulse.plans.common import PARAMS, PRICES_SINCE, period_traffic
-from shelfpulse.sources.tables import Tables
+from shelfpulse.plans.common import PARAMS, PRICES_SINCE, Data, open_tables, period_traffic
 from shelfpulse.workspace import new_run_folder
 
 
-def funnel_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def funnel_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load new funnel rows into a table by day, quarantine the bad ones, and sum up what is stored."""
     store = FunnelStore(spark, output or new_run_folder(spark, "funnel"))
-    store.ingest(Tables(spark, data_dir)["funnel_daily"])
+    store.ingest(open_tables(spark, data)["funnel_daily"])
     return store.summary()
 
 
-def funnel_totals(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def funnel_totals(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The whole funnel per listing over the period, with rounded rates."""
-    return funnel.funnel_totals(Tables(spark, data_dir)["funnel_daily"], params.period)
+    return funnel.funnel_totals(open_tables(spark, data)["funnel_daily"], params.period)
 
 
-def daily_orders_price(spark: SparkSession, data_dir: str, since: date = PRICES_SINCE) -> DataFrame:
+def daily_orders_price(spark: SparkSession, data: Data, since: date = PRICES_SINCE) -> DataFrame:
     """Orders and the price paid per item and day: the series behind price elasticity."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     return funnel.daily_orders_price(tables["funnel_daily"], listings.listing_links(tables["listings"]), since)
 
 
-def rolling_listing_rates(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def rolling_listing_rates(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Each listing's trailing seven-day rates, flagged where the click-through rate has halved."""
-    rows = Tables(spark, data_dir)["funnel_daily"]
+    rows = open_tables(spark, data)["funnel_daily"]
     return funnel.rolling_listing_rates(rows, params.period_days, params.min_impressions, params.outlier_factor)
 
 
-def secondary_listing_traffic(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def secondary_listing_traffic(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The traffic that the report misses by counting only each item's lowest listing."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data)
     links = listings.listing_links(tables["listings"], params.marketplace)
     return listings.secondary_listing_traffic(links, period_traffic(tables, params))
 
 
-def funnel_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_arrival_lag(spark: SparkSession, data: Data) -> DataFrame:
     """How late funnel data arrives, to choose how long before the run a period should end."""
-    return funnel.funnel_arrival_lag(Tables(spark, data_dir)["funnel_daily"])
+    return funnel.funnel_arrival_lag(open_tables(spark, data)["funnel_daily"])
 
 
-def approx_rate_quartiles(spark: SparkSession, data_dir: str, params: ReportParams = PARAMS) -> DataFrame:
+def approx_rate_quartiles(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Estimated weekly quartiles of the listings' click-through and conversion rates."""
-    weeks = funnel.weekly_funnel(Tables(spark, data_dir)["funnel_daily"])
+    weeks = funnel.weekly_funnel(open_tables(spark, data)["funnel_daily"])
     return sketches.rate_quartiles(weeks, params.min_impressions)

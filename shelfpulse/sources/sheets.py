@@ -32,7 +32,7 @@ def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
 
 def _lines(limit: int = -1) -> Column:
     """A file's lines. Empty lines at the top are passed over, so the first one is the header."""
-    return F.split(F.ltrim("text", F.lit("\r\n")), r"\r?\n", limit)
+    return F.split(F.expr(r"trim(LEADING '\r\n' FROM text)"), r"\r?\n", limit)
 
 
 def sheet_lines(files: DataFrame) -> DataFrame:

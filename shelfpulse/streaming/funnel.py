@@ -44,17 +44,19 @@ class WeeklyFunnelStream(StreamJob):
 
 
 class ItemVerdictStream(StreamJob):
-    """The verdicts of one report period as its funnel and stock rows arrive. Each period needs its own folder.
+    """The verdicts of one report period as its funnel and stock rows arrive.
 
     Spark keeps one running total per listing and one per item and size. Any row can move a benchmark, so all
-    verdicts are worked out again from these totals after each batch.
+    verdicts are worked out again from these totals after each batch. The totals hold for one marketplace and
+    period only, so each of those has its own folder inside ``output``.
     """
 
     output_mode = "update"
     _TOTAL_KEYS = ("listing_id", "item_id", "size")
 
     def __init__(self, tables: Tables, output: str, params: ReportParams, files_per_batch: int | None = None) -> None:
-        super().__init__(tables, output, files_per_batch)
+        folder = f"{output}/{params.marketplace}_{params.period.start}_{params.period.end}"
+        super().__init__(tables, folder, files_per_batch)
         self.params = params
         sums = columns(listing_id=LONG, item_id=TEXT, size=TEXT, **_COUNTERS, qty=LONG)
         labels = columns(item_id=TEXT, **_COUNTERS, stock_qty=LONG, eligible=INT, verdict=TEXT, group_verdict=TEXT)

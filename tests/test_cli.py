@@ -70,13 +70,15 @@ def test_ingest_from_a_described_source_and_report_from_the_result(run, output,
     assert (row["item_id"], row["size"], row["qty"]) == ("HEALTHY", "M", 4)
 
     sources.write_text(json.dumps({"stock_daily": {"ingested": output}}))
-    assert run("report", "--run-date", "2026-04-13", "--sources", sources) == 0
+    assert run("query", "outlier_report", "--run-date", "2026-04-13", "--sources", sources) == 0
     assert sum(row["stock_qty"] for row in rows_in_files(f"{output}/detail")) == 4
 
 
-def test_stream(run, output):
-    assert run("stream", "item-verdicts", "--run-date", "2026-04-13") == 0
-    assert len(rows_in_files(f"{output}/verdicts")) == 7
+def test_verdict_stream_keeps_periods_apart(run, output):
+    for run_date in ("2026-04-06", "2026-04-13"):
+        assert run("stream", "item-verdicts", "--run-date", run_date) == 0
+    assert len(rows_in_files(f"{output}/alpha_2026-03-30_2026-04-05/verdicts")) == 1
+    assert len(rows_in_files(f"{output}/alpha_2026-04-06_2026-04-12/verdicts")) == 7
 
 
 def test_query_takes_the_run_date(run, output):

@@ -226,11 +226,10 @@ def test_segments_do_not_depend_on_partitioning(spark, sample_dir, configure):
     assert sorted(queries.peer_segments(spark, sample_dir).collect()) == first
 
 
-@pytest.mark.parametrize("kinds", [1, 2])
+@pytest.mark.parametrize("kinds", [1, 2, 5])
 def test_identical_items_share_a_segment(spark, kinds):
-    segments = table(
-        peer_segments(items_of(spark, [("hats", "", 3000, 7 + n, 1) for n in range(kinds)] * 3)), "item_id"
-    )
+    items = items_of(spark, [("hats", "", 3000 + n, 7 + n, 1) for n in range(kinds)] * 3)
+    segments = table(peer_segments(items.withColumn("stock_qty", F.col("clicks") + 10)), "item_id")
     assert segments.segment.nunique() == kinds and np.allclose(segments.distance, 0)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from shelfpulse import Tables
 from shelfpulse.jobs.ingest import StockStore
+from shelfpulse.operators import joins
 from shelfpulse.operators.cards import latest_cards, scan_cards
 from shelfpulse.operators.metrics import catalog_metrics
 from shelfpulse.plans.common import PARAMS
@@ -58,6 +59,7 @@ def test_card_pages_are_parsed_once(spark, sample_dir):
         "cost_imputation",
     ],
 )
-def test_plan_has_no_python_no_cross_join_and_no_unchecked_broadcast(spark, example_dir, name):
+def test_plan_has_no_python_no_cross_join_and_no_unchecked_broadcast(spark, example_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda table: joins.MAX_BROADCAST_BYTES + 1)
     plan = all_queries()[name](spark, example_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|Broadcast", plan)

@@ -99,6 +99,16 @@ def test_saved_snapshot_is_the_cache_of_the_next_run(spark, example_dir, output,
     assert run_weekly_report(without_pages, PARAMS, output, use_cache=True).collect() == first
 
 
+def test_unreadable_snapshot_is_rebuilt(spark, example_dir, output, caplog):
+    tables = Tables(spark, example_dir)
+    first = run_weekly_report(tables, PARAMS, output).collect()
+    for file in data_files(f"{output}/card_snapshot"):
+        file.write_text("corrupted on purpose")
+    assert run_weekly_report(tables, PARAMS, output, use_cache=True).collect() == first
+    assert "stage 'card cache' failed" in caplog.text
+    assert read_card_snapshot(spark, output).count() == 7
+
+
 def test_report_survives_the_loss_of_managers_audit_and_snapshot(spark, example_dir, output, absent, caplog):
     Path(output).mkdir()
     for blocked in ("audit", "card_snapshot"):
