@@ -13,7 +13,8 @@ from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
-from shelfpulse.sources.stores import PartitionedTable
+from shelfpulse.sources.stores import PartitionedTable, is_scattered
+from shelfpulse.workspace import materialize
 
 
 def _missing(*names: str) -> Column:
@@ -26,12 +27,12 @@ def _restore_blank(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.fillna({partition_column: ""})
 
 
-def _store(rows: DataFrame, table: PartitionedTable, quarantine: PartitionedTable) -> None:
+def _store(rows: DataFrame, table: PartitionedTable, quarantine: PartitionedTable, rebalance: bool) -> None:
     """Write the rows without a ``reason`` to the table, and the others to its quarantine."""
     rejected = F.col("reason").isNotNull()
     run_together(
         rows.sparkSession,
-        lambda: table.replace_partitions(rows.where(~rejected)),
+        lambda: table.replace_partitions(rows.where(~rejected), rebalance),
         lambda: quarantine.replace_partitions(rows.where(rejected)),
     )
 
@@ -55,12 +56,13 @@ class FunnelStore:
         offered = funnel.groupBy(*self._UNIT).agg(F.count("*").alias("row_count"))
         known = self._progress.finished().select(*self._UNIT, F.col("row_count").alias("stored_count"))
         complete = F.col("stored_count") >= F.col("row_count")
-        pending = broadcast_if_small(lookup(offered, known, self._UNIT, "left_anti", match_nulls=True, where=complete))
+        pending = materialize(lookup(offered, known, self._UNIT, "left_anti", match_nulls=True, where=complete))
         if pending.isEmpty():
             return
         batch = self._progress.begin()
-        rows = lookup(funnel, pending, self._UNIT, "left_semi", match_nulls=True)
-        _store(batch.stamp(rows).withColumn("reason", _missing("dt", "listing_id")), self._table, self._quarantine)
+        rows = lookup(funnel, broadcast_if_small(pending), self._UNIT, "left_semi", match_nulls=True)
+        judged = batch.stamp(rows).withColumn("reason", _missing("dt", "listing_id"))
+        _store(judged, self._table, self._quarantine, is_scattered(funnel, ["dt"]))
         self._progress.commit(pending, batch)
 
     def stored(self) -> DataFrame:
@@ -103,7 +105,7 @@ class StockStore:
         batch = self._progress.begin()
         reason = F.coalesce(_missing("dt", "item_id"), F.when(F.rtrim("item_id") == "", "empty item_id"))
         cleaned = stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size"), "reason": reason})
-        _store(batch.stamp(cleaned), self._table, self._quarantine)
+        _store(batch.stamp(cleaned), self._table, self._quarantine, is_scattered(stock, self._UNIT.names))
         self._progress.commit(stock.select(*self._UNIT.names).distinct(), batch)
 
     def stored(self) -> DataFrame:
@@ -153,7 +155,7 @@ class CostStore:
         set_aside = costs.withColumns({"reason": _missing(*COST_DAY), "load": load_name}).where("reason IS NOT NULL")
         run_together(
             costs.sparkSession,
-            lambda: self._table.replace_partitions(rows_of_loads(costs, newer)),
+            lambda: self._table.replace_partitions(rows_of_loads(costs, newer), is_scattered(costs, COST_DAY)),
             lambda: self._quarantine.replace_partitions(set_aside),
         )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.money import VAT, Vat
 from shelfpulse.functions.text import clean_code
 from shelfpulse.operators.joins import broadcast_if_small, lookup, with_keys
+from shelfpulse.workspace import materialize
 
 COST_DAY = ("partner", "dt")
 
@@ -48,7 +49,7 @@ def latest_loads(costs: DataFrame) -> DataFrame:
 
 def rows_of_loads(costs: DataFrame, loads: DataFrame) -> DataFrame:
     """The cost rows that belong to the given :func:`latest_loads`, with clean item ids."""
-    kept = lookup(costs, broadcast_if_small(loads), [*COST_DAY, "loaded_at"], "left_semi")
+    kept = lookup(costs, broadcast_if_small(materialize(loads)), [*COST_DAY, "loaded_at"], "left_semi")
     return kept.withColumn("item_id", clean_code("item_id"))
 
 

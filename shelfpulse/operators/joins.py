@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import total
-from shelfpulse.workspace import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -42,27 +41,27 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    return table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+def _is_small(table: DataFrame) -> bool:
+    size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return size <= MAX_BROADCAST_BYTES
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure ``table``, and mark it for broadcast if it is small; else joins shuffle it.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a materialized ``table`` and mark it for broadcast if it is small; else a join shuffles it.
 
     For summaries of a fact table that are joined back to it. Spark takes a summary to be about as large as
     its input, and would shuffle all the facts before finding out that it is tiny.
     """
-    table = materialize(table)
-    return F.broadcast(table) if _size_in_bytes(table) <= max_bytes else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
-def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Drop, at the scan, the facts that a later join with ``wanted`` on ``key`` would not use anyway.
+def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, at the scan, the facts that a later join with the materialized ``wanted`` would not use anyway.
 
     This only saves work. If the keys are too many to broadcast, all facts are returned.
     """
-    keys = materialize(wanted.select(key).distinct())
-    return facts.join(F.broadcast(keys), key, "left_semi") if _size_in_bytes(keys) <= max_bytes else facts
+    keys = wanted.select(key)
+    return facts.join(F.broadcast(keys), key, "left_semi") if _is_small(keys) else facts
 
 
 def zero_fill(rows: DataFrame, names: Sequence[str]) -> DataFrame:

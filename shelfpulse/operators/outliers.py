@@ -65,7 +65,7 @@ def with_global_benchmark(items: DataFrame, gated: DataFrame, by: Sequence[str]
     """Put the overall benchmarks of ``gated``, or those of each ``by``, on every item."""
     overall = benchmarks(gated, by)
     if by:
-        return lookup(items, broadcast_if_small(overall.select(*by, *BENCHMARKS)), by)
+        return lookup(items, broadcast_if_small(materialize(overall.select(*by, *BENCHMARKS))), by)
     pair = overall.select(F.struct(*BENCHMARKS)).scalar()
     return items.withColumn("overall", pair).select("*", "overall.*").drop("overall")
 

@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which keeps long-running streams tidy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Running totals of streams grow with the number of listings, so they are kept on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One report compiles more classes than the default cache holds; streams and fits reuse theirs constantly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.

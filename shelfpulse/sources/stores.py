@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.sources import filesystem
 from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import LONG, extended
 from shelfpulse.workspace import materialize
 
+MIN_ROWS_PER_FILE = 50_000
+
 _VERSION = "_version"
 _FOLDER_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>whole|changes)-[0-9a-f]+")
 
@@ -49,10 +52,16 @@ class VersionedTable:
         versions = self._live_versions()
         return versions[0].number if versions else -1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a version was written."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before a version was written.
+
+        ``matching`` keeps the rows that agree with one of its own, on columns that never change for a key. It
+        acts at the scan, so that a small batch does not make the whole table go through a shuffle.
+        """
         versions = self._live_versions(before)
         rows = self._scan(versions)
+        if versions and matching is not None:
+            rows = lookup(rows, broadcast_if_small(materialize(matching.distinct())), matching.columns, "left_semi")
         return self._newest_per_key(rows) if self.keys and len(versions) > 1 else rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -76,7 +85,7 @@ class VersionedTable:
         """Upsert one ``arrived`` row per key, after ``combine`` has reduced it with that key's stored row."""
         if self._live_versions(before=version):
             arrived = materialize(arrived)
-            stored = self.read(before=version).join(arrived, list(self.keys), "left_semi")
+            stored = self.read(before=version, matching=arrived.select(*self.keys))
             arrived = combine(stored.unionByName(arrived))
         self.upsert(arrived, version)
 
@@ -139,8 +148,19 @@ class PartitionedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        balanced = conform(rows, self.schema, self.path).hint("rebalance", *self.partition_by)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        rows = conform(rows, self.schema, self.path)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
+
+
+def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether writing ``rows`` as they lie would give small files. Only the partition columns are read.
+
+    A large load usually comes day by day, and can then be written without any shuffle.
+    """
+    files = rows.select(*partition_by, F.spark_partition_id().alias("task")).groupBy(*partition_by, "task").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) < MIN_ROWS_PER_FILE

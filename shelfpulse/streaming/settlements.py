@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import totals
 from shelfpulse.jobs.stages import run_together
-from shelfpulse.operators.joins import lookup
 from shelfpulse.operators.settlements import (
     ACQUIRING,
     DELIVERED,
@@ -112,15 +111,17 @@ class AcquiringReleaseStream(StreamJob):
         return operations.select("operation_id", "operation_type", "posting_id", "amount", "loaded_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        def earliest(deliveries: DataFrame) -> DataFrame:
-            return deliveries.groupBy("posting_id").agg(F.min("delivered_at").alias("delivered_at"))
-
-        delivered = first_deliveries(batch)
-        self.deliveries.fold(delivered, earliest, batch_id)
-        # A delivery that is out of order can also bring forward a fee that was already released.
-        affected = lookup(self.fees.read(before=batch_id), delivered, "posting_id", "left_semi")
-        fees = affected.unionByName(batch.where(is_operation(ACQUIRING)), allowMissingColumns=True)
-        self.fees.upsert(release_fees(fees, self.deliveries.read()), batch_id)
+        """All fees of the batch's postings are judged again, since a late delivery can bring a release forward."""
+        postings = batch.select("posting_id")
+        deliveries = self.deliveries.read(before=batch_id, matching=postings).unionByName(first_deliveries(batch))
+        earliest = materialize(deliveries.groupBy("posting_id").agg(F.min("delivered_at").alias("delivered_at")))
+        arrived = batch.where(is_operation(ACQUIRING))
+        fees = self.fees.read(before=batch_id, matching=postings).unionByName(arrived, allowMissingColumns=True)
+        run_together(
+            self.tables.spark,
+            lambda: self.deliveries.upsert(earliest, batch_id),
+            lambda: self.fees.upsert(release_fees(fees, earliest), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.fees.read().drop("loaded_at")

@@ -60,6 +60,6 @@ def test_card_pages_are_parsed_once(spark, sample_dir):
     ],
 )
 def test_plan_has_no_python_no_cross_join_and_no_unchecked_broadcast(spark, example_dir, name, monkeypatch):
-    monkeypatch.setattr(joins, "_size_in_bytes", lambda table: joins.MAX_BROADCAST_BYTES + 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     plan = all_queries()[name](spark, example_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|Broadcast", plan)

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.operators import components
+from shelfpulse.operators import components, joins
 from shelfpulse.operators.joins import broadcast_if_small, lookup, narrowed_to
 from shelfpulse.operators.ordering import number_rows, number_runs, running_sums
 from tests.support import assert_same_rows, final_plan, frame
@@ -90,13 +90,15 @@ def test_lookup_matches_null_keys_only_on_request(spark):
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_only_a_measured_small_table_is_broadcast(spark, max_bytes, join):
-    assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id"))
+def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch, max_bytes, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    assert join in final_plan(spark.range(1000).join(broadcast_if_small(spark.range(100)), "id"))
 
 
 @pytest.mark.parametrize(("max_bytes", "kept"), [(10_000, 100), (100, 1000)])
-def test_facts_are_narrowed_only_by_few_keys(spark, max_bytes, kept):
-    assert narrowed_to(spark.range(1000), spark.range(100), "id", max_bytes).count() == kept
+def test_facts_are_narrowed_only_by_few_keys(spark, monkeypatch, max_bytes, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    assert narrowed_to(spark.range(1000), spark.range(100), "id").count() == kept
 
 
 def least_relatives(edges):

@@ -9,8 +9,8 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfpulse.sources.schemas import LONG, TEXT, columns
-from shelfpulse.sources.stores import PartitionedTable, VersionedTable
-from tests.support import assert_same_rows, frame
+from shelfpulse.sources.stores import PartitionedTable, VersionedTable, is_scattered
+from tests.support import assert_same_rows, data_files, frame
 
 SCHEMA = columns(key=TEXT, value=LONG)
 
@@ -74,3 +74,12 @@ def test_partitions_are_replaced_one_by_one(spark, output, rows, failing_rows):
     with pytest.raises(SparkRuntimeException):
         table.replace_partitions(failing_rows)
     assert_same_rows(table.read().collect(), [("a", 2), ("a", 2), ("007", 1)])
+
+
+@pytest.mark.parametrize(("key", "scattered", "files"), [("id div 100000", False, 4), ("id % 5", True, 5)])
+def test_rows_are_shuffled_only_to_avoid_small_files(spark, output, key, scattered, files):
+    rows = spark.range(0, 400_000, 1, 4).selectExpr(f"{key} AS key", "id AS value")
+    assert is_scattered(rows, ["key"]) == scattered
+    table = PartitionedTable(spark, output, SCHEMA, ["key"])
+    table.replace_partitions(rows, rebalance=scattered)
+    assert (len(data_files(output)), table.read().count()) == (files, 400_000)
