@@ -23,6 +23,8 @@ CAUSES = (*DIRECTIONS, "brand")
 UNEXPLAINED = "unexplained"
 # A brand's effect is shrunk toward none as if it had this many more, entirely typical items.
 BRAND_PRIOR_ITEMS = 5
+# A cause that accounts for no more of the shortfall than this is not named as the main one.
+MIN_MAIN_SHARE = 0.1
 
 
 def listing_prices(funnel: DataFrame, last_day: date) -> DataFrame:
@@ -96,7 +98,8 @@ def attribute_shortfall(traits: DataFrame) -> DataFrame:
     orders_per_harm = safe_ratio("shortfall", F.greatest(-F.col("performance"), sum(map(F.col, CAUSES))))
     split = harms.withColumns({cause: F.col(cause) * orders_per_harm for cause in CAUSES})
     largest = F.greatest(*CAUSES)
-    if_largest = [F.when((largest > 0) & (F.col(cause) == largest), cause) for cause in CAUSES]
+    notable = largest > F.col("shortfall") * MIN_MAIN_SHARE
+    if_largest = [F.when(notable & (F.col(cause) == largest), cause) for cause in CAUSES]
     return split.select("item_id", "orders", "expected_orders", "shortfall", *CAUSES).withColumns(
         {
             UNEXPLAINED: F.greatest(F.lit(0.0), F.col("shortfall") - sum(map(F.col, CAUSES))),

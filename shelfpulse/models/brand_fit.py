@@ -7,6 +7,8 @@ al., "Overrelaxed Sinkhorn-Knopp Algorithm for Regularized Optimal Transport" (2
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ FACTORS = {"peer_group": "group_factor", "brand": "brand_factor"}
 RELAXATION = (1.5, 1.5, 1.5, 1.0)
 # Beyond this, a correction raised to the power above could make the fit worse.
 MAX_RELAXED_CORRECTION = 10.0
+# A handful is usual. After this many, the fit fails instead of running on.
+MAX_CHECKS = 1000
 
 
 def _expected_clicks() -> Column:
@@ -37,6 +41,10 @@ def _rescale(cells: DataFrame, side: str, power: float) -> DataFrame:
     )
 
 
+def _sweep(cells: DataFrame, power: float) -> DataFrame:
+    return _rescale(_rescale(cells, "peer_group", power), "brand", power)
+
+
 def _groups_fit(cells: DataFrame, tolerance: float, slack: float) -> bool:
     """Brands were rescaled last and fit exactly, so only the groups need checking."""
     error = F.abs(F.sum(_expected_clicks()) - F.sum("clicks"))
@@ -44,6 +52,15 @@ def _groups_fit(cells: DataFrame, tolerance: float, slack: float) -> bool:
     return cells.groupBy("peer_group").agg((error > allowed).alias("off")).where("off").isEmpty()
 
 
+def _fit(cells: DataFrame, tolerance: float, slack: float) -> DataFrame:
+    cells = _sweep(cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))), 1.0)
+    for _ in range(MAX_CHECKS):
+        cells = materialize(reduce(_sweep, RELAXATION, cells))
+        if _groups_fit(cells, tolerance, slack):
+            return cells
+    raise RuntimeError(f"the factors did not come within {tolerance} of the clicks; try a wider tolerance")
+
+
 def ctr_group_brand_fit(eligible: DataFrame, tolerance: float = 0.004, slack: float = 0.4) -> DataFrame:
     """Each item's ``expected_clicks``. Per group and brand they miss by at most ``tolerance`` or ``slack`` clicks.
 
@@ -52,15 +69,6 @@ def ctr_group_brand_fit(eligible: DataFrame, tolerance: float = 0.004, slack: fl
     """
     usable = eligible.where((F.col("clicks") >= 0) & (F.col("impressions") > 0))
     items = materialize(usable.select("item_id", *FACTORS, "impressions", "clicks"))
-    cells = items.groupBy(*FACTORS).agg(*totals("impressions", "clicks"))
-    cells = _rescale(cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))), "peer_group", 1.0)
-    cells = _rescale(cells, "brand", 1.0)
-    while True:
-        for power in RELAXATION:
-            for side in FACTORS:
-                cells = _rescale(cells, side, power)
-        cells = materialize(cells)
-        if _groups_fit(cells, tolerance, slack):
-            break
+    cells = _fit(items.groupBy(*FACTORS).agg(*totals("impressions", "clicks")), tolerance, slack)
     fitted = lookup(items, cells.drop("impressions", "clicks"), list(FACTORS), match_nulls=True)
     return fitted.withColumn("expected_clicks", _expected_clicks())

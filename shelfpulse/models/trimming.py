@@ -37,9 +37,9 @@ def _trim_once(remaining: DataFrame, number: int, factor: float) -> DataFrame:
 
 
 def trimmed_benchmarks(eligible: DataFrame, factor: float) -> DataFrame:
-    """For each eligible item, the round of trimming that removed it, if any, and its group's final benchmarks.
+    """For each eligible item, the trimming pass that removed it, if any, and its group's final benchmarks.
 
-    An item remains as long as its rates reach the highest cut-offs so far. A round therefore stores only two
+    An item remains as long as its rates reach the highest cut-offs so far. A pass therefore stores only two
     floors per group instead of rewriting the items, and groups that have settled drop out of the work.
     """
     items = materialize(eligible.select("item_id", "peer_group", *COUNTERS, *RATES))

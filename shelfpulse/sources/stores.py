@@ -61,7 +61,8 @@ class VersionedTable:
         versions = self._live_versions(before)
         rows = self._scan(versions)
         if versions and matching is not None:
-            rows = lookup(rows, broadcast_if_small(materialize(matching.distinct())), matching.columns, "left_semi")
+            wanted = broadcast_if_small(materialize(matching.distinct()))
+            rows = lookup(rows, wanted, wanted.columns, "left_semi", match_nulls=True)
         return self._newest_per_key(rows) if self.keys and len(versions) > 1 else rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:

@@ -77,6 +77,7 @@ class Tables:
     """The source tables of one retailer, by name: ``tables["stock_daily"]``.
 
     A table is the Parquet file or folder ``<folder>/<name>.parquet``, unless a keyword names another source.
+    Its files are listed on first use, so all steps of a job see the same ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **sources: Source) -> None:

@@ -46,12 +46,11 @@ class WeeklyFunnelStream(StreamJob):
 class ItemVerdictStream(StreamJob):
     """The verdicts of one report period as its funnel and stock rows arrive.
 
-    Spark keeps one running total per listing and one per item and size. Any row can move a benchmark, so all
+    There is one running total per listing and one per item and size. Any row can move a benchmark, so all
     verdicts are worked out again from these totals after each batch. The totals hold for one marketplace and
     period only, so each of those has its own folder inside ``output``.
     """
 
-    output_mode = "update"
     _TOTAL_KEYS = ("listing_id", "item_id", "size")
 
     def __init__(self, tables: Tables, output: str, params: ReportParams, files_per_batch: int | None = None) -> None:
@@ -72,11 +71,10 @@ class ItemVerdictStream(StreamJob):
         period = self.params.period
         traffic = with_keys(period_filter(self._stream("funnel_daily"), period), "listing_id")
         stock = snapshot_filter(clean_stock(self._stream("stock_daily"), self.params.marketplace), period.end)
-        both = traffic.unionByName(stock, allowMissingColumns=True)
-        return both.groupBy(*self._TOTAL_KEYS).agg(*totals(*COUNTERS, "qty"))
+        return traffic.unionByName(stock, allowMissingColumns=True).select(*self.totals.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch, batch_id)
+        self.totals.fold(self._add_up(batch), self._add_up, batch_id)
         sums = self.totals.read()
         stock = stock_levels(with_keys(sums, "item_id"))
         traffic = with_keys(sums, "listing_id").select("listing_id", *COUNTERS)
@@ -85,3 +83,6 @@ class ItemVerdictStream(StreamJob):
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
+
+    def _add_up(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._TOTAL_KEYS).agg(*totals(*COUNTERS, "qty"))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import totals
 from shelfpulse.jobs.stages import run_together
+from shelfpulse.operators.joins import with_keys
 from shelfpulse.operators.settlements import (
     ACQUIRING,
     DELIVERED,
@@ -24,6 +26,8 @@ from shelfpulse.sources.tables import Tables
 from shelfpulse.streaming.job import StreamJob
 from shelfpulse.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 MATCH_SCHEMA = columns(
     operation_id=LONG, posting_id=TEXT, loaded_at=TIME, line_count=LONG, goods_cost=AMOUNT, vat_pct=INT
 )
@@ -35,6 +39,10 @@ DELIVERY_SCHEMA = columns(posting_id=TEXT, delivered_at=TIME)
 MATCH_WINDOW = timedelta(days=14)
 
 
+def _is_line() -> Column:
+    return F.col("line_count").isNotNull()
+
+
 class SettlementMatchingStream(StreamJob):
     """Deliveries with the VAT rate and cost of the order lines that arrive within ``wait`` of them.
 
@@ -62,6 +70,8 @@ class SettlementMatchingStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
+        if batch_id > 0:
+            self._warn_if_out_of_order(batch, batch_id)
         clock, lines = self._advanced_clock(batch, batch_id), self._known_lines(batch, batch_id)
         arrived = batch.where(is_operation(DELIVERED))
         deliveries = self.waiting.read(before=batch_id).unionByName(arrived, allowMissingColumns=True)
@@ -84,16 +94,24 @@ class SettlementMatchingStream(StreamJob):
         upcoming = self.clock.latest_version() + 1
         return self.matched.read(before=upcoming).unionByName(self.waiting.read(before=upcoming)).drop("loaded_at")
 
+    def _warn_if_out_of_order(self, batch: DataFrame, batch_id: int) -> None:
+        clock = self.clock.read(before=batch_id)
+        operations_until, lines_until = (clock.select(name).scalar() for name in CLOCK_SCHEMA.names)
+        behind = batch.where(F.col("loaded_at") < F.when(_is_line(), lines_until).otherwise(operations_until)).count()
+        if behind:
+            log.warning(
+                "Batch %d has %d rows out of order; matches that they belong to may be closed", batch_id, behind
+            )
+
     def _advanced_clock(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row with the latest arrival so far on each of the two streams."""
-        is_line = F.col("line_count").isNotNull()
-        arrivals = batch.select(F.when(~is_line, F.col("loaded_at")), F.when(is_line, F.col("loaded_at")))
+        arrivals = batch.select(F.when(~_is_line(), F.col("loaded_at")), F.when(_is_line(), F.col("loaded_at")))
         times = self.clock.read(before=batch_id).union(arrivals)
         return materialize(times.agg(*(F.max(name).alias(name) for name in CLOCK_SCHEMA.names)))
 
     def _known_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The remembered and the new order lines, summed per posting and time of arrival."""
-        arrived = batch.where(F.col("line_count").isNotNull()).select(*LINE_SCHEMA.names)
+        arrived = batch.where(_is_line()).select(*LINE_SCHEMA.names)
         lines = self.lines.read(before=batch_id).unionByName(arrived)
         return materialize(lines.groupBy("posting_id", "loaded_at").agg(*totals(*LINE_SUMS)))
 
@@ -112,7 +130,7 @@ class AcquiringReleaseStream(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """All fees of the batch's postings are judged again, since a late delivery can bring a release forward."""
-        postings = batch.select("posting_id")
+        postings = with_keys(batch, "posting_id").select("posting_id")
         deliveries = self.deliveries.read(before=batch_id, matching=postings).unionByName(first_deliveries(batch))
         earliest = materialize(deliveries.groupBy("posting_id").agg(F.min("delivered_at").alias("delivered_at")))
         arrived = batch.where(is_operation(ACQUIRING))

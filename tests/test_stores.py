@@ -50,8 +50,8 @@ def test_upserts_set_nulls_and_null_keys(spark, output, rows):
 def test_replayed_versions_count_once_across_compactions(spark, output, rows):
     table = VersionedTable(spark, output, SCHEMA, ["key"], compact_after=2)
     for version in (0, 0, 1, 2, 2, 3, 3, 4):
-        table.fold(rows(("all", 1), (f"only {version}", 1)), add_up, version)
-    expected = [("all", 5), *((f"only {version}", 1) for version in range(5))]
+        table.fold(rows(("all", 1), (None, 2), (f"only {version}", 1)), add_up, version)
+    expected = [("all", 5), (None, 10), *((f"only {version}", 1) for version in range(5))]
     assert_same_rows(table.read().collect(), expected)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 

@@ -27,7 +27,7 @@ START = datetime(2026, 2, 1)
 
 
 class Inbox:
-    """Folders in which files land one after the other."""
+    """Folders in which files land, whole and one after the other."""
 
     def __init__(self, spark, root):
         self.spark, self.root, self.clock = spark, root, count(1_700_000_000)
@@ -39,9 +39,10 @@ class Inbox:
 
     def land(self, name: str, *rows: dict) -> None:
         moment = next(self.clock)
-        path = self.root / name / f"{moment}.parquet"
-        pq.write_table(arrow_table(name, rows), path)
-        os.utime(path, (moment, moment))
+        draft = self.root / f"{moment}.parquet"
+        pq.write_table(arrow_table(name, rows), draft)
+        os.utime(draft, (moment, moment))
+        draft.rename(self.root / name / draft.name)
 
 
 @pytest.fixture
@@ -129,7 +130,7 @@ def test_fee_waits_for_its_delivery(inbox, output):
     assert after(operation(4, "delivered", "p", 1)) == [("released", START + timedelta(2))]
 
 
-def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output):
+def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output, caplog):
     job = SettlementMatchingStream(inbox.tables("settlements", "postings"), output)
 
     def stored():
@@ -148,3 +149,22 @@ def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output):
     inbox.land("settlements", operation(3, "storage", None, 60))
     assert stored() == [["found", "lost"], [], ["later"]]
     assert sorted(job.result().collect()) == [(1, "found", 2, 20, 10), (2, "lost", 0, None, 22)]
+    assert "out of order" not in caplog.text
+
+    inbox.land("postings", order_line("lost", 1))
+    assert stored() == [["found", "lost"], [], ["later"]]
+    assert "1 rows out of order" in caplog.text
+
+
+def test_running_stream_picks_up_files_as_they_land(inbox, output):
+    job = LatestStockStream(inbox.tables("stock_daily"), output)
+    running = job.start(every="100 milliseconds")
+    levels = []
+    try:
+        for day, qty in ((2, 6), (2, 6), (1, 50), (3, 1)):
+            inbox.land("stock_daily", {"marketplace": "alpha", "item_id": "hat", "dt": date(2026, 4, day), "qty": qty})
+            running.processAllAvailable()
+            levels += job.result().select("stock_qty", "below_minimum").collect()
+    finally:
+        running.stop()
+    assert levels == [(6, True), (12, False), (12, False), (1, True)]
