@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.text import canonical_id, extract_ids
 from shelfpulse.operators.cards import first_cards, requested_cards
 from shelfpulse.operators.ordering import number_rows
+from shelfpulse.sources.sheets import spread_text
 
 FOUND, NOT_FOUND = "found", "not_found"
+ID_SEPARATORS = r"\s,;"
 
 
 def distinct_first_seen(texts: DataFrame) -> DataFrame:
     """The distinct ids in ``texts``, with a ``request_no`` in order of first appearance."""
-    mentions = texts.select("place", F.posexplode(extract_ids("text")).alias("pos", "listing_id"))
-    firsts = mentions.groupBy("listing_id").agg(F.min(F.struct("place", "pos")).alias("first"))
+    chunks = spread_text(texts, ["place"], unbroken="[0-9]*+")
+    mentions = chunks.select("place", "chunk_no", F.posexplode(extract_ids("text")).alias("pos", "listing_id"))
+    firsts = mentions.groupBy("listing_id").agg(F.min(F.struct("place", "chunk_no", "pos")).alias("first"))
     return number_rows(firsts, [], ["first"], "request_no").drop("first")
 
 
@@ -39,6 +42,7 @@ def missing_ids(audit: DataFrame) -> DataFrame:
 
 def photo_counts_for_ids(texts: DataFrame, cards: DataFrame) -> DataFrame:
     """The current photo count, or 0, of every piece of text that reads as a number."""
-    pieces = texts.select(F.explode(F.split("text", r"[\s,;]+")).alias("piece"))
+    chunks = spread_text(texts, ["place"], unbroken=f"[^{ID_SEPARATORS}]*+")
+    pieces = chunks.select(F.explode(F.split("text", f"[{ID_SEPARATORS}]+")).alias("piece"))
     ids = pieces.select(canonical_id("piece").alias("listing_id"))
     return requested_cards(cards, ids).select("listing_id", "photo_count")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.text import normalize_key
 from shelfpulse.sources import filesystem
 from shelfpulse.sources.frames import empty_frame
-from shelfpulse.sources.schemas import INT, TEXT, columns
+from shelfpulse.sources.schemas import LONG, TEXT, columns
 
 log = logging.getLogger(__name__)
 
@@ -23,23 +23,38 @@ INBOUND = "inbound"
 ID_LIST = "id_list"
 
 SEPARATOR = ";"
-LOOKUP_SCHEMA = columns(line_no=INT, key=TEXT, value=TEXT)
+LINE_END = r"\r?\n"
+CHUNK_LENGTH = 65_536
+LOOKUP_SCHEMA = columns(line_no=LONG, key=TEXT, value=TEXT)
 
 
 def files_of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.col("kind") == kind)
 
 
-def _lines(limit: int = -1) -> Column:
-    """A file's lines. Empty lines at the top are passed over, so the first one is the header."""
-    return F.split(F.expr(r"trim(LEADING '\r\n' FROM text)"), r"\r?\n", limit)
+def spread_text(texts: DataFrame, keys: Sequence[str], unbroken: str) -> DataFrame:
+    """Cut each ``text`` into numbered chunks and spread them, so that a very long file is not left to one task.
+
+    Nothing is left out. A chunk runs on past its length as far as the pattern ``unbroken`` matches, which
+    keeps lines or numbers whole.
+    """
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK_LENGTH}}}+{unbroken}"), 0)
+    return texts.select(*keys, F.posexplode(chunks).alias("chunk_no", "text")).repartition(*keys, "chunk_no")
+
+
+def _sheet_text() -> Column:
+    """A file's text without empty lines at the top, so that it starts with the header."""
+    return F.expr(r"trim(LEADING '\r\n' FROM text)")
 
 
 def sheet_lines(files: DataFrame) -> DataFrame:
-    """One row per non-empty line below a header: ``file_no``, ``dropped_at``, ``line_no`` and ``fields``."""
-    lines = files.select("file_no", "dropped_at", F.posexplode(_lines()).alias("line_no", "line"))
-    return lines.where((F.col("line_no") > 0) & (F.col("line") != "")).select(
-        "file_no", "dropped_at", "line_no", F.split("line", SEPARATOR).alias("fields")
+    """The non-empty lines below each header: ``file_no``, ``dropped_at``, a rising ``line_no`` and ``fields``."""
+    file = ["file_no", "dropped_at"]
+    chunks = spread_text(files.withColumn("text", _sheet_text()), file, unbroken=r"[^\n]*+\n?")
+    lines = chunks.select(*file, "chunk_no", F.posexplode(F.split("text", LINE_END)).alias("pos", "line"))
+    line_no = F.shiftleft(F.col("chunk_no").cast("bigint"), 32) + F.col("pos")
+    return lines.where((line_no > 0) & (F.col("line") != "")).select(
+        *file, line_no.alias("line_no"), F.split("line", SEPARATOR).alias("fields")
     )
 
 
@@ -59,7 +74,8 @@ def scan_lookup(files: DataFrame, key_aliases: Sequence[str], value_aliases: Seq
 
     The aliases are normalised headers, best first. A missing sheet or column gives a warning and no rows.
     """
-    headers = F.transform(F.split(F.get(_lines(limit=2), 0), SEPARATOR), lambda header: normalize_key(header))
+    first_line = F.get(F.split(_sheet_text(), LINE_END, 2), 0)
+    headers = F.transform(F.split(first_line, SEPARATOR), normalize_key)
     layouts = files.select("file_no", headers.alias("headers")).select(
         "file_no", _column_position(key_aliases).alias("key"), _column_position(value_aliases).alias("value")
     )

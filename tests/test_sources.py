@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfpulse import FileSource, JdbcSource, Tables
 from shelfpulse.operators.managers import manager_lookup
+from shelfpulse.plans.registry import all_queries, check_sql
+from shelfpulse.sources import sheets
 from shelfpulse.sources.frames import MissingColumnsError
 from shelfpulse.sources.schemas import SCHEMAS
-from shelfpulse.sources.sheets import sheet_field, sheet_lines
+from shelfpulse.sources.sheets import sheet_field, sheet_lines, spread_text
 from shelfpulse.sources.sinks import TIME_FORMAT
 from shelfpulse.sources.tables import scan_table
 from shelfpulse.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, source_frame
+from tests.support import assert_matches_sql, assert_same_rows, source_frame
 from tests.worked_example import dropped
 
 
@@ -65,10 +69,31 @@ def test_database_is_read_in_parallel_and_held_to_the_schema(spark):
     assert "made-up" not in repr(source)
 
 
-def test_sheets_skip_headers_and_empty_lines_and_pad_short_ones(spark):
+def test_long_text_is_spread_over_tasks_whole(spark, as_on_a_cluster):
+    text = "".join(f"{number}\N{GRINNING FACE}" for number in range(300_000))
+    files = source_frame(spark, "dropped_files", [dropped(1, "any", text)])
+    spread = spread_text(files, ["file_no"], unbroken="[0-9]*+").withColumn("task", F.spark_partition_id())
+    chunks = sorted(spread.collect())
+    assert "".join(chunk.text for chunk in chunks) == text
+    assert sum(len(re.findall("[0-9]+", chunk.text)) for chunk in chunks) == 300_000
+    assert len({chunk.task for chunk in chunks}) > 4
+
+
+@pytest.mark.parametrize(
+    "name", ["photo_audit", "photo_counts_for_ids", "card_cache_load", "manager_lookup_load", "depot_stock_totals"]
+)
+def test_results_do_not_depend_on_where_texts_are_cut(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(sheets, "CHUNK_LENGTH", 3)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, check_sql(name))
+
+
+@pytest.mark.parametrize("chunk_length", [1, 10, 1000])
+def test_sheets_skip_headers_and_empty_lines_and_pad_short_ones(spark, monkeypatch, chunk_length):
+    monkeypatch.setattr(sheets, "CHUNK_LENGTH", chunk_length)
     texts = ['\r\nkey;value\r\na;"b;c"\r\n\r\nd\n;\n', "only a header", "", None]
     files = source_frame(spark, "dropped_files", [dropped(n, "any", text) for n, text in enumerate(texts)])
-    assert sheet_lines(files).select(sheet_field(1), sheet_field(2)).collect() == [("a", '"b'), ("d", ""), ("", "")]
+    lines = sheet_lines(files).orderBy("line_no")
+    assert lines.select(sheet_field(1), sheet_field(2)).collect() == [("a", '"b'), ("d", ""), ("", "")]
 
 
 @pytest.mark.parametrize(
