@@ -73,7 +73,7 @@ def _source(spark: SparkSession, table: str, description: dict) -> Source:
 
 @stage("sources")
 def _tables(args: Namespace) -> Tables:
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.conf))
     sources = {table: _source(spark, table, description) for table, description in _read_json(args.sources).items()}
     return Tables(spark, args.data, **sources)
 
@@ -132,11 +132,15 @@ def _list(_: Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(query)}")
 
 
-def _facet_value(text: str) -> tuple[str, str]:
-    facet, equals, value = text.partition("=")
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise ArgumentTypeError("expected FACET=VALUE")
-    return facet, value
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _add_pairs(parser: ArgumentParser, option: str, meaning: str) -> None:
+    parser.add_argument(option, type=_pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
 def _add_sources(parser: ArgumentParser) -> None:
@@ -160,9 +164,7 @@ def _add_settings(parser: ArgumentParser) -> None:
     parser.add_argument("--settings", type=Path, help="JSON file with the period, thresholds and filters")
     for name, meaning in NUMERIC_SETTINGS.items():
         parser.add_argument(f"--{name.replace('_', '-')}", type=int, help=meaning)
-    parser.add_argument(
-        "--filter", type=_facet_value, action="append", default=[], metavar="FACET=VALUE", help="may be repeated"
-    )
+    _add_pairs(parser, "--filter", "a facet and a value to keep; may be repeated")
 
 
 def _parser() -> ArgumentParser:
@@ -175,6 +177,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         subparser.add_argument("--master", help="Spark master, if not set by spark-submit")
+        _add_pairs(subparser, "--conf", "a Spark setting, which overrides the library's own; may be repeated")
         subparser.add_argument("--log-file", type=Path, help="also append the log to this file")
         for add in options:
             add(subparser)

@@ -7,7 +7,7 @@ al., "Overrelaxed Sinkhorn-Knopp Algorithm for Regularized Optimal Transport" (2
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,25 +24,33 @@ RELAXATION = (1.5, 1.5, 1.5, 1.0)
 MAX_RELAXED_CORRECTION = 10.0
 # A handful is usual. After this many, the fit fails instead of running on.
 MAX_CHECKS = 1000
+MAX_WINDOW_CELLS = 1_000_000
 
 
 def _expected_clicks() -> Column:
     return F.col("impressions") * F.col("group_factor") * F.col("brand_factor")
 
 
-def _rescale(cells: DataFrame, side: str, power: float) -> DataFrame:
+def _correction_by_window(cells: DataFrame, side: str) -> DataFrame:
+    """Add the ratio of real to expected clicks of each cell's group or brand, in a single shuffle."""
     same = Window.partitionBy(side)
-    correction = F.col("correction")
-    step = F.when(correction <= MAX_RELAXED_CORRECTION, F.pow(correction, power)).otherwise(correction)
-    return (
-        cells.withColumn("correction", ratio(F.sum("clicks").over(same), F.sum(_expected_clicks()).over(same)))
-        .withColumn(FACTORS[side], F.col(FACTORS[side]) * F.coalesce(step, F.lit(1.0)))
-        .drop("correction")
-    )
+    return cells.withColumn("correction", ratio(F.sum("clicks").over(same), F.sum(_expected_clicks()).over(same)))
+
 
+def _correction_by_join(cells: DataFrame, side: str) -> DataFrame:
+    """The same for so many cells that one group's or brand's might not fit one task."""
+    cells = materialize(cells)
+    corrections = cells.groupBy(side).agg(ratio(F.sum("clicks"), F.sum(_expected_clicks())).alias("correction"))
+    return lookup(cells, corrections, side, match_nulls=True)
 
-def _sweep(cells: DataFrame, power: float) -> DataFrame:
-    return _rescale(_rescale(cells, "peer_group", power), "brand", power)
+
+def _sweep(cells: DataFrame, power: float, with_correction: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    correction = F.col("correction")
+    step = F.when(correction <= MAX_RELAXED_CORRECTION, F.pow(correction, power)).otherwise(correction)
+    for side, factor in FACTORS.items():
+        cells = with_correction(cells, side).withColumn(factor, F.col(factor) * F.coalesce(step, F.lit(1.0)))
+        cells = cells.drop("correction")
+    return cells
 
 
 def _groups_fit(cells: DataFrame, tolerance: float, slack: float) -> bool:
@@ -53,9 +61,12 @@ def _groups_fit(cells: DataFrame, tolerance: float, slack: float) -> bool:
 
 
 def _fit(cells: DataFrame, tolerance: float, slack: float) -> DataFrame:
-    cells = _sweep(cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))), 1.0)
+    with_correction = _correction_by_window if cells.count() <= MAX_WINDOW_CELLS else _correction_by_join
+    cells = _sweep(cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))), 1.0, with_correction)
     for _ in range(MAX_CHECKS):
-        cells = materialize(reduce(_sweep, RELAXATION, cells))
+        for power in RELAXATION:
+            cells = _sweep(cells, power, with_correction)
+        cells = materialize(cells)
         if _groups_fit(cells, tolerance, slack):
             return cells
     raise RuntimeError(f"the factors did not come within {tolerance} of the clicks; try a wider tolerance")
@@ -64,8 +75,7 @@ def _fit(cells: DataFrame, tolerance: float, slack: float) -> DataFrame:
 def ctr_group_brand_fit(eligible: DataFrame, tolerance: float = 0.004, slack: float = 0.4) -> DataFrame:
     """Each item's ``expected_clicks``. Per group and brand they miss by at most ``tolerance`` or ``slack`` clicks.
 
-    The fit runs on one row per pair of group and brand, so a group's window has at most one row per brand,
-    and a brand's one per group, however many items they hold.
+    The fit runs on cells: one row per pair of group and brand that occurs, however many items it holds.
     """
     usable = eligible.where((F.col("clicks") >= 0) & (F.col("impressions") > 0))
     items = materialize(usable.select("item_id", *FACTORS, "impressions", "clicks"))

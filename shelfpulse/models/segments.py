@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shelfpulse.workspace import materialize
 
 FEATURES = ("ctr", "cr", "log_impressions", "log_stock")
-ITEMS_PER_PARTITION = 500_000
-MIN_PARTITIONS = 4
+ITEMS_PER_PARTITION = 100_000
+MIN_PARTITIONS = 8
 
 
 def _repeatable_mean(value: Column) -> Column:

@@ -13,7 +13,7 @@ from shelfpulse.operators.outliers import VERDICT_INPUTS, eligibility, is_eligib
 from shelfpulse.params import ReportParams
 from shelfpulse.sources.tables import Tables
 
-# Queries never read the clock. These dates apply where a caller passes none.
+# A period never comes from the clock. These dates apply where a caller passes none.
 RUN_TIME = datetime(2026, 4, 13, 9)
 PARAMS = ReportParams(run_date=RUN_TIME.date())
 FIRST_RUN = date(2026, 2, 9)

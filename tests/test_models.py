@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import Tables
+from shelfpulse.models import brand_fit
 from shelfpulse.models.attribution import CAUSES, attribute_shortfall
 from shelfpulse.models.brand_fit import ctr_group_brand_fit
 from shelfpulse.models.conversion import smoothed_conversion
@@ -97,6 +98,16 @@ def test_factors_fit_a_chain_of_brands_with_unclicked_cells(spark):
     assert_margins_fit(table(ctr_group_brand_fit(items_of(spark, chain + odd)), "item_id"))
 
 
+def test_factors_are_the_same_when_cells_are_too_many_for_a_window(spark, monkeypatch):
+    cells = [
+        ("hats", "Acme", 5000, 90), ("hats", None, 2000, 10), ("socks", "Acme", 3000, 20), ("socks", None, 4000, 5)
+    ]
+    items = items_of(spark, [(*cell, 0) for cell in cells])
+    by_window = ctr_group_brand_fit(items).collect()
+    monkeypatch.setattr(brand_fit, "MAX_WINDOW_CELLS", 0)
+    assert_same_rows(ctr_group_brand_fit(items).collect(), by_window)
+
+
 def test_elasticity_ignores_each_items_price_level(spark):
     series = [
         (item, level * price, 3600 // price**2) for item, level in (("a", 1.0), ("b", 500.0)) for price in (1, 2, 3)
