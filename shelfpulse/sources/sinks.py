@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,6 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shelfpulse.sources import filesystem
+
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Labels may be padded or span lines, and '' is not null; these options keep all of that through a CSV file.
 _FORMAT_OPTIONS = {
@@ -24,14 +27,23 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
+# What a finished or interrupted Spark write leaves in its folder, besides partitions.
+_SPARK_FILE = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
 
 
 def write_output(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Replace the output ``name`` inside ``folder``, and nothing else there. Sorted rows stay sorted."""
+    """Write the output ``name`` inside ``folder``, in place of its earlier edition. Sorted rows stay sorted.
+
+    If anything else has been put there, such as someone's annotated copy, this fails and changes nothing.
+    """
+    path, partitions = f"{folder}/{name}", tuple(f"{column}=" for column in partition_by)
+    for entry in filesystem.child_names(rows.sparkSession, path):
+        if not (_SPARK_FILE.fullmatch(entry) or entry.startswith(partitions)):
+            raise FileExistsError(f"{path} holds {entry}, which is not part of an earlier output")
     writer = rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format])
-    writer.partitionBy(*partition_by).save(f"{folder}/{name}")
+    writer.partitionBy(*partition_by).save(path)
 
 
 def read_output(

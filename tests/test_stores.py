@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from shelfpulse.sources.schemas import LONG, TEXT, columns
+from shelfpulse.sources.sinks import read_output, write_output
 from shelfpulse.sources.stores import PartitionedTable, VersionedTable, is_scattered
 from tests.support import assert_same_rows, data_files, frame
 
@@ -83,3 +84,16 @@ def test_rows_are_shuffled_only_to_avoid_small_files(spark, output, key, scatter
     table = PartitionedTable(spark, output, SCHEMA, ["key"])
     table.replace_partitions(rows, rebalance=scattered)
     assert (len(data_files(output)), table.read().count()) == (files, 400_000)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["value"]])
+def test_output_replaces_its_earlier_edition_but_no_other_file(spark, output, rows, partition_by):
+    for value in (1, 2):
+        write_output(rows(("a", value)), output, "list", partition_by=partition_by)
+    assert read_output(spark, output, "list", SCHEMA).collect() == [("a", 2)]
+
+    notes = Path(output, "list", "notes.txt")
+    notes.write_text("added by hand")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_output(rows(("a", 3)), output, "list", partition_by=partition_by)
+    assert notes.exists()
