@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,14 +31,28 @@ from tests.support import assert_same_rows, by_key, expected_rows, frame, sql_ro
 
 LAST_KNOWN_DAY = date(2026, 4, 5)
 WEEK_BEFORE = date(2026, 4, 6)
+DATA_SETS = ("sample_dir", "large_sample_dir", "awkward_dir")
 
 
-@pytest.fixture(params=["sample_dir", "large_sample_dir", "awkward_dir"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request):
-    """Accuracy is checked on the first two; the awkward tables are too small and hold only noise."""
+    """Accuracy is checked on the samples; the awkward tables are too small and hold only noise."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def fitted(request, spark):
+    """A query's result on one data set. Its first use fits it on all of them side by side, to save time."""
+    data_dirs = [request.getfixturevalue(name) for name in DATA_SETS]
+
+    @cache
+    def fits(query):
+        with ThreadPoolExecutor() as pool:
+            return {data_dir: pool.submit(query, spark, data_dir) for data_dir in data_dirs}
+
+    return lambda query, data_dir: fits(query)[data_dir].result()
+
+
 @pytest.fixture
 def realistic(data_dir, awkward_dir) -> bool:
     return data_dir != awkward_dir
@@ -86,8 +102,8 @@ def assert_margins_fit(fit: pd.DataFrame) -> None:
         assert groups.expected_clicks.sum().tolist() == pytest.approx(groups.clicks.sum().tolist(), rel=0.005, abs=0.5)
 
 
-def test_group_and_brand_factors_reproduce_all_totals(spark, data_dir):
-    fit, items = table(queries.ctr_group_brand_fit(spark, data_dir), "item_id"), eligible_in_sql(data_dir)
+def test_group_and_brand_factors_reproduce_all_totals(fitted, data_dir):
+    fit, items = table(fitted(queries.ctr_group_brand_fit, data_dir), "item_id"), eligible_in_sql(data_dir)
     assert fit.clicks.to_dict() == items.clicks[items.clicks >= 0].to_dict()
     assert_margins_fit(fit)
 
@@ -118,8 +134,8 @@ def test_elasticity_ignores_each_items_price_level(spark):
     assert_same_rows(slopes.collect(), [("hats", 2, 6, -2.0), ("socks", 1, 2, None)])
 
 
-def test_smoothed_rates_predict_next_week_better(spark, data_dir, realistic):
-    rates = table(queries.smoothed_conversion(spark, data_dir), "listing_id")
+def test_smoothed_rates_predict_next_week_better(fitted, data_dir, realistic):
+    rates = table(fitted(queries.smoothed_conversion, data_dir), "listing_id")
     week = week_in_sql(data_dir, "2026-03-30").query("clicks > 0")
     [weight], prior = rates.prior_weight.unique(), week.orders.sum() / week.clicks.sum()
     assert weight > 0 and rates[["clicks", "orders"]].equals(week)
@@ -134,8 +150,8 @@ def test_smoothed_rates_predict_next_week_better(spark, data_dir, realistic):
         assert smoothed < 0.8 * plain
 
 
-def test_forecast_beats_repeating_the_last_week(spark, data_dir, realistic):
-    rows = table(queries.orders_forecast(spark, data_dir), "listing_id")
+def test_forecast_beats_repeating_the_last_week(fitted, data_dir, realistic):
+    rows = table(fitted(queries.orders_forecast, data_dir), "listing_id")
     assert rows.last_orders.to_dict() == week_in_sql(data_dir, "2026-03-30").orders.to_dict()
     assert (rows.actual_orders == week_in_sql(data_dir, "2026-04-06").orders.reindex(rows.index, fill_value=0)).all()
     assert np.isfinite(rows.forecast).all() and (rows.forecast >= 0).all()
@@ -152,8 +168,8 @@ def test_later_funnel_rows_change_no_prediction(spark, sample_dir, model):
     assert sorted(model(funnel, LAST_KNOWN_DAY).collect()) == sorted(model(known, LAST_KNOWN_DAY).collect())
 
 
-def test_risk_ranks_next_weeks_flags(spark, data_dir, realistic):
-    result = queries.review_risk(spark, data_dir)
+def test_risk_ranks_next_weeks_flags(fitted, data_dir, realistic):
+    result = fitted(queries.review_risk, data_dir)
     risks, history = table(result, "item_id"), pd.DataFrame(expected_rows(data_dir, "weekly_report_backfill"))
     now = history[(history.report_date == WEEK_BEFORE) & (history.eligible == 1)].set_index("item_id")
     flagged_next = history[(history.report_date == PARAMS.run_date) & (history.verdict == "review")].item_id
@@ -180,8 +196,8 @@ def test_risk_is_the_same_without_later_rows(spark, sample_dir):
     assert without.risk.to_dict() == pytest.approx(with_future.risk.to_dict(), abs=2e-6)
 
 
-def test_estimated_costs_beat_one_common_markup(spark, data_dir, realistic):
-    costs = table(queries.cost_imputation(spark, data_dir), "item_id")
+def test_estimated_costs_beat_one_common_markup(fitted, data_dir, realistic):
+    costs = table(fitted(queries.cost_imputation, data_dir), "item_id")
     sales = pd.DataFrame(expected_rows(data_dir, "ledger_rows")).astype({"retail_price": float})
     sales = sales.query("sign == 1 and qty > 0 and retail_price > 0").groupby("item_id")[["retail_price", "qty"]].sum()
     sales = sales[sales.index.isin([item["item_id"] for item in expected_rows(data_dir, "item_dimension")])]
@@ -216,8 +232,8 @@ def test_an_items_own_cost_never_moves_its_estimate(spark):
     assert estimates(a=1e6, b=40.0)["a"] == alone["a"]
 
 
-def test_segments_are_tight_and_settled(spark, data_dir, realistic):
-    segments, items = table(queries.peer_segments(spark, data_dir), "item_id"), eligible_in_sql(data_dir)
+def test_segments_are_tight_and_settled(fitted, data_dir, realistic):
+    segments, items = table(fitted(queries.peer_segments, data_dir), "item_id"), eligible_in_sql(data_dir)
     assert segments.index.equals(items.index) and segments.segment.between(0, 7).all()
     features = items[["ctr", "cr"]].assign(shown=np.log(items.impressions), stocked=np.log(items.stock_qty))
     features = (features - features.mean()) / features.std(ddof=0)
@@ -244,8 +260,8 @@ def test_identical_items_share_a_segment(spark, kinds):
     assert segments.segment.nunique() == kinds and np.allclose(segments.distance, 0)
 
 
-def test_causes_add_up_to_the_shortfall_of_each_flagged_item(spark, data_dir):
-    causes = table(queries.outlier_cause_attribution(spark, data_dir), "item_id")
+def test_causes_add_up_to_the_shortfall_of_each_flagged_item(fitted, data_dir):
+    causes = table(fitted(queries.outlier_cause_attribution, data_dir), "item_id")
     flagged = pd.DataFrame(expected_rows(data_dir, "manager_worklist")).set_index("item_id")
     assert causes.shortfall.to_dict() == pytest.approx(
         (flagged.expected_orders - flagged.orders).clip(lower=0).to_dict()
