@@ -16,10 +16,12 @@ from shelfpulse.sources.tables import Tables
 ABSENT = "absent"
 
 
-def report_history(tables: Tables, params: ReportParams, run_dates: Sequence[date]) -> DataFrame:
+def report_history(
+    tables: Tables, params: ReportParams, run_dates: Sequence[date], in_groups: bool = True
+) -> DataFrame:
     """The judged items of several runs, by ``report_date``. Each report has benchmarks of its own."""
     metrics = weekly_metrics(tables, params, run_dates).select("report_date", *VERDICT_INPUTS)
-    return item_verdicts(metrics, params, by=["report_date"])
+    return item_verdicts(metrics, params, ["report_date"], in_groups)
 
 
 def verdict_transitions(history: DataFrame, first_report: date, last_report: date) -> DataFrame:

@@ -104,14 +104,17 @@ def group_verdict(items: DataFrame, factor: float) -> DataFrame:
     return group_bands(items, factor).withColumn("group_verdict", _verdict("group_"))
 
 
-def item_verdicts(metrics: DataFrame, params: ReportParams, by: Sequence[str] = ()) -> DataFrame:
+def item_verdicts(
+    metrics: DataFrame, params: ReportParams, by: Sequence[str] = (), in_groups: bool = True
+) -> DataFrame:
     """Add rates, benchmarks, bands and verdicts to base metrics. Each ``by`` is a report of its own.
 
-    The metrics feed both the rows and their benchmarks, so they are computed once, here.
+    The metrics feed both the rows and their benchmarks, so they are computed once, here. Without
+    ``in_groups``, items are judged only overall, which saves a join.
     """
     gated = materialize(eligibility(metrics, params))
-    compared = with_global_benchmark(with_group_benchmark(gated, gated, by), gated, by)
-    return group_verdict(global_verdict(compared, params.outlier_factor), params.outlier_factor)
+    items = group_verdict(with_group_benchmark(gated, gated, by), params.outlier_factor) if in_groups else gated
+    return global_verdict(with_global_benchmark(items, gated, by), params.outlier_factor)
 
 
 def peer_benchmarks(gated: DataFrame) -> DataFrame:

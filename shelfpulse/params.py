@@ -83,8 +83,9 @@ class ReportParams:
         if self.offset_days < 0:
             raise ValueError(f"the offset must not be negative, but is {self.offset_days}")
         for name in FILTER_NAMES:
-            if not isinstance(self.filters.get(name, ()), list | tuple):
-                raise ValueError(f"the filter on {name} must be a list of values")
+            values = self.filters.get(name, ())
+            if not isinstance(values, list | tuple) or not all(isinstance(value, str) for value in values):
+                raise ValueError(f"the filter on {name} must be a list of text values")
 
     @classmethod
     def from_settings(cls, run_date: date, settings: Mapping[str, Any]) -> ReportParams:

@@ -32,8 +32,8 @@ def base_metrics(tables: Tables, params: ReportParams, *attributes: str) -> Data
     return catalog_metrics(tables, params, NO_OWNER).select(*VERDICT_INPUTS, *attributes)
 
 
-def judged_items(tables: Tables, params: ReportParams, *attributes: str) -> DataFrame:
-    return item_verdicts(base_metrics(tables, params, *attributes), params)
+def judged_items(tables: Tables, params: ReportParams, *attributes: str, in_groups: bool = True) -> DataFrame:
+    return item_verdicts(base_metrics(tables, params, *attributes), params, in_groups=in_groups)
 
 
 def eligible_items(tables: Tables, params: ReportParams, *attributes: str) -> DataFrame:

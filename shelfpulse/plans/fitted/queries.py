@@ -87,7 +87,7 @@ def review_risk(
 ) -> DataFrame:
     """The chance, as seen one week before, that the latest report flags each eligible item."""
     runs = weekly_dates(first_run, params.run_date)
-    history = report_history(open_tables(spark, data), params, runs)
+    history = report_history(open_tables(spark, data), params, runs, in_groups=False)
     risks = materialize(risk_model.review_risk(history, params.period_of(runs[-1]).report_date - WEEK, params))
     log.info("Held-out week: %s", risk_model.risk_quality(risks))
     return risks

@@ -135,7 +135,7 @@ def status_counts(spark: SparkSession, data: Data, params: ReportParams = PARAMS
 
 def report_totals(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The report's totals line, for all rows and for each verdict."""
-    return report.report_totals(judged_items(open_tables(spark, data), params))
+    return report.report_totals(judged_items(open_tables(spark, data), params, in_groups=False))
 
 
 def peer_benchmarks(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
@@ -159,13 +159,14 @@ def top_items(spark: SparkSession, data: Data, params: ReportParams = PARAMS, k:
 
 def hierarchy_rollup(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """The report summed by product group, department and business group, and in total."""
-    return report.hierarchy_rollup(judged_items(open_tables(spark, data), params, "business_group", "department"))
+    items = judged_items(open_tables(spark, data), params, "business_group", "department", in_groups=False)
+    return report.hierarchy_rollup(items)
 
 
 def rates_by_photos_and_age(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Rates and review counts by number of photos and age of the card."""
     tables = open_tables(spark, data)
-    items = with_latest_cards(judged_items(tables, params), tables, params)
+    items = with_latest_cards(judged_items(tables, params, in_groups=False), tables, params)
     return report.rates_by_photos_and_age(items, params.run_date)
 
 
@@ -193,7 +194,8 @@ def verdict_transitions(
     """How many items moved between verdicts from each weekly report to the next."""
     runs = weekly_dates(first_run, params.run_date)
     first, last = (params.period_of(run).report_date for run in (runs[0], runs[-1]))
-    return history.verdict_transitions(history.report_history(open_tables(spark, data), params, runs), first, last)
+    reports = history.report_history(open_tables(spark, data), params, runs, in_groups=False)
+    return history.verdict_transitions(reports, first, last)
 
 
 def chronic_outliers(
@@ -201,5 +203,5 @@ def chronic_outliers(
 ) -> DataFrame:
     """Items that were flagged for review three or more weeks in a row."""
     runs = weekly_dates(first_run, params.run_date)
-    reports = history.report_history(open_tables(spark, data), params, runs)
+    reports = history.report_history(open_tables(spark, data), params, runs, in_groups=False)
     return history.chronic_outliers(reports, params.period_of(runs[-1]).report_date)

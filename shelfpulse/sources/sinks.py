@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,8 +26,8 @@ _FORMAT_OPTIONS = {
     },
 }
 FORMATS = tuple(_FORMAT_OPTIONS)
-# What a finished or interrupted Spark write leaves in its folder, besides partitions.
-_SPARK_FILE = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
+# How the names start that a finished or interrupted Spark write leaves in its folder, besides partitions.
+_SPARK_PREFIXES = ("part-", ".part-", "_", "._", ".spark-")
 
 
 def write_output(
@@ -38,9 +37,10 @@ def write_output(
 
     If anything else has been put there, such as someone's annotated copy, this fails and changes nothing.
     """
-    path, partitions = f"{folder}/{name}", tuple(f"{column}=" for column in partition_by)
+    path = f"{folder}/{name}"
+    own_prefixes = (*_SPARK_PREFIXES, *(f"{column}=" for column in partition_by))
     for entry in filesystem.child_names(rows.sparkSession, path):
-        if not (_SPARK_FILE.fullmatch(entry) or entry.startswith(partitions)):
+        if not entry.startswith(own_prefixes):
             raise FileExistsError(f"{path} holds {entry}, which is not part of an earlier output")
     writer = rows.write.mode("overwrite").format(file_format).options(**_FORMAT_OPTIONS[file_format])
     writer.partitionBy(*partition_by).save(path)

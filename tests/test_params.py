@@ -21,7 +21,9 @@ def test_a_single_day_may_be_the_run_date_itself():
     assert ReportParams(MONDAY, period_days=1, offset_days=0).period == Period(MONDAY, MONDAY)
 
 
-@pytest.mark.parametrize("bad", [{"period_days": 0}, {"offset_days": -1}, {"filters": {"brand": "Acme"}}])
+@pytest.mark.parametrize(
+    "bad", [{"period_days": 0}, {"offset_days": -1}, {"filters": {"brand": "Acme"}}, {"filters": {"season": [1]}}]
+)
 def test_impossible_settings_are_rejected(bad):
     with pytest.raises(ValueError, match="must"):
         ReportParams(MONDAY, **bad)
