@@ -54,12 +54,13 @@ def trimmed_benchmarks(eligible: DataFrame, factor: float) -> DataFrame:
         remaining = lookup(items, unsettled, "peer_group", "inner", where=above_floors)
 
     by_group = reduce(DataFrame.union, steps).groupBy("peer_group")
-    paths = by_group.agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    # Negative counts can make a group lose all its items. It then never settles, and has no final benchmarks.
+    settled = F.max(F.when(~F.col("unsettled"), F.col("step")))
+    paths = by_group.agg(F.sort_array(F.collect_list("step")).alias("steps"), settled.alias("final"))
     first_failed = F.get(F.filter("steps", lambda step: _falls_short(step, factor)), 0)
-    final = F.try_element_at("steps", F.lit(-1))
     return lookup(items, paths, "peer_group").select(
         "item_id",
         "peer_group",
         first_failed["number"].alias("removed_round"),
-        *(final[name].alias(name) for name in BENCHMARKS),
+        *(f"final.{name}" for name in BENCHMARKS),
     )

@@ -94,6 +94,11 @@ def test_trimming_exposes_an_item_that_weaker_ones_hid(spark):
     assert rows.ctr_benchmark.tolist() == [0.05, 0.05, 0.05, 0.05, 0]
 
 
+def test_group_that_loses_all_its_items_has_no_benchmarks(spark):
+    only_cancellations = items_of(spark, [("hats", "", 2000, 100, -4)])
+    assert trimmed_benchmarks(only_cancellations, 0.5).collect() == [(0, "hats", 1, None, None)]
+
+
 def assert_margins_fit(fit: pd.DataFrame) -> None:
     assert np.allclose(fit.expected_clicks, fit.impressions * fit.group_factor * fit.brand_factor)
     for side, factor in (("peer_group", "group_factor"), ("brand", "brand_factor")):
