@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.operators.joins import lookup
-from shelfpulse.workspace import materialize
+from shelfpulse.workspace import Scratch
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def _all_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not itself a root."""
     ordered = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    stars = materialize(ordered.where(F.col("node") != F.col("root")).distinct())
+    scratch = Scratch(edges.sparkSession, "components")
+    stars = scratch.store(ordered.where(F.col("node") != F.col("root")).distinct())
     while not _all_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = scratch.store(_small_star(_large_star(stars)), replacing=stars)
     return stars

@@ -41,7 +41,8 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def _is_small(table: DataFrame) -> bool:
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a materialized ``table`` may be broadcast."""
     size = table.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return size <= MAX_BROADCAST_BYTES
 
@@ -52,7 +53,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     For summaries of a fact table that are joined back to it. Spark takes a summary to be about as large as
     its input, and would shuffle all the facts before finding out that it is tiny.
     """
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -61,7 +62,7 @@ def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     This only saves work. If the keys are too many to broadcast, all facts are returned.
     """
     keys = wanted.select(key)
-    return facts.join(F.broadcast(keys), key, "left_semi") if _is_small(keys) else facts
+    return facts.join(F.broadcast(keys), key, "left_semi") if is_small(keys) else facts
 
 
 def zero_fill(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -8,24 +8,31 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an escaped URI with a scheme, which means the same place on every machine."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.isFile(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside ``folder``; none if it does not exist."""
-    filesystem, location = _resolve(spark, folder)
+    filesystem, location = resolve(spark, folder)
     if not filesystem.exists(location):
         return []
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
@@ -40,7 +47,7 @@ def stored_columns(scan: DataFrame) -> list[str]:
     if len(files) == 0:
         return scan.columns
     path = unquote(files[0])
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(filesystem.getConf(), location).getFileMetaData().getSchema()
     return [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", path)]

@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -29,8 +35,51 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, so that several consumers share one pass over the data."""
+    """Compute ``rows`` now and cut their lineage, so that several consumers share one pass over the data.
+
+    Loops use :class:`Scratch` instead.
+    """
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Scratch:
+    """The intermediate tables of one job, as Parquet in a new folder inside the shared one.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is squared on
+    every pass, until planning never ends. A table that is read back starts from the size of its files.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark = spark
+        self._folder = new_run_folder(spark, job)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` and read them back. ``replacing`` is an earlier table that nothing will read again."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        if replacing is not None:
+            self.discard(replacing)
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Free the files of tables that :meth:`store` returned. Nothing else can be removed this way."""
+        for table in tables:
+            store, location = filesystem.resolve(self._spark, self._paths.pop(table))
+            store.delete(location, True)
