@@ -9,10 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import or_zero
-from shelfpulse.operators.funnel import listing_traffic, period_filter
-from shelfpulse.params import report_period
-
-HISTORY_WEEKS = 52
+from shelfpulse.operators.funnel import listing_traffic
 
 Settings = Mapping[str, float]
 
@@ -22,12 +19,12 @@ def listing_timeline() -> WindowSpec:
     return Window.partitionBy("listing_id").orderBy("week")
 
 
-def listing_weeks(funnel: DataFrame, last_day: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
+def listing_weeks(funnel: DataFrame, last_day: date) -> DataFrame:
     """Traffic per listing and ``week``: 0 is the week that ends on ``last_day``, -1 the one before.
 
-    Later rows are filtered out at the scan, so nothing that is learned from these weeks can depend on them.
+    All earlier rows count. Later ones are filtered out at the scan, so nothing that is learned can depend on them.
     """
-    known = period_filter(funnel, report_period(last_day, offset_days=0, period_days=7 * weeks))
+    known = funnel.where(F.col("dt") <= last_day)
     return listing_traffic(known.withColumn("week", -F.floor(F.datediff(F.lit(last_day), "dt") / 7)), ["week"])
 
 

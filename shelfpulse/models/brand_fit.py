@@ -7,15 +7,13 @@ al., "Overrelaxed Sinkhorn-Knopp Algorithm for Regularized Optimal Transport" (2
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.rates import ratio
 from shelfpulse.functions.sums import totals
 from shelfpulse.operators.joins import lookup
-from shelfpulse.workspace import materialize
+from shelfpulse.workspace import Scratch
 
 FACTORS = {"peer_group": "group_factor", "brand": "brand_factor"}
 # The powers of the sweeps between two checks. The plain last one damps the overshoot of the others.
@@ -24,51 +22,48 @@ RELAXATION = (1.5, 1.5, 1.5, 1.0)
 MAX_RELAXED_CORRECTION = 10.0
 # A handful is usual. After this many, the fit fails instead of running on.
 MAX_CHECKS = 1000
-MAX_WINDOW_CELLS = 1_000_000
+
+Factors = dict[str, DataFrame]
 
 
 def _expected_clicks() -> Column:
     return F.col("impressions") * F.col("group_factor") * F.col("brand_factor")
 
 
-def _correction_by_window(cells: DataFrame, side: str) -> DataFrame:
-    """Add the ratio of real to expected clicks of each cell's group or brand, in a single shuffle."""
-    same = Window.partitionBy(side)
-    return cells.withColumn("correction", ratio(F.sum("clicks").over(same), F.sum(_expected_clicks()).over(same)))
-
-
-def _correction_by_join(cells: DataFrame, side: str) -> DataFrame:
-    """The same for so many cells that one group's or brand's might not fit one task."""
-    cells = materialize(cells)
-    corrections = cells.groupBy(side).agg(ratio(F.sum("clicks"), F.sum(_expected_clicks())).alias("correction"))
-    return lookup(cells, corrections, side, match_nulls=True)
+def _margins(cells: DataFrame, factors: Factors, side: str) -> DataFrame:
+    """Each group's or brand's factor, with its real ``clicks`` and those that are now ``expected``."""
+    [other] = FACTORS.keys() - {side}
+    exposure = F.sum(F.col("impressions") * F.col(FACTORS[other])).alias("exposure")
+    sums = lookup(cells, factors[other], other, match_nulls=True).groupBy(side).agg(*totals("clicks"), exposure)
+    joined = lookup(sums, factors[side], side, match_nulls=True)
+    return joined.withColumn("expected", F.col("exposure") * F.col(FACTORS[side]))
 
 
-def _sweep(cells: DataFrame, power: float, with_correction: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    correction = F.col("correction")
+def _sweep(cells: DataFrame, factors: Factors, power: float, scratch: Scratch) -> None:
+    correction = ratio("clicks", "expected")
     step = F.when(correction <= MAX_RELAXED_CORRECTION, F.pow(correction, power)).otherwise(correction)
     for side, factor in FACTORS.items():
-        cells = with_correction(cells, side).withColumn(factor, F.col(factor) * F.coalesce(step, F.lit(1.0)))
-        cells = cells.drop("correction")
-    return cells
+        rescaled = (F.col(factor) * F.coalesce(step, F.lit(1.0))).alias(factor)
+        factors[side] = scratch.store(_margins(cells, factors, side).select(side, rescaled), replacing=factors[side])
 
 
-def _groups_fit(cells: DataFrame, tolerance: float, slack: float) -> bool:
+def _groups_fit(cells: DataFrame, factors: Factors, tolerance: float, slack: float) -> bool:
     """Brands were rescaled last and fit exactly, so only the groups need checking."""
-    error = F.abs(F.sum(_expected_clicks()) - F.sum("clicks"))
-    allowed = F.greatest(F.sum("clicks") * tolerance, F.lit(slack))
-    return cells.groupBy("peer_group").agg((error > allowed).alias("off")).where("off").isEmpty()
+    allowed = F.greatest(F.col("clicks") * tolerance, F.lit(slack))
+    return _margins(cells, factors, "peer_group").where(F.abs(F.col("expected") - F.col("clicks")) > allowed).isEmpty()
 
 
-def _fit(cells: DataFrame, tolerance: float, slack: float) -> DataFrame:
-    with_correction = _correction_by_window if cells.count() <= MAX_WINDOW_CELLS else _correction_by_join
-    cells = _sweep(cells.withColumns(dict.fromkeys(FACTORS.values(), F.lit(1.0))), 1.0, with_correction)
+def _fit(cells: DataFrame, tolerance: float, slack: float, scratch: Scratch) -> Factors:
+    """The cells stay as they are. Only the two tables of factors are written anew."""
+    factors = {
+        side: scratch.store(cells.select(side, F.lit(1.0).alias(factor)).distinct()) for side, factor in FACTORS.items()
+    }
+    _sweep(cells, factors, 1.0, scratch)
     for _ in range(MAX_CHECKS):
+        if _groups_fit(cells, factors, tolerance, slack):
+            return factors
         for power in RELAXATION:
-            cells = _sweep(cells, power, with_correction)
-        cells = materialize(cells)
-        if _groups_fit(cells, tolerance, slack):
-            return cells
+            _sweep(cells, factors, power, scratch)
     raise RuntimeError(f"the factors did not come within {tolerance} of the clicks; try a wider tolerance")
 
 
@@ -77,8 +72,10 @@ def ctr_group_brand_fit(eligible: DataFrame, tolerance: float = 0.004, slack: fl
 
     The fit runs on cells: one row per pair of group and brand that occurs, however many items it holds.
     """
+    scratch = Scratch(eligible.sparkSession, "brand-fit")
     usable = eligible.where((F.col("clicks") >= 0) & (F.col("impressions") > 0))
-    items = materialize(usable.select("item_id", *FACTORS, "impressions", "clicks"))
-    cells = _fit(items.groupBy(*FACTORS).agg(*totals("impressions", "clicks")), tolerance, slack)
-    fitted = lookup(items, cells.drop("impressions", "clicks"), list(FACTORS), match_nulls=True)
-    return fitted.withColumn("expected_clicks", _expected_clicks())
+    items = scratch.store(usable.select("item_id", *FACTORS, "impressions", "clicks"))
+    cells = scratch.store(items.groupBy(*FACTORS).agg(*totals("impressions", "clicks")))
+    for side, factors in _fit(cells, tolerance, slack, scratch).items():
+        items = lookup(items, factors, side, match_nulls=True)
+    return items.withColumn("expected_clicks", _expected_clicks())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.rates import ratio
 from shelfpulse.models.backtest import best_settings, listing_weeks, next_week, with_settings
+from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.workspace import materialize
 
 # How many clicks the prior may be worth. The first value applies when there is no history to learn from.
@@ -25,9 +26,8 @@ def smoothed_conversion(funnel: DataFrame, last_day: date) -> DataFrame:
     following = {"next_clicks": next_week("clicks"), "next_orders": next_week("orders")}
     weeks = listing_weeks(funnel, last_day).drop("impressions").withColumns(following)
     weeks = materialize(weeks.where(F.col("clicks") > 0))
-    # One row per week of history.
-    priors = weeks.groupBy("week").agg(ratio(F.sum("orders"), F.sum("clicks")).alias("prior_cr"))
-    weeks = weeks.join(F.broadcast(priors), "week")
+    priors = materialize(weeks.groupBy("week").agg(ratio(F.sum("orders"), F.sum("clicks")).alias("prior_cr")))
+    weeks = lookup(weeks, broadcast_if_small(priors), "week", "inner")
 
     weight = F.col("prior_weight")
     smoothed = (F.col("orders") + weight * F.col("prior_cr")) / (F.col("clicks") + weight)

@@ -23,6 +23,8 @@ from shelfpulse.workspace import materialize
 PREDICTORS = ("last_orders", "recent_orders", "by_last_clicks", "by_recent_clicks")
 # In a recent average, each week weighs this much of the week after it.
 DECAY = 0.6
+# The weight of a week some decades back would underflow to 0, and leave its own average undefined.
+LEAST_WEIGHT = 1e-300
 GROWTH = (1.0, 0.9, 0.95, 1.05, 1.1)
 BLEND_STEPS = 3
 
@@ -33,7 +35,7 @@ def _predictors() -> dict[str, Column]:
     clicks = F.greatest("clicks", F.lit(0))
     plausible_orders = F.least(F.greatest("orders", F.lit(0)), clicks)
     conversion = safe_ratio(F.sum(plausible_orders).over(so_far), F.sum(clicks).over(so_far))
-    weight = F.pow(DECAY, -F.col("week"))
+    weight = F.greatest(F.pow(DECAY, -F.col("week")), F.lit(LEAST_WEIGHT))
 
     def recent(value: Column) -> Column:
         return F.sum(value * weight).over(so_far) / F.sum(weight).over(so_far)

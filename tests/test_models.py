@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from functools import cache
 
 import numpy as np
@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import Tables
-from shelfpulse.models import brand_fit
 from shelfpulse.models.attribution import CAUSES, attribute_shortfall
 from shelfpulse.models.brand_fit import ctr_group_brand_fit
 from shelfpulse.models.conversion import smoothed_conversion
@@ -119,14 +118,9 @@ def test_factors_fit_a_chain_of_brands_with_unclicked_cells(spark):
     assert_margins_fit(table(ctr_group_brand_fit(items_of(spark, chain + odd)), "item_id"))
 
 
-def test_factors_are_the_same_when_cells_are_too_many_for_a_window(spark, monkeypatch):
-    cells = [
-        ("hats", "Acme", 5000, 90), ("hats", None, 2000, 10), ("socks", "Acme", 3000, 20), ("socks", None, 4000, 5)
-    ]
-    items = items_of(spark, [(*cell, 0) for cell in cells])
-    by_window = ctr_group_brand_fit(items).collect()
-    monkeypatch.setattr(brand_fit, "MAX_WINDOW_CELLS", 0)
-    assert_same_rows(ctr_group_brand_fit(items).collect(), by_window)
+def test_factors_fit_a_long_chain_that_takes_many_sweeps(spark):
+    chain = [(f"group {n // 2}", f"brand {(n + 1) // 2}", 50_000, 1000 if n % 2 else 2000, 0) for n in range(16)]
+    assert_margins_fit(table(ctr_group_brand_fit(items_of(spark, chain)), "item_id"))
 
 
 def test_elasticity_ignores_each_items_price_level(spark):
@@ -166,6 +160,18 @@ def test_forecast_beats_repeating_the_last_week(fitted, data_dir, realistic):
         ).abs().sum()
 
 
+@pytest.mark.parametrize("model", [orders_forecast, smoothed_conversion])
+def test_all_earlier_weeks_are_learned_from(spark, model):
+    def predicted(*weeks: list[tuple]) -> list:
+        rows = [(n, LAST_KNOWN_DAY - timedelta(weeks=ago), 0, 100, orders) for week in weeks for n, ago, orders in week]
+        funnel = frame(spark, "listing_id long, dt date, impressions long, clicks long, orders long", rows)
+        return sorted(model(funnel, LAST_KNOWN_DAY).collect())
+
+    now, long_ago = [(1, 0, 10), (2, 0, 30)], [(3, 81, 50), (3, 80, 55), (4, 81, 10), (4, 80, 11)]
+    in_1900 = [(5, 6550, 0)]
+    assert predicted(now) != predicted(now, long_ago) == predicted(now, long_ago, in_1900)
+
+
 @pytest.mark.parametrize("model", [orders_forecast, smoothed_conversion])
 def test_later_funnel_rows_change_no_prediction(spark, sample_dir, model):
     funnel = Tables(spark, sample_dir)["funnel_daily"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.operators import components, joins
 from shelfpulse.operators.joins import broadcast_if_small, lookup, narrowed_to
 from shelfpulse.operators.ordering import number_rows, number_runs, running_sums
+from shelfpulse.workspace import Scratch
 from tests.support import assert_same_rows, final_plan, frame
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -118,7 +119,14 @@ def test_components_of_long_chains_hubs_and_cycles_take_few_steps(spark):
         *((rng.randrange(3000, 3200), rng.randrange(3000, 3200)) for _ in range(160)),
         (7000, 7000),
     ]
-    with patch.object(components, "materialize", wraps=components.materialize) as steps:
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as steps:
         found = components.connected_components(frame(spark, "a int, b int", edges), "a", "b")
     assert_same_rows(found.collect(), least_relatives(edges))
     assert steps.call_count <= 12
+
+
+def test_planning_stays_cheap_along_a_chain_of_many_steps(spark):
+    chain = spark.range(19_999).selectExpr("id AS a", "id + 1 AS b")
+    found = components.connected_components(chain, "a", "b")
+    assert found.groupBy("root").count().collect() == [(0, 19_999)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**7
