@@ -24,12 +24,14 @@ from shelfpulse.workspace import materialize
 MIN_ROWS_PER_FILE = 50_000
 
 _VERSION = "_version"
-_FOLDER_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>whole|changes)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>whole|changes|since(?P<first>[0-9]+))-[0-9a-f]+")
 
 
 class _Version(NamedTuple):
+    """A folder, which stands for all versions from ``first`` to ``number``."""
+
     number: int
-    whole: bool
+    first: int
     path: str
 
 
@@ -47,6 +49,10 @@ class VersionedTable:
     keys: Sequence[str] = ()
     compact_after: int = 16
 
+    def __post_init__(self) -> None:
+        if self.compact_after < 2:
+            raise ValueError("compact_after must be at least 2")
+
     def latest_version(self) -> int:
         """The number of the last complete write, or -1."""
         versions = self._live_versions()
@@ -67,11 +73,21 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._write(rows, self._number(version), whole=True)
+        self._write(rows, self._number(version), "whole")
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to a table without keys."""
-        self._write(rows, self._number(version), whole=False)
+        """Add ``rows`` to a table without keys.
+
+        Every ``compact_after`` folders of one size are merged into one of the next. The folders to read, and the
+        times that a row is rewritten, therefore grow only with the logarithm of the number of appends.
+        """
+        number, span = self._number(version), 1
+        while (number + 1) % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        first = number + 1 - span
+        merged = [earlier for earlier in self._live_versions(before=number) if earlier.first >= first]
+        kind = f"since{merged[-1].first:08d}" if merged else "changes"
+        self._write(self._scan(merged).unionByName(self._stamped(rows, number)), number, kind)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Set the rows of the keys in ``changes``. Only they are written, except for a periodic compaction."""
@@ -80,7 +96,7 @@ class VersionedTable:
         compact = len(earlier) >= self.compact_after
         if compact:
             changes = self._newest_per_key(self._scan(earlier).unionByName(self._stamped(changes, number)))
-        self._write(changes, number, whole=compact)
+        self._write(changes, number, "whole" if compact else "changes")
 
     def fold(self, arrived: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
         """Upsert one ``arrived`` row per key, after ``combine`` has reduced it with that key's stored row."""
@@ -93,26 +109,26 @@ class VersionedTable:
     def expired_folders(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last write needs, for a retention job to clear."""
         needed = self._live_versions(before=self.latest_version())
-        return [version.path for version in self._folders() if needed and version.number < needed[-1].number]
+        return [old.path for old in self._folders() if any(new.first <= old.number < new.number for new in needed)]
 
     def _number(self, version: int | None) -> int:
         return self.latest_version() + 1 if version is None else version
 
     def _folders(self) -> list[_Version]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path)))
-        folders = (_Version(int(name["number"]), name["kind"] == "whole", f"{self.path}/{name[0]}") for name in names)
+        folders = []
+        for name in filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.path))):
+            first = 0 if name["kind"] == "whole" else int(name["first"] or name["number"])
+            folders.append(_Version(int(name["number"]), first, f"{self.path}/{name[0]}"))
         return sorted(folders, reverse=True)
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """One complete folder per version, newest first, back to the last that holds the whole table."""
+        """Complete folders, newest first, that between them stand for every version once."""
         live = []
         for version in self._folders():
             wanted = before is None or version.number < before
             if wanted and filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
                 live.append(version)
-                before = version.number
-                if version.whole:
-                    break
+                before = version.first
         return live
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
@@ -129,8 +145,10 @@ class VersionedTable:
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
         return conform(rows, self.schema, self.path).withColumn(_VERSION, F.lit(number).cast("bigint"))
 
-    def _write(self, rows: DataFrame, number: int, whole: bool) -> None:
-        folder = f"{self.path}/v{number:08d}-{'whole' if whole else 'changes'}-{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        """Tries at one version are counted in the name, so the last that is complete is the one that is read."""
+        tries = sum(version.number == number for version in self._folders())
+        folder = f"{self.path}/v{number:08d}-{kind}-{tries:04x}{uuid.uuid4().hex[:8]}"
         writer = self._stamped(rows, number).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
@@ -158,10 +176,16 @@ class PartitionedTable:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
 
+def makes_small_files(counts: DataFrame, partition_by: Sequence[str]) -> bool:
+    """As :func:`is_scattered`, from rows that tell a ``task``, the partition columns and a ``row_count``."""
+    files = counts.groupBy(*partition_by, "task").agg(F.sum("row_count").alias("row_count"))
+    return (files.agg(F.avg("row_count")).first()[0] or 0) < MIN_ROWS_PER_FILE
+
+
 def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
     """Whether writing ``rows`` as they lie would give small files. Only the partition columns are read.
 
     A large load usually comes day by day, and can then be written without any shuffle.
     """
-    files = rows.select(*partition_by, F.spark_partition_id().alias("task")).groupBy(*partition_by, "task").count()
-    return (files.agg(F.avg("count")).first()[0] or 0) < MIN_ROWS_PER_FILE
+    counts = rows.select(*partition_by, F.spark_partition_id().alias("task"), F.lit(1).alias("row_count"))
+    return makes_small_files(counts, partition_by)

@@ -68,6 +68,16 @@ def test_replayed_appends_count_once(spark, output, rows):
     assert table.read().count() == 2
 
 
+def test_appends_are_merged_into_few_folders(spark, output, rows):
+    table = VersionedTable(spark, output, SCHEMA, compact_after=3)
+    for version in (0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10, 11, 12):
+        table.append(rows(("added", version)), version)
+    assert sorted(row.value for row in table.read().collect()) == list(range(13))
+    assert sorted(row.value for row in table.read(before=8).collect()) == list(range(8))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert not any(folder in file for folder in table.expired_folders() for file in table.read().inputFiles())
+
+
 def test_partitions_are_replaced_one_by_one(spark, output, rows, failing_rows):
     table = PartitionedTable(spark, output, SCHEMA, ["key"])
     table.replace_partitions(rows(("a", 1), ("007", 1)))
