@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfpulse.sources import filesystem
+from shelfpulse.sources import absent_columns, filesystem
 from shelfpulse.sources.frames import conform, require_columns
 from shelfpulse.sources.schemas import SCHEMAS
 
@@ -53,23 +53,30 @@ class JdbcSource:
 
 Source = FileSource | JdbcSource | DataFrame
 
+# Spark then compares the header of every file with the columns it expects.
+_CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
+
 
 def scan_table(spark: SparkSession, source: Source, schema: StructType, name: str = "the source") -> DataFrame:
-    """Read ``source`` with exactly the declared columns and types; fail if it lacks one.
+    """Read ``source`` with exactly the declared columns and types; fail if it, or any of its files, lacks one.
 
-    Spark would fill a missing column with nulls, which the reports would then count as zeros.
+    Spark would fill a missing column with nulls, which the reports would then count as zeros. JSON leaves null
+    fields out, so there a column need only occur somewhere in the table.
     """
     if isinstance(source, DataFrame):
         return conform(source, schema, name)
     if isinstance(source, JdbcSource):
         return conform(spark.read.format("jdbc").options(**source.reader_options()).load(), schema, name)
     if source.format == "csv":
-        return conform(spark.read.options(**{"header": "true", **source.options}).csv(source.path), schema, name)
+        return conform(spark.read.options(**{**_CSV_OPTIONS, **source.options}).csv(source.path), schema, name)
     scan = spark.read.load(source.path, source.format, schema, **source.options)
     if source.format == "parquet":
         require_columns(filesystem.stored_columns(scan), schema.names, name)
     else:
         require_columns(spark.read.load(source.path, source.format, **source.options).columns, schema.names, name)
+    if source.format in absent_columns.FORMATS and len(scan._jdf.inputFiles()) > 1:
+        marked = spark.read.load(source.path, source.format, absent_columns.with_markers(schema), **source.options)
+        absent_columns.require_in_every_file(marked, schema, name)
     return scan if scan.columns == schema.names else scan.select(*schema.names)
 
 
@@ -94,19 +101,30 @@ class Tables:
             self._scans[name] = scan_table(self.spark, self._source(name), SCHEMAS[name], name)
         return self._scans[name]
 
+    def files(self, name: str) -> DataFrame | None:
+        """The ``path`` of each of the table's files, and an ``edition`` that changes with it; None if it has none."""
+        source = self._source(name)
+        if not isinstance(source, FileSource):
+            return None
+        listing = self.spark.read.load(source.path, "binaryFile", **source.options)
+        edition = "concat_ws('@', _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+        return listing.selectExpr("_metadata.file_path AS path", f"{edition} AS edition")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later.
 
-        The files that are already there are checked for missing columns.
+        A file that lacks a column is an error: at once if it is already there, and else when it is read.
         """
         source = self._source(name)
         if not isinstance(source, FileSource):
             raise ValueError(f"{name} is not kept in files and cannot be read as a stream")
         if filesystem.child_names(self.spark, source.path):
             scan_table(self.spark, source, SCHEMAS[name], name)
-        reader = self.spark.readStream.format(source.format).schema(SCHEMAS[name])
+        schema, is_marked = SCHEMAS[name], source.format in absent_columns.FORMATS
+        reader = self.spark.readStream.format(source.format)
+        reader = reader.schema(absent_columns.with_markers(schema) if is_marked else schema)
         if source.format == "csv":
-            reader = reader.options(header="true", enforceSchema="false")
+            reader = reader.options(**_CSV_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = source.path
@@ -114,7 +132,8 @@ class Tables:
             # A file stream takes a folder or a pattern, so a single file is given as a pattern of one name.
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"
-        return reader.options(**source.options).load(path)
+        rows = reader.options(**source.options).load(path)
+        return absent_columns.failing_on_absent(rows, schema, name) if is_marked else rows
 
     def _source(self, name: str) -> Source:
         if name in self._sources:

@@ -6,6 +6,7 @@ import re
 from datetime import date
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from shelfpulse.sources.sheets import sheet_field, sheet_lines, spread_text
 from shelfpulse.sources.sinks import TIME_FORMAT
 from shelfpulse.sources.tables import scan_table
 from shelfpulse.workspace import materialize, shared_folder
-from tests.support import assert_matches_sql, assert_same_rows, source_frame
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, source_frame
 from tests.worked_example import dropped
 
 
@@ -42,6 +43,33 @@ def test_missing_columns_are_an_error_not_nulls(spark, example_dir, output):
         tables.stream("funnel_daily")
 
 
+@pytest.mark.parametrize(
+    ("table", "column", "query"),
+    [
+        ("stock_daily", "qty", "stock_snapshot_ingest"),
+        ("stock_daily", "item_id", "outlier_report"),
+        ("funnel_daily", "dt", "funnel_ingest"),
+        ("funnel_daily", "loaded_at", "funnel_ingest"),
+        ("sale_ledger", "commission_pct", "sales_commission"),
+        ("listings", "prices", "site_price"),
+    ],
+)
+@pytest.mark.parametrize("faulty", [0, 1])
+def test_a_column_absent_from_any_one_file_is_an_error(spark, awkward_dir, tmp_path, table, column, query, faulty):
+    rows = pq.read_table(f"{awkward_dir}/{table}.parquet")
+    for part in range(2):
+        pq.write_table(rows.drop_columns(column) if part == faulty else rows, tmp_path / f"{part}.parquet")
+    with pytest.raises(Exception, match=f"{table} lacks required columns: {column}"):
+        all_queries()[query](spark, Tables(spark, awkward_dir, **{table: FileSource(str(tmp_path))}))
+
+
+@pytest.mark.parametrize("table", SCHEMAS)
+def test_columns_that_are_only_null_count_as_present(spark, awkward_dir, tmp_path, table):
+    pq.write_table(pq.read_table(f"{awkward_dir}/{table}.parquet").slice(0, 1), tmp_path / "0.parquet")
+    pq.write_table(arrow_table(table, [{}]), tmp_path / "1.parquet")
+    assert Tables(spark, **{table: FileSource(str(tmp_path))})[table].count() == 2
+
+
 def test_partition_columns_count_as_present(spark, example_dir, tmp_path):
     funnel, folder = Tables(spark, example_dir)["funnel_daily"], str(tmp_path / "by day, 100%")
     funnel.write.partitionBy("dt", "loaded_at").parquet(folder)
