@@ -99,7 +99,9 @@ def _photo_audit(args: Namespace) -> None:
 def _ingest(args: Namespace) -> None:
     """Load a raw source into its partitioned table."""
     tables = _tables(args)
-    STORES[args.table](tables.spark, args.output).ingest(tables[args.table])
+    store = STORES[args.table](tables.spark, args.output)
+    listing = {"files": tables.files(args.table)} if isinstance(store, FunnelStore) else {}
+    store.ingest(tables[args.table], **listing)
 
 
 def _stream(args: Namespace) -> None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from shelfpulse.jobs.progress import Progress, stamped
 from shelfpulse.operators.history import report_history
 from shelfpulse.params import ReportParams, weekly_dates
 from shelfpulse.sources.frames import settings_frame
-from shelfpulse.sources.schemas import DAY, INT, LONG, TEXT, columns
+from shelfpulse.sources.schemas import DAY, INT, LONG, TEXT, columns, extended
 from shelfpulse.sources.stores import PartitionedTable
 from shelfpulse.sources.tables import Tables
 
@@ -36,7 +38,13 @@ _DATES = columns(report_date=DAY)
 
 def _open(spark: SparkSession, output: str) -> tuple[PartitionedTable, Progress]:
     history = PartitionedTable(spark, f"{output}/history", stamped(HISTORY_SCHEMA), _DATES.names)
-    return history, Progress(spark, f"{output}/history_progress", _DATES, _DATES.names)
+    return history, Progress(spark, f"{output}/history_progress", extended(_DATES, settings=TEXT), _DATES.names)
+
+
+def _settings(params: ReportParams) -> str:
+    """Everything but the date that a report's rows depend on, as text that is equal for equal settings."""
+    filters = {facet: sorted(values) for facet, values in params.filters.items() if values}
+    return json.dumps({**asdict(params), "run_date": None, "filters": filters}, sort_keys=True, default=str)
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
@@ -55,21 +63,21 @@ def backfill_reports(
 ) -> DataFrame:
     """Write the report of every seventh day from ``first_run`` to the run date, and return those weeks' rows.
 
-    Finished dates are skipped unless ``rerun`` is set. A batch of weeks shares one pass over the sources,
-    and is the most that a stop can cost.
+    Dates that were finished under the same settings are skipped, unless ``rerun`` is set. A batch of weeks shares
+    one pass over the sources, and is the most that a stop can cost.
     """
     spark = tables.spark
     history, progress = _open(spark, output)
     runs = {params.period_of(run).report_date: run for run in weekly_dates(first_run, params.run_date)}
 
     def dates_frame(report_dates: list[date]) -> DataFrame:
-        return settings_frame(spark, zip(report_dates), _DATES)
+        return settings_frame(spark, zip(report_dates), _DATES).withColumn("settings", F.lit(_settings(params)))
 
-    if rerun:
-        progress.reopen(dates_frame(list(runs)))
-    asked_for = F.col("report_date").isin(list(runs))
-    finished = {row.report_date for row in progress.finished().where(asked_for).collect()}
-    pending = [report_date for report_date in runs if report_date not in finished]
+    asked_for, settings = F.col("report_date").isin(list(runs)), _settings(params)
+    finished = {row.report_date: row.settings for row in progress.finished().where(asked_for).collect()}
+    pending = [report_date for report_date in runs if rerun or finished.get(report_date) != settings]
+    if outdated := [report_date for report_date in pending if report_date in finished]:
+        progress.reopen(dates_frame(outdated))
     log.info("%d of %d report dates are still to be written", len(pending), len(runs))
 
     for start in range(0, len(pending), weeks_per_batch):

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import total, totals
 from shelfpulse.functions.text import clean_code
-from shelfpulse.jobs.progress import Progress, stamped
+from shelfpulse.jobs import loads
+from shelfpulse.jobs.progress import Batch, Progress, stamped
 from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
-from shelfpulse.operators.joins import broadcast_if_small, lookup
-from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
-from shelfpulse.sources.stores import PartitionedTable, is_scattered
-from shelfpulse.workspace import materialize
+from shelfpulse.operators.joins import lookup
+from shelfpulse.sources.schemas import AMOUNT, DAY, SCHEMAS, TEXT, TIME, columns, extended
+from shelfpulse.sources.stores import PartitionedTable, is_scattered, makes_small_files
+
+STORED, REJECTED = "stored", "rejected"
 
 
 def _missing(*names: str) -> Column:
@@ -27,56 +31,63 @@ def _restore_blank(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows.fillna({partition_column: ""})
 
 
-def _store(rows: DataFrame, table: PartitionedTable, quarantine: PartitionedTable, rebalance: bool) -> None:
-    """Write the rows without a ``reason`` to the table, and the others to its quarantine."""
-    rejected = F.col("reason").isNotNull()
-    run_together(
-        rows.sparkSession,
-        lambda: table.replace_partitions(rows.where(~rejected), rebalance),
-        lambda: quarantine.replace_partitions(rows.where(rejected)),
-    )
+class _CheckedStore:
+    """A table in ``status=stored`` and its quarantine in ``status=rejected``, which one write fills together.
+
+    Every run writes folders of its own, so a run that stops leaves all earlier rows readable.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, source: str, by: Sequence[str], progress: Progress) -> None:
+        schema = extended(stamped(SCHEMAS[source]), reason=TEXT, status=TEXT)
+        self._table = PartitionedTable(spark, path, schema, ["status", *by, "batch"])
+        self._progress = progress
 
-class FunnelStore:
-    """Funnel rows by day. Each run adds files of its own to a day, so late rows never rewrite earlier ones."""
+    def stored(self) -> DataFrame:
+        return self._committed().where(F.col("status") == STORED).drop("status", "reason")
+
+    def rejected(self) -> DataFrame:
+        return self._committed().where(F.col("status") == REJECTED).drop("status")
 
-    _UNIT = ("loaded_at", "dt")
+    def _read(self) -> DataFrame:
+        return self._table.read()
+
+    def _committed(self) -> DataFrame:
+        return self._progress.committed(self._read())
+
+    def _write(self, rows: DataFrame, batch: Batch, rebalance: bool) -> DataFrame:
+        """Write rows, of which those with a ``reason`` are rejected, and return what was written."""
+        status = F.when(F.col("reason").isNull(), STORED).otherwise(REJECTED)
+        self._table.replace_partitions(batch.stamp(rows).withColumn("status", status), rebalance)
+        return self._read().where((F.col("batch") == batch.number) & (F.col("attempt") == batch.attempt))
+
+
+class FunnelStore(_CheckedStore):
+    """Funnel rows by day. Runs only add files to a day, so late rows never rewrite earlier ones."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = stamped(SCHEMAS["funnel_daily"])
-        loads = columns(loaded_at=TIME, dt=DAY, row_count=LONG)
-        self._table = PartitionedTable(spark, f"{output}/funnel", schema, ["dt", "batch"])
-        self._quarantine = PartitionedTable(
-            spark, f"{output}/funnel_quarantine", extended(schema, reason=TEXT), ["batch"]
-        )
-        self._progress = Progress(spark, f"{output}/funnel_progress", loads, self._UNIT)
-
-    def ingest(self, funnel: DataFrame) -> None:
-        """Store the loads that are new. What a load holds for a day is stored again only if it has grown."""
-        offered = funnel.groupBy(*self._UNIT).agg(F.count("*").alias("row_count"))
-        known = self._progress.finished().select(*self._UNIT, F.col("row_count").alias("stored_count"))
-        complete = F.col("stored_count") >= F.col("row_count")
-        pending = materialize(lookup(offered, known, self._UNIT, "left_anti", match_nulls=True, where=complete))
-        if pending.isEmpty():
-            return
-        batch = self._progress.begin()
-        rows = lookup(funnel, broadcast_if_small(pending), self._UNIT, "left_semi", match_nulls=True)
-        judged = batch.stamp(rows).withColumn("reason", _missing("dt", "listing_id"))
-        _store(judged, self._table, self._quarantine, is_scattered(funnel, ["dt"]))
-        self._progress.commit(pending, batch)
+        progress = Progress(spark, f"{output}/funnel_progress", loads.RECEIPT_SCHEMA, unit=())
+        super().__init__(spark, f"{output}/funnel", "funnel_daily", ["dt"], progress)
 
-    def stored(self) -> DataFrame:
-        return self._progress.committed(self._table.read())
+    def ingest(self, funnel: DataFrame, files: DataFrame | None = None) -> None:
+        """Store the rows that are not stored yet, as :mod:`loads` tells them.
 
-    def rejected(self) -> DataFrame:
-        return self._progress.committed(self._quarantine.read())
+        If ``funnel`` is a whole table of files, pass its :meth:`Tables.files`, and only new files are opened.
+        """
+        receipts = self._progress.finished()
+        offer = loads.Offer.of(funnel, files, receipts)
+        rows = offer.new_rows(self._committed(), receipts)
+        if rows is None:
+            return
+        batch = self._progress.begin()
+        judged = rows.withColumn("reason", _missing("dt", "listing_id"))
+        written = self._write(judged, batch, makes_small_files(offer.counts, ["dt"]))
+        self._progress.commit(offer.receipts(written), batch)
 
     def summary(self) -> DataFrame:
         """Per day, the rows stored and rejected, and the traffic and latest load among those stored."""
         kept = F.col("reason").isNull()
         return (
-            self.stored()
-            .unionByName(self.rejected(), allowMissingColumns=True)
+            self._committed()
             .groupBy("dt")
             .agg(
                 F.count_if(kept).alias("stored_rows"),
@@ -87,32 +98,25 @@ class FunnelStore:
         )
 
 
-class StockStore:
+class StockStore(_CheckedStore):
     """Stock snapshots by marketplace and day, with clean item ids and sizes."""
 
     _UNIT = columns(marketplace=TEXT, dt=DAY)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = stamped(SCHEMAS["stock_daily"])
-        self._table = PartitionedTable(spark, f"{output}/stock", schema, self._UNIT.names)
-        self._quarantine = PartitionedTable(
-            spark, f"{output}/stock_quarantine", extended(schema, reason=TEXT), ["batch"]
-        )
-        self._progress = Progress(spark, f"{output}/stock_progress", self._UNIT, self._UNIT.names)
+        progress = Progress(spark, f"{output}/stock_progress", self._UNIT, self._UNIT.names)
+        super().__init__(spark, f"{output}/stock", "stock_daily", self._UNIT.names, progress)
 
     def ingest(self, stock: DataFrame) -> None:
         """Replace the snapshots that ``stock`` holds, rejected rows included, and leave all others alone."""
         batch = self._progress.begin()
         reason = F.coalesce(_missing("dt", "item_id"), F.when(F.rtrim("item_id") == "", "empty item_id"))
         cleaned = stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size"), "reason": reason})
-        _store(batch.stamp(cleaned), self._table, self._quarantine, is_scattered(stock, self._UNIT.names))
-        self._progress.commit(stock.select(*self._UNIT.names).distinct(), batch)
+        written = self._write(cleaned, batch, is_scattered(stock, self._UNIT.names))
+        self._progress.commit(written.select(*self._UNIT.names).distinct(), batch)
 
-    def stored(self) -> DataFrame:
-        return self._progress.committed(_restore_blank(self._table.read(), "marketplace"))
-
-    def rejected(self) -> DataFrame:
-        return self._progress.committed(self._quarantine.read())
+    def _read(self) -> DataFrame:
+        return _restore_blank(super()._read(), "marketplace")
 
     def summary(self) -> DataFrame:
         """Per snapshot, what was stored and rejected; ``days_since_previous`` above 1 reveals a missing one."""

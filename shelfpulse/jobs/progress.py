@@ -34,7 +34,8 @@ class Progress:
     """For each unit of work, such as a load or a report date, the attempt that wrote it completely.
 
     A job stamps its rows, writes them, and commits the units last. Rows count only if their stamp is the
-    committed one, so neither an interrupted attempt nor a superseded one shows.
+    committed one, so neither an interrupted attempt nor a superseded one shows. Without a ``unit``, attempts only
+    add rows, and none supersedes another.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, unit: Sequence[str]) -> None:
@@ -47,7 +48,8 @@ class Progress:
         return Batch(self._table.latest_version() + 1, secrets.randbits(63))
 
     def commit(self, units: DataFrame, batch: Batch) -> None:
-        self._table.upsert(batch.stamp(units), batch.number)
+        record = self._table.upsert if self._table.keys else self._table.append
+        record(batch.stamp(units), batch.number)
 
     def reopen(self, units: DataFrame) -> None:
         """Mark finished units as unfinished, before their rows are replaced."""

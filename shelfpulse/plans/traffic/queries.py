@@ -16,7 +16,8 @@ from shelfpulse.workspace import new_run_folder
 def funnel_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load new funnel rows into a table by day, quarantine the bad ones, and sum up what is stored."""
     store = FunnelStore(spark, output or new_run_folder(spark, "funnel"))
-    store.ingest(open_tables(spark, data)["funnel_daily"])
+    tables = open_tables(spark, data)
+    store.ingest(tables["funnel_daily"], tables.files("funnel_daily"))
     return store.summary()
 
 
