@@ -12,14 +12,31 @@ from shelfpulse.functions.text import matches
 _CARD = "struct<nmID: variant, photos: array<boolean>, createdAt: variant, updatedAt: variant>"
 _ANSWER = f"struct<error: variant, errorText: variant, cards: array<{_CARD}>>"
 
+# JSON's grammar for strings and numbers. The patterns after them skip whole tokens, so none is matched from within.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![-+.\deE])"
+_USED_TEXT = rf'"(?:nmID|createdAt|updatedAt|errorText)"\s*+:\s*+{_STRING}'
+_UP_TO_LONG_STRING = rf'\G((?:[^"]++|{_USED_TEXT}|"(?:[^"\\]|\\.){{0,1000}}+")*+){_STRING}'
+_UP_TO_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|[-+.\deE]{{1,100}}+(?![-+.\deE]))*+){_NUMBER}'
+
+
+def _shortened(body: Column) -> Column:
+    """``body`` with small stand-ins for values that the parser finds too long. Invalid JSON stays invalid."""
+    return F.regexp_replace(F.regexp_replace(body, _UP_TO_LONG_STRING, '$1""'), _UP_TO_LONG_NUMBER, "$1 0.5")
+
 
 def parse_sealed(body: Column) -> Column:
     """Parse ``[body, hash of body]``, for :func:`sealed_answer`.
 
     Spark stops at the end of the first JSON value and ignores any text after it. The hash turns up as the
-    second element only if the body was exactly one value.
+    second element only if the body was exactly one value. A body that fails gets a second try, in case it only
+    holds an overlong description or number.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+
+    def parsed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(body).cast("string"), F.lit("]")))
+
+    return F.coalesce(parsed(body), parsed(_shortened(body)))
 
 
 def sealed_answer(sealed: Column, body: Column) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.jobs.stages import optional_stage
+from shelfpulse.jobs.stages import optional_stage, run_together
 from shelfpulse.operators import card_history, cards
 from shelfpulse.operators.card_history import VERSION_COLUMNS, VERSION_KEY
 from shelfpulse.operators.cards import CacheState
@@ -33,6 +33,7 @@ HISTORY_SCHEMA = columns(
     valid_to=TIME,
     last_page_no=LONG,
 )
+SIGHTING_SCHEMA = columns(listing_id=LONG, page_no=LONG, pos=INT, photo_count=INT, updated_at=TEXT, fetched_at=TIME)
 
 
 class BadPagesError(RuntimeError):
@@ -82,45 +83,56 @@ def read_card_snapshot(spark: SparkSession, output: str) -> DataFrame:
 
 def write_card_snapshot(ids: DataFrame, latest: DataFrame, output: str) -> None:
     """Replace the snapshot by the cards of the listings in ``ids``, with placeholders for those without."""
-    snapshot = materialize(cards.complete_cards(ids, latest))
-    requested, found = snapshot.agg(F.count("*"), F.count_if("found")).first()
-    _snapshot_table(ids.sparkSession, output).replace(order_by_key(snapshot, "listing_id"))
-    log.info("Card snapshot saved: %d listings found, %d not found", found, requested - found)
+    snapshot, counts = order_by_key(materialize(cards.complete_cards(ids, latest)), "listing_id"), Observation()
+    counted = snapshot.observe(counts, F.count_if("found").alias("found"), F.count_if(~F.col("found")).alias("absent"))
+    _snapshot_table(ids.sparkSession, output).replace(counted)
+    log.info("Card snapshot saved: %(found)d listings found, %(absent)d not found", counts.get)
 
 
-def _saved_cards(tables: Tables, output: str) -> DataFrame | None:
-    """The cache sheets or, where none were dropped, the snapshot of an earlier run; None if neither is sound."""
+def _cached_cards(tables: Tables) -> DataFrame | None:
+    """The rows of the cache sheets; None if there are none or they are not sound."""
     with optional_stage("card cache"):
         cache = cards.load_card_cache(tables["dropped_files"])
         if cache.state is CacheState.USABLE:
             return cache.as_snapshot()
-        snapshot = _snapshot_table(tables.spark, output)
-        if cache.state is CacheState.MISSING and snapshot.latest_version() >= 0:
-            return materialize(snapshot.read())
         log.warning("The card cache is %s; rebuilding it from the card pages", cache.state.value)
     return None
 
 
 def card_data(tables: Tables, output: str, use_cache: bool = False, strict: bool = False) -> CardData:
-    """Card data for a report: saved data if that is asked for and sound, else from the landed pages.
+    """Card data for a report: the cache sheets if they are asked for and sound, else from the landed pages.
 
-    Saved data never expire and are not topped up: when they are used, no page is read.
+    The cache never expires and is not topped up: when it is used, no page is read. The snapshot that an earlier
+    run saved does not stand in for it, since that run may have covered other listings.
     """
-    saved = _saved_cards(tables, output) if use_cache else None
+    saved = _cached_cards(tables) if use_cache else None
     if saved is not None:
         return CardData(saved, from_cache=True)
     return CardData(landed_cards(tables["card_pages"], output, strict), from_cache=False)
 
 
 def merge_card_history(pages: DataFrame, output: str) -> DataFrame:
-    """Extend the stored history by the pages after its last one, and return it. Older pages are not parsed."""
-    history = VersionedTable(pages.sparkSession, f"{output}/card_history", HISTORY_SCHEMA, VERSION_KEY)
-    stored = history.read()
-    last_page = stored.agg(F.max("last_page_no")).first()[0]
-    if last_page is None:
-        versions = card_history.card_versions(cards.scan_cards(pages))
+    """Merge the pages that the stored history lacks, in whatever order they land, and return it.
+
+    No page is parsed twice. Later pages continue a listing's last version. A page from before that has the
+    listing's versions worked out anew from its stored sightings, which can only give as many or more.
+    """
+    spark = pages.sparkSession
+    history = VersionedTable(spark, f"{output}/card_history", HISTORY_SCHEMA, VERSION_KEY)
+    sightings = VersionedTable(spark, f"{output}/card_sightings", SIGHTING_SCHEMA)
+    merged = VersionedTable(spark, f"{output}/card_history_pages", columns(page_no=LONG))
+    number = history.latest_version() + 1
+
+    fresh = pages.join(merged.read(before=number), "page_no", "left_anti")
+    seen = materialize(cards.scan_cards(fresh).select(*SIGHTING_SCHEMA.names))
+    if number == 0:
+        versions = card_history.card_versions(seen)
     else:
-        later = cards.scan_cards(pages.where(F.col("page_no") > last_page))
-        versions = card_history.continued_versions(later, stored.where(F.col("valid_to").isNull()))
-    history.upsert(card_history.with_valid_to(versions))
+        last = history.read().where(F.col("valid_to").isNull())
+        late = materialize(card_history.overtaken_listings(seen, last))
+        again = sightings.read(before=number, matching=late)
+        versions = card_history.continued_versions(seen.unionByName(again), last.join(late, "listing_id", "left_anti"))
+    run_together(spark, lambda: sightings.append(seen, number), lambda: merged.append(fresh, number))
+    # Written last, the history's version number makes the other two writes count.
+    history.upsert(card_history.with_valid_to(versions), number)
     return history.read().select(*VERSION_COLUMNS)

@@ -6,13 +6,14 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from shelfpulse.jobs.card_store import card_data, write_card_snapshot
 from shelfpulse.jobs.stages import optional_stage, run_together, stage
 from shelfpulse.operators import report
 from shelfpulse.operators.audit import run_audit
 from shelfpulse.operators.cards import attach_cards
+from shelfpulse.operators.joins import narrowed_to
 from shelfpulse.operators.managers import MANAGER_SCHEMA, attach_manager, manager_lookup
 from shelfpulse.operators.metrics import catalog_metrics
 from shelfpulse.operators.ordering import order_by_key
@@ -43,10 +44,11 @@ def write_audit(audit: DataFrame, folder: ReportFolder) -> None:
 
 def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> None:
     """Write the rows, totals, benchmarks and audit of one report, and log how well it was enriched."""
-    coverage, *_ = run_together(
+    coverage = Observation()
+    ordered = report.order_by_impressions(detail).observe(coverage, *report.enrichment_counts())
+    run_together(
         detail.sparkSession,
-        lambda: report.enrichment_coverage(detail).first(),
-        lambda: folder.write(DETAIL, detail),
+        lambda: folder.write(DETAIL, ordered),
         lambda: folder.write(TOTALS, order_by_key(report.report_totals(detail), "scope")),
         lambda: folder.write(BENCHMARKS, order_by_key(peer_benchmarks(detail), "peer_group")),
         lambda: write_audit(audit, folder),
@@ -54,9 +56,7 @@ def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> N
     log.info(
         "Report of %s written: %d rows, %d with a known manager, %d with a card date",
         folder.report_date,
-        coverage.row_count,
-        coverage.known_managers,
-        coverage.dated_cards,
+        *map(coverage.get.get, ("row_count", "known_managers", "dated_cards")),
     )
 
 
@@ -89,12 +89,13 @@ def run_weekly_report(
         stage("cards")(lambda: card_data(tables, output, use_cache, strict_pages)),
     )
     with stage("enrich"):
-        items = attach_cards(attach_manager(judged, managers), cards.rows, params.photo_offset)
-        detail = materialize(report.order_by_impressions(report.report_projection(items)))
+        card_rows = narrowed_to(cards.rows, judged, "listing_id") if any(params.filters.values()) else cards.rows
+        items = attach_cards(attach_manager(judged, managers), card_rows, params.photo_offset)
+        detail = materialize(report.report_projection(items))
 
     with stage("write"):
         writes = [lambda: write_report(detail, run_audit(spark, params, generated_at or datetime.now()), folder)]
         if not cards.from_cache:
-            writes.append(optional_stage("snapshot")(lambda: write_card_snapshot(detail, cards.rows, output)))
+            writes.append(optional_stage("snapshot")(lambda: write_card_snapshot(detail, card_rows, output)))
         run_together(spark, *writes)
-    return detail
+    return report.order_by_impressions(detail)

@@ -43,6 +43,12 @@ def card_versions(cards: DataFrame) -> DataFrame:
     return materialize(_collapse(_sightings(cards)))
 
 
+def overtaken_listings(cards: DataFrame, open_versions: DataFrame) -> DataFrame:
+    """The listings that ``cards`` shows on a page before the last one of their stored history."""
+    firsts = cards.groupBy("listing_id").agg(F.min("page_no").alias("page_no"))
+    return firsts.join(open_versions, "listing_id").where("page_no < last_page_no").select("listing_id")
+
+
 def continued_versions(cards: DataFrame, open_versions: DataFrame) -> DataFrame:
     """The versions that later ``cards`` add or touch, given the last stored version of each listing.
 

@@ -20,8 +20,9 @@ from shelfpulse.functions.cards import (
 from shelfpulse.functions.dates import card_date
 from shelfpulse.functions.sums import or_zero
 from shelfpulse.functions.text import SMALL_COUNT, matches, strip_space
-from shelfpulse.operators.joins import lookup, with_keys
+from shelfpulse.operators.joins import lookup, narrowed_to, with_keys
 from shelfpulse.sources.sheets import CARD_CACHE, files_of_kind, sheet_field, sheet_lines
+from shelfpulse.workspace import materialize
 
 OK, EMPTY, ERROR, UNREADABLE = "ok", "empty", "error", "unreadable"
 
@@ -34,7 +35,11 @@ def _is_bad() -> Column:
 
 
 def validate_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``status``, with the ``cards`` of a page that is ok and the body and error of a bad one."""
+    """Each page's ``status``, with the ``cards`` of a page that is ok and the body and error of a bad one.
+
+    Of a repeated JSON key the last value counts. Spark offers that only as a session setting, so it is set here.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     answer, body = F.col("answer"), F.col("body")
     status = (
         F.when(answer.isNull(), UNREADABLE)
@@ -128,7 +133,8 @@ def complete_cards(ids: DataFrame, found: DataFrame) -> DataFrame:
 
 def requested_cards(cards: DataFrame, ids: DataFrame) -> DataFrame:
     """The latest card of each requested listing, even if an earlier copy had more photos."""
-    return complete_cards(ids, latest_cards(cards))
+    ids = materialize(ids.select("listing_id").distinct())
+    return complete_cards(ids, latest_cards(narrowed_to(cards, ids, "listing_id")))
 
 
 def attach_cards(items: DataFrame, snapshot: DataFrame, photo_offset: int) -> DataFrame:
@@ -166,11 +172,14 @@ def load_card_cache(files: DataFrame) -> CardCache:
     )
     lines = lines.where(F.col("listing_key") != "")
 
-    damage = lines.select((~matches(F.col("photos"), f"({SMALL_COUNT})?")).alias("damaged"))
-    damaged = damage.unionByName(sheets.select(F.lit(False).alias("damaged"))).agg(F.max("damaged")).first()[0]
-    state = {None: CacheState.MISSING, True: CacheState.DAMAGED, False: CacheState.USABLE}[damaged]
-
     count = or_zero(F.col("photos").try_cast("int")).alias("photo_count")
-    last = lines.groupBy("listing_key").agg(F.max(F.struct("file_no", "line_no", count, "created_at")).alias("line"))
+    last = lines.groupBy("listing_key").agg(
+        F.max(F.struct("file_no", "line_no", count, "created_at")).alias("line"),
+        F.max(~matches(F.col("photos"), f"({SMALL_COUNT})?")).alias("damaged"),
+    )
+    last = materialize(last)
+    damage = last.select("damaged").unionByName(sheets.select(F.lit(False).alias("damaged")))
+    damaged = damage.agg(F.max("damaged")).first()[0]
+    state = {None: CacheState.MISSING, True: CacheState.DAMAGED, False: CacheState.USABLE}[damaged]
     rows = last.select("listing_key", "line.photo_count", "line.created_at")
     return CardCache(state, rows if state is CacheState.USABLE else rows.limit(0))

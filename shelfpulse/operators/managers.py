@@ -32,6 +32,6 @@ def manager_lookup(files: DataFrame) -> DataFrame:
 
 def attach_manager(items: DataFrame, managers: DataFrame) -> DataFrame:
     """Add each item's ``manager``, whatever the case, padding or Unicode form of its group's label."""
-    keyed = items.withColumn("group_key", normalize_key("product_group"))
-    joined = lookup(keyed, managers, "group_key").drop("group_key")
+    labels = items.select("product_group").distinct().withColumn("group_key", normalize_key("product_group"))
+    joined = lookup(items, labels.join(managers, "group_key").drop("group_key"), "product_group")
     return joined.withColumn("manager", F.coalesce("manager", F.lit(UNASSIGNED)))

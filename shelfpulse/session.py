@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A card page that repeats a JSON key is still readable; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark drops a checkpoint once no DataFrame uses it, which keeps long-running streams tidy.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Running totals of streams grow with the number of listings, so they are kept on disk, not on the heap.

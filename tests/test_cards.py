@@ -15,7 +15,8 @@ from shelfpulse.operators.cards import CacheState, load_card_cache, scan_cards,
 from shelfpulse.plans.cards.queries import card_snapshot_refresh, photo_audit
 from shelfpulse.plans.registry import check_sql
 from shelfpulse.sources.sheets import scan_id_list
-from tests.support import assert_matches_sql, assert_same_rows, rows_in_files, source_frame
+from shelfpulse.sources.stores import VersionedTable
+from tests.support import assert_matches_sql, assert_same_rows, rows_in_files, source_frame, stopped_at
 from tests.worked_example import dropped, page
 
 
@@ -55,9 +56,19 @@ def test_listing_ids_and_photo_counts_follow_the_json_types(spark):
     assert [row.photo_count for row in records[len(ids) :]] == list(photos.values())
 
 
-def test_card_after_a_very_long_description_is_read(spark):
-    body = f'{{"cards": [{{"description": "{"x" * 5_000_000}"}}, {{"nmID": 7}}]}}'
-    assert [row.listing_id for row in scan_cards(pages_of(spark, [body])).collect()] == [None, 7]
+def test_overlong_values_cost_no_card_and_hide_no_fault(spark):
+    number, text = "9" * 1200, 'x\\"1' * 7_000_000
+    cards = f'{{"nmID": {number}, "createdAt": "{number}"}}, {{"nmID": 7, "photos": [-0.{number}e5]}}'
+    sound = [f'{{"cards": [{cards}]}}', f'{{"description": "{text}", "{"k" * 60_000}": 1, "cards": [{cards}]}}']
+    broken = [f'{{"cards": [{cards}], "n": {value}}}' for value in (f"0{number}", f"{number}.", f'"{number}\\q"')]
+    pages = pages_of(spark, sound + broken)
+    expected = [(page_no, *card) for page_no in (0, 1) for card in ((None, 0, number), (7, 1, ""))]
+    assert_same_rows(scan_cards(pages).select("page_no", "listing_id", "photo_count", "created_at").collect(), expected)
+
+
+def test_repeated_keys_are_read_in_any_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    assert scan_cards(pages_of(spark, ['{"cards": [{"nmID": 1, "nmID": 2}]}'])).first().listing_id == 2
 
 
 def test_strict_validation_quarantines_and_then_fails(spark, output):
@@ -122,6 +133,16 @@ def test_history_is_the_same_however_often_it_is_merged(spark, awkward_dir, outp
     assert_matches_sql(history, awkward_dir, check_sql("card_change_history"))
 
 
+def test_history_is_the_same_in_whatever_order_pages_land(spark, awkward_dir, output):
+    pages = Tables(spark, awkward_dir)["card_pages"]
+    thirds = [pages.where(F.pmod(F.xxhash64("page_no"), F.lit(3)) == part) for part in range(3)]
+    merge_card_history(thirds[0], output)
+    with stopped_at(VersionedTable, "upsert"):
+        merge_card_history(thirds[1], output)
+    merge_card_history(thirds[2], output)
+    assert_matches_sql(merge_card_history(thirds[1], output), awkward_dir, check_sql("card_change_history"))
+
+
 def test_photo_audit_keeps_the_order_of_files_that_are_read_in_blocks(spark, example_dir, output, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1024"})
     unknown = [str(number) for number in range(3000, 2000, -1)]

@@ -92,21 +92,20 @@ def test_damaged_cache_is_rebuilt(spark, example_dir, output, caplog):
     assert read_card_snapshot(spark, output).count() == 7
 
 
-def test_saved_snapshot_is_the_cache_of_the_next_run(spark, example_dir, output, absent, caplog):
-    first = run_weekly_report(Tables(spark, example_dir), PARAMS, output, use_cache=True).collect()
+def test_missing_cache_is_rebuilt_even_if_an_earlier_run_left_a_snapshot(spark, example_dir, output, caplog):
+    tables = Tables(spark, example_dir)
+    full = run_weekly_report(tables, PARAMS, output).collect()
+    run_weekly_report(tables, replace(PARAMS, filters={"product_group": ["002 Shirts"]}), output)
+    assert read_card_snapshot(spark, output).count() == 2
+    assert run_weekly_report(tables, PARAMS, output, use_cache=True).collect() == full
     assert "cache is missing" in caplog.text
-    without_pages = Tables(spark, example_dir, card_pages=absent)
-    assert run_weekly_report(without_pages, PARAMS, output, use_cache=True).collect() == first
+    assert read_card_snapshot(spark, output).count() == 7
 
 
-def test_unreadable_snapshot_is_rebuilt(spark, example_dir, output, caplog):
-    tables = Tables(spark, example_dir)
-    first = run_weekly_report(tables, PARAMS, output).collect()
-    for file in data_files(f"{output}/card_snapshot"):
-        file.write_text("corrupted on purpose")
-    assert run_weekly_report(tables, PARAMS, output, use_cache=True).collect() == first
+def test_unreadable_cache_is_rebuilt(spark, example_dir, output, absent, caplog):
+    report = run_weekly_report(Tables(spark, example_dir, dropped_files=absent), PARAMS, output, use_cache=True)
+    assert card_columns(report)["HEALTHY"] == (3, "15.01.2024")
     assert "stage 'card cache' failed" in caplog.text
-    assert read_card_snapshot(spark, output).count() == 7
 
 
 def test_report_survives_the_loss_of_managers_audit_and_snapshot(spark, example_dir, output, absent, caplog):
