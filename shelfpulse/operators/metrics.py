@@ -61,11 +61,14 @@ def catalog_join(listed: DataFrame, stock: DataFrame, traffic: DataFrame) -> Dat
     return lookup(listed.join(stock, "item_id", "left"), traffic, "listing_id")
 
 
-def activity_join(
-    universe: DataFrame, items: DataFrame, primary: DataFrame, stock: DataFrame, traffic: DataFrame
-) -> DataFrame:
-    """As :func:`catalog_join`, but for the items in ``universe``, whether or not they are listed."""
-    return catalog_join(items.join(universe, "item_id", "left_semi").join(primary, "item_id", "left"), stock, traffic)
+def activity_join(items: DataFrame, links: DataFrame, stock: DataFrame, traffic: DataFrame) -> DataFrame:
+    """As :func:`catalog_join`, but for all items, listed or not. ``was_seen`` tells of traffic on any listing."""
+    primary = lookup(links, traffic, "listing_id").groupBy("item_id").agg(
+        F.min("listing_id").alias("listing_id"),
+        *(F.min_by(counter, "listing_id").alias(counter) for counter in COUNTERS),
+        (F.count("impressions") > 0).alias("was_seen"),
+    )
+    return items.join(stock, "item_id", "left").join(primary, "item_id", "left")
 
 
 def active_items(metrics: DataFrame) -> DataFrame:
@@ -115,13 +118,16 @@ def activity_universe(tables: Tables, params: ReportParams, mode: ActivityMode)
 
 def activity_metrics(tables: Tables, params: ReportParams, mode: ActivityMode) -> DataFrame:
     """The columns of :func:`catalog_metrics` for every item that showed activity. Only sizes with units count."""
+    stock = period_filter(clean_stock(tables["stock_daily"], params.marketplace), params.period).withColumns({
+        "was_stocked": F.col("qty") > 0 if mode.positive_stock_only else F.lit(True),
+        "qty": F.when(F.col("dt") == params.period.end, F.col("qty")),
+    })
     joined = activity_join(
-        activity_universe(tables, params, mode),
         catalog_items(tables, params, mode.owner, mode.one_size_allowance),
-        primary_listing(tables["listings"], params.marketplace),
-        closing_stock(clean_stock(tables["stock_daily"], params.marketplace), params.period.end),
+        listing_links(tables["listings"], params.marketplace),
+        stock_levels(stock, flags=["was_stocked"]),
         listing_traffic(period_filter(tables["funnel_daily"], params.period)),
-    )
+    ).where("was_stocked OR was_seen" if mode.include_funnel else "was_stocked")
     return _with_percentages(joined, "stocked_sizes" if mode.one_size_allowance else "stocked_labels")
 
 

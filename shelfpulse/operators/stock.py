@@ -27,21 +27,24 @@ def snapshot_filter(stock: DataFrame, day: date) -> DataFrame:
     return stock.where(F.col("dt") == day)
 
 
-def stock_levels(snapshot: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Units and three counts of sizes per item and ``by``.
+def stock_levels(snapshot: DataFrame, by: Sequence[str] = (), flags: Sequence[str] = ()) -> DataFrame:
+    """Units and three counts of sizes per item and ``by``, and for each of ``flags`` whether any row has it.
 
     ``listed_sizes`` counts named sizes whatever their quantity, and ``stocked_sizes`` those with units; in
     both, goods without sizes count as one size. ``stocked_labels`` makes no such allowance, and takes a
-    blank label for a size like any other.
+    blank label for a size like any other. Rows that are sums already must bring their ``rows_with_units``.
     """
-    has_units = F.count_if(F.col("qty") > 0) > 0
-    sizes = snapshot.groupBy(*by, "item_id", "size").agg(F.sum("qty").alias("qty"), has_units.alias("has_units"))
+    positive = F.col("rows_with_units" if "rows_with_units" in snapshot.columns else "qty") > 0
+    any_row = [F.max(flag).alias(flag) for flag in flags]
+    sizes = snapshot.groupBy(*by, "item_id", "size")
+    sizes = sizes.agg(F.sum("qty").alias("qty"), (F.count_if(positive) > 0).alias("has_units"), *any_row)
     named, stocked = F.col("size") != "", F.col("has_units")
     return sizes.groupBy(*by, "item_id").agg(
         total("qty").alias("stock_qty"),
         F.greatest(F.count_if(named), F.lit(1)).alias("listed_sizes"),
         F.greatest(F.count_if(named & stocked), F.max(stocked.cast("int"))).alias("stocked_sizes"),
         F.count(F.when(stocked, F.col("size"))).alias("stocked_labels"),
+        *any_row,
     )
 
 

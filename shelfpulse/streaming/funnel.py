@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfpulse.functions.sums import totals
 from shelfpulse.operators.funnel import COUNTERS, period_filter, weekly_funnel
@@ -57,7 +58,7 @@ class ItemVerdictStream(StreamJob):
         folder = f"{output}/{params.marketplace}_{params.period.start}_{params.period.end}"
         super().__init__(tables, folder, files_per_batch)
         self.params = params
-        sums = columns(listing_id=LONG, item_id=TEXT, size=TEXT, **_COUNTERS, qty=LONG)
+        sums = columns(listing_id=LONG, item_id=TEXT, size=TEXT, **_COUNTERS, qty=LONG, rows_with_units=LONG)
         labels = columns(item_id=TEXT, **_COUNTERS, stock_qty=LONG, eligible=INT, verdict=TEXT, group_verdict=TEXT)
         self.totals = self._table("totals", sums, self._TOTAL_KEYS)
         self.verdicts = self._table("verdicts", labels)
@@ -71,6 +72,7 @@ class ItemVerdictStream(StreamJob):
         period = self.params.period
         traffic = with_keys(period_filter(self._stream("funnel_daily"), period), "listing_id")
         stock = snapshot_filter(clean_stock(self._stream("stock_daily"), self.params.marketplace), period.end)
+        stock = stock.withColumn("rows_with_units", (F.col("qty") > 0).cast("long"))
         return traffic.unionByName(stock, allowMissingColumns=True).select(*self.totals.schema.names)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,4 +87,4 @@ class ItemVerdictStream(StreamJob):
         return self.verdicts.read()
 
     def _add_up(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._TOTAL_KEYS).agg(*totals(*COUNTERS, "qty"))
+        return rows.groupBy(*self._TOTAL_KEYS).agg(*totals(*COUNTERS, "qty", "rows_with_units"))

@@ -10,7 +10,7 @@ from shelfpulse import Tables
 from shelfpulse.jobs.ingest import StockStore
 from shelfpulse.operators import joins
 from shelfpulse.operators.cards import latest_cards, scan_cards
-from shelfpulse.operators.metrics import catalog_metrics
+from shelfpulse.operators.metrics import ANY_ACTIVITY, activity_metrics, catalog_metrics
 from shelfpulse.plans.common import PARAMS
 from shelfpulse.plans.registry import all_queries
 from tests.support import final_plan
@@ -35,6 +35,11 @@ def test_base_query_reads_each_fact_once_and_only_what_it_needs(spark, sample_di
     assert "Broadcast" not in plan
 
 
+def test_activity_query_reads_each_fact_once(spark, sample_dir):
+    plan = final_plan(activity_metrics(Tables(spark, sample_dir), PARAMS, ANY_ACTIVITY))
+    assert [len(scans_of(plan, table)) for table in ("stock_daily", "funnel_daily", "listings")] == [1, 1, 1]
+
+
 def test_ingested_stock_is_pruned_to_one_snapshot(spark, example_dir, output):
     store = StockStore(spark, output)
     store.ingest(Tables(spark, example_dir)["stock_daily"])
@@ -43,9 +48,10 @@ def test_ingested_stock_is_pruned_to_one_snapshot(spark, example_dir, output):
     assert re.search(r"PartitionFilters: \[[^]]*= alpha[^]]*= 2026-04-12", scan)
 
 
-def test_card_pages_are_parsed_once(spark, sample_dir):
+def test_card_pages_are_parsed_once_and_again_only_if_that_fails(spark, sample_dir):
     plan = final_plan(latest_cards(scan_cards(Tables(spark, sample_dir)["card_pages"])))
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == 2 and plan.count("regexp_replace(regexp_replace(") == 1
+    assert re.search(r"coalesce\(static_invoke\(\w+\.parseJson", plan)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -14,13 +15,14 @@ import pytest
 
 from shelfpulse import FileSource, Tables
 from shelfpulse.plans.registry import check_sql
+from shelfpulse.plans.report.queries import item_verdicts
 from shelfpulse.sources.stores import VersionedTable
 from shelfpulse.streaming.cards import CardStream
 from shelfpulse.streaming.funnel import ItemVerdictStream, WeeklyFunnelStream
 from shelfpulse.streaming.settlements import AcquiringReleaseStream, SettlementMatchingStream
 from shelfpulse.streaming.stock import LatestStockStream
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, by_key, stopped_at
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, by_key, stopped_at
 from tests.worked_example import PARAMS, example_tables, page
 
 START = datetime(2026, 2, 1)
@@ -109,6 +111,29 @@ def test_others_traffic_changes_the_verdict_of_an_item_that_came_early(inbox, ex
     assert by_key(job.catch_up(), "item_id")["ONE-SIZE"].verdict == "review"
 
 
+def test_a_size_whose_rows_cancel_out_has_units_as_in_the_report(inbox, example_dir, output):
+    params, tables = replace(PARAMS, sizes_need_units=True), inbox.tables("stock_daily", others=example_dir)
+    for size, qty in (("S", 5), ("S", -5), ("M", 50)):
+        row = {"marketplace": "alpha", "item_id": "HEALTHY", "dt": params.period.end, "size": size, "qty": qty}
+        inbox.land("stock_daily", row)
+    params = replace(params, min_coverage_pct=50)
+    live = ItemVerdictStream(tables, output, params).catch_up().select("item_id", "eligible", "verdict")
+    assert by_key(live, "item_id")["HEALTHY"].eligible == 1
+    assert_same_rows(live.collect(), item_verdicts(inbox.spark, tables, params).select(*live.columns).collect())
+
+
+def test_file_that_lands_without_a_column_stops_the_stream(inbox, output):
+    running = LatestStockStream(inbox.tables("stock_daily"), output).start(every="100 milliseconds")
+    try:
+        rows = arrow_table("stock_daily", [{"marketplace": "alpha", "item_id": "hat", "qty": 1}])
+        pq.write_table(rows.drop_columns("dt"), inbox.root / "draft.parquet")
+        (inbox.root / "draft.parquet").rename(inbox.root / "stock_daily" / "landed.parquet")
+        with pytest.raises(Exception, match="stock_daily lacks required columns: dt"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+
+
 def test_lower_page_counts_but_does_not_overwrite(inbox, output):
     job = CardStream(inbox.tables("card_pages"), output, files_per_batch=1)
     inbox.land("card_pages", page(5, {7: 4}))
