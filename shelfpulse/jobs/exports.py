@@ -17,7 +17,7 @@ from shelfpulse.operators.report import status_counts
 from shelfpulse.operators.sketches import stock_sketches
 from shelfpulse.operators.stock import clean_stock
 from shelfpulse.sources.schemas import BYTES, DAY, LONG, TEXT, TIME, columns
-from shelfpulse.sources.sinks import ReportFolder, write_output
+from shelfpulse.sources.sinks import ReportFolder, read_output, write_output
 from shelfpulse.sources.stores import VersionedTable
 from shelfpulse.sources.tables import Tables
 from shelfpulse.workspace import materialize
@@ -34,6 +34,12 @@ def export_metrics(metrics: DataFrame, folder: ReportFolder, name: str) -> DataF
     return folder.read(metrics.sparkSession, name, metrics.schema)
 
 
+def export_item_days(days: DataFrame, output: str) -> DataFrame:
+    """Rebuild the daily item table and read it back. All days are written, as a late price changes later ones."""
+    write_output(days.hint("rebalance", "dt"), output, "item_days", partition_by=["dt"])
+    return read_output(days.sparkSession, output, "item_days", days.schema).select(*days.columns)
+
+
 def facet_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/facet_values", FACET_SCHEMA)
 

@@ -17,7 +17,8 @@ def _has_net_cost() -> Column:
     return F.col("cost_net") > 0
 
 
-def _net_cost(vat: Vat) -> Column:
+def net_cost(vat: Vat = VAT) -> Column:
+    """A row's cost without VAT, unrounded."""
     from_gross = F.col("cost_gross").cast("double") / float(vat.standard_factor)
     return F.when(_has_net_cost(), F.col("cost_net").cast("double")).otherwise(from_gross)
 
@@ -34,7 +35,7 @@ def unit_cost(costs: DataFrame, partner: str, vat: Vat = VAT) -> DataFrame:
         clean_code("item_id").alias("item_id"),
         "dt",
         "loaded_at",
-        _net_cost(vat).alias("unit_cost"),
+        net_cost(vat).alias("unit_cost"),
         source.alias("cost_source"),
     )
 
@@ -68,6 +69,6 @@ def item_cost(history: DataFrame, vat: Vat = VAT) -> DataFrame:
         .agg(
             count.alias("cost_count"),
             (mean_with_vat / float(vat.standard_factor)).alias("avg_cost"),
-            F.max(_net_cost(vat)).alias("max_cost"),
+            F.max(net_cost(vat)).alias("max_cost"),
         )
     )

@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import week_start
+from shelfpulse.functions.money import money
 from shelfpulse.functions.rates import ratio
 from shelfpulse.functions.sums import total, totals
 from shelfpulse.functions.text import clean_code
 from shelfpulse.operators.joins import with_keys
-from shelfpulse.operators.sales import is_sale
+from shelfpulse.operators.sales import DELIVERED_STATUS, is_sale
+from shelfpulse.operators.settlements import DELIVERED, RETURNED, REVERSED, is_operation
 from shelfpulse.params import MAIN_MARKETPLACE, SECOND_MARKETPLACE
 from shelfpulse.sources.tables import Tables
 
 MATURE_AFTER_DAYS = 7
 UNIT_TOLERANCE = Decimal("0.005")
+AGREED = "agreed"
 
 
 def join_coverage(left: DataFrame, right: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -86,3 +89,40 @@ def funnel_ledger_reconciliation(funnel: DataFrame, listing_items: DataFrame, le
         .agg(*totals("funnel_units", "ledger_units"))
         .withColumns({"difference": difference, "agrees": agrees})
     )
+
+
+def posting_reconciliation(
+    postings: DataFrame, settlements: DataFrame, as_of: date, marketplace: str = SECOND_MARKETPLACE
+) -> DataFrame:
+    """What each shipment's delivered lines are worth against what was settled for it, and the ``outcome``.
+
+    The two sides are stacked and summed, not joined, so the rows of one never multiply those of the other.
+    """
+    due = F.when(F.col("status") == DELIVERED_STATUS, money(F.col("unit_price") * F.col("qty")))
+    lines = postings.where(F.col("marketplace") == marketplace).select(
+        "posting_id", F.col("order_date").alias("day"), F.lit(1).alias("line_count"), due.alias("due")
+    )
+    operations = settlements.where(is_operation(DELIVERED, RETURNED, REVERSED)).select(
+        "posting_id", F.col("operation_date").alias("day"), F.lit(1).alias("operation_count"), "accrual"
+    )
+    due_amount, settled_amount = money(total("due")), money(total("accrual"))
+    outcome = (
+        F.when(total("line_count") == 0, "no_order")
+        .when(settled_amount == due_amount, AGREED)
+        .when(total("operation_count") == 0, "unsettled")
+        .otherwise("mismatch")
+    )
+    return with_keys(lines.unionByName(operations, allowMissingColumns=True), "posting_id").groupBy("posting_id").agg(
+        *totals("line_count", "operation_count"),
+        due_amount.alias("due_amount"),
+        settled_amount.alias("settled_amount"),
+        money(settled_amount - due_amount).alias("difference"),
+        outcome.alias("outcome"),
+        F.max("day").alias("last_date"),
+        (F.datediff(F.lit(as_of), F.max("day")) > MATURE_AFTER_DAYS).eqNullSafe(True).alias("is_mature"),
+    )
+
+
+def posting_exceptions(reconciled: DataFrame) -> DataFrame:
+    """The shipments to follow up: those that do not agree, although late rows have had time to arrive."""
+    return reconciled.where(F.col("is_mature") & (F.col("outcome") != AGREED))

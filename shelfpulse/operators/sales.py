@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import week_start
-from shelfpulse.functions.money import money
+from shelfpulse.functions.money import VAT, Vat, ex_vat, money
 from shelfpulse.functions.rates import ratio
 from shelfpulse.functions.sums import or_zero, total
 from shelfpulse.functions.text import clean_code
@@ -84,6 +84,18 @@ def sales_by_warehouse(ledger: DataFrame) -> DataFrame:
     )
 
 
+def ledger_fees(ledger: DataFrame, by: Sequence[str], vat: Vat = VAT) -> DataFrame:
+    """What the marketplace charged in documents without a type: as logistics, and withheld from the payout."""
+    logistics, withheld = money(total("logistics")), money(-total("payout"))
+    return ledger.where(F.coalesce(F.trim("doc_type"), F.lit("")) == "").groupBy(*by).agg(
+        F.count("*").alias("fee_count"),
+        logistics.alias("logistics"),
+        withheld.alias("withheld"),
+        money(logistics + withheld).alias("fees_gross"),
+        ex_vat(logistics + withheld, vat).alias("fees_net"),
+    )
+
+
 def delivered_lines(postings: DataFrame, marketplace: str = THIRD_MARKETPLACE) -> DataFrame:
     """The order lines that count as sales on a marketplace without a ledger of its own."""
     return postings.where((F.col("marketplace") == marketplace) & (F.col("status") == DELIVERED_STATUS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.rates import ratio
@@ -19,22 +19,36 @@ FIRST_DEPOT_FIELD, DEPOTS = 4, 7
 DEPOT_QUANTITY = rf"[+-]?{SMALL_COUNT}(\.[0-9]+)?"
 
 
-def warehouse_stock(files: DataFrame, by: Sequence[str] = ("item_id",)) -> DataFrame:
-    """``depot_qty`` over all depots per item, or item and size. Unreadable cells count 0, as ``bad_cells``."""
-    lines = sheet_lines(files_of_kind(files, DEPOT_STOCK)).withColumns(
-        {"item_id": clean_code(sheet_field(1)), "size": clean_code(sheet_field(2))}
-    )
-    cell = F.trim("cell")
-    readable = (cell != "") & matches(cell, DEPOT_QUANTITY)
+def _depot_cells(files: DataFrame) -> DataFrame:
+    """Seven rows per line that has an item: each ``depot`` with its ``qty``, and whether that ``is_bad``."""
+    keys = {"item_id": clean_code(sheet_field(1)), "size": clean_code(sheet_field(2)), "stock_type": sheet_field(3)}
+    lines = sheet_lines(files_of_kind(files, DEPOT_STOCK)).withColumns(keys).where(F.col("item_id") != "")
+    cells = F.array(*(F.trim(sheet_field(FIRST_DEPOT_FIELD + depot)) for depot in range(DEPOTS)))
+    cell = F.col("cell")
     return (
-        lines.where(F.col("item_id") != "")
-        .select(*by, F.explode_outer(F.slice("fields", FIRST_DEPOT_FIELD, DEPOTS)).alias("cell"))
-        .withColumn("qty", F.when(readable, cell.try_cast("double")))
-        .groupBy(*by)
-        .agg(total("qty").alias("depot_qty"), F.count_if(F.col("qty").isNull() & (cell != "")).alias("bad_cells"))
+        lines.select(*keys, F.posexplode(cells).alias("depot", "cell"))
+        .withColumn("depot", F.concat(F.lit("wh"), F.col("depot") + 1))
+        .withColumn("qty", F.when((cell != "") & matches(cell, DEPOT_QUANTITY), cell.try_cast("double")))
+        .withColumn("is_bad", F.col("qty").isNull() & (cell != ""))
     )
 
 
+def _depot_totals() -> list[Column]:
+    return [total("qty").alias("depot_qty"), F.count_if("is_bad").alias("bad_cells")]
+
+
+def warehouse_stock(files: DataFrame, by: Sequence[str] = ("item_id",)) -> DataFrame:
+    """``depot_qty`` over all depots per item, or item and size. Unreadable cells count 0, as ``bad_cells``."""
+    return _depot_cells(files).groupBy(*by).agg(*_depot_totals())
+
+
+def depot_stock_by_type(files: DataFrame) -> DataFrame:
+    """The same totals per depot and storage type, with the number of items that have a positive quantity there."""
+    quantity, bad_cells = _depot_totals()
+    items = F.count_distinct(F.when(F.col("qty") > 0, F.col("item_id"))).alias("item_count")
+    return _depot_cells(files).groupBy("depot", "stock_type").agg(quantity, items, bad_cells)
+
+
 def inbound_lines(files: DataFrame) -> DataFrame:
     """The transfers on their way, by ``snapshot_at``. Snapshots repeat each other and never add up."""
     quantity = sheet_field(6)

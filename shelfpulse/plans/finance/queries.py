@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import week_start
+from shelfpulse.jobs.exports import export_item_days
 from shelfpulse.jobs.ingest import CostStore
 from shelfpulse.operators import costs, profit, reconcile, settlements
-from shelfpulse.operators.listings import current_skus
+from shelfpulse.operators.item_days import item_days
+from shelfpulse.operators.listings import current_skus, primary_item
 from shelfpulse.operators.sales import clean_ledger
 from shelfpulse.params import MAIN_MARKETPLACE, SECOND_MARKETPLACE, ReportParams
 from shelfpulse.plans.common import PARAMS, Data, open_tables
-from shelfpulse.workspace import new_run_folder
+from shelfpulse.sources.sinks import write_output
+from shelfpulse.sources.tables import Tables
+from shelfpulse.workspace import materialize, new_run_folder
 
 BY_DAY = ("operation_date",)
 
@@ -21,6 +25,10 @@ def _by_week() -> list[Column]:
     return [week_start("operation_date").alias("week_start")]
 
 
+def _main_costs(tables: Tables) -> DataFrame:
+    return costs.retain_cost_history(tables["unit_costs"].where(F.col("partner") == MAIN_MARKETPLACE))
+
+
 def settlement_net_units(spark: SparkSession, data: Data) -> DataFrame:
     """Daily net deliveries on the second marketplace, by the finance formula and with fees left out."""
     return settlements.settlement_net_units(open_tables(spark, data)["settlements"], BY_DAY)
@@ -54,6 +62,16 @@ def posting_match_by_age(spark: SparkSession, data: Data, params: ReportParams =
     return reconcile.posting_match_by_age(tables["settlements"], tables["postings"], params.run_date)
 
 
+def posting_reconciliation(
+    spark: SparkSession, data: Data, params: ReportParams = PARAMS, output: str | None = None
+) -> DataFrame:
+    """Match the second marketplace's money to its orders per shipment, and write a list of those to follow up."""
+    tables = open_tables(spark, data)
+    rows = materialize(reconcile.posting_reconciliation(tables["postings"], tables["settlements"], params.run_date))
+    write_output(reconcile.posting_exceptions(rows), output or new_run_folder(spark, "postings"), "posting_exceptions")
+    return rows
+
+
 def settlement_weekly_profit(spark: SparkSession, data: Data) -> DataFrame:
     """Weekly profit of the second marketplace, without VAT."""
     tables = open_tables(spark, data)
@@ -80,5 +98,17 @@ def cost_history_merge(spark: SparkSession, data: Data, output: str | None = Non
 def item_margin(spark: SparkSession, data: Data) -> DataFrame:
     """Operating margin per item on the main marketplace, at the cost of goods on each day of sale."""
     tables = open_tables(spark, data)
-    history = costs.retain_cost_history(tables["unit_costs"].where(F.col("partner") == MAIN_MARKETPLACE))
-    return profit.item_margin(clean_ledger(tables["sale_ledger"]), history)
+    return profit.item_margin(clean_ledger(tables["sale_ledger"]), _main_costs(tables))
+
+
+def item_daily_mart(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Build the main marketplace's table of traffic, sales, stock, price and cost per item and day."""
+    tables = open_tables(spark, data)
+    days = item_days(
+        tables["funnel_daily"],
+        primary_item(tables["listings"]),
+        tables["stock_daily"].where(F.col("marketplace") == MAIN_MARKETPLACE),
+        clean_ledger(tables["sale_ledger"]),
+        _main_costs(tables),
+    )
+    return export_item_days(days, output or new_run_folder(spark, "item-days"))

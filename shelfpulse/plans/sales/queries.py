@@ -37,6 +37,11 @@ def sales_by_warehouse(spark: SparkSession, data: Data) -> DataFrame:
     return sales.sales_by_warehouse(_ledger(spark, data))
 
 
+def ledger_fees_by_reason(spark: SparkSession, data: Data) -> DataFrame:
+    """The main marketplace's weekly fees by reason, such as storage or penalties, with and without VAT."""
+    return sales.ledger_fees(_ledger(spark, data), ["week_start", "reason"])
+
+
 def approx_best_sellers(spark: SparkSession, data: Data) -> DataFrame:
     """The items that dominate the sales ledger, found without a counter for every item."""
     return sketches.best_sellers(_ledger(spark, data))

@@ -40,6 +40,11 @@ def depot_stock_totals(spark: SparkSession, data: Data) -> DataFrame:
     return supply.warehouse_stock(open_tables(spark, data)["dropped_files"])
 
 
+def depot_stock_by_type(spark: SparkSession, data: Data) -> DataFrame:
+    """Stock in each of the retailer's depots by storage type, and how many items it holds there."""
+    return supply.depot_stock_by_type(open_tables(spark, data)["dropped_files"])
+
+
 def inbound_share(spark: SparkSession, data: Data) -> DataFrame:
     """Each region's share of the units on their way to the marketplaces, per snapshot."""
     return supply.inbound_share(supply.inbound_lines(open_tables(spark, data)["dropped_files"]))
