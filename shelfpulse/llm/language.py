@@ -1,4 +1,4 @@
-"""The language of web pages, by Bayesian fusion of what their text, markup and address say.
+"""The language of web pages and documents, by Bayesian fusion of what their text, markup and address say.
 
 The posterior of a language is the product of three parts:
 
@@ -12,12 +12,13 @@ All counts are sums of text-only posteriors, less the page's own, so no page is
 
 A page without letters, markup or address is judged on what it does have, at worst on the corpus prior. Ties go to
 the first language in sorted order. Only trained languages are told apart; with none, the language is null. Every
-page row gets a result row, whatever its id.
+row gets a result row, whatever its id.
 """
 
 from __future__ import annotations
 
 import html
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Batches, by_bytes
-from shelfpulse.llm.rows import utf8_of
+from shelfpulse.llm.rows import text_of, utf8_of
 from shelfpulse.llm.web import declared_language, host_of, visible_text
 from shelfpulse.operators.joins import lookup
 from shelfpulse.workspace import Scratch
@@ -45,6 +46,8 @@ _CHUNK_BYTES = 1 << 16
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 # What is believed of declarations before any page is seen: the shares that are right, absent, and wrong.
 _RIGHT, _ABSENT, _WRONG = 0.7, 0.2, 0.1
+# Python refuses to read numbers of thousands of digits, and none this long names a character.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{10,}")
 _LEVELS = ("suffix", "domain", "host")
 
 
@@ -97,13 +100,13 @@ def train_text_model(labelled: DataFrame, smoothing: float = 0.01) -> TextModel:
     return TextModel(languages, np.log((1 - smoothing) * shares + smoothing / _BUCKETS).astype(np.float32))
 
 
-def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """``page_id``, ``host``, the ``declared`` language, and the text's log ``likelihoods``."""
-    shared = pages.sparkSession.sparkContext.broadcast(model.log_probs)
+def _with_likelihoods(parts: DataFrame, model: TextModel) -> DataFrame:
+    """Replace ``text`` by its log ``likelihoods``, the greatest of which is 0."""
+    shared = parts.sparkSession.sparkContext.broadcast(model.log_probs)
 
     def score(text: bytes) -> np.ndarray:
         total = np.zeros(shared.value.shape[1])
-        for buckets in _buckets(html.unescape(text.decode(errors="replace"))):
+        for buckets in _buckets(html.unescape(_OVERLONG_REFERENCE.sub(" ", text.decode(errors="replace")))):
             total += np.ones(len(buckets)) @ shared.value.take(buckets, axis=0)
         return (total - total.max()) / _OVERLAP
 
@@ -112,11 +115,8 @@ def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
             likelihoods = pa.array(map(score, batch["text"].to_pylist()), pa.list_(pa.float64()))
             yield batch.drop_columns("text").append_column("likelihoods", likelihoods)
 
-    host = F.nullif(F.regexp_replace(host_of(), r"(?s)^.*@|\.?(:\d*+)?\z", ""), F.lit("")).alias("host")
-    # Python refuses to read numbers of thousands of digits, and none this long names a character.
-    text = F.regexp_replace(visible_text(), "&#[0-9]{10,}", " ").cast("binary").alias("text")
-    parts = pages.select(F.col("page_id").cast("long"), host, declared_language().alias("declared"), text)
-    return parts.mapInArrow(score_texts, "page_id long, host string, declared string, likelihoods array<double>")
+    parts = parts.withColumn("text", utf8_of())
+    return parts.mapInArrow(score_texts, "id long, host string, declared string, likelihoods array<double>")
 
 
 def _softmax(rows: DataFrame, logs: str, name: str) -> DataFrame:
@@ -159,23 +159,21 @@ def _declaration_likelihoods(counts: np.ndarray, prior_pages: float) -> Column:
     return F.zip_with(_less_own(together), _less_own(F.lit(counts.sum(axis=0) + prior_pages)), lambda n, of: n / of)
 
 
-def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES) -> DataFrame:
-    """For every page: ``page_id``, ``host``, ``declared``, ``text_language``, ``language`` and its ``confidence``.
-
-    ``text_language`` is what the text alone says, or null if it says nothing. ``prior_pages`` is how many pages'
-    worth of weight each level of the hierarchy gives to the level above.
-    """
+def _fuse(rows: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
+    """The verdict on ``rows`` of an id, a host, a declared language and a text."""
     if prior_pages <= 0:
         raise ValueError("prior_pages must be above 0")
+    parts = rows.toDF("id", "host", "declared", "text")
+    parts = parts.withColumns({"id": F.col("id").cast("long"), "host": F.nullif(F.col("host"), F.lit(""))})
+    given = F.col("id").alias(rows.columns[0]), "host", "declared"
     if not model.languages:
-        unknown = dict.fromkeys(("text_language", "language"), F.lit(None).cast("string"))
-        judged = identify_languages(pages, TextModel(("",), np.zeros((_BUCKETS, 1))), prior_pages)
-        return judged.withColumns({**unknown, "confidence": F.lit(None).cast("double")})
+        unknown = "string(NULL) AS text_language", "string(NULL) AS language", "double(NULL) AS confidence"
+        return parts.select(*given, *map(F.expr, unknown))
 
-    scratch, size, names = Scratch(pages.sparkSession, "language"), len(model.languages), F.lit(list(model.languages))
+    scratch, size, names = Scratch(rows.sparkSession, "language"), len(model.languages), F.lit(list(model.languages))
     # 0 stands for a language that the model lacks, 1 to size for its own, and size + 1 for no declaration.
     claim = F.coalesce(F.array_position(names, F.col("declared")), F.lit(size + 1)).cast("int")
-    evidence = scratch.store(_softmax(_evidence(pages, model), "likelihoods", "own").withColumn("claim", claim))
+    evidence = scratch.store(_softmax(_with_likelihoods(parts, model), "likelihoods", "own").withColumn("claim", claim))
     counts = np.zeros((size + 2, size))
     for number, sums in evidence.groupBy("claim").agg(_vector_sum("own", size)).collect():
         counts[number] = sums
@@ -193,4 +191,19 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
 
     by_text = F.when(F.array_min("likelihoods") < 0, best("likelihoods")).alias("text_language")
     verdict = best("fused").alias("language"), F.array_max("fused").alias("confidence")
-    return fused.select("page_id", "host", "declared", by_text, *verdict)
+    return fused.select(*given, by_text, *verdict)
+
+
+def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+    """For every page: ``page_id``, ``host``, ``declared``, ``text_language``, ``language`` and its ``confidence``.
+
+    ``text_language`` is what the text alone says, or null if it says nothing. ``prior_pages`` is how many pages'
+    worth of weight each level of the hierarchy gives to the level above.
+    """
+    host = F.regexp_replace(host_of(), r"(?s)^.*@|\.?(:\d*+)?\z", "")
+    return _fuse(pages.select("page_id", host, declared_language(), visible_text()), model, prior_pages)
+
+
+def identify_document_languages(docs: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES) -> DataFrame:
+    """The same by ``doc_id`` for plain documents. They declare nothing, and their ``source`` stands for the host."""
+    return _fuse(docs.select("doc_id", text_of("source"), F.lit(None).cast("string"), "text"), model, prior_pages)

@@ -37,7 +37,7 @@ WINNERS = 8
 
 _WORD = re.compile(r"[^\W_]+")
 # Words that may not be added, dropped or changed, because the terms would then be others.
-_DECISIVE = re.compile(r"\d+|no|non|not|neither|nor|only|later|lesser|affero|nc|nd|sa|sharealike|no(ncommercial|deriv.*)")
+_DECISIVE = re.compile(r"\d+|no[nrt]?|neither|only|later|lesser|affero|nc|nd|sa|sharealike|noncommercial|noderiv.*")
 _NOTICE_WORDS = 12
 _LEVEL = 3
 _FINDINGS = (

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.decontamination import find_contamination
-from shelfpulse.llm.language import identify_languages, train_text_model
+from shelfpulse.llm.language import identify_document_languages, identify_languages, train_text_model
 from shelfpulse.llm.licenses import scan_licenses
 from shelfpulse.llm.mixing import cycling_weights, plan_mix
 from shelfpulse.llm.quality import judge_quality
@@ -39,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def check_sql(report: str) -> str:
+    """The DuckDB statement that a report is tested against, for those whose result SQL can state."""
+    return resources.files(__package__).joinpath(f"{report}.sql").read_text("utf-8")
+
+
 def _covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
 
@@ -123,7 +129,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each page, with the text model trained on the labelled documents."""
-    model = train_text_model(read_table(spark, data_dir, "documents"))
-    return identify_languages(read_table(spark, data_dir, "pages"), model)
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and of each page, with a text model trained on the labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_text_model(docs)
+    pages = identify_languages(read_table(spark, data_dir, "pages"), model)
+    both = identify_document_languages(docs, model).unionByName(pages, allowMissingColumns=True)
+    return both.select("doc_id", *pages.columns)
+
+
+REPORTS = (
+    quality_report,
+    near_duplicate_groups,
+    repeated_passages,
+    benchmark_overlap,
+    license_findings,
+    source_mix,
+    token_manifest,
+    url_verdicts,
+    corpus_languages,
+    archive_manifest,
+)

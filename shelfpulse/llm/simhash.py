@@ -128,7 +128,7 @@ def link_fingerprints(
     other_tiles = tiles.toDF("segment", "other_value", "other_tile", "right")
     pairs = _cell_pairs(cells, bounds).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
     pairs = lookup(pairs, tiles, [*_CELL, "tile"], "inner")
-    pairs = pairs.withColumn("other_tile", F.expr("explode(sequence(if(value = other_value, tile, 0), other_tiles - 1))"))
+    pairs = pairs.selectExpr("*", "explode(sequence(if(value = other_value, tile, 0), other_tiles - 1)) AS other_tile")
     pairs = lookup(pairs, other_tiles, ["segment", "other_value", "other_tile"], "inner")
     groups = connected_components(_verified(pairs, max_distance), "left", "right")
     scratch.discard(cells, tiles)

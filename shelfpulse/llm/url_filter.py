@@ -87,7 +87,8 @@ def propagate_trust(
     transitions = scratch.store(_transitions(edges), replacing=edges)
     starts = seeds.select("host", *(F.col(kind).cast("double") for kind in _KINDS))
     starts = starts.unpivot("host", list(_KINDS), "kind", "seed").where("seed > 0 AND host IS NOT NULL")
-    scores = scratch.store(starts.groupBy("kind", "host").agg(F.sum("seed").alias("seed"), F.sum("seed").alias("score")))
+    starts = starts.groupBy("kind", "host").agg(F.sum("seed").alias("seed"))
+    scores = scratch.store(starts.withColumn("score", F.col("seed")))
     # Every score belongs to a seed or to the end of an edge, so these two measurements bound all later steps.
     as_join_side = F.broadcast if is_small(transitions) and is_small(scores) else lambda table: table
 
@@ -120,7 +121,7 @@ def judge_urls(
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """For every page: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, ``verdict`` and the host's scores.
+    """For every page: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, ``verdict`` and its scores.
 
     A host is a trusted seed by the share of its pages that rules allow, and a blocked seed by the share they block.
     ``rules`` become part of the plan; long lists of hosts belong in ``seeds``, as for :func:`propagate_trust`.

@@ -42,7 +42,8 @@ _BATCH_BYTES = 4 << 20
 
 def _with_originals(rows: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
     """Add the ``original`` page to each page that only repeats its payload. SHA-256 decides, as SHA-1 can collide."""
-    pages = rows.select("row_key", "page_id", F.col("url").cast("string").cast("binary"), utf8_of("html").alias("payload"))
+    url = F.col("url").cast("string").cast("binary").alias("url")
+    pages = rows.select("row_key", "page_id", url, utf8_of("html").alias("payload"))
     pages = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
     groups = pages.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
     repeated = groups.agg(F.count("*").alias("pages"), F.max(F.struct("page_id", "row_key", "url")).alias("original"))

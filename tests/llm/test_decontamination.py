@@ -67,7 +67,8 @@ def test_hits_equal_plain_search(spark, shard_bytes):
         " ".join(f"{prose(n, 250 + n % 13)} {OTHER}" for n in range(100, 300)),
     ]
     rows = [*enumerate(texts), (None, LONG), (4, "Two WORDS")]
-    found = find_contamination(documents(spark, rows), frame(spark, "item_id long, text string", ITEMS), 10, shard_bytes)
+    benchmark = frame(spark, "item_id long, text string", ITEMS)
+    found = find_contamination(documents(spark, rows), benchmark, shard_bytes=shard_bytes)
     actual = [(r.doc_id, r.n_words, [at for s in r.spans for at in range(*s)], r.item_ids) for r in found.collect()]
     assert_same_rows(actual, [(doc_id, *plain_hits(text)) for doc_id, text in rows])
 

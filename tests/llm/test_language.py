@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.language import identify_languages, train_text_model
+from shelfpulse.llm.language import identify_document_languages, identify_languages, train_text_model
 from shelfpulse.llm.queries import read_table
 from tests.llm.support import ODD_TEXTS, pages, prose
 from tests.support import frame
@@ -41,7 +41,7 @@ def model(spark):
 def judged(spark, model) -> list:
     hosts = [("shop.example.com", "en", 80), ("berlin.example.com", "de", 12), ("www.journal.com", "fr", 12)]
     hosts += [(f"site{n}.de", "de", 1) for n in range(12)]
-    crawl = [(f"http://{host}/", page(own, own if n % 2 else None, n)) for host, own, size in hosts for n in range(size)]
+    crawl = [(f"http://{host}/", page(own, own if n % 2 else None, n)) for host, own, k in hosts for n in range(k)]
     rows = [(None, *row) for row in crawl] + [(-1, "", text) for text in ODD_TEXTS]
     rows += [(n, url, html) for n, (url, html, _) in enumerate(CASES.values())]
     result = identify_languages(pages(spark, rows), model).collect()
@@ -69,8 +69,8 @@ def test_a_page_is_no_evidence_for_itself(spark, model):
 def test_accuracy_on_held_out_documents(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    unseen = docs.where(held_out).selectExpr("doc_id AS page_id", "'' AS url", "text AS html", "lang")
-    found = identify_languages(unseen, train_text_model(docs.where(~held_out))).join(unseen, "page_id")
+    unseen = docs.where(held_out)
+    found = identify_document_languages(unseen, train_text_model(docs.where(~held_out))).join(unseen, "doc_id")
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 

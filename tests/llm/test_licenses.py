@@ -62,7 +62,8 @@ def test_all_licenses_of_a_long_text_are_found_once(spark):
 
 def test_own_templates(spark):
     own = [Template("House", "Lending is fine if you bring it back.")]
-    assert scanned(spark, ["Note: lending is fine if you bring it back"], templates=own, cues=["lend"])[0].licenses == ["House"]
+    [row] = scanned(spark, ["Note: lending is fine if you bring it back"], templates=own, cues=["lend"])
+    assert row.licenses == ["House"]
     with pytest.raises(ValueError, match="no cue word"):
         scan_licenses(documents(spark, []), own)
 

@@ -66,7 +66,8 @@ def test_distrust_falls_on_those_who_link_to_blocked_hosts(spark):
     rows = [(n, f"http://{h}.org/", f'<a href="http://{links.get(h, h)}.org/">') for n, h in enumerate(hosts)]
     seeds = frame(spark, "host string, trust int, distrust int", [("listed.org", 0, 1)])
     judged = judge_urls(pages(spark, rows), [UrlRule(ALLOW, "trusted.org"), UrlRule(BLOCK, "spam.org")], seeds)
-    assert {row.host for row in judged.collect() if row.verdict == BLOCK} == {"spam.org", "farm.org", "feeder.org", "fan.org"}
+    blocked = {row.host for row in judged.collect() if row.verdict == BLOCK}
+    assert blocked == {"spam.org", "farm.org", "feeder.org", "fan.org"}
 
 
 def test_no_pages_and_no_rules(spark):

@@ -57,9 +57,10 @@ def test_equal_payloads_revisit_the_page_with_the_largest_id(spark, archive):
     expected = []
     for number, (page_id, _, html) in enumerate(ROWS):
         payload = (html or "").encode()
-        last = max((i, n) for n, (i, _, other) in enumerate(ROWS) if (other or "").encode() == payload and i is not None)
+        last = max((i, n) for n, (i, _, other) in enumerate(ROWS) if (other or "") == (html or "") and i is not None)
         role = ("response", None) if last[1] == number else ("revisit", last[0])
-        expected.append((page_id, len(payload), "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(), *role))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), f"sha1:{digest}", *role))
     captures = list_captures(read_warc(spark, archive))
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "original_page_id"
     assert_same_rows(captures.select(*columns).collect(), expected)
@@ -91,7 +92,8 @@ def test_small_payloads_can_be_stored_every_time(spark, output):
 
 
 def test_other_spellings_of_headers_and_digests_are_read():
-    head = f"content-length: 3\r\nNote: folded\r\n\tline\r\nWARC-Block-Digest: SHA-256:{hashlib.sha256(b'abc').hexdigest()}"
+    digest = hashlib.sha256(b"abc").hexdigest()
+    head = f"content-length: 3\r\nNote: folded\r\n\tline\r\nWARC-Block-Digest: SHA-256:{digest}"
     [record] = read_records(io.BytesIO(member(head, b"abc")))
     assert (record.error, record.payload, record.headers["note"]) == (None, b"abc", "folded line")
 
