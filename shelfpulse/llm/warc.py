@@ -100,6 +100,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, min_revisit
 
     scratch = Scratch(pages.sparkSession, "warc")
     records = _with_originals(keyed(pages, "page_id", "url", "html"), min_revisit_bytes, scratch)
+    # In a fixed order, every attempt at a task writes the same bytes, so the index fits whichever comes last.
+    records = records.sortWithinPartitions("row_key")
     records.mapInArrow(write, "page_id long, file string, offset long, length long").write.parquet(f"{folder}/index")
 
 
