@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.batches import Batches, by_bytes
 from shelfpulse.llm.files import create_file, open_file, unused_folder
 from shelfpulse.llm.rans import Coder, CorruptBlockError, scaled_frequencies
-from shelfpulse.llm.rows import utf8_of
-from shelfpulse.llm.tokenizing import text_encoder, vocabulary_size
+from shelfpulse.llm.rows import text_of
+from shelfpulse.llm.tokenizing import TextEncoder, vocabulary_size
 from shelfpulse.operators.ordering import running_sums
 from shelfpulse.sources import filesystem
 from shelfpulse.workspace import Scratch, shuffles_freed
@@ -51,23 +51,24 @@ _BLOCKS_PER_READ_TASK = 32
 
 def _in_stream_order(docs: DataFrame) -> DataFrame:
     """Sorted texts with a rising ``position``, which skips numbers between partitions."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8_of().alias("text"))
-    size = texts.agg(F.sum(F.length("text") + _ENTRY.itemsize)).first()[0] or 0
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text") + _ENTRY.itemsize)).first()[0] or 0
     tasks = max(size // TASK_TEXT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
     order = [F.asc_nulls_last("doc_id"), *ties]
     ordered = texts.withColumns(ties).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return ordered.select(F.monotonically_increasing_id().alias("position"), "doc_id", "text")
+    text = F.make_valid_utf8("text").cast("binary").alias("text")
+    return ordered.select(F.monotonically_increasing_id().alias("position"), "doc_id", text)
 
 
 def _tokenized(texts: DataFrame, definition: str, end_id: int, typecode: str) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Batches) -> Batches:
-        encode, end = None, np.array([end_id], typecode).tobytes()
-        for batch in by_bytes(batches, "text", 4 << 20):
-            encode = encode or text_encoder(shared.value, typecode)
-            ids = [encode(text.decode(errors="replace")) + end for text in batch["text"].to_pylist()]
+        encoder, end = None, np.array([end_id], typecode).tobytes()
+        for batch in by_bytes(batches, "text", 12 << 20):
+            encoder = encoder or TextEncoder(shared.value, np.dtype(typecode))
+            ids = [own + end for own in encoder.encode(batch["text"].to_pylist())]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
 
     return texts.mapInArrow(tokenize, "position long, doc_id long, ids binary")

@@ -1,66 +1,110 @@
-"""Turning texts into token ids with a ``tokenizers`` file, without encoding the same word again and again."""
+"""Turning texts into token ids with a ``tokenizers`` file, without encoding the same word again and again.
 
-from __future__ import annotations
+A byte-level BPE tokenizer never joins a word to the space or the full stop after it. Texts are cut at such places,
+each distinct word is encoded once, and the ids are put together again, which gives exactly those of the whole text.
+Any other kind of tokenizer gets the texts uncut.
+"""
 
-import re
-from array import array
-from collections.abc import Callable
+from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_BYTES = 24 << 20
 
-_LONGEST_REMEMBERED = 32
-# Unicode's White_Space characters, which are what the byte-level pre-tokenizer calls space.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_WORDS_AT_ONCE = 256
 
 
-class _Remembered(dict):
-    """The results of ``encode`` for short words, forgotten all at once when there are too many."""
+def _word_ends(text: bytes | pa.Buffer) -> np.ndarray:
+    """For each offset from 0 to the length, whether a word certainly ends there."""
+    data = np.frombuffer(text, np.uint8)
+    before, after, ends = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    # Printable ASCII, or a two-byte character from U+00C0 on; none of those is white space.
+    is_visible = (before > 32) & (before < 127)
+    is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_letter = ((before | 32) >= ord("a")) & ((before | 32) <= ord("z"))
+    ends[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
+    return ends
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The number of bytes that each id stands for; None unless words can be encoded apart from each other."""
+    model, splitter, added = tokenizer.model, tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    vocabulary = tokenizer.get_vocab()
+    if (
+        tokenizer.normalizer is not None
+        or not (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space)
+        or not (isinstance(model, BPE) and vocabulary.keys() >= set(ByteLevel.alphabet()))
+        or any((model.dropout, model.continuing_subword_prefix, model.end_of_word_suffix))
+        or any(token.lstrip or token.rstrip or _word_ends(token.content.encode()).any() for token in added.values())
+    ):
+        return None
+    lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return lengths
 
 
-def _splits_after_every_word(tokenizer: Tokenizer) -> bool:
-    """Whether no token can span, or depend on what lies across, a change from non-space to space."""
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(tokenizer.model, BPE)
-        and not tokenizer.model.dropout
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.rstrip or re.search(f"[{_SPACE}]", token.content) for token in added)
-    )
+def _cut(data: bytes | np.ndarray | pa.Buffer, edges: np.ndarray) -> pa.Array:
+    """Without copying, the bytes between successive ``edges``."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
 
 
-def vocabulary_size(definition: str) -> int:
-    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+def _joined(parts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The reverse of :func:`_cut`."""
+    _, offsets, data = parts.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(parts) + 1, 4 * parts.offset)
+    return data[edges[0] : edges[-1]], edges - edges[0]
 
 
-def text_encoder(definition: str, typecode: str) -> Callable[[str], bytes]:
-    """A function from a whole text to its ids, packed as ``array`` items of ``typecode``. No special ids are added."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def vocabulary_size(definition: str) -> int:
+    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
-    def encode(text: str) -> bytes:
-        return array(typecode, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    if not _splits_after_every_word(tokenizer):
-        return encode
-    ids_of = _Remembered(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, _SPACED_WORD.findall(text)))
+class TextEncoder:
+    """Encodes one task's texts. It forgets all the words it knows once they take up ``REMEMBERED_BYTES``."""
+
+    def __init__(self, definition: str, id_type: np.dtype) -> None:
+        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, which must be valid UTF-8, as packed numbers. No special ids are added."""
+        if self._token_bytes is None or not any(texts):
+            return [self._encode_whole(text).tobytes() for text in texts]
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        data, text_edges = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        is_edge = _word_ends(data)
+        is_edge[text_edges] = True
+        edges = np.flatnonzero(is_edge).astype(np.int32)
+
+        # The known words come first, and so keep their numbers.
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, _cut(data, edges)]).dictionary_encode()
+        self._words = numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        ids, id_edges = _joined(self._ids.take(numbered.indices[known:]))
+        return _cut(ids, id_edges[np.searchsorted(edges, text_edges)]).to_pylist()
+
+    def _encode_whole(self, text: bytes) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words go in together where they cannot run into each other."""
+        if not len(words):
+            return words
+        data, edges = _joined(words)
+        apart = ~_word_ends(data)[edges]
+        apart[::_WORDS_AT_ONCE] = True
+        ids = np.concatenate([self._encode_whole(text) for text in _cut(data, edges[apart]).to_pylist()])
+        return _cut(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right") * ids.itemsize)

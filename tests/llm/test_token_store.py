@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shelfpulse.llm import tokenizing
 from shelfpulse.llm.queries import TOKENIZER_FILE
 from shelfpulse.llm.rans import Coder, CorruptBlockError, scaled_frequencies
 from shelfpulse.llm.token_store import read_tokens, write_tokens
-from shelfpulse.llm.tokenizing import text_encoder
+from shelfpulse.llm.tokenizing import TextEncoder
 from tests.llm.support import ODD_TEXTS, documents, prose
 
 TEXTS = [*ODD_TEXTS, "it's  <|endoftext|> done", prose(1, 30_000), *(prose(n, 3 * n) for n in range(60))]
@@ -45,7 +46,8 @@ def expected(tokenizer_file) -> list[tuple]:
 
 
 def listed(stored) -> list[tuple]:
-    return [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(stored.collect(), key=lambda r: r.start)]
+    rows = sorted(stored.collect(), key=lambda row: row.start)
+    return [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
 
 
 @settings(deadline=None, max_examples=100)
@@ -73,12 +75,15 @@ def test_size_is_near_the_entropy_and_damage_stays_within_its_stretch():
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_remembered_words_give_the_ids_of_the_whole_text(name):
+def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300_000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
-    tokenizer, encode = Tokenizer.from_str(definition), text_encoder(definition, "H")
+    tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition, np.dtype("H"))
     marks = [*map(chr, range(0x3100)), chr(0xFEFF), "<|endoftext|>", "'s", "\r\n"]
-    text = "".join(f"a{mark}  b {mark}{mark}\n\n{mark} 1{mark}., " for mark in marks)
-    assert np.frombuffer(encode(text), "H").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = [f"a{mark}  b {mark}{mark}\n\n{mark} 1{mark}., c.{mark}" for mark in marks]
+    for some in [[""], *(texts[part::6] for part in range(6)), ["un", "", "der"], ["un", "der"]]:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [np.frombuffer(ids, "H").tolist() for ids in encoder.encode([*map(str.encode, some)])] == expected
 
 
 def test_store_returns_every_document_in_id_order(spark, store, expected):
