@@ -114,19 +114,26 @@ def _balanced_sources(
     raise RuntimeError(f"entropy balancing did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-def _rounded(rated: DataFrame, seed: int) -> DataFrame:
-    """Round rates up in a random order that favours large fractions, until the source is nearest its target.
+def _rounded(rated: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Round rates up in a random order that favours large fractions, as long as the source's target allows.
 
-    This is Rosén's Pareto sampling (1997) with a budget of words. A document is rounded up about as often as its
-    fraction says, and a source misses its target by at most half of one document.
+    This is Rosén's Pareto sampling (1997) with a budget of words, so a document is rounded up about as often as its
+    fraction says. Of those left, the one that best fills the gap is added. A source thus misses its target by at
+    most half of one document, and mostly by a few words.
     """
-    fraction = F.col("rate") - F.floor("rate")
+    fraction, size, room = F.col("rate") - F.floor("rate"), F.col("size"), F.col("room")
     draw = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
     turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-    queued = rated.withColumns({"turn": turn, "added": F.when(fraction > 0, F.col("size"))})
+    queued = rated.withColumns({"turn": turn, "added": F.when(fraction > 0, size)})
     queued = running_sums(queued, ["source"], ["turn", "row_key"], ["added"])
-    fits = F.col("whole_words") + F.col("added") - F.col("size") / 2 <= F.col("target")
-    return queued.withColumn("copies", (F.floor("rate") + ((fraction > 0) & fits).cast("int")).cast("int"))
+    queued = scratch.store(queued.withColumn("room", F.when(fraction > 0, F.expr("target - whole_words - added"))))
+
+    left = queued.where(room < 0)
+    gaps = left.where(room + size >= 0).select("source", (room + size).alias("gap"))
+    helpful = lookup(left, gaps, "source", "inner", match_nulls=True, where=size < 2 * F.col("gap"))
+    closing = helpful.groupBy("source").agg(F.expr("min_by(row_key, (abs(size - gap), turn, row_key)) AS row_key"))
+    closed = queued.join(closing.select("row_key", F.lit(True).alias("closes")), "row_key", "left")
+    return closed.withColumn("copies", F.expr("int(floor(rate) + if(room >= 0 OR closes, 1, 0))"))
 
 
 def _plan(rows: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
@@ -137,7 +144,8 @@ def _plan(rows: DataFrame, weights: DataFrame, budget_share: float, max_copies:
     sizes = scratch.store(rows.select("row_key", "doc_id", F.col("source").cast("string").alias("source"), size))
     weights = weights.select(F.col("source").cast("string").alias("source"), "weight")
     sources = _balanced_sources(sizes, weights, budget_share, max_copies, scratch)
-    return _rounded(lookup(sizes, sources, "source", match_nulls=True).withColumn("rate", _rate(max_copies)), seed)
+    rated = lookup(sizes, sources, "source", match_nulls=True).withColumn("rate", _rate(max_copies))
+    return _rounded(rated, seed, scratch)
 
 
 def plan_mix(

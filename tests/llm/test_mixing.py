@@ -72,6 +72,10 @@ def test_rounding_misses_a_target_by_at_most_half_a_document(plan):
         assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= largest / 2
 
 
+def test_a_source_without_a_giant_document_misses_by_a_few_words(plan):
+    assert sum(row.copies * row.size for row in plan[None]) == pytest.approx(plan[None][0].target, abs=5)
+
+
 def test_the_mix_repeats_rows_as_planned_under_any_partitioning(inputs, plan, as_on_a_cluster):
     docs, weights = inputs
     mixed = mix_sources(docs.repartition(5), weights)
