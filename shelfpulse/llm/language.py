@@ -5,8 +5,8 @@ The posterior of a language is the product of three parts:
 * the likelihood of the visible text, under a naive Bayes model of hashed byte n-grams;
 * the likelihood of the language that the markup declares. How often each declaration goes with each language is
   counted on the pages themselves, so one that templates set regardless of content comes to weigh little;
-* a prior from the other pages of the host. It is smoothed toward the host's domain, that toward the address suffix
-  (such as ``de``), and that toward the whole corpus. The suffix is thus counted once, and speaks for new hosts.
+* a prior from the other pages of the host. It is smoothed toward the domain (the host's last two labels), that toward
+  the address suffix (its last), and that toward the corpus. The suffix is thus counted once, and speaks for new hosts.
 
 All counts are sums of text-only posteriors, less the page's own, so no page is evidence for itself.
 

@@ -1,6 +1,6 @@
 """Finding license texts and notices by conditional compression.
 
-Documents with legal cue words are picked out by a built-in expression, and only they reach Python. There, the words
+Documents with legal cue words are picked out by a built-in expression, and only their texts reach Python. The words
 around each cue form a block. The block is compressed once alone and once with each template as a Zstandard raw
 dictionary. Templates are ranked by the bytes they save, as a share of what they save on their own text. The winners
 are then compared with the block word by word. One is confirmed if few words differ and none of those tells licenses
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -40,6 +41,7 @@ _WORD = re.compile(r"[^\W_]+")
 _DECISIVE = re.compile(r"\d+|no[nrt]?|neither|only|later|lesser|affero|nc|nd|sa|sharealike|noncommercial|noderiv.*")
 _NOTICE_WORDS = 12
 _LEVEL = 3
+_REMEMBERED_BLOCKS = 1024
 _FINDINGS = (
     "doc_id long, findings array<struct<license: string, start: long, stop: long, saving: double,"
     " similarity: double, missing: array<string>, added: array<string>>>"
@@ -95,6 +97,8 @@ class _Scanner:
         self._own_savings = [max(self._savings(words)[k], 1) for k, words in enumerate(self._wordings)]
         self._reach = 2 + max(map(self._distance_to_cues, self._wordings), default=0)
         self._overlap = int(max(map(len, self._wordings), default=1) / min_similarity)
+        # Legal boilerplate repeats word for word, within documents and across them.
+        self._best_in = lru_cache(_REMEMBERED_BLOCKS)(self._rank_and_confirm)
 
     def _cue_positions(self, words: Sequence[str]) -> list[int]:
         return [at for at, word in enumerate(words) if word.startswith(self._cues)]
@@ -111,7 +115,7 @@ class _Scanner:
         alone = len(self._plain.compress(block))
         return [alone - len(compressor.compress(block)) for compressor in self._primed]
 
-    def _confirm(self, number: int, block: list[str], saving: float) -> _Finding | None:
+    def _confirm(self, number: int, block: Sequence[str], saving: float) -> _Finding | None:
         wording = self._wordings[number]
         matches = _best_stretch(SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()[:-1])
         if not matches:
@@ -130,13 +134,13 @@ class _Scanner:
         stop = matches[-1].b + matches[-1].size
         return _Finding(self._names[number], matches[0].b, stop, saving, similarity, missing, added)
 
-    def _best_in(self, block: list[str]) -> _Finding | None:
+    def _rank_and_confirm(self, block: Sequence[str]) -> _Finding | None:
         shares = [saved / own for saved, own in zip(self._savings(block), self._own_savings, strict=True)]
         winners = sorted(sorted(range(len(shares)), key=lambda number: -shares[number])[: self._winners])
         confirmed = filter(None, (self._confirm(number, block, shares[number]) for number in winners))
         return max(confirmed, key=_weight, default=None)
 
-    def _blocks(self, words: list[str]) -> Iterator[tuple[int, int]]:
+    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The surroundings of the cues. Long ones are cut so that they overlap by more than any template."""
         around = ((max(at - self._reach, 0), at + self._reach + 1) for at in self._cue_positions(words))
         for start, stop in merge_spans(around):
@@ -144,7 +148,7 @@ class _Scanner:
                 yield first, min(first + 2 * self._overlap, stop)
 
     def scan(self, text: str) -> list[_Finding]:
-        words = _words(text)
+        words = tuple(_words(text))
         pending, found = list(self._blocks(words)), []
         while pending:
             start, stop = pending.pop()

@@ -118,7 +118,7 @@ def search(words: Words, items: Words, table: Table) -> Iterator[tuple[int, int,
     lows, highs = (np.searchsorted(table.bucket_keys, keys, side) for side in ("left", "right"))
     candidates = np.column_stack([ends, texts, firsts, lows, highs])[(firsts >= 0) & (lows < highs)]
     holders: dict[bytes, list[int]] = {}
-    for end, text, first, low, high in candidates.tolist():
+    for end, text, first, low, high in map(np.ndarray.tolist, candidates):
         window = _window(words, end, table.width)
         if window not in holders:
             equal = [at for at in table.pattern_ends[low:high] if _window(items, at, table.width) == window]
