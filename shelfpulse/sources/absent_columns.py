@@ -50,19 +50,23 @@ def with_markers(schema: StructType) -> StructType:
     return StructType([StructField(c.name, c.dataType, True, {"EXISTS_DEFAULT": _marker(c.dataType)}) for c in schema])
 
 
-def require_in_every_file(marked: DataFrame, schema: StructType, table: str) -> None:
-    """Fail if any file behind a scan :func:`with_markers` lacks a column.
+def complaints(marked: DataFrame, fields: Sequence[StructField], table: str) -> DataFrame:
+    """A message and a path for each row, of a scan :func:`with_markers`, whose file lacks one of ``fields``.
 
     A sound file's statistics rule the markers out, so its footer is all that is read. Only arrays and times without
     a zone, for which Spark uses no statistics, are scanned.
     """
-    scanned = [field for field in schema if isinstance(field.dataType, ArrayType | TimestampNTZType)]
+    scanned = [field for field in fields if isinstance(field.dataType, ArrayType | TimestampNTZType)]
     probes = (
-        marked.where(" OR ".join(map(_is_absent, fields))).select(_complaint(fields, table), "_metadata.file_path")
-        for fields in ([field for field in schema if field not in scanned], scanned)
-        if fields
+        marked.where(" OR ".join(map(_is_absent, some))).select(_complaint(some, table), "_metadata.file_path")
+        for some in ([field for field in fields if field not in scanned], scanned)
+        if some
     )
-    if found := reduce(DataFrame.union, probes).distinct().first():
+    return reduce(DataFrame.union, probes)
+
+
+def require_in_every_file(marked: DataFrame, fields: Sequence[StructField], table: str) -> None:
+    if found := complaints(marked, fields, table).distinct().first():
         raise MissingColumnsError(" in ".join(found))
 
 

@@ -38,6 +38,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def folder_columns(file: str) -> list[str]:
+    """The partition columns whose values stand in the names of the folders above ``file``."""
+    return re.findall("/([^/=]+)=", file)
+
+
 def stored_columns(scan: DataFrame) -> list[str]:
     """The columns that the first file of a Parquet scan really has, with those in its folder names.
 
@@ -50,4 +55,4 @@ def stored_columns(scan: DataFrame) -> list[str]:
     filesystem, location = resolve(spark, path)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(filesystem.getConf(), location).getFileMetaData().getSchema()
-    return [*map(schema.getFieldName, range(schema.getFieldCount())), *re.findall("/([^/=]+)=", path)]
+    return [*map(schema.getFieldName, range(schema.getFieldCount())), *folder_columns(path)]

@@ -74,9 +74,10 @@ def scan_table(spark: SparkSession, source: Source, schema: StructType, name: st
         require_columns(filesystem.stored_columns(scan), schema.names, name)
     else:
         require_columns(spark.read.load(source.path, source.format, **source.options).columns, schema.names, name)
-    if source.format in absent_columns.FORMATS and len(scan._jdf.inputFiles()) > 1:
+    if source.format in absent_columns.FORMATS and len(files := scan._jdf.inputFiles()) > 1:
         marked = spark.read.load(source.path, source.format, absent_columns.with_markers(schema), **source.options)
-        absent_columns.require_in_every_file(marked, schema, name)
+        in_files = [column for column in schema if column.name not in filesystem.folder_columns(files[0])]
+        absent_columns.require_in_every_file(marked, in_files, name)
     return scan if scan.columns == schema.names else scan.select(*schema.names)
 
 

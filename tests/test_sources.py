@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfpulse import FileSource, JdbcSource, Tables
 from shelfpulse.operators.managers import manager_lookup
 from shelfpulse.plans.registry import all_queries, check_sql
-from shelfpulse.sources import sheets
+from shelfpulse.sources import absent_columns, sheets
 from shelfpulse.sources.frames import MissingColumnsError
 from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.sheets import sheet_field, sheet_lines, spread_text
@@ -70,6 +70,16 @@ def test_columns_that_are_only_null_count_as_present(spark, awkward_dir, tmp_pat
     assert Tables(spark, **{table: FileSource(str(tmp_path))})[table].count() == 2
 
 
+def test_checking_sound_files_reads_none_of_their_rows(spark, example_dir, output):
+    Tables(spark, example_dir)["stock_daily"].repartition(3).write.partitionBy("dt").parquet(output)
+    with patch.object(absent_columns, "require_in_every_file") as check:
+        Tables(spark, stock_daily=FileSource(output))["stock_daily"]
+    probe = absent_columns.complaints(*check.call_args.args)
+    assert probe.collect() == []
+    scan = probe._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 0
+
+
 def test_partition_columns_count_as_present(spark, example_dir, tmp_path):
     funnel, folder = Tables(spark, example_dir)["funnel_daily"], str(tmp_path / "by day, 100%")
     funnel.write.partitionBy("dt", "loaded_at").parquet(folder)
