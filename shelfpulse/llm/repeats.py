@@ -146,6 +146,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: i
     texts = keyed(docs, "doc_id", "text").select("row_key", "doc_id", utf8_of().alias("text"))
     with shuffles_freed(docs.sparkSession):
         spans = _repeated_spans(texts, min_length, shard_bytes).groupBy("row_key")
-    marked = texts.join(spans.agg(F.collect_list(F.array("start", "stop")).alias("spans")), "row_key", "left")
+    # Spans compress so well that Spark, going by their files, would broadcast far more than its limit.
+    listed = spans.agg(F.collect_list(F.array("start", "stop")).alias("spans")).hint("merge")
+    marked = texts.join(listed, "row_key", "left")
     cleaned = marked.mapInArrow(_cut_out, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
     return cleaned.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
