@@ -6,7 +6,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.card_store import card_data, write_card_snapshot
 from shelfpulse.jobs.stages import optional_stage, run_together, stage
@@ -44,20 +44,23 @@ def write_audit(audit: DataFrame, folder: ReportFolder) -> None:
 
 def write_report(detail: DataFrame, audit: DataFrame, folder: ReportFolder) -> None:
     """Write the rows, totals, benchmarks and audit of one report, and log how well it was enriched."""
-    coverage = Observation()
-    ordered = report.order_by_impressions(detail).observe(coverage, *report.enrichment_counts())
     run_together(
         detail.sparkSession,
-        lambda: folder.write(DETAIL, ordered),
+        lambda: folder.write(DETAIL, report.order_by_impressions(detail)),
         lambda: folder.write(TOTALS, order_by_key(report.report_totals(detail), "scope")),
         lambda: folder.write(BENCHMARKS, order_by_key(peer_benchmarks(detail), "peer_group")),
         lambda: write_audit(audit, folder),
     )
-    log.info(
-        "Report of %s written: %d rows, %d with a known manager, %d with a card date",
-        folder.report_date,
-        *map(coverage.get.get, ("row_count", "known_managers", "dated_cards")),
-    )
+    # An Observation would count for free, but in Spark 4.1 it leaves the session unusable for fitted MLlib models.
+    if log.isEnabledFor(logging.INFO):
+        coverage = report.enrichment_coverage(detail).first()
+        log.info(
+            "Report of %s written: %d rows, %d with a known manager, %d with a card date",
+            folder.report_date,
+            coverage.row_count,
+            coverage.known_managers,
+            coverage.dated_cards,
+        )
 
 
 def read_report(spark: SparkSession, folder: ReportFolder) -> DataFrame:

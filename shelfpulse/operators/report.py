@@ -85,18 +85,14 @@ def report_totals(items: DataFrame) -> DataFrame:
     return overall.unionByName(by_verdict).withColumns(pooled_rates())
 
 
-def enrichment_counts() -> list[Column]:
-    return [
+def enrichment_coverage(items: DataFrame) -> DataFrame:
+    """How many rows found a manager and a card date: a health check on the two lookups."""
+    return items.agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("manager") != UNASSIGNED).alias("known_managers"),
         F.count_if(F.col("manager") == UNASSIGNED).alias("unknown_managers"),
         F.count_if(F.col("card_created") != "").alias("dated_cards"),
-    ]
-
-
-def enrichment_coverage(items: DataFrame) -> DataFrame:
-    """How many rows found a manager and a card date: a health check on the two lookups."""
-    return items.agg(*enrichment_counts())
+    )
 
 
 def _item_counts() -> list[Column]:

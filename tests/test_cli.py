@@ -66,7 +66,7 @@ def test_ingest_from_a_described_source_and_report_from_the_result(run, output,
     export.write_text("qty;size;warehouse;marketplace;dt;item_id\n4;m;East;alpha;2026-04-12;healthy\n")
     sources.write_text(json.dumps({"stock_daily": {"path": str(export), "format": "csv", "options": {"sep": ";"}}}))
     assert run("ingest", "stock_daily", "--sources", sources) == 0
-    [row] = rows_in_files(f"{output}/stock/marketplace=alpha/dt=2026-04-12")
+    [row] = rows_in_files(f"{output}/stock/status=stored/marketplace=alpha/dt=2026-04-12")
     assert (row["item_id"], row["size"], row["qty"]) == ("HEALTHY", "M", 4)
 
     sources.write_text(json.dumps({"stock_daily": {"ingested": output}}))
