@@ -40,7 +40,7 @@ from shelfpulse.sources import filesystem
 from shelfpulse.workspace import Scratch, shuffles_freed
 
 BLOCK_TOKENS = 1 << 21
-TASK_TEXT_BYTES = 128 << 20
+TASK_TEXT_BYTES = 32 << 20
 
 _MAGIC = b"RANS"
 _HEADER = "<4sIII"
@@ -66,7 +66,7 @@ def _tokenized(texts: DataFrame, definition: str, end_id: int, typecode: str) ->
 
     def tokenize(batches: Batches) -> Batches:
         encoder, end = None, np.array([end_id], typecode).tobytes()
-        for batch in by_bytes(batches, "text", 12 << 20):
+        for batch in by_bytes(batches, "text", 8 << 20):
             encoder = encoder or TextEncoder(shared.value, np.dtype(typecode))
             ids = [own + end for own in encoder.encode(batch["text"].to_pylist())]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))

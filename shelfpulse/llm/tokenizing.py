@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 12 << 20
 
 _WORDS_AT_ONCE = 256
 
