@@ -40,7 +40,6 @@ from shelfpulse.sources import filesystem
 from shelfpulse.workspace import Scratch, shuffles_freed
 
 BLOCK_TOKENS = 1 << 21
-TASK_TEXT_BYTES = 32 << 20
 
 _MAGIC = b"RANS"
 _HEADER = "<4sIII"
@@ -49,26 +48,27 @@ _BLOCKS = "file string, offset long, length long, n_tokens long"
 _BLOCKS_PER_READ_TASK = 32
 
 
-def _in_stream_order(docs: DataFrame) -> DataFrame:
+def _in_stream_order(docs: DataFrame, shards: int | None) -> DataFrame:
     """Sorted texts with a rising ``position``, which skips numbers between partitions."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + _ENTRY.itemsize)).first()[0] or 0
-    tasks = max(size // TASK_TEXT_BYTES, docs.sparkSession.sparkContext.defaultParallelism)
     ties = {"content": F.xxhash64("text"), "origin": F.spark_partition_id()}
     order = [F.asc_nulls_last("doc_id"), *ties]
-    ordered = texts.withColumns(ties).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    ranges = order if shards is None else [shards, *order]
+    ordered = texts.withColumns(ties).repartitionByRange(*ranges).sortWithinPartitions(*order)
     text = F.make_valid_utf8("text").cast("binary").alias("text")
     return ordered.select(F.monotonically_increasing_id().alias("position"), "doc_id", text)
 
 
 def _tokenized(texts: DataFrame, definition: str, end_id: int, typecode: str) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    # A Python worker keeps a broadcast value from task to task, and with it the encoder and the words it knows.
+    shared = texts.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Batches) -> Batches:
-        encoder, end = None, np.array([end_id], typecode).tobytes()
+        kept, end = shared.value, np.array([end_id], typecode).tobytes()
+        if "encoder" not in kept:
+            kept["encoder"] = TextEncoder(kept["definition"], np.dtype(typecode))
         for batch in by_bytes(batches, "text", 8 << 20):
-            encoder = encoder or TextEncoder(shared.value, np.dtype(typecode))
-            ids = [own + end for own in encoder.encode(batch["text"].to_pylist())]
+            ids = [own + end for own in kept["encoder"].encode(batch["text"].to_pylist())]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
 
     return texts.mapInArrow(tokenize, "position long, doc_id long, ids binary")
@@ -149,11 +149,17 @@ def _load_coder(uri: str) -> Coder:
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_tokens: int = BLOCK_TOKENS,
+    shards: int | None = None,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in order of ``doc_id`` into an unused ``folder``.
 
     ``tokenizer_file`` is read where the job is submitted. The frequency table counts all ids of the corpus.
+    ``shards`` is about how many files to write; by default the session's shuffle settings decide.
     """
     if end_id < 0:
         raise ValueError("end_id must not be negative")
@@ -164,7 +170,7 @@ def write_tokens(
 
     scratch = Scratch(docs.sparkSession, "tokenizing")
     with shuffles_freed(docs.sparkSession):
-        tokens = scratch.store(_tokenized(_in_stream_order(docs), definition, end_id, typecode))
+        tokens = scratch.store(_tokenized(_in_stream_order(docs, shards), definition, end_id, typecode))
     frequencies = scaled_frequencies(_id_counts(tokens, vocabulary, typecode))
     with create_file(uri, "frequencies.bin") as table:
         table.write(zlib.compress(frequencies.astype("<u4").tobytes()))

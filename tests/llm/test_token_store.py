@@ -31,7 +31,7 @@ def tokenizer_file() -> str:
 @pytest.fixture(scope="module")
 def store(spark, tokenizer_file, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("tokens") / "a store")
-    write_tokens(documents(spark, ROWS[::-1]), folder, tokenizer_file, end_id=2, block_tokens=1000)
+    write_tokens(documents(spark, ROWS[::-1]), folder, tokenizer_file, end_id=2, block_tokens=1000, shards=8)
     return folder
 
 
