@@ -13,18 +13,22 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfpulse.llm.batches import run_starts
+
 REMEMBERED_BYTES = 12 << 20
 
-_WORDS_AT_ONCE = 256
+# The tokenizer needs many times the memory of its input, so a call gets this much and at most one word more.
+_BYTES_AT_ONCE = 2048
 
 
 def _word_ends(text: bytes | pa.Buffer) -> np.ndarray:
     """For each offset from 0 to the length, whether a word certainly ends there."""
     data = np.frombuffer(text, np.uint8)
     before, after, ends = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
-    # Printable ASCII, or a two-byte character from U+00C0 on; none of those is white space.
+    # Printable ASCII, U+00C0 to U+07FF, or U+4000 to U+FFFF; none of those is white space.
     is_visible = (before > 32) & (before < 127)
     is_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    is_visible[2:] |= (before[:-2] >= 0xE4) & (before[:-2] <= 0xEF)
     is_letter = ((before | 32) >= ord("a")) & ((before | 32) <= ord("z"))
     ends[1:-1] = is_visible & ((after == ord(" ")) | (after == ord("\n")))
     ends[1:-1] |= is_letter & ((after == ord(".")) | (after == ord(",")))
@@ -105,6 +109,6 @@ class TextEncoder:
             return words
         data, edges = _joined(words)
         apart = ~_word_ends(data)[edges]
-        apart[::_WORDS_AT_ONCE] = True
+        apart[run_starts(edges // _BYTES_AT_ONCE)] = True
         ids = np.concatenate([self._encode_whole(text) for text in _cut(data, edges[apart]).to_pylist()])
         return _cut(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), edges, "right") * ids.itemsize)

@@ -79,13 +79,23 @@ def test_remembered_words_give_the_ids_of_the_whole_text(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 300_000)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text("utf-8")
     tokenizer, encoder = Tokenizer.from_str(definition), TextEncoder(definition, np.dtype("H"))
-    marks = [*map(chr, range(0x3100)), chr(0xFEFF), "<|endoftext|>", "'s", "\r\n"]
+    marks = [*map(chr, [*range(0x3100), *range(0x3FFF, 0xD800, 257), 0xFEFF, 0x1F600]), "<|endoftext|>", "'s", "\r\n"]
     texts = [f"a{mark}  b {mark}{mark}\n\n{mark} 1{mark}., c.{mark}" for mark in marks]
     for some in [[""], *(texts[part::6] for part in range(6)), ["un", "", "der"], ["un", "der"]]:
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
         assert [np.frombuffer(ids, "H").tolist() for ids in encoder.encode([*map(str.encode, some)])] == expected
 
 
+def test_long_lines_without_spaces_reach_the_tokenizer_a_few_at_a_time(tokenizer_file, monkeypatch):
+    text = "\n".join(chr(0x4E00 + n) * 1000 for n in range(100))
+    encoder, sizes = TextEncoder(Path(tokenizer_file).read_text("utf-8"), np.dtype("H")), []
+    encode_whole = encoder._encode_whole
+    monkeypatch.setattr(encoder, "_encode_whole", lambda part: sizes.append(len(part)) or encode_whole(part))
+    [ids] = encoder.encode([text.encode()])
+    assert np.frombuffer(ids, "H").tolist() == Tokenizer.from_file(tokenizer_file).encode(text).ids
+    assert max(sizes) < 10_000
+
+
 def test_store_returns_every_document_in_id_order(spark, store, expected):
     assert listed(read_tokens(spark, store)) == expected
     assert spark.read.parquet(f"{store}/index").count() > len(list(Path(store, "shards").iterdir())) > 1
