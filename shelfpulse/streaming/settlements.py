@@ -21,16 +21,16 @@ from shelfpulse.operators.settlements import (
     order_lines,
     release_fees,
 )
-from shelfpulse.sources.schemas import AMOUNT, INT, LONG, TEXT, TIME, columns
+from shelfpulse.sources.schemas import AMOUNT, INT, LONG, TEXT, TIME, columns, extended
+from shelfpulse.sources.stores import VersionedTable
 from shelfpulse.sources.tables import Tables
 from shelfpulse.streaming.job import StreamJob
 from shelfpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-MATCH_SCHEMA = columns(
-    operation_id=LONG, posting_id=TEXT, loaded_at=TIME, line_count=LONG, goods_cost=AMOUNT, vat_pct=INT
-)
+WAITING_SCHEMA = columns(operation_id=LONG, posting_id=TEXT, loaded_at=TIME)
+MATCH_SCHEMA = extended(WAITING_SCHEMA, line_count=LONG, goods_cost=AMOUNT, vat_pct=INT)
 LINE_SCHEMA = columns(posting_id=TEXT, loaded_at=TIME, line_count=LONG, reduced_lines=LONG, goods_cost=AMOUNT)
 CLOCK_SCHEMA = columns(operations_until=TIME, lines_until=TIME)
 FEE_SCHEMA = columns(operation_id=LONG, posting_id=TEXT, amount=AMOUNT, loaded_at=TIME, status=TEXT, released_at=TIME)
@@ -43,12 +43,25 @@ def _is_line() -> Column:
     return F.col("line_count").isNotNull()
 
 
+def _summed(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("posting_id", "loaded_at").agg(*totals(*LINE_SUMS))
+
+
+def _remember(table: VersionedTable, arrived: DataFrame, is_over: Column, batch_id: int) -> None:
+    """Add the rows that have to wait. Those whose time is over leave the files when the table is next compacted."""
+    if (batch_id + 1) % table.compact_after:
+        table.append(arrived.where(~is_over), batch_id)
+    else:
+        table.replace(table.read(before=batch_id).unionByName(arrived).where(~is_over), batch_id)
+
+
 class SettlementMatchingStream(StreamJob):
     """Deliveries with the VAT rate and cost of the order lines that arrive within ``wait`` of them.
 
     Each stream must come in ``loaded_at`` order, but one may run any distance ahead of the other. A delivery
-    stays in ``waiting``, with the lines seen so far, until the order lines have moved past its window; then
-    it is added to ``matched``, once. A line is forgotten when no waiting or future delivery can reach it.
+    waits until the order lines have moved past its window; then it is matched and added to ``matched``, once.
+    A line is forgotten when no waiting or future delivery can reach it. A batch writes only its own arrivals,
+    and matches only the deliveries that it closes, however many are waiting.
 
     Spark's own stream-stream join would pair every delivery of a posting with every line, and would withhold
     the deliveries that are still waiting when the input ends.
@@ -60,8 +73,8 @@ class SettlementMatchingStream(StreamJob):
         super().__init__(tables, output, files_per_batch)
         self.wait = wait
         self.matched = self._table("matched", MATCH_SCHEMA)
-        self.waiting = self._table("waiting", MATCH_SCHEMA)
-        self.lines = self._table("lines", LINE_SCHEMA)
+        self._waiting = self._table("waiting", WAITING_SCHEMA)
+        self._lines = self._table("lines", LINE_SCHEMA)
         self.clock = self._table("clock", CLOCK_SCHEMA)
 
     def source(self) -> DataFrame:
@@ -72,27 +85,41 @@ class SettlementMatchingStream(StreamJob):
         batch = materialize(batch)
         if batch_id > 0:
             self._warn_if_out_of_order(batch, batch_id)
-        clock, lines = self._advanced_clock(batch, batch_id), self._known_lines(batch, batch_id)
-        arrived = batch.where(is_operation(DELIVERED))
-        deliveries = self.waiting.read(before=batch_id).unionByName(arrived, allowMissingColumns=True)
-        matches = materialize(match_deliveries(deliveries, lines, self.wait))
-
-        operations_until, lines_until = (clock.select(name).scalar() for name in CLOCK_SCHEMA.names)
-        deadline = F.col("loaded_at") + F.lit(self.wait)
-        final = F.col("posting_id").isNull() | (deadline < lines_until).eqNullSafe(True)
-        expired = ((deadline < operations_until) & (deadline + F.lit(self.wait) < lines_until)).eqNullSafe(True)
+        clock = self._advanced_clock(batch, batch_id)
+        deliveries = batch.where(is_operation(DELIVERED)).select(*WAITING_SCHEMA.names)
+        lines = _summed(batch.where(_is_line()))
+        closing = self.waiting(batch_id).unionByName(deliveries).where(self._is_closed(clock))
+        their_lines = self.lines(batch_id, closing.select("posting_id")).unionByName(lines)
         run_together(
             self.tables.spark,
-            lambda: self.matched.append(matches.where(final), batch_id),
-            lambda: self.waiting.replace(matches.where(~final), batch_id),
-            lambda: self.lines.replace(lines.where(~expired), batch_id),
+            lambda: self.matched.append(match_deliveries(closing, their_lines, self.wait), batch_id),
+            lambda: _remember(self._waiting, deliveries, self._is_closed(clock), batch_id),
+            lambda: _remember(self._lines, lines, self._is_expired(clock), batch_id),
         )
         # Written last, the clock tells readers that all tables of this batch are in place.
         self.clock.replace(clock, batch_id)
 
     def result(self) -> DataFrame:
         upcoming = self.clock.latest_version() + 1
-        return self.matched.read(before=upcoming).unionByName(self.waiting.read(before=upcoming)).drop("loaded_at")
+        so_far = match_deliveries(self.waiting(upcoming), self.lines(upcoming), self.wait)
+        return self.matched.read(before=upcoming).unionByName(so_far).drop("loaded_at")
+
+    def waiting(self, before: int | None = None) -> DataFrame:
+        """The deliveries whose window is open, now or before a batch."""
+        return self._waiting.read(before).where(~self._is_closed(self.clock.read(before)))
+
+    def lines(self, before: int | None = None, postings: DataFrame | None = None) -> DataFrame:
+        """The order lines that are still remembered, of all or some ``postings``, summed per time of arrival."""
+        return _summed(self._lines.read(before, postings).where(~self._is_expired(self.clock.read(before))))
+
+    def _is_closed(self, clock: DataFrame) -> Column:
+        limit = clock.select(F.col("lines_until") - F.lit(self.wait)).scalar()
+        return F.col("posting_id").isNull() | (F.col("loaded_at") < limit).eqNullSafe(True)
+
+    def _is_expired(self, clock: DataFrame) -> Column:
+        earliest_delivery = F.least("operations_until", F.col("lines_until") - F.lit(self.wait))
+        limit = clock.dropna().select(earliest_delivery - F.lit(self.wait)).scalar()
+        return (F.col("loaded_at") < limit).eqNullSafe(True)
 
     def _warn_if_out_of_order(self, batch: DataFrame, batch_id: int) -> None:
         clock = self.clock.read(before=batch_id)
@@ -109,12 +136,6 @@ class SettlementMatchingStream(StreamJob):
         times = self.clock.read(before=batch_id).union(arrivals)
         return materialize(times.agg(*(F.max(name).alias(name) for name in CLOCK_SCHEMA.names)))
 
-    def _known_lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The remembered and the new order lines, summed per posting and time of arrival."""
-        arrived = batch.where(_is_line()).select(*LINE_SCHEMA.names)
-        lines = self.lines.read(before=batch_id).unionByName(arrived)
-        return materialize(lines.groupBy("posting_id", "loaded_at").agg(*totals(*LINE_SUMS)))
-
 
 class AcquiringReleaseStream(StreamJob):
     """One stored row per card fee, pending until a delivery of its posting has arrived, before or after it."""

@@ -160,9 +160,8 @@ def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output, caplo
 
     def stored():
         job.catch_up()
-        return [
-            sorted(row.posting_id for row in table.read().collect()) for table in (job.matched, job.waiting, job.lines)
-        ]
+        tables = job.matched.read(), job.waiting(), job.lines()
+        return [sorted(row.posting_id for row in table.collect()) for table in tables]
 
     inbox.land("settlements", operation(1, "delivered", "found", 0), operation(2, "delivered", "lost", 0))
     inbox.land("postings", order_line("found", 14))
@@ -181,6 +180,20 @@ def test_matching_waits_to_the_last_moment_and_then_forgets(inbox, output, caplo
     assert "1 rows out of order" in caplog.text
 
 
+def test_matching_writes_only_arrivals_until_it_compacts(inbox, output, monkeypatch):
+    monkeypatch.setattr("shelfpulse.streaming.job.VersionedTable", partial(VersionedTable, compact_after=3))
+    job = SettlementMatchingStream(inbox.tables("settlements", "postings"), output, files_per_batch=1)
+    for number, (posting, day) in enumerate((("first", 0), ("second", 1), ("third", 60))):
+        inbox.land("settlements", operation(number, "delivered", posting, day))
+        inbox.land("postings", order_line(posting, day))
+    result = job.catch_up()
+    assert sorted(result.collect()) == [(0, "first", 1, 10, 10), (1, "second", 1, 10, 10), (2, "third", 1, 10, 10)]
+    for table in ("waiting", "lines"):
+        for folder, posting in (("v00000001-changes", "second"), ("v00000002-whole", "third")):
+            written = inbox.spark.read.parquet(f"{output}/{table}/{folder}-*")
+            assert written.select("posting_id").collect() == [(posting,)]
+
+
 def test_running_stream_picks_up_files_as_they_land(inbox, output):
     job = LatestStockStream(inbox.tables("stock_daily"), output)
     running = job.start(every="100 milliseconds")
