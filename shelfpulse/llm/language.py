@@ -8,7 +8,8 @@ The posterior of a language is the product of three parts:
 * a prior from the other pages of the host. It is smoothed toward the domain (the host's last two labels), that toward
   the address suffix (its last), and that toward the corpus. The suffix is thus counted once, and speaks for new hosts.
 
-All counts are sums of text-only posteriors, less the page's own, so no page is evidence for itself.
+All counts are sums of text-only posteriors, less the page's own, so no page is evidence for itself. Likewise, a
+document that the model was trained on can be judged without its own n-grams, which brings wrong labels to light.
 
 A page without letters, markup or address is judged on what it does have, at worst on the corpus prior. Ties go to
 the first language in sorted order. Only trained languages are told apart; with none, the language is null. Every
@@ -53,15 +54,21 @@ _LEVELS = ("suffix", "domain", "host")
 
 @dataclass(frozen=True)
 class TextModel:
-    """``log_probs[bucket, k]`` is the log probability of an n-gram bucket in ``languages[k]``."""
+    """``counts[bucket, k]`` is how often the n-grams of a bucket occur in ``languages[k]``."""
 
     languages: tuple[str, ...]
-    log_probs: np.ndarray
+    counts: np.ndarray
+    smoothing: float
 
 
-def _buckets(text: str) -> Iterator[np.ndarray]:
+def _log_shares(counts: np.ndarray, totals: np.ndarray, smoothing: float) -> np.ndarray:
+    return np.log((1 - smoothing) * np.maximum(counts, 0) / np.maximum(totals, 1) + smoothing / _BUCKETS)
+
+
+def _buckets(text: bytes) -> Iterator[np.ndarray]:
     """The buckets of all 2-, 3- and 4-byte sequences of the lower-cased words, a bounded number at a time."""
-    words = text.lower().encode().translate(_ONLY_LETTERS).split()
+    plain = html.unescape(_OVERLONG_REFERENCE.sub(" ", text.decode(errors="replace")))
+    words = plain.lower().encode().translate(_ONLY_LETTERS).split()
     data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     for first in range(0, len(data), _CHUNK_BYTES):
         grams = letters = data[first : first + _CHUNK_BYTES + _LONGEST_GRAM - 1].astype(np.uint32)
@@ -85,7 +92,7 @@ def train_text_model(labelled: DataFrame, smoothing: float = 0.01) -> TextModel:
         for batch in by_bytes(batches, "text", 1 << 20):
             texts = defaultdict(list)
             for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                texts[language].extend(_buckets(text.decode(errors="replace")))
+                texts[language].extend(_buckets(text))
             for language, buckets in texts.items():
                 counts[language] += np.bincount(np.concatenate(buckets), minlength=_BUCKETS)
         for language, uses in counts.items():
@@ -94,26 +101,50 @@ def train_text_model(labelled: DataFrame, smoothing: float = 0.01) -> TextModel:
 
     languages = tuple(sorted(language for (language,) in found))
     totals = examples.mapInArrow(count, "cell long, uses long").groupBy("cell").sum("uses").toArrow()
-    shares = np.zeros((_BUCKETS, len(languages)))
-    shares.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    shares /= np.maximum(shares.sum(axis=0), 1)
-    return TextModel(languages, np.log((1 - smoothing) * shares + smoothing / _BUCKETS).astype(np.float32))
+    counts = np.zeros((_BUCKETS, len(languages)), np.float32)
+    counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
+    return TextModel(languages, counts, smoothing)
+
+
+class _Scorer:
+    """Scores the texts of one task."""
+
+    def __init__(self, counts: np.ndarray, smoothing: float) -> None:
+        self._counts, self._totals, self._smoothing = counts, counts.sum(axis=0, dtype=np.float64), smoothing
+        self._log_shares = _log_shares(counts, self._totals.astype(np.float32), smoothing)
+        self._own = np.zeros(_BUCKETS, np.int64)
+
+    def score(self, text: bytes, learnt_as: int | None) -> np.ndarray:
+        """The log likelihood in each language. In the one that it was ``learnt_as``, the text is first unlearnt."""
+        total, parts = np.zeros(len(self._totals)), list(_buckets(text))
+        for buckets in parts:
+            total += np.ones(len(buckets)) @ self._log_shares.take(buckets, axis=0)
+        if learnt_as is not None:
+            total[learnt_as] = self._without_itself(parts, learnt_as)
+        return (total - total.max()) / _OVERLAP
 
+    def _without_itself(self, parts: list[np.ndarray], language: int) -> float:
+        for buckets in parts:
+            np.add.at(self._own, buckets, 1)
+        others = (self._counts[buckets, language] - self._own.take(buckets) for buckets in parts)
+        rest = self._totals[language] - sum(map(len, parts))
+        likelihood = sum(_log_shares(counts, rest, self._smoothing).sum() for counts in others)
+        for buckets in parts:
+            self._own[buckets] = 0
+        return likelihood
 
-def _with_likelihoods(parts: DataFrame, model: TextModel) -> DataFrame:
-    """Replace ``text`` by its log ``likelihoods``, the greatest of which is 0."""
-    shared = parts.sparkSession.sparkContext.broadcast(model.log_probs)
 
-    def score(text: bytes) -> np.ndarray:
-        total = np.zeros(shared.value.shape[1])
-        for buckets in _buckets(html.unescape(_OVERLONG_REFERENCE.sub(" ", text.decode(errors="replace")))):
-            total += np.ones(len(buckets)) @ shared.value.take(buckets, axis=0)
-        return (total - total.max()) / _OVERLAP
+def _with_likelihoods(parts: DataFrame, model: TextModel) -> DataFrame:
+    """Replace ``text`` and ``label`` by the text's log ``likelihoods``, the greatest of which is 0."""
+    shared = parts.sparkSession.sparkContext.broadcast((model.counts, model.smoothing))
+    numbers = {language: number for number, language in enumerate(model.languages)}
 
     def score_texts(batches: Batches) -> Batches:
+        scorer = _Scorer(*shared.value)
         for batch in by_bytes(batches, "text", 4 << 20):
-            likelihoods = pa.array(map(score, batch["text"].to_pylist()), pa.list_(pa.float64()))
-            yield batch.drop_columns("text").append_column("likelihoods", likelihoods)
+            scores = map(scorer.score, batch["text"].to_pylist(), map(numbers.get, batch["label"].to_pylist()))
+            likelihoods = pa.array(scores, pa.list_(pa.float64()))
+            yield batch.drop_columns(["text", "label"]).append_column("likelihoods", likelihoods)
 
     parts = parts.withColumn("text", utf8_of())
     return parts.mapInArrow(score_texts, "id long, host string, declared string, likelihoods array<double>")
@@ -160,10 +191,10 @@ def _declaration_likelihoods(counts: np.ndarray, prior_pages: float) -> Column:
 
 
 def _fuse(rows: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
-    """The verdict on ``rows`` of an id, a host, a declared language and a text."""
+    """The verdict on ``rows`` of an id, a host, a declared language, a text, and the label it was learnt with."""
     if prior_pages <= 0:
         raise ValueError("prior_pages must be above 0")
-    parts = rows.toDF("id", "host", "declared", "text")
+    parts = rows.toDF("id", "host", "declared", "text", "label")
     parts = parts.withColumns({"id": F.col("id").cast("long"), "host": F.nullif(F.col("host"), F.lit(""))})
     given = F.col("id").alias(rows.columns[0]), "host", "declared"
     if not model.languages:
@@ -201,9 +232,17 @@ def identify_languages(pages: DataFrame, model: TextModel, prior_pages: float =
     worth of weight each level of the hierarchy gives to the level above.
     """
     host = F.regexp_replace(host_of(), r"(?s)^.*@|\.?(:\d*+)?\z", "")
-    return _fuse(pages.select("page_id", host, declared_language(), visible_text()), model, prior_pages)
+    parts = pages.select("page_id", host, declared_language(), visible_text(), F.lit(None).cast("string"))
+    return _fuse(parts, model, prior_pages)
 
 
-def identify_document_languages(docs: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES) -> DataFrame:
-    """The same by ``doc_id`` for plain documents. They declare nothing, and their ``source`` stands for the host."""
-    return _fuse(docs.select("doc_id", text_of("source"), F.lit(None).cast("string"), "text"), model, prior_pages)
+def identify_document_languages(
+    docs: DataFrame, model: TextModel, prior_pages: float = PRIOR_PAGES, trained_on: bool = False
+) -> DataFrame:
+    """The same by ``doc_id`` for plain documents. They declare nothing, and their ``source`` stands for the host.
+
+    If ``model`` was ``trained_on`` these very rows, each is judged as if it alone had been held out.
+    """
+    nothing = F.lit(None).cast("string")
+    label = F.col("lang").cast("string") if trained_on else nothing
+    return _fuse(docs.select("doc_id", text_of("source"), nothing, "text", label), model, prior_pages)

@@ -130,11 +130,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document and of each page, with a text model trained on the labelled documents."""
+    """The language of each document and of each page, by a text model of all the other labelled documents."""
     docs = read_table(spark, data_dir, "documents")
     model = train_text_model(docs)
     pages = identify_languages(read_table(spark, data_dir, "pages"), model)
-    both = identify_document_languages(docs, model).unionByName(pages, allowMissingColumns=True)
+    both = identify_document_languages(docs, model, trained_on=True).unionByName(pages, allowMissingColumns=True)
     return both.select("doc_id", *pages.columns)
 
 

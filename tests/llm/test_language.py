@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.language import identify_document_languages, identify_languages, train_text_model
-from shelfpulse.llm.queries import read_table
-from tests.llm.support import ODD_TEXTS, pages, prose
+from shelfpulse.llm.queries import corpus_languages, read_table
+from tests.llm.support import ODD_TEXTS, pages, prose, with_clashes
 from tests.support import frame
 
 # Made-up languages, each with its own syllables.
@@ -74,6 +74,26 @@ def test_accuracy_on_held_out_documents(spark, sample_dir):
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_a_training_document_is_judged_as_by_a_model_that_never_saw_it(spark):
+    rows = [(n, None, language, prose(n, 30, SYLLABLES[language])) for n, language in enumerate(SYLLABLES)]
+    rows += [(10, None, label, text) for text in ODD_TEXTS for label in ("fr", None)]
+    # The last label is wrong on purpose.
+    rows.append((20, None, "de", "zyzzyva &amp; quizz thing"))
+    docs = with_clashes(frame(spark, "doc_id long, source string, lang string, text string", rows))
+    everything, wrong = train_text_model(docs), docs.where("doc_id = 20")
+    assert identify_document_languages(wrong, everything).first().language == "de"
+
+    unlearnt = identify_document_languages(wrong, everything, trained_on=True).first()
+    unseen = identify_document_languages(wrong, train_text_model(docs.where("doc_id != 20"))).first()
+    assert (unlearnt.language, unlearnt.confidence) == ("en", pytest.approx(unseen.confidence, rel=1e-5))
+    assert identify_document_languages(docs, everything, trained_on=True).where("confidence > 0").count() == len(rows)
+
+
+def test_report_agrees_with_labels_that_it_held_out(spark, sample_dir):
+    found = corpus_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
+    assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
+
+
 def test_empty_tables(spark, model):
     untrained = train_text_model(frame(spark, "lang string, text string", []))
     assert identify_languages(pages(spark, [(1, None, page("en"))]), untrained).first().language is None
