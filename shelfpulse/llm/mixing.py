@@ -7,7 +7,8 @@ the words taken less the target, and Newton's method finds them. See Hainmueller
 Effects" (2012). A source that must grow does so most through its long documents, and likewise one that must shrink.
 
 Each Newton step is one aggregation over the counts of documents per source and size. Sources stay in tables
-throughout, so there may be any number of them, and one may hold most of the corpus.
+throughout, so there may be any number of them, and one may hold most of the corpus. The outcome is one row per
+source, from which every document can work out its own copies, so the mix is made without shuffling any text.
 
 A size is the number of words; a null text has none. Such documents add nothing to a target and are kept once.
 Null is a source like any other. A source without a positive weight gets no words. Repeated rows and null ids are
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.rows import WORD, keyed, text_of
-from shelfpulse.operators.joins import is_small, lookup
+from shelfpulse.operators.joins import broadcast_if_small, is_small, lookup
 from shelfpulse.operators.ordering import number_rows, running_sums
 from shelfpulse.workspace import Scratch
 
@@ -110,42 +111,63 @@ def _balanced_sources(
         tilts = scratch.store(step, replacing=tilts)
         if tilts.where("NOT solved").isEmpty():
             scratch.discard(cells)
-            return as_join_side(tilts.select("source", "source_size", "target", "tilt", "whole_words"))
+            return tilts.select("source", "source_size", "target", "tilt", "whole_words")
     raise RuntimeError(f"entropy balancing did not converge in {MAX_NEWTON_STEPS} steps")
 
 
-def _rounded(rated: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Round rates up in a random order that favours large fractions, as long as the source's target allows.
+def _rated(sized: DataFrame, sources: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """Add each document's ``rate`` and, unless that is whole, a random ``turn`` that favours large fractions."""
+    fraction = F.col("rate") - F.floor("rate")
+    draw = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
+    rated = lookup(sized, broadcast_if_small(sources), "source", match_nulls=True).withColumn("rate", _rate(max_copies))
+    return rated.withColumn("turn", F.try_divide(draw * (1 - fraction), (1 - draw) * fraction))
+
+
+def _with_cutoffs(sources: DataFrame, rated: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rates are rounded up in turn while the source's target allows: as far as ``last_up``, and for ``closing_key``.
 
     This is Rosén's Pareto sampling (1997) with a budget of words, so a document is rounded up about as often as its
     fraction says. Of those left, the one that best fills the gap is added. A source thus misses its target by at
     most half of one document, and mostly by a few words.
     """
-    fraction, size, room = F.col("rate") - F.floor("rate"), F.col("size"), F.col("room")
-    draw = (F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 12) + 0.5) / 2.0**52
-    turn = F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
-    queued = rated.withColumns({"turn": turn, "added": F.when(fraction > 0, size)})
+    size, room = F.col("size"), F.col("room")
+    queued = rated.where("turn IS NOT NULL").withColumn("added", size)
     queued = running_sums(queued, ["source"], ["turn", "row_key"], ["added"])
-    queued = scratch.store(queued.withColumn("room", F.when(fraction > 0, F.expr("target - whole_words - added"))))
+    queued = queued.selectExpr("source", "row_key", "size", "turn", "target - whole_words - added AS room")
+    queued = scratch.store(queued)
+    last = queued.where(room >= 0).groupBy("source").agg(F.max(F.struct("turn", "row_key")).alias("last_up"))
 
     left = queued.where(room < 0)
     gaps = left.where(room + size >= 0).select("source", (room + size).alias("gap"))
     helpful = lookup(left, gaps, "source", "inner", match_nulls=True, where=size < 2 * F.col("gap"))
-    closing = helpful.groupBy("source").agg(F.expr("min_by(row_key, (abs(size - gap), turn, row_key)) AS row_key"))
-    closed = queued.join(closing.select("row_key", F.lit(True).alias("closes")), "row_key", "left")
-    return closed.withColumn("copies", F.expr("int(floor(rate) + if(room >= 0 OR closes, 1, 0))"))
+    best_fit = F.expr("min_by(row_key, (abs(size - gap), turn, row_key)) AS closing_key")
+    for cutoffs in (last, helpful.groupBy("source").agg(best_fit)):
+        sources = lookup(sources, cutoffs, "source", match_nulls=True)
+    return scratch.store(sources, replacing=queued)
+
+
+def _copies() -> Column:
+    rounded_up = "turn IS NOT NULL AND (turn, row_key) <= last_up OR row_key = closing_key"
+    return F.expr(f"int(floor(rate) + if({rounded_up}, 1, 0))")
 
 
-def _plan(rows: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int) -> DataFrame:
+def _sized(docs: DataFrame) -> DataFrame:
+    size = F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")
+    rows = keyed(docs, "doc_id", "text", "source")
+    return rows.select("row_key", "doc_id", F.col("source").cast("string").alias("source"), size, "row")
+
+
+def _solve(
+    sized: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored sizes of the documents, and for each source all that decides their copies."""
     if budget_share < 0 or max_copies < 1:
         raise ValueError("budget_share must not be negative, and max_copies must be at least 1")
-    scratch = Scratch(rows.sparkSession, "mixing")
-    size = F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size")
-    sizes = scratch.store(rows.select("row_key", "doc_id", F.col("source").cast("string").alias("source"), size))
+    scratch = Scratch(sized.sparkSession, "mixing")
+    sizes = scratch.store(sized.drop("row"))
     weights = weights.select(F.col("source").cast("string").alias("source"), "weight")
     sources = _balanced_sources(sizes, weights, budget_share, max_copies, scratch)
-    rated = lookup(sizes, sources, "source", match_nulls=True).withColumn("rate", _rate(max_copies))
-    return _rounded(rated, seed, scratch)
+    return sizes, _with_cutoffs(sources, _rated(sizes, sources, max_copies, seed), scratch)
 
 
 def plan_mix(
@@ -156,15 +178,16 @@ def plan_mix(
     ``weights`` has ``source`` and ``weight``; of several weights for one source, the greatest counts. The sources
     share ``budget_share`` times the corpus's words, each up to ``max_copies`` times its own.
     """
-    plan = _plan(keyed(docs, "doc_id", "text", "source"), weights, budget_share, max_copies, seed)
-    return plan.select("doc_id", "source", "size", "source_size", "target", "rate", "copies")
+    sizes, sources = _solve(_sized(docs), weights, budget_share, max_copies, seed)
+    rated = _rated(sizes, sources, max_copies, seed)
+    return rated.select("doc_id", "source", "size", "source_size", "target", "rate", _copies().alias("copies"))
 
 
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = MAX_COPIES, seed: int = 0
 ) -> DataFrame:
     """Each row as often as :func:`plan_mix` says. Copies keep their ``doc_id``."""
-    rows = keyed(docs, "doc_id", "text", "source")
-    copies = _plan(rows, weights, budget_share, max_copies, seed).select("row_key", "copies")
-    each_copy = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-    return rows.join(copies, "row_key").select("row", each_copy).select("row.*")
+    sized = _sized(docs)
+    _, sources = _solve(sized, weights, budget_share, max_copies, seed)
+    each_copy = F.explode(F.array_repeat(F.lit(True), _copies()))
+    return _rated(sized, sources, max_copies, seed).select("row", each_copy).select("row.*")

@@ -10,7 +10,7 @@ import pytest
 
 from shelfpulse.llm.mixing import cycling_weights, mix_sources, plan_mix
 from tests.llm.support import with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 CHANCE = random.Random(1)
 SIZES = {
@@ -88,3 +88,12 @@ def test_repeated_rows_and_null_ids_are_documents_of_their_own(spark):
     docs = corpus(spark, [(1, "a", "x y")] * 4 + [(None, "b", "x y"), (None, "b", "z z")])
     planned = plan_mix(docs, cycling_weights(docs)).select("doc_id", "copies").collect()
     assert_same_rows(planned, [(1, 0), (1, 0), (1, 1), (1, 1), (None, 2), (None, 2)])
+
+
+def test_the_mix_follows_the_plan_without_shuffling_text(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    weights = cycling_weights(docs)
+    planned = [row.doc_id for row in plan_mix(docs, weights).collect() for _ in range(row.copies)]
+    mixed = mix_sources(docs, weights)
+    assert sorted(row.doc_id for row in mixed.collect()) == sorted(planned)
+    assert "ShuffleQueryStage" not in final_plan(mixed)
