@@ -16,12 +16,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.batches import Batches, by_bytes, merge_spans, span_lists
-from shelfpulse.llm.rows import keyed, utf8_of, without
+from shelfpulse.llm.batches import Batches, by_bytes, merge_spans, span_lists, weighed_slices
+from shelfpulse.llm.rows import keyed, utf8_of
 from shelfpulse.llm.wu_manber import Table, Words, build_tables, search, split_words
 from shelfpulse.operators.ordering import running_sums
 from shelfpulse.workspace import Scratch, materialize
@@ -31,6 +32,7 @@ SHARD_BYTES = 8 << 20
 
 _HITS = "row_key long, doc_id long, n_words long, spans array<struct<start: long, stop: long>>, item_ids array<string>"
 _BYTES_PER_ITEM = 64
+_BATCH_BYTES = 4 << 20
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
@@ -46,6 +48,8 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
 
 
 def _broadcast_tables(shard: DataFrame, window_words: int) -> Broadcast:
+    if window_words < 1:
+        raise ValueError("window_words must be at least 1")
     rows = shard.toArrow()
     items = split_words(rows["text"].to_pylist())
     tables = [tuple(table) for table in build_tables(items, window_words)]
@@ -55,7 +59,7 @@ def _broadcast_tables(shard: DataFrame, window_words: int) -> Broadcast:
 def _searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
     def search_texts(batches: Batches) -> Batches:
         item_ids, items, tables = shard.value
-        for batch in by_bytes(batches, "text", 4 << 20):
+        for batch in by_bytes(batches, "text", _BATCH_BYTES):
             words = split_words(batch["text"].to_pylist())
             spans, found = [[] for _ in range(len(batch))], [set() for _ in range(len(batch))]
             for table in map(Table._make, tables):
@@ -74,6 +78,20 @@ def _searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
     return rows.select("row_key", "doc_id", utf8_of().alias("text")).mapInArrow(search_texts, _HITS)
 
 
+def _clean_rows(docs: DataFrame, shard: Broadcast) -> DataFrame:
+    def keep_clean(batches: Batches) -> Batches:
+        _, items, tables = shard.value
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
+            for rows in weighed_slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
+                words, clean = split_words(texts[rows].to_pylist()), np.ones(rows.stop - rows.start, bool)
+                for table in map(Table._make, tables):
+                    clean[[text for text, _, _ in search(words, Words(*items), table)]] = False
+                yield batch[rows].filter(clean)
+
+    return docs.mapInArrow(keep_clean, docs.schema)
+
+
 def _combined(passes: list[DataFrame]) -> DataFrame:
     def merge(batches: Batches) -> Batches:
         for batch in batches:
@@ -88,8 +106,6 @@ def _combined(passes: list[DataFrame]) -> DataFrame:
 
 
 def _hits(rows: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
-    if window_words < 1:
-        raise ValueError("window_words must be at least 1")
     scratch = Scratch(rows.sparkSession, "decontamination")
     passes = []
     for shard in _shards(benchmark, shard_bytes):
@@ -114,6 +130,14 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """The rows in which no window of the benchmark occurs."""
-    rows = keyed(docs, "doc_id", "text")
-    return without(rows, _hits(rows, benchmark, window_words, shard_bytes).where(F.size("spans") > 0))
+    """The rows in which no window of the benchmark occurs.
+
+    Rows are filtered where they are read, without a shuffle. Each further shard sees only what the last has left.
+    """
+    scratch, written = Scratch(docs.sparkSession, "decontamination"), None
+    *earlier, last = _shards(benchmark, shard_bytes)
+    for shard in earlier:
+        tables = _broadcast_tables(shard, window_words)
+        docs = written = scratch.store(_clean_rows(docs, tables), replacing=written)
+        tables.destroy()
+    return _clean_rows(docs, _broadcast_tables(last, window_words))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from shelfpulse.llm.decontamination import SHARD_BYTES, drop_contaminated, find_contamination
 from shelfpulse.llm.wu_manber import build_tables, search, split_words
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 LONG, OTHER = prose(1, 40), prose(2, 10)
 ITEMS = [(9, LONG), (10, LONG), (10, LONG), (2, OTHER), (3, "Two, words!"), (None, "naïve"), (4, None), (5, "?!")]
@@ -73,14 +73,24 @@ def test_hits_equal_plain_search(spark, shard_bytes):
     assert_same_rows(actual, [(doc_id, *plain_hits(text)) for doc_id, text in rows])
 
 
-def test_only_contaminated_rows_go(spark):
+@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 500])
+def test_only_contaminated_rows_go(spark, shard_bytes):
     docs = documents(spark, [(1, LONG), (1, "shares only an id"), (2, None), (None, OTHER), (None, "clean")])
-    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS))
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS), shard_bytes=shard_bytes)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, "shares only an id"), (2, None), (None, "clean")])
 
 
+def test_very_long_texts_are_filtered_whole_and_without_a_shuffle(spark):
+    filler = "filler " * 700_000
+    docs = documents(spark, enumerate([filler, LONG, filler + OTHER, "clean"])).coalesce(1)
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS)).select("doc_id")
+    assert kept.collect() == [(0,), (3,)]
+    assert "Exchange" not in final_plan(kept)
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, "item_id long, text string", [])
     assert_same_rows(find_contamination(documents(spark, [(1, LONG)]), no_items).collect(), [(1, 40, [], [])])
     assert find_contamination(documents(spark, []), no_items).count() == 0
+    assert [drop_contaminated(documents(spark, rows), no_items).count() for rows in ([], [(1, LONG)])] == [0, 1]
