@@ -67,9 +67,11 @@ def _tokenized(texts: DataFrame, definition: str, end_id: int, typecode: str) ->
         kept, end = shared.value, np.array([end_id], typecode).tobytes()
         if "encoder" not in kept:
             kept["encoder"] = TextEncoder(kept["definition"], np.dtype(typecode))
-        for batch in by_bytes(batches, "text", 8 << 20):
+        for batch in by_bytes(batches, "text", 4 << 20):
             ids = [own + end for own in kept["encoder"].encode(batch["text"].to_pylist())]
             yield batch.drop_columns("text").append_column("ids", pa.array(ids, pa.binary()))
+            # Arrow would hold on to the freed hash tables, which are most of this worker's memory.
+            pa.default_memory_pool().release_unused()
 
     return texts.mapInArrow(tokenize, "position long, doc_id long, ids binary")
 

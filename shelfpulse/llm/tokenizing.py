@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfpulse.llm.batches import run_starts
 
-REMEMBERED_BYTES = 12 << 20
+REMEMBERED_BYTES = 6 << 20
 
 # The tokenizer needs many times the memory of its input, so a call gets this much and at most one word more.
 _BYTES_AT_ONCE = 2048
