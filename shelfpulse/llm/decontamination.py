@@ -1,7 +1,7 @@
 """Finding the passages of a corpus that repeat benchmark items.
 
 The benchmark's windows become Wu-Manber tables, which are broadcast, and each task searches its own documents,
-so no text is shuffled. The tables take up to about eight times the bytes of the items. A benchmark of more than
+so no text is shuffled. The tables take up to about nine times the bytes of the items. A benchmark of more than
 ``shard_bytes`` is cut into shards of that size, give or take one item, and the corpus is searched once for each.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A null text has none, and neither
@@ -33,6 +33,8 @@ SHARD_BYTES = 8 << 20
 _HITS = "row_key long, doc_id long, n_words long, spans array<struct<start: long, stop: long>>, item_ids array<string>"
 _BYTES_PER_ITEM = 64
 _BATCH_BYTES = 4 << 20
+_BATCH_IDS = 1 << 18
+_NO_ID = -1
 
 
 def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
@@ -53,7 +55,17 @@ def _broadcast_tables(shard: DataFrame, window_words: int) -> Broadcast:
     rows = shard.toArrow()
     items = split_words(rows["text"].to_pylist())
     tables = [tuple(table) for table in build_tables(items, window_words)]
-    return shard.sparkSession.sparkContext.broadcast((rows["item_id"].to_pylist(), tuple(items), tables))
+    ids = rows["item_id"].cast(pa.string()).combine_chunks()
+    sorted_ids = ids.unique().drop_null().sort()
+    ranks = pc.index_in(ids, sorted_ids).fill_null(_NO_ID).to_numpy()
+    return shard.sparkSession.sparkContext.broadcast(((sorted_ids, ranks), tuple(items), tables))
+
+
+def _id_lists(holders: list[list[np.ndarray]], sorted_ids: pa.Array, ranks: np.ndarray) -> pa.Array:
+    """For each text, the distinct ids of the items in its lists. ``ranks`` places each item in ``sorted_ids``."""
+    found = [np.setdiff1d(ranks[np.concatenate(lists)], _NO_ID) if lists else ranks[:0] for lists in holders]
+    edges = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(edges, sorted_ids.take(np.concatenate(found)))
 
 
 def _searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
@@ -61,19 +73,20 @@ def _searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
         item_ids, items, tables = shard.value
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
             words = split_words(batch["text"].to_pylist())
-            spans, found = [[] for _ in range(len(batch))], [set() for _ in range(len(batch))]
+            spans, holders = [[] for _ in range(len(batch))], [[] for _ in range(len(batch))]
             for table in map(Table._make, tables):
-                for text, first, holders in search(words, Words(*items), table):
-                    spans[text].append((first, first + table.width))
-                    found[text].update(holders)
-            names = [sorted({item_ids[item] for item in numbers} - {None}) for numbers in found]
-            yield pa.record_batch({
-                "row_key": batch["row_key"],
-                "doc_id": batch["doc_id"],
-                "n_words": np.diff(words.text_starts),
-                "spans": span_lists(map(merge_spans, spans)),
-                "item_ids": pa.array(names, pa.list_(pa.string())),
-            })
+                for text, starts, held_by in search(words, Words(*items), table):
+                    spans[text] += merge_spans((start, start + table.width) for start in starts)
+                    holders[text].append(held_by)
+            # A preamble that many items share makes the lists of ids far larger than the texts.
+            for part in weighed_slices(np.array([sum(map(len, lists)) for lists in holders]), _BATCH_IDS):
+                yield pa.record_batch({
+                    "row_key": batch["row_key"][part],
+                    "doc_id": batch["doc_id"][part],
+                    "n_words": np.diff(words.text_starts)[part],
+                    "spans": span_lists(map(merge_spans, spans[part])),
+                    "item_ids": _id_lists(holders[part], *item_ids),
+                })
 
     return rows.select("row_key", "doc_id", utf8_of().alias("text")).mapInArrow(search_texts, _HITS)
 

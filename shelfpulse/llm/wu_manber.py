@@ -8,12 +8,15 @@ own stretch of text, advance together as arrays.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from shelfpulse.llm.batches import eight_bytes_at, ranges, scramble
+from shelfpulse.llm.batches import eight_bytes_at, ranges, run_starts, scramble
 
 BLOCK_WORDS = 3
 
@@ -32,12 +35,18 @@ class Words(NamedTuple):
 
 
 class Table(NamedTuple):
-    """The search tables for all patterns of one width, so that a few short patterns do not shorten every shift."""
+    """The search tables for all patterns of one width, so that a few short patterns do not shorten every shift.
+
+    A pattern is listed once, however many items hold it. Those of pattern ``i`` are the ``holders`` between
+    ``holder_edges[i]`` and ``holder_edges[i + 1]``.
+    """
 
     width: int
     shifts: np.ndarray
     bucket_keys: np.ndarray
     pattern_ends: np.ndarray
+    holder_edges: np.ndarray
+    holders: np.ndarray
 
 
 def split_words(texts: Sequence[bytes]) -> Words:
@@ -72,6 +81,27 @@ def _bucket_keys(words: Words, ends: np.ndarray, width: int) -> np.ndarray:
     return (_hashes(words, ends, block) >> 32 << 32) | (_hashes(words, ends - block, width - block) >> 32)
 
 
+def _window(words: Words, end: int, width: int) -> bytes:
+    return words.data[words.spaces[end + 1 - width] : words.spaces[end + 1]]
+
+
+def _buckets(items: Words, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The last four fields of a :class:`Table`, for the windows that end at ``ends``."""
+    keys = _bucket_keys(items, ends, width)
+    order = np.argsort(keys)
+    keys, ends, first_equal = keys[order], ends[order], np.arange(len(ends))
+    runs = np.append(run_starts(keys), len(keys))
+    for run in np.flatnonzero(np.diff(runs) > 1):
+        seen: dict[bytes, int] = {}
+        for at in range(runs[run], runs[run + 1]):
+            first_equal[at] = seen.setdefault(_window(items, ends[at], width), at)
+    n_items = len(items.text_starts) - 1
+    patterns, holders = np.divmod(np.unique(first_equal * n_items + _text_at(items, ends)), n_items)
+    edges = run_starts(patterns)
+    places = ends[patterns[edges]], np.append(edges, len(holders)), holders
+    return keys[patterns[edges]], *(numbers.astype(np.int32) for numbers in places)
+
+
 def build_tables(items: Words, window_words: int) -> list[Table]:
     """Tables for every window of the items. An item with fewer words, but not none, is one window."""
     counts = np.diff(items.text_starts)
@@ -84,9 +114,7 @@ def build_tables(items: Words, window_words: int) -> list[Table]:
         shifts = np.full(max(8 << int(counts[chosen].sum()).bit_length(), 1 << 16), longest, np.uint8)
         for shift in reversed(range(longest)):
             shifts[_slots(items, ends - shift, width, len(shifts))] = shift
-        keys = _bucket_keys(items, ends, width)
-        order = np.argsort(keys)
-        tables.append(Table(width, shifts, keys[order], ends[order]))
+        tables.append(Table(width, shifts, *_buckets(items, ends, width)))
     return tables
 
 
@@ -105,23 +133,19 @@ def _stops(words: Words, table: Table) -> np.ndarray:
     return np.concatenate(stops)
 
 
-def _window(words: Words, end: int, width: int) -> bytes:
-    return words.data[words.spaces[end + 1 - width] : words.spaces[end + 1]]
-
-
-def search(words: Words, items: Words, table: Table) -> Iterator[tuple[int, int, list[int]]]:
-    """Each occurrence of a pattern: the text, its first word there, and the items that hold the pattern."""
-    ends = _stops(words, table)
+def search(words: Words, items: Words, table: Table) -> Iterator[tuple[int, list[int], np.ndarray]]:
+    """For each text and each pattern in it: the text, the words at which it starts, and the items that hold it."""
+    ends = np.sort(_stops(words, table))
     texts = _text_at(words, ends)
     firsts = ends + 1 - table.width - words.text_starts[texts]
     keys = _bucket_keys(words, ends, table.width)
     lows, highs = (np.searchsorted(table.bucket_keys, keys, side) for side in ("left", "right"))
-    candidates = np.column_stack([ends, texts, firsts, lows, highs])[(firsts >= 0) & (lows < highs)]
-    holders: dict[bytes, list[int]] = {}
-    for end, text, first, low, high in map(np.ndarray.tolist, candidates):
-        window = _window(words, end, table.width)
-        if window not in holders:
-            equal = [at for at in table.pattern_ends[low:high] if _window(items, at, table.width) == window]
-            holders[window] = np.unique(_text_at(items, equal)).tolist()
-        if holders[window]:
-            yield text, first, holders[window]
+    candidates = np.column_stack([texts, ends, firsts, lows, highs])[(firsts >= 0) & (lows < highs)]
+    for text, places in groupby(map(np.ndarray.tolist, candidates), itemgetter(0)):
+        starts = defaultdict(list)
+        for _, end, first, low, high in places:
+            for pattern in range(low, high):
+                if _window(words, end, table.width) == _window(items, table.pattern_ends[pattern], table.width):
+                    starts[pattern].append(first)
+        for pattern, found in starts.items():
+            yield text, found, table.holders[table.holder_edges[pattern] : table.holder_edges[pattern + 1]]

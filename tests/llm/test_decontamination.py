@@ -47,7 +47,7 @@ def test_search_finds_exactly_the_occurrences(texts, items, window):
             expected |= {(text, at, number) for at in range(len(words)) if words[at : at + width] in patterns}
     words, patterns = split_words(texts), split_words(items)
     found = [hit for table in build_tables(patterns, window) for hit in search(words, patterns, table)]
-    assert {(text, at, number) for text, at, numbers in found for number in numbers} == expected
+    assert {(text, at, number) for text, starts, numbers in found for at in starts for number in numbers} == expected
 
 
 def test_most_blocks_allow_the_longest_shift():
@@ -94,3 +94,19 @@ def test_empty_tables(spark):
     assert_same_rows(find_contamination(documents(spark, [(1, LONG)]), no_items).collect(), [(1, 40, [], [])])
     assert find_contamination(documents(spark, []), no_items).count() == 0
     assert [drop_contaminated(documents(spark, rows), no_items).count() for rows in ([], [(1, LONG)])] == [0, 1]
+
+
+def test_a_window_that_many_items_share_is_compared_and_reported_once():
+    items = split_words([f"{OTHER} question{n}".encode() for n in range(5000)])
+    [table] = build_tables(items, 10)
+    [(text, starts, holders)] = search(split_words([b"clean", f"{OTHER} ".encode() * 300]), items, table)
+    assert len(table.pattern_ends) == 5001
+    assert (text, starts, holders.tolist()) == (1, list(range(0, 3000, 10)), list(range(5000)))
+
+
+def test_a_shared_preamble_lists_all_its_items_for_every_document(spark):
+    benchmark = frame(spark, "item_id long, text string", [(n, f"{OTHER} question{n}") for n in range(3000)])
+    docs = documents(spark, [(n, f"{OTHER} more" if n % 2 else "clean") for n in range(400)]).coalesce(1)
+    hits = find_contamination(docs, benchmark).selectExpr("doc_id % 2 AS odd", "n_words", "item_ids")
+    counted = sorted(map(tuple, hits.groupBy(*hits.columns).count().collect()))
+    assert counted == [(0, 1, [], 200), (1, 11, sorted(map(str, range(3000))), 200)]
