@@ -10,6 +10,33 @@ class Template(NamedTuple):
     text: str
 
 
+# The name and version of each GNU license, which is granted for that version only or for later ones too.
+_GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+# The terms of the Creative Commons licenses, short and spelled out, and the versions in which all of them exist.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_CC_VERSIONS = ("2.0", "3.0", "4.0")
+
+
+def _cc_names(code: str, version: str) -> list[str]:
+    """Before version 4.0, "NoDerivatives" was written "NoDerivs"."""
+    terms = _CC_TERMS[code] if version == "4.0" else _CC_TERMS[code].replace("NoDerivatives", "NoDerivs")
+    return [f"CC {code} {version}", *(f"{article} Creative Commons {terms} {version}" for article in ("a", "the"))]
+
+
 # What the licenses are called in one-line notices.
 _NAMES = {
     "MIT": ["the MIT License"],
@@ -18,20 +45,13 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0-only": ["the GNU General Public License, version 2"],
-    "GPL-2.0-or-later": ["the GNU General Public License, version 2 or later"],
-    "GPL-3.0-only": ["the GNU General Public License, version 3"],
-    "GPL-3.0-or-later": ["the GNU General Public License, version 3 or later"],
-    "LGPL-2.1-only": ["the GNU Lesser General Public License, version 2.1"],
-    "LGPL-3.0-only": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0-only": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    **{
+        f"{spdx}-{scope}": [f"the {name}, version {version}{clause}"]
+        for spdx, (name, version) in _GNU_LICENSES.items()
+        for scope, clause in (("only", ""), ("or-later", " or later"))
+    },
+    **{f"CC-{code}-{version}": _cc_names(code, version) for code in _CC_TERMS for version in _CC_VERSIONS},
 }
 
 # The full texts of short licenses, and the file headers that long ones prescribe.
@@ -97,10 +117,10 @@ TEMPLATES = (
     Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
     Template("Apache-2.0", _APACHE_HEADER),
     Template("MPL-2.0", _MPL_HEADER),
-    Template("GPL-2.0-or-later", _GNU_HEADER.format(name="GNU General Public License", version=2)),
-    Template("GPL-3.0-or-later", _GNU_HEADER.format(name="GNU General Public License", version=3)),
-    Template("LGPL-3.0-or-later", _GNU_HEADER.format(name="GNU Lesser General Public License", version=3)),
-    Template("AGPL-3.0-or-later", _GNU_HEADER.format(name="GNU Affero General Public License", version=3)),
+    *(
+        Template(f"{spdx}-or-later", _GNU_HEADER.format(name=name, version=version))
+        for spdx, (name, version) in _GNU_LICENSES.items()
+    ),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

@@ -4,7 +4,8 @@ Documents with legal cue words are picked out by a built-in expression, and only
 around each cue form a block. The block is compressed once alone and once with each template as a Zstandard raw
 dictionary. Templates are ranked by the bytes they save, as a share of what they save on their own text. The winners
 are then compared with the block word by word. One is confirmed if few words differ and none of those tells licenses
-apart, as a version or "NC" does. The rest of the block is searched again, so several licenses can be found in it.
+apart, as a version or "NC" does. If no winner is confirmed, the next in rank take their turn, since sibling licenses
+compress almost alike. The rest of the block is searched again, so several licenses can be found in it.
 
 Case, punctuation and line breaks are ignored. Wording is all that is judged: a text that only talks about being
 "under the MIT License" is reported too. A null or empty text has no findings. Every row gets a result row, whatever
@@ -17,7 +18,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -74,6 +75,10 @@ def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
+def _similarity(wording: Sequence[str], missing: Sequence[str], added: Sequence[str]) -> float:
+    return (len(wording) - len(missing)) / (len(wording) + len(added))
+
+
 def _best_stretch(matches: list) -> list:
     """The run of matching blocks that gains the most words, less those that stand between them in the text."""
     best, best_gain, run, gain = [], 0.0, [], 0.0
@@ -115,6 +120,18 @@ class _Scanner:
         alone = len(self._plain.compress(block))
         return [alone - len(compressor.compress(block)) for compressor in self._primed]
 
+    def _tolerates(self, wording: list[str], missing: list[str], added: list[str]) -> bool:
+        """In a notice, every word names the license. In a full text, small numbers only label the clauses."""
+        if len(wording) <= _NOTICE_WORDS and missing or _similarity(wording, missing, added) < self._min_similarity:
+            return False
+        has_version = "version" in wording or "v" in wording
+        return not any(_DECISIVE.fullmatch(word) for word in missing + added if has_version or not word.isdigit())
+
+    def _may_fit(self, number: int, vocabulary: set[str]) -> bool:
+        """Words that the block lacks altogether are missing in any alignment, which then need not be computed."""
+        wording = self._wordings[number]
+        return self._tolerates(wording, [word for word in wording if word not in vocabulary], [])
+
     def _confirm(self, number: int, block: Sequence[str], saving: float) -> _Finding | None:
         wording = self._wordings[number]
         matches = _best_stretch(SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()[:-1])
@@ -125,20 +142,20 @@ class _Scanner:
             missing += wording[before.a + before.size : after.a]
             added += block[before.b + before.size : after.b]
         missing += wording[matches[-1].a + matches[-1].size :]
-        similarity = (len(wording) - len(missing)) / (len(wording) + len(added))
-        # In a notice, every word names the license. In a full text, small numbers only label the clauses.
-        is_notice, has_version = len(wording) <= _NOTICE_WORDS, "version" in wording or "v" in wording
-        changed = [word for word in missing + added if has_version or not word.isdigit()]
-        if similarity < self._min_similarity or is_notice and missing or any(map(_DECISIVE.fullmatch, changed)):
+        if not self._tolerates(wording, missing, added):
             return None
-        stop = matches[-1].b + matches[-1].size
+        stop, similarity = matches[-1].b + matches[-1].size, _similarity(wording, missing, added)
         return _Finding(self._names[number], matches[0].b, stop, saving, similarity, missing, added)
 
     def _rank_and_confirm(self, block: Sequence[str]) -> _Finding | None:
         shares = [saved / own for saved, own in zip(self._savings(block), self._own_savings, strict=True)]
-        winners = sorted(sorted(range(len(shares)), key=lambda number: -shares[number])[: self._winners])
-        confirmed = filter(None, (self._confirm(number, block, shares[number]) for number in winners))
-        return max(confirmed, key=_weight, default=None)
+        ranking, vocabulary = sorted(range(len(shares)), key=lambda number: -shares[number]), set(block)
+        contenders = (number for number in ranking if shares[number] > 0 and self._may_fit(number, vocabulary))
+        while winners := sorted(islice(contenders, self._winners)):
+            confirmed = filter(None, (self._confirm(number, block, shares[number]) for number in winners))
+            if best := max(confirmed, key=_weight, default=None):
+                return best
+        return None
 
     def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The surroundings of the cues. Long ones are cut so that they overlap by more than any template."""
@@ -185,10 +202,10 @@ def scan_licenses(
 
     A finding has the ``license``, its ``start`` and ``stop`` in code points, the relative compression ``saving``,
     the words of the template that are ``missing`` and those ``added`` to it, and ``similarity``: the share of all
-    these words that agree. ``winners`` is how many of the best-compressing templates are compared with a block.
+    these words that agree. ``winners`` is how many templates, best-compressing first, compete for a block at once.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
+    if not 0 < min_similarity <= 1 or winners < 1:
+        raise ValueError("min_similarity must be above 0 and at most 1, and winners at least 1")
     settings = tuple(templates), tuple(cues), min_similarity, winners
     _Scanner(*settings)
     schema = StructType.fromDDL(_FINDINGS)

@@ -47,7 +47,7 @@ def test_layout_is_ignored_and_changed_words_are_listed(spark):
 def test_other_terms_and_mere_mentions_are_not_confirmed(spark):
     texts = [
         "Licensed under the Apache License, Version 1.1.",
-        "Licensed under CC BY 3.0.",
+        "Licensed under CC BY 1.0.",
         MIT.replace("is hereby granted", "is not granted"),
         MIT[: len(MIT) // 2],
         "She passed her driving license test, and all her rights were reserved for later.",
@@ -55,6 +55,23 @@ def test_other_terms_and_mere_mentions_are_not_confirmed(spark):
     assert [row.licenses for row in scanned(spark, texts)] == [[]] * len(texts)
 
 
+def test_older_versions_and_later_version_clauses_keep_their_own_names(spark):
+    notices = {
+        "Licensed under CC BY 3.0.": "CC-BY-3.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0.": "CC-BY-SA-3.0",
+        "Shared under a Creative Commons Attribution-NonCommercial-NoDerivs 2.0 license.": "CC-BY-NC-ND-2.0",
+        "Released under the GNU Lesser General Public License, version 2.1 or later.": "LGPL-2.1-or-later",
+        "Released under the GNU Affero General Public License, version 3 or later.": "AGPL-3.0-or-later",
+    }
+    assert [row.licenses for row in scanned(spark, list(notices))] == [[name] for name in notices.values()]
+
+
+def test_a_sibling_that_compresses_better_does_not_hide_the_license(spark):
+    names = sorted({template.license for template in TEMPLATES if template.license.startswith("CC-")})
+    texts = [f"{prose(n, 60)} SPDX-License-Identifier: {name} {prose(-n, 60)}" for n, name in enumerate(names)]
+    assert [row.licenses for row in scanned(spark, texts, winners=1)] == [[name] for name in names]
+
+
 def test_all_licenses_of_a_long_text_are_found_once(spark):
     [row] = scanned(spark, ["\n".join([prose(1, 60_000), *[MIT] * 7, *NOTICES, *NOTICES])])
     assert [finding.license for finding in row.findings] == ["MIT"] * 7 + [*NOTICES.values()] * 2
