@@ -7,15 +7,23 @@ A null id or source is no reason to drop a row, other columns are passed on, and
 
 from __future__ import annotations
 
+import logging
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.llm.decontamination import drop_contaminated
+from shelfpulse.llm.files import unused_folder
 from shelfpulse.llm.mixing import cycling_weights, mix_sources
 from shelfpulse.llm.quality import drop_low_quality
 from shelfpulse.llm.queries import export_tokens, read_table
 from shelfpulse.llm.simhash import drop_near_duplicates
+from shelfpulse.session import build_session
 from shelfpulse.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule."""
@@ -37,9 +45,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(docs))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, copies included, to a token store in the shared folder, and list what the store holds."""
-    return export_tokens(docs)
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write every row, copies included, to a token store, and list what the store holds."""
+    return export_tokens(docs, output)
 
 
 STAGES = [
@@ -51,10 +59,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    The token store goes to ``output``, or else to a new folder in the shared one. An ``output`` that holds anything
+    is refused before the first stage starts.
+    """
+    if output is not None:
+        unused_folder(spark, output)
     scratch = Scratch(spark, "corpus-pipeline")
     docs, written = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
-        docs = written = scratch.store(stage(spark, docs, sf_dir), replacing=written)
+    for name, stage in STAGES:
+        options = {"output": output} if stage is encode else {}
+        docs = written = scratch.store(stage(spark, docs, sf_dir, **options), replacing=written)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s: %d rows", name, docs.count())
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean and mix a corpus, and store it as token ids.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="unused folder for the token store")
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    args = parser.parse_args(argv)
+    run(build_session(args.master), args.data, args.output)
+
+
+if __name__ == "__main__":
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    main()

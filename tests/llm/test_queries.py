@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from shelfpulse.llm import queries
 from shelfpulse.llm.__main__ import main
+from shelfpulse.llm.token_store import read_tokens
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -81,3 +82,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, output):
 def test_pipeline_without_documents(spark, output):
     result = corpus_pipeline.run(spark, corpus_dir(spark, output, []))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+
+
+def test_pipeline_command_stores_the_tokens_in_the_named_folder_and_never_overwrites_it(spark, output):
+    arguments = ["--data", corpus_dir(spark, output, [CLEAN[0], (1, "a", None)]), "--output", f"{output}/tokens"]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+    assert [(row.doc_id, row.start) for row in read_tokens(spark, f"{output}/tokens").collect()] == [(0, 0)]
