@@ -100,8 +100,8 @@ def _ingest(args: Namespace) -> None:
     """Load a raw source into its partitioned table."""
     tables = _tables(args)
     store = STORES[args.table](tables.spark, args.output)
-    listing = {"files": tables.files(args.table)} if isinstance(store, FunnelStore) else {}
-    store.ingest(tables[args.table], **listing)
+    files = tables.files(args.table) if isinstance(store, FunnelStore) else None
+    store.ingest(files or tables[args.table])
 
 
 def _stream(args: Namespace) -> None:

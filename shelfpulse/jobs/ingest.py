@@ -15,8 +15,9 @@ from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import lookup
-from shelfpulse.sources.schemas import AMOUNT, DAY, SCHEMAS, TEXT, TIME, columns, extended
+from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
 from shelfpulse.sources.stores import PartitionedTable, is_scattered, makes_small_files
+from shelfpulse.sources.tables import SourceFiles
 
 STORED, REJECTED = "stored", "rejected"
 
@@ -68,14 +69,13 @@ class FunnelStore(_CheckedStore):
         progress = Progress(spark, f"{output}/funnel_progress", loads.RECEIPT_SCHEMA, unit=())
         super().__init__(spark, f"{output}/funnel", "funnel_daily", ["dt"], progress)
 
-    def ingest(self, funnel: DataFrame, files: DataFrame | None = None) -> None:
+    def ingest(self, funnel: DataFrame | SourceFiles) -> None:
         """Store the rows that are not stored yet, as :mod:`loads` tells them.
 
-        If ``funnel`` is a whole table of files, pass its :meth:`Tables.files`, and only new files are opened.
+        Of a table that is given as :meth:`Tables.files`, only new files are opened.
         """
-        receipts = self._progress.finished()
-        offer = loads.Offer.of(funnel, files, receipts)
-        rows = offer.new_rows(self._committed(), receipts)
+        offer = loads.Offer(funnel, self._progress.finished())
+        rows = offer.new_rows(self._committed())
         if rows is None:
             return
         batch = self._progress.begin()
@@ -104,7 +104,7 @@ class StockStore(_CheckedStore):
     _UNIT = columns(marketplace=TEXT, dt=DAY)
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        progress = Progress(spark, f"{output}/stock_progress", self._UNIT, self._UNIT.names)
+        progress = Progress(spark, f"{output}/stock_progress", extended(self._UNIT, batch=LONG), self._UNIT.names)
         super().__init__(spark, f"{output}/stock", "stock_daily", self._UNIT.names, progress)
 
     def ingest(self, stock: DataFrame) -> None:
@@ -118,6 +118,12 @@ class StockStore(_CheckedStore):
     def _read(self) -> DataFrame:
         return _restore_blank(super()._read(), "marketplace")
 
+    def _committed(self) -> DataFrame:
+        """Superseded folders are pruned unopened, by a list of one number per marketplace and day."""
+        folder = F.xxhash64(*self._UNIT.names, "batch")
+        current = self._progress.finished().agg(F.collect_list(folder)).scalar()
+        return self._progress.committed(self._read().where(F.array_contains(current, folder)))
+
     def summary(self) -> DataFrame:
         """Per snapshot, what was stored and rejected; ``days_since_previous`` above 1 reveals a missing one."""
         snapshot = self._UNIT.names

@@ -1,112 +1,186 @@
-"""Telling which rows of an additive source are new, when loads may come in pieces, grow, or come again.
+"""Telling which rows of an additive source are new, when loads may come in pieces, grow, move, or come again.
 
-Equal rows add up, so a row alone does not say whether it has been stored. A file that was read before is skipped
-unopened. Of the other rows, those of one load (one ``loaded_at``) are then:
+Equal rows add up, so a row alone does not say whether it has been stored. A *piece* is what one file holds of one load
+(one ``loaded_at``), and is known by its content. A file that was read before is skipped unopened. A piece that turns up
+in another file while its old one has gone was moved, and adds nothing. Equal pieces that lie side by side all count.
 
-* all new, if the load is unknown, or if every file it came from is still in the source;
-* a replay, if the store holds them all;
-* a grown load, if they include all that the store holds, and only the surplus is new;
-* a further piece, if they have no row in common with the store, or come in files with new names.
+All other pieces are *fresh*. They are added, unless the load has stored rows that no known piece in the source
+accounts for. Then they may be those rows again, cut differently, and are compared with them. Fresh rows are:
 
-What is left overlaps the store only in part. That could be a piece or a correction, so it is an error.
+* a further part of the load, if they share none;
+* the load once more, if they include them all, and only the rest is new;
+* a part once more, if they come in files and are all among them;
+* a further part with some equal rows, if they come in files, are not mostly shared, and hold no earlier piece whole.
+
+Anything else could be a part as well as a correction, so it is an error. Without files, all rows are fresh.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shelfpulse.functions.sums import totals
+from shelfpulse.functions.sums import or_zero, total, totals
 from shelfpulse.operators.joins import broadcast_if_small, lookup
-from shelfpulse.sources.schemas import LONG, TEXT, TIME, columns
+from shelfpulse.sources.frames import empty_frame
+from shelfpulse.sources.schemas import FLAG, LONG, TEXT, TIME, columns, extended
+from shelfpulse.sources.tables import SourceFiles
 from shelfpulse.workspace import materialize
 
-# A receipt names either a file in which a load was seen, or the number and checksum of rows that were added to it.
-RECEIPT_SCHEMA = columns(loaded_at=TIME, path=TEXT, edition=TEXT, row_count=LONG, checksum=DecimalType(38, 0))
+log = logging.getLogger(__name__)
+
+_FILE_SCHEMA = columns(path=TEXT, size=LONG, modified=LONG)
+# A receipt describes a piece that was read, a file without rows, or (with no path) what a run added to a load.
+RECEIPT_SCHEMA = extended(
+    _FILE_SCHEMA,
+    loaded_at=TIME,
+    row_count=LONG,
+    checksum=DecimalType(38, 0),
+    least_hash=LONG,
+    greatest_hash=LONG,
+    fresh=FLAG,
+)
 
-_FILE = ["path", "edition"]
-_FIGURES = ("row_count", "checksum")
+_FILE = _FILE_SCHEMA.names
+_PIECE = ["path", "loaded_at"]
+_SUMS = ("row_count", "checksum")
+_CONTENT = ["loaded_at", *_SUMS]
 
 
 class AmbiguousLoadError(ValueError):
-    """Some rows of a stored load are offered again together with others, and nothing tells which are new."""
+    """Some rows of a stored load are offered again, and nothing tells whether they are new."""
+
+
+def _row_hash(names: list[str]) -> Column:
+    """Hashes skip nulls, so their places are hashed too."""
+    return F.xxhash64(*names, *(F.isnull(name) for name in names))
 
 
 def _figures(names: list[str]) -> list[Column]:
-    """A count, and a checksum that does not depend on order. Hashes skip nulls, so their places are hashed too."""
-    row_hash = F.xxhash64(*names, *(F.isnull(name) for name in names))
-    return [F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(38, 0)")).alias("checksum")]
+    """What identifies some rows in any order. The two extreme hashes name rows that any superset must hold."""
+    return [
+        F.count("*").alias("row_count"),
+        F.sum(_row_hash(names).cast("decimal(38, 0)")).alias("checksum"),
+        F.min(_row_hash(names)).alias("least_hash"),
+        F.max(_row_hash(names)).alias("greatest_hash"),
+    ]
 
 
 def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
     return lookup(rows, broadcast_if_small(loads), "loaded_at", how, match_nulls=True)
 
 
-def _surplus(offered: DataFrame, stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """The new rows of ``loads``, by counting each distinct row on both sides."""
-    names, here, there = offered.columns, F.col("offered"), F.col("stored")
-    both = offered.withColumn("offered", F.lit(1)).unionByName(stored.select(*names, F.lit(1).alias("stored")), True)
-    counted = materialize(_of_loads(both, loads).groupBy(*names).agg(*totals("offered", "stored")))
-    kinds = counted.groupBy("loaded_at").agg(
-        (F.max(here > there) & F.max(here < there)).alias("is_piece"), F.max(here * there > 0).alias("overlaps")
-    )
-    unclear = _of_loads(kinds.where("is_piece AND overlaps"), loads.where("NOT new_names")).first()
-    if unclear:
-        raise AmbiguousLoadError(f"the load of {unclear.loaded_at} partly repeats stored rows; offer it whole")
-    copies = F.when(F.col("is_piece"), here).otherwise(here - there).cast("int")
-    repeated = F.explode(F.array_repeat(F.struct(*names), copies)).alias("row")
-    return lookup(counted, kinds, "loaded_at", match_nulls=True).select(repeated).select("row.*")
-
-
-class Offer(NamedTuple):
-    """The unread ``rows`` of a source, all its ``files`` if it has any, and the ``counts`` of one pass."""
-
-    rows: DataFrame
-    files: DataFrame | None
-    counts: DataFrame
-
-    @classmethod
-    def of(cls, rows: DataFrame, files: DataFrame | None, receipts: DataFrame) -> Offer:
-        path = F.lit("")
-        if files is not None:
-            path = F.col("_metadata.file_path")
-            if not receipts.isEmpty():
-                # Spark holds the listing where it plans, and prunes it by such a condition before any file is opened.
-                rows = rows.where(path.isin([file.path for file in files.join(receipts, _FILE, "left_anti").collect()]))
-        located = rows.select("*", path.alias("path"), F.spark_partition_id().alias("task"))
-        counts = located.groupBy("path", "loaded_at", "dt", "task").agg(*_figures(rows.columns))
-        return cls(rows, files, materialize(counts))
-
-    def _known_loads(self, receipts: DataFrame) -> DataFrame:
-        """The offered loads that may repeat stored rows: whether they are the ``same``, and under ``new_names``."""
-        sources = receipts.where("path IS NOT NULL")
-        vanished = sources if self.files is None else sources.join(self.files, _FILE, "left_anti")
-        named = self.counts.join(sources.select("path", F.lit(True).alias("seen")).distinct(), "path", "left")
-        offered = named.groupBy("loaded_at").agg(
-            F.struct(*totals(*_FIGURES)).alias("offered"), F.expr("every(seen IS NULL AND path != '') AS new_names")
-        )
-        stored = receipts.groupBy("loaded_at").agg(F.struct(*totals(*_FIGURES)).alias("stored"))
-        known = lookup(offered, vanished.select("loaded_at").distinct(), "loaded_at", "left_semi", match_nulls=True)
-        known = lookup(known, stored, "loaded_at", match_nulls=True)
-        return materialize(known.selectExpr("loaded_at", "new_names", "offered = stored AS same"))
-
-    def new_rows(self, stored: DataFrame, receipts: DataFrame) -> DataFrame | None:
-        """The rows to add to ``stored``; None if there is neither a new row nor a new file to take note of."""
-        if self.counts.isEmpty():
+class Offer:
+    """What one run finds in a source. ``counts`` holds the figures of its one pass over the unread rows."""
+
+    def __init__(self, source: DataFrame | SourceFiles, receipts: DataFrame) -> None:
+        self._receipts, self._is_first = receipts, receipts.isEmpty()
+        if isinstance(source, SourceFiles):
+            self._files, self._listing = source, source.listing
+            self._rows = source.rows if self._is_first else source.rows_near(self._unread(source.listing))
+        else:
+            self._files, self._listing = None, empty_frame(source.sparkSession, _FILE_SCHEMA)
+            self._rows = source.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _FILE_SCHEMA})
+        self._names = self._rows.drop(*_FILE).columns
+        by_task = self._rows.withColumn("task", F.spark_partition_id()).groupBy(*_FILE, "loaded_at", "dt", "task")
+        self.counts = materialize(by_task.agg(*_figures(self._names)))
+        self._pieces = self._new_pieces()
+
+    def new_rows(self, stored: DataFrame) -> DataFrame | None:
+        """The rows to add to ``stored``; None if there is neither a new row nor a new piece to take note of."""
+        if self._is_first:
+            return None if self.counts.isEmpty() else self._rows.drop(*_FILE)
+        if self._pieces.isEmpty():
             return None
-        if receipts.isEmpty():
-            return self.rows
-        known = self._known_loads(receipts)
-        if self.files is None and _of_loads(self.counts, known.where("same"), "left_anti").isEmpty():
+        doubtful = self._doubtful_loads()
+        plain, changed = _of_loads(self._pieces.where("fresh"), doubtful, "left_anti"), doubtful.where("NOT same")
+        has_changes = not changed.isEmpty()
+        if self._files is None and not has_changes and plain.isEmpty():
             return None
-        unknown, changed = _of_loads(self.rows, known, "left_anti"), known.where("NOT same")
-        return unknown if changed.isEmpty() else unknown.unionByName(_surplus(self.rows, stored, changed))
+        others = materialize(lookup(self.counts.select(*_PIECE).distinct(), plain, _PIECE, "left_anti", match_nulls=True))
+        rows = lookup(self._rows_near(plain), broadcast_if_small(others), _PIECE, "left_anti", match_nulls=True)
+        return rows.drop(*_FILE).unionByName(self._surplus(stored, changed)) if has_changes else rows.drop(*_FILE)
 
     def receipts(self, written: DataFrame) -> DataFrame:
         """What to remember once the new rows have been ``written``."""
-        seen = self.counts.select("path", "loaded_at").distinct()
-        seen = seen.withColumn("edition", F.lit("")) if self.files is None else seen.join(self.files, "path", "left")
-        return seen.unionByName(written.groupBy("loaded_at").agg(*_figures(self.rows.columns)), True)
+        read = self._pieces.where("path IS NOT NULL").join(self._unread(self._listing), _FILE, "full")
+        return read.unionByName(written.groupBy("loaded_at").agg(*_figures(self._names)), allowMissingColumns=True)
+
+    def _unread(self, files: DataFrame) -> DataFrame:
+        return files.join(self._receipts.select(*_FILE), _FILE, "left_anti")
+
+    def _rows_near(self, pieces: DataFrame) -> DataFrame:
+        """Of the rows that were counted, at least those in the files of ``pieces``."""
+        return self._rows if self._files is None else SourceFiles(self._listing, self._rows).rows_near(pieces)
+
+    def _remaining_pieces(self) -> DataFrame:
+        """The pieces of earlier runs that still lie where they were read."""
+        return self._receipts.where("row_count > 0").join(self._listing, _FILE, "left_semi")
+
+    def _pieces_in_source(self) -> DataFrame:
+        remaining = self._remaining_pieces().withColumn("fresh", F.lit(False))
+        return self._pieces.unionByName(remaining.select(*self._pieces.columns))
+
+    def _new_pieces(self) -> DataFrame:
+        """The pieces of unread files. Of those with one content, as many were moved as have gone from elsewhere."""
+        extremes = F.min("least_hash").alias("least_hash"), F.max("greatest_hash").alias("greatest_hash")
+        pieces = self.counts.groupBy(*_FILE, "loaded_at").agg(*totals(*_SUMS), *extremes)
+        if self._is_first or self._files is None:
+            return pieces.withColumn("fresh", F.lit(True))
+        taken = self._receipts.where("fresh").select(*_CONTENT)
+        gone = taken.exceptAll(self._remaining_pieces().select(*_CONTENT)).groupBy(*_CONTENT).count()
+        copy = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("path"))
+        matched = lookup(self._unread(pieces), gone, _CONTENT, match_nulls=True)
+        return materialize(matched.withColumn("fresh", copy > or_zero("count")).drop("count"))
+
+    def _doubtful_loads(self) -> DataFrame:
+        """The loads whose fresh pieces may repeat stored rows, and whether source and store hold the ``same``."""
+        offered = self._pieces_in_source().groupBy("loaded_at").agg(
+            F.struct(*totals(*_SUMS)).alias("offered"), total("row_count", ~F.col("fresh")).alias("known_rows")
+        )
+        stored = self._receipts.where("path IS NULL").groupBy("loaded_at").agg(F.struct(*totals(*_SUMS)).alias("stored"))
+        both = lookup(offered, stored, "loaded_at", "inner", match_nulls=True)
+        doubtful = both.where("known_rows < least(offered.row_count, stored.row_count)")
+        return materialize(doubtful.selectExpr("loaded_at", "offered = stored AS same"))
+
+    def _compared(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+        """Each distinct row of ``loads``: how often it is ``fresh``, stored but ``unaccounted`` for, and ``shared``."""
+        pieces = materialize(_of_loads(self._pieces_in_source(), loads))
+        rows = self._rows if self._files is None else self._files.rows_near(pieces)
+        rows = lookup(rows, broadcast_if_small(pieces.select(*_PIECE, "fresh")), _PIECE, "inner", match_nulls=True)
+        offered = rows.selectExpr(*self._names, "int(fresh) AS fresh", "int(fresh) - 1 AS unaccounted")
+        both = offered.unionByName(_of_loads(stored, loads).selectExpr(*self._names, "0 AS fresh", "1 AS unaccounted"))
+        unaccounted = F.greatest(total("unaccounted"), F.lit(0)).alias("unaccounted")
+        counted = both.groupBy(*self._names).agg(*totals("fresh"), unaccounted)
+        return materialize(counted.withColumn("shared", F.least("fresh", "unaccounted")))
+
+    def _holding_earlier_pieces(self, compared: DataFrame, overlaps: DataFrame) -> DataFrame:
+        """The loads that share as many rows as an earlier piece had, both its extreme rows among them."""
+        shared = compared.where("shared > 0").select("loaded_at", _row_hash(self._names))
+        pieces = lookup(self._receipts, overlaps.select("loaded_at", "shared"), "loaded_at", "inner", match_nulls=True)
+        for extreme in ("least_hash", "greatest_hash"):
+            key = ["loaded_at", extreme]
+            pieces = lookup(pieces, shared.toDF(*key), key, "left_semi", match_nulls=True)
+        return pieces.where("row_count <= shared").select("loaded_at")
+
+    def _surplus(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+        """The new ones among the fresh rows of ``loads``."""
+        compared = self._compared(stored, loads)
+        sums = compared.groupBy("loaded_at").agg(*totals("fresh", "unaccounted", "shared"))
+        again = "shared = unaccounted" if self._files is None else "shared IN (unaccounted, fresh)"
+        sums = materialize(sums.withColumn("again", F.expr(again)))
+        overlaps = sums.where("shared > 0 AND NOT again")
+        if example := overlaps.first():
+            if self._files is not None:
+                mostly_shared = overlaps.where("2 * shared > fresh").select("loaded_at")
+                overlaps = mostly_shared.union(self._holding_earlier_pieces(compared, overlaps))
+            if unclear := overlaps.first():
+                raise AmbiguousLoadError(f"the load of {unclear.loaded_at} partly repeats stored rows; offer it whole")
+            log.warning("%d new rows of the load of %s equal stored ones, and count", example.shared, example.loaded_at)
+        copies = F.expr("int(if(again, fresh - shared, fresh))")
+        repeated = F.explode(F.array_repeat(F.struct(*self._names), copies)).alias("row")
+        judged = lookup(compared, sums.select("loaded_at", "again"), "loaded_at", match_nulls=True)
+        return judged.select(repeated).select("row.*")

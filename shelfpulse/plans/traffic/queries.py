@@ -17,7 +17,7 @@ def funnel_ingest(spark: SparkSession, data: Data, output: str | None = None) ->
     """Load new funnel rows into a table by day, quarantine the bad ones, and sum up what is stored."""
     store = FunnelStore(spark, output or new_run_folder(spark, "funnel"))
     tables = open_tables(spark, data)
-    store.ingest(tables["funnel_daily"], tables.files("funnel_daily"))
+    store.ingest(tables.files("funnel_daily") or tables["funnel_daily"])
     return store.summary()
 
 

@@ -1,4 +1,4 @@
-"""Finding the Parquet and ORC files of a table that lack a column, on the executors.
+"""Failing a query that reads a Parquet or ORC file which lacks a column, without reading more than the query does.
 
 Spark reads an absent column as its declared default, and as null if it has none. Here each column's default is a
 marker that no real row holds, so an absent column can be told from one that is null.
@@ -7,14 +7,11 @@ marker that no real row holds, so an absent column can be told from one that is
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, StructField, StructType, TimestampNTZType
 
-from shelfpulse.sources.frames import MissingColumnsError
-
 FORMATS = ("parquet", "orc")
 
 # Values near the end of each type's range, and so outside the minimum and maximum that a file records.
@@ -37,41 +34,50 @@ def _marker(kind: DataType) -> str:
     return _MARKERS[kind.simpleString()]
 
 
-def _is_absent(field: StructField) -> str:
-    return f"`{field.name}` = {_marker(field.dataType)}"
+def _any_absent(fields: Sequence[StructField]) -> Column:
+    return F.expr(" OR ".join(f"`{field.name}` = {_marker(field.dataType)}" for field in fields))
 
 
-def _complaint(fields: Sequence[StructField], table: str) -> Column:
-    names = F.concat_ws(", ", *(F.when(F.expr(_is_absent(field)), field.name) for field in fields))
-    return F.concat(F.lit(f"{table} lacks required columns: "), names)
+def _failure(fields: Sequence[StructField], table: str) -> Column:
+    """Raises an error on a row whose file lacks one of ``fields``, and is null on all others."""
+    names = F.concat_ws(", ", *(F.when(_any_absent([field]), field.name) for field in fields))
+    message = F.concat(F.lit(f"{table} lacks required columns: "), names, F.lit(" in "), "_metadata.file_path")
+    return F.when(_any_absent(fields), F.raise_error(message))
 
 
 def with_markers(schema: StructType) -> StructType:
     return StructType([StructField(c.name, c.dataType, True, {"EXISTS_DEFAULT": _marker(c.dataType)}) for c in schema])
 
 
-def complaints(marked: DataFrame, fields: Sequence[StructField], table: str) -> DataFrame:
-    """A message and a path for each row, of a scan :func:`with_markers`, whose file lacks one of ``fields``.
+def checked_scan(
+    marked: DataFrame, schema: StructType, in_folder_names: Sequence[str], table: str, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The rows of a scan :func:`with_markers`, and ``extra`` columns. A query fails if it needs a faulty file.
+
+    The check is a second branch of the plan, so it gets the query's own filters and opens the same partitions. It asks
+    for the rows that hold a marker. A sound file's statistics rule those out, so its footer is all that is read.
 
-    A sound file's statistics rule the markers out, so its footer is all that is read. Only arrays and times without
-    a zone, for which Spark uses no statistics, are scanned.
+    Spark uses no statistics for times without a zone or for arrays. The query's own scan therefore checks times on
+    every row it reads, and arrays, which are costly to read, wherever it uses them.
     """
-    scanned = [field for field in fields if isinstance(field.dataType, ArrayType | TimestampNTZType)]
-    probes = (
-        marked.where(" OR ".join(map(_is_absent, some))).select(_complaint(some, table), "_metadata.file_path")
-        for some in ([field for field in fields if field not in scanned], scanned)
-        if some
-    )
-    return reduce(DataFrame.union, probes)
+    stored = [field for field in schema if field.name not in in_folder_names]
+    times = [field for field in stored if isinstance(field.dataType, TimestampNTZType)]
+    arrays = [field for field in stored if isinstance(field.dataType, ArrayType)]
+    with_statistics = [field for field in stored if field not in times + arrays]
 
+    def value(field: StructField) -> Column:
+        plain = F.col(field.name)
+        return (_failure([field], table).otherwise(plain) if field in arrays else plain).alias(field.name, metadata={})
 
-def require_in_every_file(marked: DataFrame, fields: Sequence[StructField], table: str) -> None:
-    if found := complaints(marked, fields, table).distinct().first():
-        raise MissingColumnsError(" in ".join(found))
+    columns = [*map(value, schema), *extra]
+    rows = (marked.where(_failure(times, table).isNull()) if times else marked).select(*columns)
+    if not with_statistics:
+        return rows
+    faulty = marked.where(_any_absent(with_statistics) & _failure(with_statistics, table).isNull())
+    return faulty.select(*columns).union(rows)
 
 
-def failing_on_absent(marked: DataFrame, schema: StructType, table: str) -> DataFrame:
+def checked_stream(marked: DataFrame, schema: StructType, table: str) -> DataFrame:
     """The rows of a stream read :func:`with_markers`, which fails when it meets a file that lacks a column."""
-    any_absent = F.expr(" OR ".join(map(_is_absent, schema)))
-    sound = marked.where(F.when(any_absent, F.raise_error(_complaint(schema.fields, table))).isNull())
-    return sound.select(*(F.col(name).alias(name, metadata={"checked": True}) for name in schema.names))
+    sound = marked.where(_failure(schema.fields, table).isNull())
+    return sound.select(*(F.col(name).alias(name, metadata={}) for name in schema.names))

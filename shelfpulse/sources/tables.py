@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.sources import absent_columns, filesystem
@@ -55,30 +56,58 @@ Source = FileSource | JdbcSource | DataFrame
 
 # Spark then compares the header of every file with the columns it expects.
 _CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
+_PATH_BUCKET = "pmod(xxhash64(path), 16384)"
 
 
-def scan_table(spark: SparkSession, source: Source, schema: StructType, name: str = "the source") -> DataFrame:
-    """Read ``source`` with exactly the declared columns and types; fail if it, or any of its files, lacks one.
+@dataclass(frozen=True)
+class SourceFiles:
+    """A ``listing`` of a table's files by ``path``, ``size`` and time ``modified``, and its ``rows`` with the same."""
 
-    Spark would fill a missing column with nulls, which the reports would then count as zeros. JSON leaves null
-    fields out, so there a column need only occur somewhere in the table.
-    """
-    if isinstance(source, DataFrame):
-        return conform(source, schema, name)
-    if isinstance(source, JdbcSource):
-        return conform(spark.read.format("jdbc").options(**source.reader_options()).load(), schema, name)
+    listing: DataFrame
+    rows: DataFrame
+
+    def rows_near(self, files: DataFrame) -> DataFrame:
+        """All rows of the listed ``files``, and by rare chance those of some others.
+
+        Spark prunes its listing by a condition on file names and times before it opens any. This one has a bounded
+        size, however many the files: the time of the oldest, and the hash buckets of their paths.
+        """
+        oldest, buckets = files.agg(F.min("modified"), F.collect_set(F.expr(_PATH_BUCKET))).first()
+        if not buckets:
+            return self.rows.limit(0)
+        return self.rows.where(f"modified >= {oldest} AND {_PATH_BUCKET} IN ({', '.join(map(str, buckets))})")
+
+
+def _scan_files(
+    spark: SparkSession, source: FileSource, schema: StructType, name: str, extra: Sequence[Column] = ()
+) -> DataFrame:
     if source.format == "csv":
-        return conform(spark.read.options(**{**_CSV_OPTIONS, **source.options}).csv(source.path), schema, name)
+        scan = spark.read.options(**{**_CSV_OPTIONS, **source.options}).csv(source.path)
+        return conform(scan, schema, name).select("*", *extra)
+    if source.format in absent_columns.FORMATS and not filesystem.is_file(spark, source.path):
+        marked = spark.read.load(source.path, source.format, absent_columns.with_markers(schema), **source.options)
+        if len(files := marked._jdf.inputFiles()) > 1:
+            return absent_columns.checked_scan(marked, schema, filesystem.folder_columns(files[0]), name, extra)
     scan = spark.read.load(source.path, source.format, schema, **source.options)
     if source.format == "parquet":
         require_columns(filesystem.stored_columns(scan), schema.names, name)
     else:
         require_columns(spark.read.load(source.path, source.format, **source.options).columns, schema.names, name)
-    if source.format in absent_columns.FORMATS and len(files := scan._jdf.inputFiles()) > 1:
-        marked = spark.read.load(source.path, source.format, absent_columns.with_markers(schema), **source.options)
-        in_files = [column for column in schema if column.name not in filesystem.folder_columns(files[0])]
-        absent_columns.require_in_every_file(marked, in_files, name)
-    return scan if scan.columns == schema.names else scan.select(*schema.names)
+    return scan if scan.columns == schema.names and not extra else scan.select(*schema.names, *extra)
+
+
+def scan_table(spark: SparkSession, source: Source, schema: StructType, name: str = "the source") -> DataFrame:
+    """Read ``source`` with exactly the declared columns and types, and fail where one is missing.
+
+    Spark would fill a missing column with nulls, which the reports would then count as zeros. A table of several
+    Parquet or ORC files is checked by the queries that read it, each in its own partitions; any other, at once. JSON
+    leaves null fields out, so there a column need only occur somewhere in the table.
+    """
+    if isinstance(source, DataFrame):
+        return conform(source, schema, name)
+    if isinstance(source, JdbcSource):
+        return conform(spark.read.format("jdbc").options(**source.reader_options()).load(), schema, name)
+    return _scan_files(spark, source, schema, name)
 
 
 class Tables:
@@ -102,19 +131,24 @@ class Tables:
             self._scans[name] = scan_table(self.spark, self._source(name), SCHEMAS[name], name)
         return self._scans[name]
 
-    def files(self, name: str) -> DataFrame | None:
-        """The ``path`` of each of the table's files, and an ``edition`` that changes with it; None if it has none."""
+    def files(self, name: str) -> SourceFiles | None:
+        """The table by file, for loads that take only new ones; None if it is not kept in files."""
         source = self._source(name)
         if not isinstance(source, FileSource):
             return None
-        listing = self.spark.read.load(source.path, "binaryFile", **source.options)
-        edition = "concat_ws('@', _metadata.file_size, unix_micros(_metadata.file_modification_time))"
-        return listing.selectExpr("_metadata.file_path AS path", f"{edition} AS edition")
+        identity = [
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_size").alias("size"),
+            F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        ]
+        # In this order, a file that lands meanwhile is never listed without its rows.
+        listing = self.spark.read.load(source.path, "binaryFile", **source.options).select(*identity)
+        return SourceFiles(listing, _scan_files(self.spark, source, SCHEMAS[name], name, identity))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later.
 
-        A file that lacks a column is an error: at once if it is already there, and else when it is read.
+        A file that lacks a column is an error, at the latest when it is read.
         """
         source = self._source(name)
         if not isinstance(source, FileSource):
@@ -134,7 +168,7 @@ class Tables:
             parent, slash, file_name = path.rpartition("/")
             path = f"{parent}{slash}{{{file_name}}}"
         rows = reader.options(**source.options).load(path)
-        return absent_columns.failing_on_absent(rows, schema, name) if is_marked else rows
+        return absent_columns.checked_stream(rows, schema, name) if is_marked else rows
 
     def _source(self, name: str) -> Source:
         if name in self._sources:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
@@ -122,6 +123,23 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame, folder: str) -> int:
+    """How many rows the files under ``folder`` give up when ``result`` is computed. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (scan for scan in map(leaves.apply, range(leaves.size())) if scan.nodeName().startswith("Scan parquet"))
+    ours = [scan for scan in scans if scan.relation().location().rootPaths().head().toString().endswith(folder)]
+    assert ours, f"nothing scans {folder}"
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in ours)
+
+
+def spoil(file: Path) -> None:
+    """Make a file unreadable on purpose, with its size and time unchanged, so that any job that opens it fails."""
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def stopped_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the block to die at, or just after, that call of a method, as if its process had been killed."""

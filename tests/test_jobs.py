@@ -7,37 +7,30 @@ from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shelfpulse import FileSource, Tables
+from shelfpulse import Tables
 from shelfpulse.jobs.backfill import backfill_reports, read_history
 from shelfpulse.jobs.exports import facet_table, refresh_facet_values
 from shelfpulse.jobs.ingest import CostStore, FunnelStore, StockStore
-from shelfpulse.jobs.loads import AmbiguousLoadError
 from shelfpulse.jobs.progress import Progress
 from shelfpulse.plans.common import FIRST_RUN, PARAMS
 from shelfpulse.plans.registry import check_sql
 from shelfpulse.plans.report.queries import catalog_metrics, manager_worklist
-from shelfpulse.plans.traffic.queries import funnel_ingest
 from shelfpulse.sources.stores import PartitionedTable
 from tests.awkward import LAST_DAY, LOADS
 from tests.support import (
-    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     data_files,
     rows_in_files,
+    rows_scanned,
     source_frame,
     stopped_at,
 )
 
 
-def one_load(*listings: int) -> list[dict]:
-    return [{"listing_id": listing, "dt": LAST_DAY, "clicks": listing, "loaded_at": LOADS[0]} for listing in listings]
-
-
 def test_funnel_loads_count_once_however_they_are_run(spark, awkward_dir, output):
     funnel, loaded_at = Tables(spark, awkward_dir)["funnel_daily"], F.col("loaded_at")
     store = FunnelStore(spark, output)
@@ -59,40 +52,6 @@ def test_funnel_loads_count_once_however_they_are_run(spark, awkward_dir, output
     assert {row.reason for row in store.rejected().collect()} == {"missing dt", "missing listing_id"}
 
 
-def test_a_load_in_several_files_is_stored_whole_and_no_file_is_read_twice(spark, tmp_path, output):
-    def clicks_after(folder: str, **files: list[dict]) -> int:
-        (tmp_path / folder).mkdir(exist_ok=True)
-        for name, rows in files.items():
-            pq.write_table(arrow_table("funnel_daily", rows), tmp_path / folder / f"{name} part.parquet")
-        tables = Tables(spark, funnel_daily=FileSource(str(tmp_path / folder)))
-        return funnel_ingest(spark, tables, output).first().clicks
-
-    assert clicks_after("landing", first=one_load(1, 10, 100)) == 111
-    assert clicks_after("landing", second=one_load(1)) == 112
-
-    # With an old file spoilt on purpose after it has been listed, a run can only succeed without opening it.
-    pq.write_table(arrow_table("funnel_daily", one_load(10)), tmp_path / "landing" / "third.parquet")
-    tables = Tables(spark, funnel_daily=FileSource(str(tmp_path / "landing")))
-    source = tables["funnel_daily"], tables.files("funnel_daily")
-    (tmp_path / "landing" / "first part.parquet").write_text("spoilt")
-    FunnelStore(spark, output).ingest(*source)
-    everything = data_files(output)
-    FunnelStore(spark, output).ingest(*source)
-    assert data_files(output) == everything
-
-    assert clicks_after("exported again", whole=one_load(1, 1, 10, 10, 100)) == 122
-    assert clicks_after("elsewhere", piece=one_load(1, 1000)) == 1123
-
-
-def test_pieces_without_files_are_added_or_refused_but_never_dropped(spark, output):
-    store = FunnelStore(spark, output)
-    for listings in ((1, 2, 2), (3,), (1, 2, 2, 2, 3)):
-        store.ingest(source_frame(spark, "funnel_daily", one_load(*listings)))
-    with pytest.raises(AmbiguousLoadError):
-        store.ingest(source_frame(spark, "funnel_daily", one_load(3, 4)))
-    assert sorted(row.listing_id for row in store.stored().collect()) == [1, 2, 2, 2, 3]
-
-
 @pytest.mark.parametrize(("store", "table"), [(FunnelStore, "funnel_daily"), (StockStore, "stock_daily")])
 def test_a_load_takes_two_passes_over_its_source(spark, example_dir, output, store, table):
     source, reads = Tables(spark, example_dir)[table], spark.sparkContext.accumulator(0)
@@ -129,6 +88,15 @@ def test_reloading_a_stock_snapshot_replaces_only_that_one(spark, output):
     assert data_files(f"{output}/stock/status=stored/marketplace=beta/dt={LAST_DAY}") == untouched
 
 
+def test_reloads_do_not_add_to_the_stock_rows_that_are_read(spark, example_dir, output, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    last_day = Tables(spark, example_dir)["stock_daily"].where(F.col("dt") == LAST_DAY)
+    stock, store = last_day.union(last_day.withColumn("dt", F.date_sub("dt", 1))), StockStore(spark, output)
+    for load in (stock, last_day, last_day, last_day):
+        store.ingest(load)
+        assert rows_scanned(store.stored(), f"{output}/stock") == stock.where("item_id IS NOT NULL").count() > 0
+
+
 def test_cost_history_does_not_depend_on_the_order_of_loads(spark, awkward_dir, output):
     costs = Tables(spark, awkward_dir)["unit_costs"]
     newest, middle, oldest = (costs.where(F.col("loaded_at") == load) for load in LOADS[:3])

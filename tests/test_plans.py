@@ -45,7 +45,7 @@ def test_ingested_stock_is_pruned_to_one_snapshot(spark, example_dir, output):
     store.ingest(Tables(spark, example_dir)["stock_daily"])
     tables = Tables(spark, example_dir, stock_daily=store.stored())
     [scan] = scans_of(final_plan(catalog_metrics(tables, PARAMS)), f"{output}/stock]")
-    assert re.search(r"PartitionFilters: \[[^]]*= alpha[^]]*= 2026-04-12", scan)
+    assert re.search(r"PartitionFilters: \[.*= alpha.*= 2026-04-12.*\], PushedFilters", scan)
 
 
 def test_card_pages_are_parsed_once_and_again_only_if_that_fails(spark, sample_dir):

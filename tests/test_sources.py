@@ -4,23 +4,34 @@ from __future__ import annotations
 
 import re
 from datetime import date
-from unittest.mock import MagicMock, patch
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfpulse import FileSource, JdbcSource, Tables
+from shelfpulse.operators.funnel import period_filter
 from shelfpulse.operators.managers import manager_lookup
+from shelfpulse.plans.common import PARAMS
 from shelfpulse.plans.registry import all_queries, check_sql
-from shelfpulse.sources import absent_columns, sheets
+from shelfpulse.sources import sheets
 from shelfpulse.sources.frames import MissingColumnsError
 from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.sheets import sheet_field, sheet_lines, spread_text
 from shelfpulse.sources.sinks import TIME_FORMAT
 from shelfpulse.sources.tables import scan_table
 from shelfpulse.workspace import materialize, shared_folder
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, source_frame
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    final_plan,
+    rows_scanned,
+    source_frame,
+    spoil,
+)
 from tests.worked_example import dropped
 
 
@@ -60,7 +71,7 @@ def test_a_column_absent_from_any_one_file_is_an_error(spark, awkward_dir, tmp_p
     for part in range(2):
         pq.write_table(rows.drop_columns(column) if part == faulty else rows, tmp_path / f"{part}.parquet")
     with pytest.raises(Exception, match=f"{table} lacks required columns: {column}"):
-        all_queries()[query](spark, Tables(spark, awkward_dir, **{table: FileSource(str(tmp_path))}))
+        all_queries()[query](spark, Tables(spark, awkward_dir, **{table: FileSource(str(tmp_path))})).collect()
 
 
 @pytest.mark.parametrize("table", SCHEMAS)
@@ -70,14 +81,44 @@ def test_columns_that_are_only_null_count_as_present(spark, awkward_dir, tmp_pat
     assert Tables(spark, **{table: FileSource(str(tmp_path))})[table].count() == 2
 
 
-def test_checking_sound_files_reads_none_of_their_rows(spark, example_dir, output):
-    Tables(spark, example_dir)["stock_daily"].repartition(3).write.partitionBy("dt").parquet(output)
-    with patch.object(absent_columns, "require_in_every_file") as check:
-        Tables(spark, stock_daily=FileSource(output))["stock_daily"]
-    probe = absent_columns.complaints(*check.call_args.args)
-    assert probe.collect() == []
-    scan = probe._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 0
+def test_checking_sound_files_reads_none_of_their_rows(spark, example_dir, output, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stock = Tables(spark, example_dir)["stock_daily"]
+    stock.repartition(3).write.partitionBy("dt").parquet(output)
+    assert rows_scanned(Tables(spark, stock_daily=FileSource(output))["stock_daily"], output) == stock.count()
+
+
+def test_a_weekly_query_opens_only_that_week_of_a_partitioned_table(spark, sample_dir, output, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "2000"})
+    funnel = Tables(spark, sample_dir)["funnel_daily"]
+    funnel.write.partitionBy("dt").parquet(output)
+    for file in data_files(output):
+        if not f"dt={PARAMS.period.start}" <= file.parent.name <= f"dt={PARAMS.period.end}":
+            spoil(file)
+
+    tables = Tables(spark, sample_dir, funnel_daily=FileSource(output))
+    weekly_totals = all_queries()["funnel_totals"](spark, tables)
+    assert rows_scanned(weekly_totals, output) == period_filter(funnel, PARAMS.period).count()
+    for name in ("funnel_totals", "outlier_report"):
+        assert_matches_sql(all_queries()[name](spark, tables), sample_dir, check_sql(name))
+    plan = final_plan(period_filter(tables["funnel_daily"], PARAMS.period).where("orders > 5").select("clicks"))
+    assert "GreaterThan(orders,5)], ReadSchema: struct<clicks:bigint,orders:bigint,loaded_at:timestamp_ntz>" in plan
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+@pytest.mark.parametrize("column", ["clicks", "carts", "loaded_at"])
+@pytest.mark.parametrize("faulty", [0, 1, 2])
+def test_a_faulty_partition_fails_the_queries_that_read_it_and_no_others(spark, output, file_format, column, faulty):
+    days = [date(2026, 4, 6), date(2026, 4, 7), None]
+    for number, day in enumerate(days):
+        rows = source_frame(spark, "funnel_daily", [{"dt": day, "clicks": 1}]).drop(column if number == faulty else "")
+        rows.write.save(output, file_format, "append", "dt")
+    funnel = Tables(spark, funnel_daily=FileSource(output, file_format))["funnel_daily"]
+    assert funnel.schema == SCHEMAS["funnel_daily"]
+    on_that_day, clicked = F.col("dt").eqNullSafe(days[faulty]), funnel.where("clicks > 0").select("dt", "clicks")
+    assert clicked.where(~on_that_day).count() == 2
+    with pytest.raises(Exception, match=f"funnel_daily lacks required columns: {column} in .*dt="):
+        clicked.where(on_that_day).count()
 
 
 def test_partition_columns_count_as_present(spark, example_dir, tmp_path):
