@@ -9,13 +9,13 @@ from shelfpulse.functions.sums import or_zero
 from shelfpulse.functions.text import matches
 
 # Fields whose JSON type matters stay variants. Photos are only counted, so their content is not kept.
-_CARD = "struct<nmID: variant, photos: array<boolean>, createdAt: variant, updatedAt: variant>"
+_CARD = "struct<nmID: variant, vendorCode: variant, photos: array<boolean>, createdAt: variant, updatedAt: variant>"
 _ANSWER = f"struct<error: variant, errorText: variant, cards: array<{_CARD}>>"
 
 # JSON's grammar for strings and numbers. The patterns after them skip whole tokens, so none is matched from within.
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![-+.\deE])"
-_USED_TEXT = rf'"(?:nmID|createdAt|updatedAt|errorText)"\s*+:\s*+{_STRING}'
+_USED_TEXT = rf'"(?:nmID|vendorCode|createdAt|updatedAt|errorText)"\s*+:\s*+{_STRING}'
 _UP_TO_LONG_STRING = rf'\G((?:[^"]++|{_USED_TEXT}|"(?:[^"\\]|\\.){{0,1000}}+")*+){_STRING}'
 _UP_TO_LONG_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|[-+.\deE]{{1,100}}+(?![-+.\deE]))*+){_NUMBER}'
 

@@ -26,6 +26,11 @@ def clean_code(code: Column | str) -> Column:
     return F.upper(F.rtrim(code))
 
 
+def known_code(code: Column | str) -> Column:
+    """:func:`clean_code`, with null for a code of which nothing is left."""
+    return F.nullif(clean_code(code), F.lit(""))
+
+
 def strip_space(text: Column | str) -> Column:
     """``text`` without Unicode white space at either end."""
     return F.btrim(text, F.lit(UNICODE_SPACES))

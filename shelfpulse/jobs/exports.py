@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators import photo_audit
 from shelfpulse.operators.assortment import attach_group_owner, facet_values, goods
-from shelfpulse.operators.cards import scan_cards
+from shelfpulse.operators.cards import card_items, scan_cards
+from shelfpulse.operators.listing_map import audit_listing_map, proposed_links
 from shelfpulse.operators.ordering import order_by_key
 from shelfpulse.operators.report import status_counts
 from shelfpulse.operators.sketches import stock_sketches
@@ -84,6 +85,13 @@ def write_worklists(worklist: DataFrame, folder: ReportFolder) -> None:
     folder.write("worklists", named.orderBy("list", "priority"), partition_by=["list"])
 
 
+def repair_listing_map(tables: Tables, output: str, file_format: str = "parquet") -> DataFrame:
+    """Audit the main marketplace's listing map, and write the links that it lacks as ``proposed_links``."""
+    audit = materialize(audit_listing_map(tables["listings"], card_items(tables["card_pages"]), tables["funnel_daily"]))
+    write_output(proposed_links(audit), output, "proposed_links", file_format)
+    return audit
+
+
 def sketch_table(spark: SparkSession, output: str) -> VersionedTable:
     return VersionedTable(spark, f"{output}/stock_sketches", SKETCH_SCHEMA, ["marketplace", "dt"])
 

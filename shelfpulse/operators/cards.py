@@ -19,7 +19,7 @@ from shelfpulse.functions.cards import (
 )
 from shelfpulse.functions.dates import card_date
 from shelfpulse.functions.sums import or_zero
-from shelfpulse.functions.text import SMALL_COUNT, matches, strip_space
+from shelfpulse.functions.text import SMALL_COUNT, known_code, matches, strip_space
 from shelfpulse.operators.joins import lookup, narrowed_to, with_keys
 from shelfpulse.sources.sheets import CARD_CACHE, files_of_kind, sheet_field, sheet_lines
 from shelfpulse.workspace import materialize
@@ -120,6 +120,15 @@ def latest_cards(cards: DataFrame) -> DataFrame:
     return latest.select("listing_id", "card.*", "seen_count")
 
 
+def card_items(pages: DataFrame) -> DataFrame:
+    """Each listing's ``card_item``: the item code on its latest card. Where that has none, no earlier card fills in."""
+    cards = validate_pages(pages).select("page_no", F.posexplode_outer("cards").alias("pos", "card"))
+    code = known_code(json_string(F.col("card")["vendorCode"]))
+    codes = cards.select(card_listing_id(F.col("card")).alias("listing_id"), "page_no", "pos", code.alias("card_item"))
+    latest = F.max_by("card_item", F.struct("page_no", "pos")).alias("card_item")
+    return with_keys(codes, "listing_id").groupBy("listing_id").agg(latest)
+
+
 def complete_cards(ids: DataFrame, found: DataFrame) -> DataFrame:
     """One row per distinct requested listing: its card, or a placeholder with ``found`` false."""
     requested = with_keys(ids, "listing_id").select("listing_id").distinct()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.jobs.exports import refresh_facet_values
+from shelfpulse.jobs.exports import refresh_facet_values, repair_listing_map
 from shelfpulse.operators import assortment, listings
 from shelfpulse.operators.managers import manager_lookup
 from shelfpulse.operators.metrics import catalog_items
@@ -66,6 +66,11 @@ def listing_families(spark: SparkSession, data: Data, params: ReportParams = PAR
     return listings.listing_families(links, period_traffic(tables, params))
 
 
+def listing_map_repair(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Check each listing's items against its card, propose the missing links, and show the traffic at stake."""
+    return repair_listing_map(open_tables(spark, data), output or new_run_folder(spark, "listing-map"))
+
+
 def join_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """How well the sources link up: traffic to listings, stock and sales to the catalog, items to costs."""
     return source_coverage(open_tables(spark, data))

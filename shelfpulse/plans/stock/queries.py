@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs.exports import store_stock_sketches
 from shelfpulse.jobs.ingest import StockStore
-from shelfpulse.operators import sketches, stock, supply
+from shelfpulse.operators import placement, sketches, stock, supply
 from shelfpulse.operators.assortment import barcode_sizes
 from shelfpulse.operators.listings import primary_listing
 from shelfpulse.params import ReportParams
@@ -35,6 +35,12 @@ def stockout_spells(spark: SparkSession, data: Data, params: ReportParams = PARA
     return stock.spell_impressions(spells, primary, tables["funnel_daily"])
 
 
+def warehouse_stock_placement(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
+    """How many units of each item a warehouse has too many or too few, going by where the period's sales shipped."""
+    tables = open_tables(spark, data)
+    return placement.place_stock(placement.warehouse_units(tables["stock_daily"], tables["sale_ledger"], params.period))
+
+
 def depot_stock_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Total stock per item in the retailer's own depots."""
     return supply.warehouse_stock(open_tables(spark, data)["dropped_files"])
