@@ -1,9 +1,9 @@
 """Preparing text corpora for language-model training.
 
-The operators take documents (``doc_id``, ``text``) or web pages (``page_id``, ``url``, ``html``), and agree on
-odd input. Every row is a document of its own, even if its id is null or repeats. A null text is an empty one.
-Texts are read whole, however long. An empty table gives an empty result. Other columns are ignored whatever
-their names, and functions that filter or repeat rows return them unchanged.
+The operators take documents (``doc_id``, ``text``), web pages (``page_id``, ``url``, ``html``) or embeddings
+(``vec_id``, ``embedding``), and agree on odd input. Every row stands for itself, even if its id is null or repeats.
+A null text is an empty one. Texts are read whole, however long. An empty table gives an empty result. Other columns
+are ignored whatever their names, and functions that filter or repeat rows return them unchanged.
 """
 
 import sys

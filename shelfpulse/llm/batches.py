@@ -61,6 +61,20 @@ def span_lists(spans: Iterable[list[tuple[int, int]]]) -> pa.Array:
     return pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
 
 
+def spanning_forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per node, to the least node that the given links connect it with."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends = ends.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = nodes != nodes[roots]
+    return nodes[linked], nodes[roots][linked]
+
+
 def eight_bytes_at(data: bytes) -> np.ndarray:
     """Without copying: for every offset, the eight bytes that start there, as one number."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelfpulse.llm.batches import Batches, by_bytes, ranges, weighed_slices
+from shelfpulse.llm.batches import Batches, by_bytes, ranges, spanning_forest, weighed_slices
 from shelfpulse.llm.rows import keyed, utf8_of, without
 from shelfpulse.operators.components import connected_components
 from shelfpulse.operators.joins import lookup
@@ -79,20 +79,6 @@ def _cell_pairs(cells: DataFrame, bounds: list[int]) -> DataFrame:
     return one_apart.unionByName(cells.where("members > 1").select(*_CELL, "tiles", *as_other))
 
 
-def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """At most one link per node, connecting the same nodes as the given links."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    linked = nodes != nodes[roots]
-    return pa.record_batch({"left": nodes[linked], "right": nodes[roots][linked]})
-
-
 def _verified(tile_pairs: DataFrame, max_distance: int) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for batch in batches:
@@ -103,7 +89,7 @@ def _verified(tile_pairs: DataFrame, max_distance: int) -> DataFrame:
                 left = np.repeat(batch["left"][rows].flatten().to_numpy(), partners)
                 right = batch["right"][rows].flatten().to_numpy()[ranges(first_partner, partners)]
                 close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-                yield _spanning_forest(left[close], right[close])
+                yield pa.record_batch(spanning_forest(left[close], right[close]), ["left", "right"])
 
     return tile_pairs.select("left", "right").mapInArrow(verify, "left long, right long")
 

@@ -13,7 +13,8 @@ from tests.support import frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row_key row content origin kept rejected_by n_words fingerprint component_id root spans size target rate copies "
-    "weight rank start data ids position host path rule verdict payload original declared language findings count col"
+    "weight rank start data ids position host path rule verdict payload original declared language findings count col "
+    "is_anchor bits norm tile band score home list probes links n_links digest term uses part item value p q block"
 ).split()
 
 ODD_TEXTS = [
@@ -45,3 +46,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def pages(spark: SparkSession, rows: Iterable[tuple[int | None, str | None, str | None]]) -> DataFrame:
     return with_clashes(frame(spark, "page_id long, url string, html string", rows))
+
+
+def embeddings(spark: SparkSession, rows: Iterable[tuple], component: str = "float") -> DataFrame:
+    return with_clashes(frame(spark, f"vec_id long, embedding array<{component}>, label int", rows))
