@@ -1,6 +1,6 @@
 """Ready-made reports: each applies one operator, with its usual settings, to a whole table in a data folder.
 
-The tables are ``documents``, ``pages`` and ``benchmark``, each a Parquet file or folder named ``NAME.parquet``.
+The tables are ``documents``, ``pages``, ``embeddings`` and ``benchmark``, each a file or folder ``NAME.parquet``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.decontamination import find_contamination
+from shelfpulse.llm.divergence import audit_sources
+from shelfpulse.llm.embedding_dedup import embedding_components
+from shelfpulse.llm.hard_negatives import mine_hard_negatives
 from shelfpulse.llm.language import identify_document_languages, identify_languages, train_text_model
 from shelfpulse.llm.licenses import scan_licenses
 from shelfpulse.llm.mixing import cycling_weights, plan_mix
@@ -26,6 +29,7 @@ from shelfpulse.workspace import new_run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+ANCHOR_EVERY = 100
 QUALITY_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 URL_RULES = (
     UrlRule(ALLOW, "com", "/"),
@@ -138,6 +142,26 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", *pages.columns)
 
 
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every row whose id is a multiple of ``ANCHOR_EVERY``, from among all rows."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding and each of its five best positives, the ten hardest safe negatives."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each embedding has, and the first embedding of its group."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words are from those of the language's other sources, and its most typical terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
 REPORTS = (
     quality_report,
     near_duplicate_groups,
@@ -149,4 +173,7 @@ REPORTS = (
     url_verdicts,
     corpus_languages,
     archive_manifest,
+    hard_negatives,
+    embedding_groups,
+    source_divergence,
 )

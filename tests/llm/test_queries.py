@@ -41,11 +41,11 @@ def corpus_dir(spark, folder: str, rows: list[tuple]) -> str:
     return folder
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "quality_report", "archive_manifest", "repeated_passages"])
+@pytest.mark.parametrize("name", sorted(file.stem for file in Path(queries.__file__).parent.glob("*.sql")))
 def test_report_matches_its_sql(spark, small_dir, name):
     result = getattr(queries, name)(spark, small_dir)
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
+        for table in ("documents", "benchmark", "pages", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{small_dir}/{table}.parquet')")
         expected = connection.sql(queries.check_sql(name))
         assert result.columns == expected.columns
