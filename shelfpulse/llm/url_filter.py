@@ -5,6 +5,9 @@ TrustRank", 2004). Distrust is the same from the blocked hosts against the links
 them and not on those they link to (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006). Both spread
 in the same join per step, and the flows into a popular host are summed before they are shuffled.
 
+Verdicts rest on absolute scores, in which a seed of weight 1 counts as 1 and hands on the damped part of that. A host's
+verdict therefore depends on the evidence that reaches it, and not on how large the rest of the crawl is.
+
 An address that is null or has no ``://`` has an empty host and path. It fits no rule, is not in the graph, and is
 allowed, as is any host that no distrust reaches. Every page row gets a result row, whatever its id.
 """
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.sums import total
 from shelfpulse.llm.web import host_of, linked_hosts, path_of
 from shelfpulse.operators.joins import is_small, lookup
 from shelfpulse.workspace import Scratch
@@ -24,6 +28,9 @@ from shelfpulse.workspace import Scratch
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
 TOLERANCE = 1e-4
+SEED_SHARE = 0.5
+DISTRUST_RATIO = 2.0
+DISTRUST_FLOOR = 0.05
 
 _KINDS = ("trust", "distrust")
 
@@ -68,17 +75,15 @@ def _transitions(links: DataFrame) -> DataFrame:
     return lookup(edges, edges.groupBy("kind", "host").agg((1 / F.count("*")).alias("share")), ["kind", "host"])
 
 
-def _totals(scores: DataFrame, *names: str) -> dict[str, tuple[float, ...]]:
-    return {kind: tuple(sums) for kind, *sums in scores.groupBy("kind").sum(*names).collect()}
-
-
 def propagate_trust(
-    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+    links: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE, normalized: bool = True
 ) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` for every host that either reaches. Each adds up to 1, if it has seeds.
+    """``host``, ``trust`` and ``distrust`` for every host that either reaches.
 
     ``links`` has ``host`` and ``target``; repeats, and links to oneself, do not count. ``seeds`` has ``host`` and the
-    weights ``trust`` and ``distrust``. The steps end when each kind changes by less than ``tolerance`` of its total.
+    weights ``trust`` and ``distrust``. A score is the host's own weight plus the damped shares of its neighbours'
+    scores; if ``normalized``, each kind is then scaled to add up to 1. The steps end when no host's score changes by
+    more than ``tolerance``, or by that share of itself where it is above 1.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be in [0, 1), and tolerance above 0")
@@ -88,7 +93,8 @@ def propagate_trust(
     starts = seeds.select("host", *(F.col(kind).cast("double") for kind in _KINDS))
     starts = starts.unpivot("host", list(_KINDS), "kind", "seed").where("seed > 0 AND host IS NOT NULL")
     starts = starts.groupBy("kind", "host").agg(F.sum("seed").alias("seed"))
-    scores = scratch.store(starts.withColumn("score", F.col("seed")))
+    # Where all of a score flows on, it grows to this. Starting there spares most steps in a well-linked graph.
+    scores = scratch.store(starts.withColumn("score", F.col("seed") / (1 - damping)))
     # Every score belongs to a seed or to the end of an edge, so these two measurements bound all later steps.
     as_join_side = F.broadcast if is_small(transitions) and is_small(scores) else lambda table: table
 
@@ -96,50 +102,49 @@ def propagate_trust(
     while not settled:
         flows = lookup(transitions, as_join_side(scores.select("kind", "host", "score")), ["kind", "host"], "inner")
         flows = flows.select("kind", F.col("to").alias("host"), (damping * F.expr("share * score")).alias("score"))
-        restarts = scores.withColumns({"before": F.col("score"), "score": (1 - damping) * F.col("seed")})
+        restarts = scores.withColumns({"before": F.col("score"), "score": F.col("seed")})
         summed = flows.unionByName(restarts, allowMissingColumns=True).fillna(0.0).groupBy("kind", "host")
         change = F.abs(F.sum(F.expr("score - before"))).alias("change")
         scores = scratch.store(summed.agg(F.sum("seed").alias("seed"), F.sum("score").alias("score"), change), scores)
-        totals = _totals(scores, "score", "change")
-        settled = all(moved <= tolerance * total for total, moved in totals.values())
+        settled = scores.where(F.col("change") > tolerance * F.greatest("score", F.lit(1))).isEmpty()
     scratch.discard(transitions)
 
+    sums = [total("score", F.col("kind") == kind) for kind in _KINDS]
     # What hosts without links let seep away would restart at the seeds, which only scales all scores alike.
-    def share(kind: str) -> Column:
-        total = totals[kind][0] if kind in totals else 1.0
-        return (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) / total).alias(kind)
-
-    return scores.groupBy("host").agg(*map(share, _KINDS))
+    units = scores.agg(*sums).first() if normalized else (1, 1)
+    scaled = (score / (unit or 1) for score, unit in zip(sums, units, strict=True))
+    return scores.groupBy("host").agg(*scaled).toDF("host", *_KINDS)
 
 
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     seeds: DataFrame | None = None,
-    distrust_ratio: float = 2.0,
-    distrust_floor: float = 0.1,
+    distrust_ratio: float = DISTRUST_RATIO,
+    distrust_floor: float = DISTRUST_FLOOR,
     damping: float = DAMPING,
     tolerance: float = TOLERANCE,
+    seed_share: float = SEED_SHARE,
 ) -> DataFrame:
     """For every page: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, ``verdict`` and its scores.
 
-    A host is a trusted seed by the share of its pages that rules allow, and a blocked seed by the share they block.
-    ``rules`` become part of the plan; long lists of hosts belong in ``seeds``, as for :func:`propagate_trust`.
-    Where no rule fits, a page is blocked if its host's ``distrust`` is over ``distrust_ratio`` times its ``trust``,
-    and at least ``distrust_floor`` times what it would be if spread evenly over the hosts of ``pages``.
+    A host is a trusted seed if rules allow more than ``seed_share`` of its pages, and a blocked one if they block that
+    many; the share is its weight. A rule on a corner of a site thus says nothing about the rest. ``rules`` become part
+    of the plan; long lists of hosts belong in ``seeds``, as for :func:`propagate_trust`. Where no rule fits, a page is
+    blocked if its host's ``distrust`` is at least ``distrust_floor``, and over ``distrust_ratio`` times its ``trust``.
     """
     scratch = Scratch(pages.sparkSession, "url-filter")
     parsed = pages.select("page_id", host_of().alias("host"), path_of().alias("path"), linked_hosts().alias("targets"))
     ruled = scratch.store(parsed.withColumn("found", _longest_rule(rules)).select(*parsed.columns, "found.*"))
     named = ruled.where("host != ''")
     shares = (F.avg(F.col("verdict").eqNullSafe(verdict).cast("int")) for verdict in (ALLOW, BLOCK))
-    hosts = scratch.store(named.groupBy("host").agg(*shares).toDF("host", *_KINDS))
+    hosts = named.groupBy("host").agg(*(F.when(share > seed_share, share) for share in shares)).toDF("host", *_KINDS)
     all_seeds = hosts if seeds is None else hosts.unionByName(seeds.select(*hosts.columns))
-    scores = propagate_trust(named.select("host", F.explode("targets").alias("target")), all_seeds, damping, tolerance)
+    links = named.select("host", F.explode("targets").alias("target"))
+    scores = propagate_trust(links, all_seeds, damping, tolerance, normalized=False)
 
     trust, distrust = map(F.col, _KINDS)
-    suspect = (distrust > distrust_ratio * trust) & (distrust * hosts.count() >= distrust_floor)
-    scratch.discard(hosts)
+    suspect = (distrust >= distrust_floor) & (distrust > distrust_ratio * trust)
     verdict = F.coalesce("verdict", F.when(suspect, BLOCK).otherwise(ALLOW)).alias("verdict")
     scored = lookup(ruled, scores, "host").fillna(0.0, list(_KINDS))
     return scored.select("page_id", "host", "path", "rule", verdict, *_KINDS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
 
-from shelfpulse.llm.queries import URL_RULES
+from shelfpulse.llm.queries import URL_RULES, read_table, url_verdicts
 from shelfpulse.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, propagate_trust
 from shelfpulse.llm.web import linked_hosts
 from tests.llm.support import pages
@@ -70,5 +72,65 @@ def test_distrust_falls_on_those_who_link_to_blocked_hosts(spark):
     assert blocked == {"spam.org", "farm.org", "feeder.org", "fan.org"}
 
 
+def dense_verdicts(rows: list[tuple], rules: list[UrlRule], damping: float) -> list[tuple]:
+    """Each page's id, verdict, trust and distrust, from one linear solve per kind."""
+    addresses = [urlsplit(url) for _, url, _ in rows]
+    ruled = []
+    for _, host, path, *_ in addresses:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        ruled.append(max(fitting, key=lambda rule: len(rule.name)).verdict if fitting else None)
+    hosts, owners = np.unique([address.netloc for address in addresses], return_inverse=True)
+    graph = np.zeros((len(hosts), len(hosts)))
+    for owner, (_, _, html) in zip(owners, rows, strict=True):
+        graph[owner, np.isin(hosts, re.findall('href="https?://([^/"]+)', html))] = 1
+    np.fill_diagonal(graph, 0)
+    scores = []
+    for verdict, edges in ((ALLOW, graph), (BLOCK, graph.T)):
+        shares = np.bincount(owners, [found == verdict for found in ruled]) / np.bincount(owners)
+        moves = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
+        scores.append(np.linalg.solve(np.eye(len(hosts)) - damping * moves.T, shares * (shares > 0.5))[owners])
+    return [
+        (row[0], found or (BLOCK if distrust >= 0.05 and distrust > 2 * trust else ALLOW), trust, distrust)
+        for row, found, trust, distrust in zip(rows, ruled, *scores, strict=True)
+    ]
+
+
+def assert_same_verdicts(judged, expected: list[tuple]) -> None:
+    found, expected = sorted(judged.select("page_id", "verdict", "trust", "distrust").collect()), sorted(expected)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert np.allclose([row[2:] for row in found], [row[2:] for row in expected], atol=2e-3)
+
+
+def test_verdicts_on_linked_pages_equal_a_dense_solve_that_knows_no_page_numbers(spark):
+    chance, hosts = random.Random(2), [f"site{n}.{('com', 'net', 'org', 'org')[n % 4]}" for n in range(60)]
+    rows = []
+    for page_id in chance.sample(range(10**6), 400):
+        link = f'<a href="https://{chance.choice(hosts)}/">' if chance.random() < 0.2 else ""
+        rows.append((page_id, f"http://{hosts[len(rows) % 60]}/{chance.choice(['es', 'fr', 'de'])}/", link))
+    expected = dense_verdicts(rows, URL_RULES, 0.5)
+    assert {verdict for row, (_, verdict, *_) in zip(rows, expected, strict=True) if ".org" in row[1]} == {ALLOW, BLOCK}
+    assert_same_verdicts(judge_urls(pages(spark, rows), URL_RULES, damping=0.5), expected)
+
+
+def test_report_on_the_sample_equals_a_dense_solve(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "pages").select("page_id", "url", "html").collect()
+    assert_same_verdicts(url_verdicts(spark, sample_dir), dense_verdicts(rows, URL_RULES, 0.85))
+
+
+def test_a_host_is_blocked_for_most_of_its_pages_but_never_for_one(spark):
+    sites = {"large.net": (1, 999), "small.net": (1, 1), "mostly.net": (2, 1)}
+    urls = [f"http://{host}/{path}/" for host, (bad, good) in sites.items() for path in ["es"] * bad + ["de"] * good]
+    judged = judge_urls(pages(spark, [(n, url, "") for n, url in enumerate(urls)]), URL_RULES).where("rule IS NULL")
+    expected = [("large.net", ALLOW, 999), ("small.net", ALLOW, 1), ("mostly.net", BLOCK, 1)]
+    assert_same_rows(judged.groupBy("host", "verdict").count().collect(), expected)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_of_two_equally_long_rules_the_one_that_blocks_wins(spark, order):
+    rules = [UrlRule(ALLOW, "a.org", "/"), UrlRule(BLOCK, "org", "/ad")][::order]
+    judged = judge_urls(pages(spark, [(1, "http://a.org/ads", "")]), rules).first()
+    assert (judged.rule, judged.verdict) == ("org/ad", BLOCK)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(pages(spark, []), []).count() == 0
