@@ -10,11 +10,11 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
+_RECORD_START = b"WARC/"
 _GZIP_START = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _READ_BYTES = 1 << 14
 _INFLATE_BYTES = 1 << 16
-_MAX_HEADER_BYTES = 1 << 24
 
 
 class WarcError(ValueError):
@@ -79,28 +79,35 @@ class _Members:
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
-    if not version.startswith("WARC/"):
-        raise WarcError("the member is not a WARC record")
+    _, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         raise WarcError("the record has no Content-Length")
     return headers
 
 
+def _split_head(chunks: Iterator[bytes]) -> tuple[bytearray, bytearray]:
+    """A member's headers, however long, and what was inflated beyond them. Each byte is searched once."""
+    data = bytearray()
+    for chunk in chunks:
+        searched = max(0, len(data) + 1 - len(_BLANK_LINE))
+        data += chunk
+        if not _RECORD_START.startswith(data[: len(_RECORD_START)]):
+            raise WarcError("the member is not a WARC record")
+        if (end := data.find(_BLANK_LINE, searched)) >= 0:
+            return data[:end], data[end + len(_BLANK_LINE) :]
+    raise WarcError("the record's headers do not end")
+
+
 def _frame(chunks: Iterator[bytes]) -> tuple[dict[str, str], bytes]:
     """A member's headers and block. No more is inflated than the declared length accounts for."""
-    data, headers, size = bytearray(), None, 0
+    head, data = _split_head(chunks)
+    headers = _parse_headers(head)
+    size = int(headers["content-length"])
     for chunk in chunks:
         data += chunk
-        if headers is None and _BLANK_LINE in data:
-            head, _, data = data.partition(_BLANK_LINE)
-            headers = _parse_headers(head)
-            size = int(headers["content-length"])
-        if len(data) > (_MAX_HEADER_BYTES if headers is None else size + len(_BLANK_LINE)):
+        if len(data) > size + len(_BLANK_LINE):
             break
-    if headers is None:
-        raise WarcError("the record's headers do not end")
     if data[size:] != _BLANK_LINE:
         raise WarcError("the record does not end where its Content-Length says")
     return headers, bytes(memoryview(data)[:size])

@@ -41,6 +41,7 @@ DAMAGED = {
     "warc-block-digest does not match": member("Content-Length: 3\r\nWARC-Block-Digest: sha1:AAAA", b"abc"),
     "warc-payload-digest does not match": member("Content-Length: 3\r\nWARC-Payload-Digest: sha1:AAAA", b"abc"),
     "not a WARC record": gzip.compress(b"plain\r\n\r\ntext"),
+    "headers do not end": gzip.compress(b"WARC/1.1\r\nContent-Length: 0\r\n"),
     "incorrect data check": GOOD[:-6] + b"\xff\xfe" + GOOD[-4:],
     "incorrect header check": b"not compressed",
 }
@@ -91,6 +92,17 @@ def test_small_payloads_can_be_stored_every_time(spark, output):
     assert types == {1: "response", 2: "response", 3: "revisit", 4: "response"}
 
 
+def test_an_address_of_millions_of_characters_reads_back(spark, output):
+    write_warc(pages(spark, [(1, "short", "same"), (2, "é" * 3_000_000, "same")]), output, WHEN)
+    records = read_warc(spark, output).selectExpr("page_id", "record_type", "length(url)")
+    assert_same_rows(records.collect(), [(1, "revisit", 5), (2, "response", 18_000_000)])
+
+
+def test_headers_may_end_anywhere_in_a_piece_of_inflated_data():
+    padded = [pack_record({"Note": "x" * length}, b"abc") for length in range(65_400, 65_540)]
+    assert [record.payload for record in read_records(io.BytesIO(b"".join(padded)))] == [b"abc"] * len(padded)
+
+
 def test_other_spellings_of_headers_and_digests_are_read():
     digest = hashlib.sha256(b"abc").hexdigest()
     head = f"content-length: 3\r\nNote: folded\r\n\tline\r\nWARC-Block-Digest: SHA-256:{digest}"
