@@ -11,6 +11,9 @@ The posterior of a language is the product of three parts:
 All counts are sums of text-only posteriors, less the page's own, so no page is evidence for itself. Likewise, a
 document that the model was trained on can be judged without its own n-grams, which brings wrong labels to light.
 
+The model is a table, and may have any number of languages. It is broadcast in groups of ``GROUP_LANGUAGES``, which take
+64 MiB, and the texts are read once for each group.
+
 A page without letters, markup or address is judged on what it does have, at worst on the corpus prior. Ties go to
 the first language in sorted order. Only trained languages are told apart; with none, the language is null. Every
 row gets a result row, whatever its id.
@@ -26,17 +29,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpulse.llm.batches import Batches, by_bytes
 from shelfpulse.llm.rows import text_of, utf8_of
+from shelfpulse.llm.vectors import matrix, row_lists
 from shelfpulse.llm.web import declared_language, host_of, visible_text
 from shelfpulse.operators.joins import lookup
 from shelfpulse.workspace import Scratch
 
 BUCKET_BITS = 16
-MAX_LANGUAGES = 256
+GROUP_LANGUAGES = 256
 PRIOR_PAGES = 5.0
 
 _BUCKETS = 1 << BUCKET_BITS
@@ -54,10 +60,10 @@ _LEVELS = ("suffix", "domain", "host")
 
 @dataclass(frozen=True)
 class TextModel:
-    """``counts[bucket, k]`` is how often the n-grams of a bucket occur in ``languages[k]``."""
+    """``counts`` holds the ``uses`` of each ``bucket`` of n-grams in each ``lang``, one of ``languages``."""
 
     languages: tuple[str, ...]
-    counts: np.ndarray
+    counts: DataFrame
     smoothing: float
 
 
@@ -77,33 +83,33 @@ def _buckets(text: bytes) -> Iterator[np.ndarray]:
             yield (grams[:_CHUNK_BYTES] * np.uint32(0x9E3779B1)) >> (32 - BUCKET_BITS)
 
 
-def train_text_model(labelled: DataFrame, smoothing: float = 0.01) -> TextModel:
-    """Count the n-grams of every ``text`` that has a ``lang``. ``smoothing`` is the share spread over all buckets.
+def _count_buckets(batches: Batches) -> Batches:
+    """A task adds up its counts in one array per language, and hands them on whenever it holds too many."""
+    counts: dict[str, np.ndarray] = {}
 
-    The model has a fixed size per language. More than ``MAX_LANGUAGES`` is an error, which bounds it at 64 MiB.
-    """
+    def handed_on() -> Batches:
+        while counts:
+            language, uses = counts.popitem()
+            used = np.flatnonzero(uses)
+            yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "uses": uses[used]})
+
+    for batch in by_bytes(batches, "text", 1 << 20):
+        texts = defaultdict(list)
+        for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            texts[language].extend(_buckets(text))
+        for language, buckets in texts.items():
+            counts[language] = counts.get(language, 0) + np.bincount(np.concatenate(buckets), minlength=_BUCKETS)
+            if len(counts) > GROUP_LANGUAGES:
+                yield from handed_on()
+    yield from handed_on()
+
+
+def train_text_model(labelled: DataFrame, smoothing: float = 0.01) -> TextModel:
+    """Count the n-grams of every ``text`` that has a ``lang``. ``smoothing`` is the share spread over all buckets."""
     examples = labelled.select(F.col("lang").cast("string"), utf8_of().alias("text")).where("lang != ''")
-    found = examples.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-
-    def count(batches: Batches) -> Batches:
-        counts = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
-        for batch in by_bytes(batches, "text", 1 << 20):
-            texts = defaultdict(list)
-            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                texts[language].extend(_buckets(text))
-            for language, buckets in texts.items():
-                counts[language] += np.bincount(np.concatenate(buckets), minlength=_BUCKETS)
-        for language, uses in counts.items():
-            cells = np.flatnonzero(uses) * len(languages) + languages.index(language)
-            yield pa.record_batch({"cell": cells, "uses": uses[uses > 0]})
-
-    languages = tuple(sorted(language for (language,) in found))
-    totals = examples.mapInArrow(count, "cell long, uses long").groupBy("cell").sum("uses").toArrow()
-    counts = np.zeros((_BUCKETS, len(languages)), np.float32)
-    counts.flat[totals[0].to_numpy()] = totals[1].to_numpy()
-    return TextModel(languages, counts, smoothing)
+    counts = examples.mapInArrow(_count_buckets, "lang string, bucket long, uses long").groupBy("lang", "bucket")
+    counts = Scratch(labelled.sparkSession, "language-model").store(counts.agg(F.sum("uses").alias("uses")))
+    return TextModel(tuple(sorted(row.lang for row in counts.select("lang").distinct().collect())), counts, smoothing)
 
 
 class _Scorer:
@@ -121,7 +127,7 @@ class _Scorer:
             total += np.ones(len(buckets)) @ self._log_shares.take(buckets, axis=0)
         if learnt_as is not None:
             total[learnt_as] = self._without_itself(parts, learnt_as)
-        return (total - total.max()) / _OVERLAP
+        return total / _OVERLAP
 
     def _without_itself(self, parts: list[np.ndarray], language: int) -> float:
         for buckets in parts:
@@ -134,20 +140,41 @@ class _Scorer:
         return likelihood
 
 
-def _with_likelihoods(parts: DataFrame, model: TextModel) -> DataFrame:
-    """Replace ``text`` and ``label`` by the text's log ``likelihoods``, the greatest of which is 0."""
-    shared = parts.sparkSession.sparkContext.broadcast((model.counts, model.smoothing))
-    numbers = {language: number for number, language in enumerate(model.languages)}
+def _broadcast_group(model: TextModel, languages: tuple[str, ...]) -> Broadcast:
+    cells = model.counts.where(F.col("lang").between(languages[0], languages[-1]))
+    # One row per language, in the narrowest types, keeps what is collected close to the size of the matrix.
+    cell = F.struct(F.col("bucket").cast("int").alias("bucket"), F.col("uses").cast("float").alias("uses"))
+    rows = cells.groupBy("lang").agg(F.collect_list(cell)).toArrow()
+    counts = np.zeros((_BUCKETS, len(languages)), np.float32)
+    for language, its_cells in zip(*rows.columns, strict=True):
+        buckets, uses = its_cells.values.flatten()
+        counts[buckets.to_numpy(), languages.index(language.as_py())] = uses.to_numpy()
+    return model.counts.sparkSession.sparkContext.broadcast((counts, model.smoothing))
+
+
+def _scored(parts: DataFrame, languages: tuple[str, ...], shared: Broadcast, kept: StructType) -> DataFrame:
+    """The ``kept`` columns, whose last, ``likelihoods``, is extended by those in a group of ``languages``."""
+    numbers = {language: number for number, language in enumerate(languages)}
 
     def score_texts(batches: Batches) -> Batches:
         scorer = _Scorer(*shared.value)
         for batch in by_bytes(batches, "text", 4 << 20):
             scores = map(scorer.score, batch["text"].to_pylist(), map(numbers.get, batch["label"].to_pylist()))
-            likelihoods = pa.array(scores, pa.list_(pa.float64()))
-            yield batch.drop_columns(["text", "label"]).append_column("likelihoods", likelihoods)
+            likelihoods = row_lists(np.hstack([matrix(batch["likelihoods"]), list(scores)]))
+            yield batch.select(kept.names[:-1]).append_column("likelihoods", likelihoods)
+
+    return parts.mapInArrow(score_texts, kept)
 
-    parts = parts.withColumn("text", utf8_of())
-    return parts.mapInArrow(score_texts, "id long, host string, declared string, likelihoods array<double>")
+
+def _with_likelihoods(parts: DataFrame, model: TextModel, scratch: Scratch) -> DataFrame:
+    """Replace ``text`` and ``label`` by the text's log ``likelihoods``."""
+    parts, written = parts.withColumns({"text": utf8_of(), "likelihoods": F.array().cast("array<double>")}), None
+    *earlier, last = (model.languages[n : n + GROUP_LANGUAGES] for n in range(0, len(model.languages), GROUP_LANGUAGES))
+    for languages in earlier:
+        shared = _broadcast_group(model, languages)
+        parts = written = scratch.store(_scored(parts, languages, shared, parts.schema), replacing=written)
+        shared.destroy()
+    return _scored(parts, last, _broadcast_group(model, last), parts.drop("text", "label").schema)
 
 
 def _softmax(rows: DataFrame, logs: str, name: str) -> DataFrame:
@@ -158,8 +185,11 @@ def _softmax(rows: DataFrame, logs: str, name: str) -> DataFrame:
     return odds.withColumn(name, scaled)
 
 
-def _vector_sum(name: str, size: int) -> Column:
-    return F.array(*(F.sum(F.col(name)[k]) for k in range(size)))
+def _counts_by(rows: DataFrame, key: str, posteriors: str) -> DataFrame:
+    """For each ``key``, the sum of the arrays of ``posteriors``, and how many pages they stand for."""
+    sums = rows.select(key, F.posexplode(posteriors)).groupBy(key, "pos").agg(F.sum("col").alias("pages"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "pages")))["pages"]
+    return sums.groupBy(key).agg(F.sum("pages").alias(f"{key}_pages"), in_order.alias(f"{key}_counts"))
 
 
 def _less_own(counts: Column) -> Column:
@@ -171,23 +201,25 @@ def _smoothed(counts: Column, pages: Column, parent: Column, prior_pages: float)
     return F.zip_with(_less_own(counts), parent, lambda n, p: (n + prior_pages * p) / (pages - 1 + prior_pages))
 
 
-def _host_counts(evidence: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+def _host_counts(evidence: DataFrame, scratch: Scratch) -> DataFrame:
     """For each host, the pages and the summed posteriors of the host, of its domain and of its suffix."""
-    sums = F.count("*").alias("host_pages"), _vector_sum("own", size).alias("host_counts")
     parents = {"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}
-    joined = hosts = scratch.store(evidence.where("host IS NOT NULL").groupBy("host").agg(*sums).withColumns(parents))
+    joined = hosts = scratch.store(_counts_by(evidence.where("host IS NOT NULL"), "host", "own").withColumns(parents))
     for level in parents:
-        sums = F.sum("host_pages").alias(f"{level}_pages"), _vector_sum("host_counts", size).alias(f"{level}_counts")
-        joined = lookup(joined, hosts.groupBy(level).agg(*sums), level)
+        joined = lookup(joined, _counts_by(hosts, level, "host_counts"), level)
     return joined
 
 
-def _declaration_likelihoods(counts: np.ndarray, prior_pages: float) -> Column:
-    """Per language, how likely the page's declaration is. ``counts`` has a row for each value of ``claim``."""
-    size = counts.shape[1]
-    beliefs = np.vstack([np.full(size, _WRONG / size), np.where(np.eye(size), _RIGHT, _WRONG / size), [_ABSENT] * size])
-    together = F.slice(F.lit((counts + prior_pages * beliefs).ravel()), F.col("claim") * size + 1, size)
-    return F.zip_with(_less_own(together), _less_own(F.lit(counts.sum(axis=0) + prior_pages)), lambda n, of: n / of)
+def _declaration_likelihoods(totals: np.ndarray, prior_pages: float) -> Column:
+    """Per language, how likely the page's ``claim`` is. ``totals`` are the summed posteriors of all pages."""
+    size, claim = len(totals), F.col("claim")
+
+    def with_belief(pages: Column, language: Column) -> Column:
+        belief = F.when(claim == size + 1, _ABSENT).when(claim == language + 1, _RIGHT).otherwise(_WRONG / size)
+        return pages + prior_pages * belief
+
+    together = F.transform(_less_own(F.col("claim_counts")), with_belief)
+    return F.zip_with(together, _less_own(F.lit(totals)), lambda pages, of: pages / (of + prior_pages))
 
 
 def _fuse(rows: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
@@ -204,23 +236,25 @@ def _fuse(rows: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
     scratch, size, names = Scratch(rows.sparkSession, "language"), len(model.languages), F.lit(list(model.languages))
     # 0 stands for a language that the model lacks, 1 to size for its own, and size + 1 for no declaration.
     claim = F.coalesce(F.array_position(names, F.col("declared")), F.lit(size + 1)).cast("int")
-    evidence = scratch.store(_softmax(_with_likelihoods(parts, model), "likelihoods", "own").withColumn("claim", claim))
-    counts = np.zeros((size + 2, size))
-    for number, sums in evidence.groupBy("claim").agg(_vector_sum("own", size)).collect():
-        counts[number] = sums
-
-    corpus = _smoothed(F.lit(counts.sum(axis=0)), F.lit(float(counts.sum())), F.lit([1 / size] * size), prior_pages)
-    fused = lookup(evidence, _host_counts(evidence, size, scratch), "host").withColumn("prior", corpus)
+    evidence = _softmax(_with_likelihoods(parts, model, scratch), "likelihoods", "own")
+    evidence = scratch.store(evidence.withColumn("claim", claim))
+    claims = scratch.store(_counts_by(evidence, "claim", "own"))
+    overall = _counts_by(claims.withColumn("corpus", F.lit(True)), "corpus", "claim_counts").first()
+    totals = np.array(overall.corpus_counts) if overall else np.zeros(size)
+
+    corpus = _smoothed(F.lit(totals), F.lit(float(totals.sum())), F.array_repeat(F.lit(1 / size), size), prior_pages)
+    fused = lookup(lookup(evidence, claims, "claim"), _host_counts(evidence, scratch), "host").withColumn("prior", corpus)
     for level in _LEVELS:
         refined = _smoothed(F.col(f"{level}_counts"), F.col(f"{level}_pages"), F.col("prior"), prior_pages)
         fused = fused.withColumn("prior", F.coalesce(refined, "prior"))
-    context = F.zip_with("prior", _declaration_likelihoods(counts, prior_pages), lambda a, b: F.log(a * b))
+    context = F.zip_with("prior", _declaration_likelihoods(totals, prior_pages), lambda a, b: F.log(a * b))
     fused = _softmax(fused.withColumn("logs", F.zip_with(context, "likelihoods", lambda a, b: a + b)), "logs", "fused")
 
     def best(scores: str) -> Column:
         return F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
 
-    by_text = F.when(F.array_min("likelihoods") < 0, best("likelihoods")).alias("text_language")
+    text_tells = F.array_min("likelihoods") < F.array_max("likelihoods")
+    by_text = F.when(text_tells, best("likelihoods")).alias("text_language")
     verdict = best("fused").alias("language"), F.array_max("fused").alias("confidence")
     return fused.select(*given, by_text, *verdict)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +98,65 @@ def test_report_agrees_with_labels_that_it_held_out(spark, sample_dir):
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def plain_buckets(text: str) -> list[int]:
+    data = f" {text} ".encode() if text else b""
+    grams = (data[at : at + width] for width in (2, 3, 4) for at in range(len(data) - width + 1))
+    return [int.from_bytes(gram, "big") * 0x9E3779B1 % 2**32 >> 16 for gram in grams]
+
+
+def plain_posteriors(training: dict[str, str], crawl: list[tuple]) -> np.ndarray:
+    """For pages of a host, a declared language and a text: each one's posterior, from all the others one by one."""
+    languages, counts = list(training), [Counter(plain_buckets(text)) for text in training.values()]
+    own = np.ones((len(crawl), len(languages)))
+    for number, (_, _, text) in enumerate(crawl):
+        for bucket in plain_buckets(text):
+            own[number] *= [(0.99 * uses[bucket] / uses.total() + 0.01 / 2**16) ** (1 / 9) for uses in counts]
+    own /= own.sum(axis=1, keepdims=True)
+
+    fused = own.copy()
+    for number, (host, declared, _) in enumerate(crawl):
+        others, prior = [n for n in range(len(crawl)) if n != number], 1 / len(languages)
+        for depth in (0, 1, 2, 9):
+            alike = [n for n in others if crawl[n][0].split(".")[::-1][:depth] == host.split(".")[::-1][:depth]]
+            prior = (own[alike].sum(axis=0) + 5 * prior) / (len(alike) + 5)
+        belief = [0.2 if declared is None else 0.7 if declared == name else 0.1 / len(languages) for name in languages]
+        declaring = own[[n for n in others if crawl[n][1] == declared]].sum(axis=0) + 5 * np.array(belief)
+        fused[number] *= prior * declaring / (own[others].sum(axis=0) + 5)
+    return fused / fused.sum(axis=1, keepdims=True)
+
+
+def test_posteriors_equal_a_plain_computation_where_fusion_changes_verdicts(spark):
+    chance, close = random.Random(1), {"da": ["ka", "lo", "mi"], "no": ["ka", "lo", "su"], "sv": ["ka", "mi", "su"]}
+    training = {name: prose(1, 300, parts) for name, parts in close.items()}
+    hosts = {"a.shop.dk": "da", "b.shop.dk": "da", "c.shop.dk": "no", "avis.no": "no", "x.com": "sv", "y.com": "da"}
+    crawl = []
+    for n, (host, usual) in enumerate(chance.choices(list(hosts.items()), k=90)):
+        true = chance.choice([usual] * 6 + list(close))
+        crawl.append((host, chance.choice([true, true, None, "en", "sv"]), prose(n, chance.randrange(3), close[true])))
+    rows = [(n, f"http://{host}/", f"<html lang={said or ''}>{text}") for n, (host, said, text) in enumerate(crawl)]
+    model = train_text_model(frame(spark, "lang string, text string", training.items()))
+
+    found, expected = sorted(identify_languages(pages(spark, rows), model).collect()), plain_posteriors(training, crawl)
+    assert [row.language for row in found] == [list(close)[best] for best in expected.argmax(axis=1)]
+    assert [row.confidence for row in found] == pytest.approx(expected.max(axis=1), rel=1e-4)
+    assert sum(row.text_language not in (None, row.language) for row in found) >= 5
+
+
+def test_a_tie_goes_to_the_first_language_in_sorted_order(spark):
+    twins = train_text_model(frame(spark, "lang string, text string", [("zz", "same"), ("mm", "same"), ("aa", "x")]))
+    [row] = identify_languages(pages(spark, [(1, None, "same " * 9)]), twins).collect()
+    assert (row.text_language, row.language, row.confidence) == ("mm", "mm", pytest.approx(0.5))
+
+
+def test_more_languages_than_one_broadcast_holds(spark):
+    scripts = {f"l{n}": [chr(0x4E00 + 3 * n + k) for k in range(3)] for n in range(300)}
+    texts = [(name, prose(seed, 30, letters)) for name, letters in scripts.items() for seed in (1, 2)]
+    rows = [(n, "web", *labelled) for n, labelled in enumerate(texts)]
+    docs = frame(spark, "doc_id long, source string, lang string, text string", rows).coalesce(1)
+    found = identify_document_languages(docs, train_text_model(docs), trained_on=True)
+    assert [row.language for row in sorted(found.collect())] == [name for name, _ in texts]
+
+
 def test_empty_tables(spark, model):
     untrained = train_text_model(frame(spark, "lang string, text string", []))
     assert identify_languages(pages(spark, [(1, None, page("en"))]), untrained).first().language is None
