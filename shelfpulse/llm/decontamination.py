@@ -1,8 +1,9 @@
 """Finding the passages of a corpus that repeat benchmark items.
 
-The benchmark's windows become Wu-Manber tables, which are broadcast, and each task searches its own documents,
-so no text is shuffled. The tables take up to about nine times the bytes of the items. A benchmark of more than
-``shard_bytes`` is cut into shards of that size, give or take one item, and the corpus is searched once for each.
+Each task searches its own documents with :mod:`wu_manber`, once, for a benchmark of any size. The benchmark is measured
+first. If all its tables fit in ``memory_bytes``, as by default those of some 50 MB of prose do, they are broadcast and
+nothing is shuffled. Otherwise only the sieve is, which the executors build at a bounded size. The few passages that it
+lets through are then joined to the benchmark's windows, by bucket and by their bytes.
 
 Words are runs of letters, digits and non-ASCII characters, with A-Z lower-cased. A null text has none, and neither
 hits nor is hit. Item rows that share an id are one item. An item without an id marks words but is not listed.
@@ -11,54 +12,84 @@ Every document row gets a result row, whatever its id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.sums import total
+from shelfpulse.llm import wu_manber
 from shelfpulse.llm.batches import Batches, by_bytes, merge_spans, span_lists, weighed_slices
-from shelfpulse.llm.rows import keyed, utf8_of
-from shelfpulse.llm.wu_manber import Table, Words, build_tables, search, split_words
-from shelfpulse.operators.ordering import running_sums
-from shelfpulse.workspace import Scratch, materialize
+from shelfpulse.llm.rows import keyed, text_of, utf8_of, without
+from shelfpulse.llm.wu_manber import Patterns, Sieve, Words, split_words
+from shelfpulse.operators.joins import lookup
+from shelfpulse.workspace import Scratch
 
 WINDOW_WORDS = 10
-SHARD_BYTES = 8 << 20
-
-_HITS = "row_key long, doc_id long, n_words long, spans array<struct<start: long, stop: long>>, item_ids array<string>"
-_BYTES_PER_ITEM = 64
+SHARD_BYTES = 4 << 20
+MEMORY_BYTES = 256 << 20
+
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SPANS = "spans array<struct<start: long, stop: long>>"
+_HITS = f"doc_id long, n_words long, {_SPANS}, item_ids array<string>"
+_PASSAGE = ["bucket", "passage"]
+_BYTES_PER_ITEM, _BUCKET_BYTES_PER_WORD, _SIEVE_BYTES_PER_WORD = 32, 16, 10
+_LEAST_SIEVE_BYTES = 1 << 18
+_SIEVE_BUILDERS = 64
+_PAGE_BYTES = 1 << 18
 _BATCH_BYTES = 4 << 20
 _BATCH_IDS = 1 << 18
 _NO_ID = -1
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[DataFrame]:
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8_of().alias("text"))
-    items = items.withColumn("bytes", F.length("text").cast("long") + _BYTES_PER_ITEM)
-    total = items.agg(F.sum("bytes")).first()[0] or 0
-    if total <= shard_bytes:
-        yield items
-        return
-    placed = materialize(running_sums(items.distinct(), [], ["item_id", F.xxhash64("text")], ["bytes"]))
-    for first in range(1, placed.agg(F.max("bytes")).first()[0] + 1, shard_bytes):
-        yield placed.where(F.col("bytes").between(first, first + shard_bytes - 1))
+class _Benchmark(NamedTuple):
+    """The ``items``, the ``widths`` of their windows, and upper bounds on the sizes of their tables."""
+
+    items: DataFrame
+    window_words: int
+    shard_bytes: int
+    widths: list[int]
+    sieve_bytes: int
+    bucket_bytes: int
+
+    def fits_in(self, memory_bytes: int) -> bool:
+        return self.sieve_bytes + self.bucket_bytes <= memory_bytes
 
 
-def _broadcast_tables(shard: DataFrame, window_words: int) -> Broadcast:
+def _measured(benchmark: DataFrame, window_words: int, shard_bytes: int, memory_bytes: int) -> _Benchmark:
     if window_words < 1:
         raise ValueError("window_words must be at least 1")
-    rows = shard.toArrow()
-    items = split_words(rows["text"].to_pylist())
-    tables = [tuple(table) for table in build_tables(items, window_words)]
-    ids = rows["item_id"].cast(pa.string()).combine_chunks()
-    sorted_ids = ids.unique().drop_null().sort()
-    ranks = pc.index_in(ids, sorted_ids).fill_null(_NO_ID).to_numpy()
-    return shard.sparkSession.sparkContext.broadcast(((sorted_ids, ranks), tuple(items), tables))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8_of().alias("text"))
+    sized = items.withColumn("words", F.regexp_count(text_of(), F.lit(_WORD)))
+    words, size, widths = sized.agg(
+        total("words"),
+        total(F.length("text").cast("long") + F.octet_length(text_of("item_id")) + _BYTES_PER_ITEM),
+        F.collect_set(F.least("words", F.lit(window_words))),
+    ).first()
+    sieve_bytes = min(max(_SIEVE_BYTES_PER_WORD * words, _LEAST_SIEVE_BYTES), memory_bytes // 4)
+    bucket_bytes = size + _BUCKET_BYTES_PER_WORD * words
+    return _Benchmark(items, window_words, shard_bytes, sorted(set(widths) - {0}), sieve_bytes, bucket_bytes)
+
+
+def _broadcast_search(benchmark: _Benchmark) -> tuple[Callable[[Words], Iterator[tuple]], pa.Array]:
+    """A search of the whole benchmark that tasks can call, and the ids of the items by their numbers."""
+    broadcast, rows = benchmark.items.sparkSession.sparkContext.broadcast, benchmark.items.toArrow()
+    sieve, shards = Sieve.empty(benchmark.widths, benchmark.sieve_bytes), []
+    for shard in weighed_slices(pc.binary_length(rows["text"]).to_numpy() + _BYTES_PER_ITEM, benchmark.shard_bytes):
+        items = split_words(rows["text"][shard].to_pylist())
+        sieve.add(items, benchmark.window_words)
+        shards.append(broadcast(tuple(wu_manber.build_patterns(items, benchmark.window_words, shard.start))))
+    shared_sieve = broadcast(tuple(sieve))
+
+    def search(words: Words) -> Iterator[tuple]:
+        return wu_manber.search(words, Sieve(*shared_sieve.value), [Patterns(*shard.value) for shard in shards])
+
+    return search, rows["item_id"].cast(pa.string()).combine_chunks()
 
 
 def _id_lists(holders: list[list[np.ndarray]], sorted_ids: pa.Array, ranks: np.ndarray) -> pa.Array:
@@ -68,89 +99,154 @@ def _id_lists(holders: list[list[np.ndarray]], sorted_ids: pa.Array, ranks: np.n
     return pa.ListArray.from_arrays(edges, sorted_ids.take(np.concatenate(found)))
 
 
-def _searched(rows: DataFrame, shard: Broadcast) -> DataFrame:
+def _hits_in_place(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    search, ids = _broadcast_search(benchmark)
+    sorted_ids = ids.unique().drop_null().sort()
+    ranks = pc.index_in(ids, sorted_ids).fill_null(_NO_ID).to_numpy()
+    item_ids = texts.sparkSession.sparkContext.broadcast((sorted_ids, ranks))
+
     def search_texts(batches: Batches) -> Batches:
-        item_ids, items, tables = shard.value
         for batch in by_bytes(batches, "text", _BATCH_BYTES):
             words = split_words(batch["text"].to_pylist())
             spans, holders = [[] for _ in range(len(batch))], [[] for _ in range(len(batch))]
-            for table in map(Table._make, tables):
-                for text, starts, held_by in search(words, Words(*items), table):
-                    spans[text] += merge_spans((start, start + table.width) for start in starts)
-                    holders[text].append(held_by)
+            for text, width, starts, held_by in search(words):
+                spans[text] += merge_spans((start, start + width) for start in starts)
+                holders[text].append(held_by)
             # A preamble that many items share makes the lists of ids far larger than the texts.
             for part in weighed_slices(np.array([sum(map(len, lists)) for lists in holders]), _BATCH_IDS):
                 yield pa.record_batch({
-                    "row_key": batch["row_key"][part],
                     "doc_id": batch["doc_id"][part],
                     "n_words": np.diff(words.text_starts)[part],
                     "spans": span_lists(map(merge_spans, spans[part])),
-                    "item_ids": _id_lists(holders[part], *item_ids),
+                    "item_ids": _id_lists(holders[part], *item_ids.value),
                 })
 
-    return rows.select("row_key", "doc_id", utf8_of().alias("text")).mapInArrow(search_texts, _HITS)
+    return texts.mapInArrow(search_texts, _HITS)
 
 
-def _clean_rows(docs: DataFrame, shard: Broadcast) -> DataFrame:
+def _clean_in_place(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    search, _ = _broadcast_search(benchmark)
+
     def keep_clean(batches: Batches) -> Batches:
-        _, items, tables = shard.value
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
             for rows in weighed_slices(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-                words, clean = split_words(texts[rows].to_pylist()), np.ones(rows.stop - rows.start, bool)
-                for table in map(Table._make, tables):
-                    clean[[text for text, _, _ in search(words, Words(*items), table)]] = False
+                clean = np.ones(rows.stop - rows.start, bool)
+                clean[[text for text, *_ in search(split_words(texts[rows].to_pylist()))]] = False
                 yield batch[rows].filter(clean)
 
     return docs.mapInArrow(keep_clean, docs.schema)
 
 
-def _combined(passes: list[DataFrame]) -> DataFrame:
+def _merged_sieve(benchmark: _Benchmark) -> Sieve:
+    """A bounded number of tasks each fill a sieve, and these are merged page by page."""
+    items, window_words, shard_bytes, widths, sieve_bytes, bucket_bytes = benchmark
+
+    def fill(batches: Batches) -> Batches:
+        sieve = Sieve.empty(widths, sieve_bytes)
+        for batch in by_bytes(batches, "text", shard_bytes):
+            sieve.add(split_words(batch["text"].to_pylist()), window_words)
+        for offset in range(0, len(sieve.cells), _PAGE_BYTES):
+            yield pa.record_batch({"offset": [offset], "cells": [sieve.cells[offset : offset + _PAGE_BYTES].tobytes()]})
+
+    def merge(pages: pa.Table) -> pa.Table:
+        cells = np.bitwise_or.reduce([np.frombuffer(page, np.uint8) for page in pages["cells"].to_pylist()])
+        return pa.table({"offset": pages["offset"][:1], "cells": [cells.tobytes()]})
+
+    page, builders = "offset long, cells binary", min(math.ceil(bucket_bytes / (1 + sieve_bytes)), _SIEVE_BUILDERS)
+    merged = items.repartition(builders or 1).mapInArrow(fill, page).groupBy("offset").applyInArrow(merge, page)
+    return Sieve(widths, np.frombuffer(b"".join(cells for _, cells in sorted(merged.collect())), np.uint8))
+
+
+def _windows(benchmark: _Benchmark) -> DataFrame:
+    """Every window as a row: the key of its ``bucket``, the ``passage`` itself, and the ``item_id``."""
+    items, window_words, shard_bytes, *_, bucket_bytes = benchmark
+
+    def cut(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, "text", shard_bytes // window_words):
+            words = split_words(batch["text"].to_pylist())
+            for width, ends in wu_manber.item_windows(words, window_words):
+                yield pa.record_batch({
+                    "bucket": wu_manber.bucket_keys(words, ends, width).view(np.int64),
+                    "passage": [wu_manber.window(words, end, width) for end in ends.tolist()],
+                    "item_id": batch["item_id"].take(wu_manber.text_at(words, ends)),
+                })
+
+    spread = items.repartition(math.ceil(bucket_bytes / (8 * _BATCH_BYTES)) or 1)
+    return spread.mapInArrow(cut, "bucket long, passage binary, item_id string")
+
+
+def _sifted(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_words``, and the ``candidates``: the passages that the sieve lets through."""
+    shared_sieve = texts.sparkSession.sparkContext.broadcast(tuple(_merged_sieve(benchmark)))
+    kind = pa.list_(pa.struct({"bucket": pa.int64(), "passage": pa.binary(), "spans": span_lists([]).type}))
+
+    def sift(batches: Batches) -> Batches:
+        for batch in by_bytes(batches, "text", _BATCH_BYTES // 4):
+            words, found = split_words(batch["text"].to_pylist()), [[] for _ in range(len(batch))]
+            for width, ends, keys in Sieve(*shared_sieve.value).candidates(words):
+                buckets = keys.view(np.int64).tolist()
+                for text, passage, starts, at in wu_manber.passages(words, width, ends):
+                    found[text].append((buckets[at], passage, merge_spans((start, start + width) for start in starts)))
+            counted = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(words.text_starts)))
+            yield counted.append_column("candidates", pa.array(found, kind))
+
+    schema = f"row_key long, doc_id long, n_words long, candidates array<struct<bucket long, passage binary, {_SPANS}>>"
+    return texts.select("row_key", "doc_id", utf8_of().alias("text")).mapInArrow(sift, schema)
+
+
+def _hits_by_join(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
     def merge(batches: Batches) -> Batches:
         for batch in batches:
             spans = (merge_spans((span["start"], span["stop"]) for span in row) for row in batch["spans"].to_pylist())
             yield batch.set_column(batch.schema.get_field_index("spans"), "spans", span_lists(spans))
 
-    gathered = reduce(DataFrame.unionByName, passes).groupBy("row_key", "doc_id", "n_words").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+    # The keys only have to agree within the stored table, so it does not matter that a retry may choose others.
+    numbered = texts.withColumn("row_key", F.monotonically_increasing_id())
+    sifted = Scratch(texts.sparkSession, "decontamination").store(_sifted(numbered, benchmark))
+    confirmed = lookup(sifted.select("row_key", F.inline("candidates")), _windows(benchmark), _PASSAGE, "inner")
+    hits = confirmed.groupBy("row_key").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
-    return gathered.mapInArrow(merge, _HITS)
+    found = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
+    return sifted.join(hits, "row_key", "left").select("doc_id", "n_words", *found).mapInArrow(merge, _HITS)
 
 
-def _hits(rows: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int) -> DataFrame:
-    scratch = Scratch(rows.sparkSession, "decontamination")
-    passes = []
-    for shard in _shards(benchmark, shard_bytes):
-        tables = _broadcast_tables(shard, window_words)
-        passes.append(scratch.store(_searched(rows, tables)))
-        tables.destroy()
-    return passes[0] if len(passes) == 1 else _combined(passes)
+def _clean_by_join(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
+    rows = keyed(docs, "doc_id", "text")
+    candidates = _sifted(rows, benchmark).select("row_key", F.inline("candidates"))
+    return without(rows, lookup(candidates, _windows(benchmark), _PASSAGE, "left_semi").select("row_key").distinct())
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """For every document: ``doc_id``, ``n_words``, the ``spans`` that repeat the benchmark, and their ``item_ids``.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` successive words of an item, or the
     whole of a shorter one. Spans are the maximal half-open ranges of word numbers that occurrences of windows cover.
-    The ids are strings, in sorted order.
+    The ids are strings, in sorted order. Tables are built from ``shard_bytes`` of items at a time, and a task holds at
+    most ``memory_bytes`` of them; neither changes the result.
     """
-    return _hits(keyed(docs, "doc_id", "text"), benchmark, window_words, shard_bytes).drop("row_key")
+    measured = _measured(benchmark, window_words, shard_bytes, memory_bytes)
+    texts = docs.select(F.col("doc_id").cast("long"), utf8_of().alias("text"))
+    return (_hits_in_place if measured.fits_in(memory_bytes) else _hits_by_join)(texts, measured)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """The rows in which no window of the benchmark occurs.
 
-    Rows are filtered where they are read, without a shuffle. Each further shard sees only what the last has left.
+    If its tables fit in memory, rows are filtered as they are read. If not, they are read again after the search.
     """
-    scratch, written = Scratch(docs.sparkSession, "decontamination"), None
-    *earlier, last = _shards(benchmark, shard_bytes)
-    for shard in earlier:
-        tables = _broadcast_tables(shard, window_words)
-        docs = written = scratch.store(_clean_rows(docs, tables), replacing=written)
-        tables.destroy()
-    return _clean_rows(docs, _broadcast_tables(last, window_words))
+    measured = _measured(benchmark, window_words, shard_bytes, memory_bytes)
+    return (_clean_in_place if measured.fits_in(memory_bytes) else _clean_by_join)(docs, measured)

@@ -4,11 +4,13 @@ A cursor stands on the last word of a possible occurrence and hashes the block o
 table tells how far it can move without passing an occurrence. Where that is nowhere, the block's bucket holds the
 patterns that end in it; those whose other words hash alike are compared byte by byte. Many cursors, each with its
 own stretch of text, advance together as arrays.
+
+The shift table is part of a :class:`Sieve`, whose size is chosen freely and which serves all patterns at once. The
+buckets grow with the patterns, and may be kept in any number of shards, or in a table that candidates are joined to.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -21,6 +23,8 @@ from shelfpulse.llm.batches import eight_bytes_at, ranges, run_starts, scramble
 BLOCK_WORDS = 3
 
 _STRETCH_WORDS = 256
+_LONGEST_SHIFT = 8
+_LOWEST_BIT = np.array([(byte & -byte).bit_length() - 1 if byte else _LONGEST_SHIFT for byte in range(256)], np.uint8)
 _PADDING = b"\0" * 7 + b" "
 # Lower-cases A-Z, and turns all other ASCII characters but letters and digits into spaces.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
@@ -34,19 +38,17 @@ class Words(NamedTuple):
     text_starts: np.ndarray
 
 
-class Table(NamedTuple):
-    """The search tables for all patterns of one width, so that a few short patterns do not shorten every shift.
+class Patterns(NamedTuple):
+    """The buckets of a shard of items, which are numbered from ``first_item`` and start at these offsets of ``data``.
 
-    A pattern is listed once, however many items hold it. Those of pattern ``i`` are the ``holders`` between
-    ``holder_edges[i]`` and ``holder_edges[i + 1]``.
+    Each width has sorted ``keys``, one for each distinct pattern. The offsets at which pattern ``i`` occurs, once in
+    every item that holds it, are the ``places`` between ``edges[i]`` and ``edges[i + 1]``.
     """
 
-    width: int
-    shifts: np.ndarray
-    bucket_keys: np.ndarray
-    pattern_ends: np.ndarray
-    holder_edges: np.ndarray
-    holders: np.ndarray
+    data: bytes
+    first_item: int
+    item_offsets: np.ndarray
+    keys_edges_places: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def split_words(texts: Sequence[bytes]) -> Words:
@@ -56,7 +58,7 @@ def split_words(texts: Sequence[bytes]) -> Words:
     return Words(data, spaces, np.searchsorted(spaces, np.cumsum([len(_PADDING) - 1, *map(len, folded)])))
 
 
-def _text_at(words: Words, positions: np.ndarray) -> np.ndarray:
+def text_at(words: Words, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(words.text_starts, positions, "right") - 1
 
 
@@ -71,81 +73,129 @@ def _hashes(words: Words, ends: np.ndarray, count: int) -> np.ndarray:
     return hashes
 
 
-def _slots(words: Words, ends: np.ndarray, width: int, table_size: int) -> np.ndarray:
-    return (_hashes(words, ends, min(BLOCK_WORDS, width)) >> 32).astype(np.int64) & (table_size - 1)
-
-
-def _bucket_keys(words: Words, ends: np.ndarray, width: int) -> np.ndarray:
+def bucket_keys(words: Words, ends: np.ndarray, width: int) -> np.ndarray:
     """The hash of the closing block, which names the bucket, followed by that of the words before it."""
     block = min(BLOCK_WORDS, width)
     return (_hashes(words, ends, block) >> 32 << 32) | (_hashes(words, ends - block, width - block) >> 32)
 
 
-def _window(words: Words, end: int, width: int) -> bytes:
-    return words.data[words.spaces[end + 1 - width] : words.spaces[end + 1]]
+def window(words: Words, end: int, width: int) -> bytes:
+    """With the space on either side, so that it only equals whole words."""
+    return words.data[words.spaces[end + 1 - width] : words.spaces[end + 1] + 1]
+
+
+def item_windows(items: Words, window_words: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each width, and the words at which windows of it end. An item with fewer words, but not none, is one window."""
+    counts = np.diff(items.text_starts)
+    widths = np.minimum(counts, window_words)
+    for width in np.unique(widths[widths > 0]).tolist():
+        chosen = widths == width
+        yield width, ranges(items.text_starts[:-1][chosen] + width - 1, counts[chosen] - width + 1)
+
 
+def _longest_shift(width: int) -> int:
+    return min(width - min(BLOCK_WORDS, width) + 1, _LONGEST_SHIFT)
 
-def _buckets(items: Words, ends: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The last four fields of a :class:`Table`, for the windows that end at ``ends``."""
-    keys = _bucket_keys(items, ends, width)
+
+class Sieve(NamedTuple):
+    """What rules out most positions of a text. The sieves of parts of a benchmark add up by bitwise or.
+
+    Four fifths of the ``cells`` are the shift table. Bit ``s`` of a block's cell is set if the block stands ``s`` words
+    before the end of a pattern, so the lowest bit is the shift. The rest is a Bloom filter of the buckets' keys. Each of
+    the ``widths`` is searched by itself, so that a few short patterns do not shorten every shift.
+    """
+
+    widths: Sequence[int]
+    cells: np.ndarray
+
+    @classmethod
+    def empty(cls, widths: Sequence[int], size: int) -> Sieve:
+        return cls(widths, np.zeros(40 * (size // 40 or 1), np.uint8))
+
+    def _slots(self, words: Words, ends: np.ndarray, width: int) -> np.ndarray:
+        hashes = scramble(_hashes(words, ends, min(BLOCK_WORDS, width)) + width)
+        return ((hashes >> 32) * (len(self.cells) // 5 * 4) >> 32).astype(np.int64)
+
+    def _marks(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The Bloom filter, and for each key one of its 64-bit words and four bits in that."""
+        bloom, hashes = self.cells[len(self.cells) // 5 * 4 :].view("<u8"), scramble(keys)
+        bits = np.bitwise_or.reduce([np.uint64(1) << (hashes >> shift & 63) for shift in (8, 14, 20, 26)])
+        return bloom, ((hashes >> 32) * len(bloom) >> 32).astype(np.int64), bits
+
+    def add(self, items: Words, window_words: int) -> None:
+        for width, ends in item_windows(items, window_words):
+            for shift in range(_longest_shift(width)):
+                self.cells[self._slots(items, ends - shift, width)] |= 1 << shift
+            np.bitwise_or.at(*self._marks(bucket_keys(items, ends, width)))
+
+    def shifts(self, words: Words, ends: np.ndarray, width: int) -> np.ndarray:
+        return np.minimum(_LOWEST_BIT[self.cells[self._slots(words, ends, width)]], _longest_shift(width))
+
+    def _stops(self, words: Words, width: int) -> np.ndarray:
+        """The word positions at which the shift table cannot rule out the end of a pattern."""
+        total = words.text_starts[-1]
+        cursors = np.arange(width - 1, total, _STRETCH_WORDS)
+        limits = np.minimum(cursors + _STRETCH_WORDS, total)
+        stops = [cursors[:0]]
+        while len(cursors):
+            shifts = self.shifts(words, cursors, width)
+            stops.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            running = cursors < limits
+            cursors, limits = cursors[running], limits[running]
+        return np.sort(np.concatenate(stops))
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each width, the words at which a pattern of it may end within a text, and the keys to look for."""
+        for width in self.widths:
+            ends = self._stops(words, width)
+            keys = bucket_keys(words, ends, width)
+            bloom, places, bits = self._marks(keys)
+            possible = (bloom[places] & bits == bits) & (ends + 1 - width >= words.text_starts[text_at(words, ends)])
+            yield width, ends[possible], keys[possible]
+
+
+def _buckets(items: Words, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = bucket_keys(items, ends, width)
     order = np.argsort(keys)
     keys, ends, first_equal = keys[order], ends[order], np.arange(len(ends))
     runs = np.append(run_starts(keys), len(keys))
     for run in np.flatnonzero(np.diff(runs) > 1):
         seen: dict[bytes, int] = {}
         for at in range(runs[run], runs[run + 1]):
-            first_equal[at] = seen.setdefault(_window(items, ends[at], width), at)
-    n_items = len(items.text_starts) - 1
-    patterns, holders = np.divmod(np.unique(first_equal * n_items + _text_at(items, ends)), n_items)
-    edges = run_starts(patterns)
-    places = ends[patterns[edges]], np.append(edges, len(holders)), holders
-    return keys[patterns[edges]], *(numbers.astype(np.int32) for numbers in places)
-
-
-def build_tables(items: Words, window_words: int) -> list[Table]:
-    """Tables for every window of the items. An item with fewer words, but not none, is one window."""
-    counts = np.diff(items.text_starts)
-    widths = np.minimum(counts, window_words)
-    tables = []
-    for width in np.unique(widths[widths > 0]).tolist():
-        chosen = widths == width
-        ends = ranges(items.text_starts[:-1][chosen] + width - 1, counts[chosen] - width + 1)
-        longest = min(width - min(BLOCK_WORDS, width) + 1, 255)
-        shifts = np.full(max(8 << int(counts[chosen].sum()).bit_length(), 1 << 16), longest, np.uint8)
-        for shift in reversed(range(longest)):
-            shifts[_slots(items, ends - shift, width, len(shifts))] = shift
-        tables.append(Table(width, shifts, *_buckets(items, ends, width)))
-    return tables
-
-
-def _stops(words: Words, table: Table) -> np.ndarray:
-    """The word positions at which the shift table cannot rule out the end of a pattern."""
-    total = words.text_starts[-1]
-    cursors = np.arange(table.width - 1, total, _STRETCH_WORDS)
-    limits = np.minimum(cursors + _STRETCH_WORDS, total)
-    stops = [cursors[:0]]
-    while len(cursors):
-        shifts = table.shifts[_slots(words, cursors, table.width, len(table.shifts))]
-        stops.append(cursors[shifts == 0])
-        cursors = cursors + np.maximum(shifts, 1)
-        running = cursors < limits
-        cursors, limits = cursors[running], limits[running]
-    return np.concatenate(stops)
-
-
-def search(words: Words, items: Words, table: Table) -> Iterator[tuple[int, list[int], np.ndarray]]:
-    """For each text and each pattern in it: the text, the words at which it starts, and the items that hold it."""
-    ends = np.sort(_stops(words, table))
-    texts = _text_at(words, ends)
-    firsts = ends + 1 - table.width - words.text_starts[texts]
-    keys = _bucket_keys(words, ends, table.width)
-    lows, highs = (np.searchsorted(table.bucket_keys, keys, side) for side in ("left", "right"))
-    candidates = np.column_stack([texts, ends, firsts, lows, highs])[(firsts >= 0) & (lows < highs)]
-    for text, places in groupby(map(np.ndarray.tolist, candidates), itemgetter(0)):
-        starts = defaultdict(list)
-        for _, end, first, low, high in places:
-            for pattern in range(low, high):
-                if _window(words, end, table.width) == _window(items, table.pattern_ends[pattern], table.width):
-                    starts[pattern].append(first)
-        for pattern, found in starts.items():
-            yield text, found, table.holders[table.holder_edges[pattern] : table.holder_edges[pattern + 1]]
+            first_equal[at] = seen.setdefault(window(items, ends[at], width), at)
+    _, chosen = np.unique(first_equal * len(items.text_starts) + text_at(items, ends), return_index=True)
+    edges, places = run_starts(first_equal[chosen]), items.spaces[ends[chosen] + 1 - width]
+    return keys[chosen[edges]], np.append(edges, len(chosen)).astype(np.int32), places.astype(np.int32)
+
+
+def build_patterns(items: Words, window_words: int, first_item: int = 0) -> Patterns:
+    buckets = {width: _buckets(items, ends, width) for width, ends in item_windows(items, window_words)}
+    return Patterns(items.data, first_item, items.spaces[items.text_starts], buckets)
+
+
+def passages(words: Words, width: int, ends: np.ndarray) -> Iterator[tuple[int, bytes, list[int], int]]:
+    """The distinct windows of each text: the text, the window, the words it starts at, and its first place in ``ends``."""
+    texts = text_at(words, ends)
+    rows = np.column_stack([texts, ends, ends + 1 - width - words.text_starts[texts], np.arange(len(ends))])
+    for text, of_text in groupby(map(np.ndarray.tolist, rows), itemgetter(0)):
+        found: dict[bytes, tuple[list[int], int]] = {}
+        for _, end, start, at in of_text:
+            found.setdefault(window(words, end, width), ([], at))[0].append(start)
+        for passage, (starts, at) in found.items():
+            yield text, passage, starts, at
+
+
+def search(words: Words, sieve: Sieve, shards: Sequence[Patterns]) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
+    """For each text, shard and pattern in both: the text, the width, the words it starts at, and the items with it."""
+    for width, ends, wanted in sieve.candidates(words):
+        for shard in (shard for shard in shards if width in shard.keys_edges_places):
+            keys, edges, places = shard.keys_edges_places[width]
+            bounds = np.column_stack([np.searchsorted(keys, wanted, side) for side in ("left", "right")])
+            listed = np.flatnonzero(bounds[:, 0] < bounds[:, 1])
+            for text, passage, starts, at in passages(words, width, ends[listed]):
+                for pattern in range(*bounds[listed[at]]):
+                    held_at = places[edges[pattern] : edges[pattern + 1]]
+                    if shard.data.startswith(passage, held_at[0]):
+                        holders = shard.first_item + np.searchsorted(shard.item_offsets, held_at, "right") - 1
+                        yield text, width, starts, holders

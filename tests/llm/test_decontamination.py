@@ -5,18 +5,30 @@ from __future__ import annotations
 import re
 import string
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfpulse.llm.decontamination import SHARD_BYTES, drop_contaminated, find_contamination
-from shelfpulse.llm.wu_manber import build_tables, search, split_words
+from shelfpulse.llm.decontamination import drop_contaminated, find_contamination
+from shelfpulse.llm.wu_manber import Patterns, Sieve, build_patterns, search, split_words
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, final_plan, frame
 
 LONG, OTHER = prose(1, 40), prose(2, 10)
 ITEMS = [(9, LONG), (10, LONG), (10, LONG), (2, OTHER), (3, "Two, words!"), (None, "naïve"), (4, None), (5, "?!")]
 SENTENCES = st.lists(st.sampled_from([b"a", b"b", b"1-long-alike", b"xlongendsalike", b"ylongendsalike"]), max_size=12)
+BUDGETS = [
+    pytest.param({}, id="one shard"),
+    pytest.param({"shard_bytes": 500}, id="several shards"),
+    pytest.param({"shard_bytes": 500, "memory_bytes": 2000}, id="joined buckets"),
+]
+
+
+def tables(items: list[bytes], window: int, sieve_bytes: int) -> tuple[Sieve, list[Patterns]]:
+    words, sieve = split_words(items), Sieve.empty(range(1, window + 1), sieve_bytes)
+    sieve.add(words, window)
+    return sieve, [build_patterns(words, window)]
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -36,8 +48,8 @@ def plain_hits(text: str | None) -> tuple[int, list[int], list[str]]:
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(SENTENCES, max_size=4), st.lists(SENTENCES, max_size=4), st.integers(1, 6))
-def test_search_finds_exactly_the_occurrences(texts, items, window):
+@given(st.lists(SENTENCES, max_size=4), st.lists(SENTENCES, max_size=4), st.integers(1, 12), st.integers(0, 4000))
+def test_search_finds_exactly_the_occurrences(texts, items, window, sieve_bytes):
     texts, items = ([b" ".join(words) for words in side] for side in (texts, items))
     expected = set()
     for number, item in enumerate(words_of(item.decode()) for item in items):
@@ -45,18 +57,19 @@ def test_search_finds_exactly_the_occurrences(texts, items, window):
         patterns = {item[at : at + width] for at in range(len(item) - width + 1) if width}
         for text, words in enumerate(words_of(text.decode()) for text in texts):
             expected |= {(text, at, number) for at in range(len(words)) if words[at : at + width] in patterns}
-    words, patterns = split_words(texts), split_words(items)
-    found = [hit for table in build_tables(patterns, window) for hit in search(words, patterns, table)]
-    assert {(text, at, number) for text, starts, numbers in found for at in starts for number in numbers} == expected
+    found = search(split_words(texts), *tables(items, window, sieve_bytes))
+    assert {(text, at, number) for text, _, starts, numbers in found for at in starts for number in numbers} == expected
 
 
 def test_most_blocks_allow_the_longest_shift():
-    [table] = build_tables(split_words([prose(n, 40).encode() for n in range(500)]), 10)
-    assert (table.shifts == 8).mean() > 0.85
+    sieve, _ = tables([prose(n, 40).encode() for n in range(500)], 10, 200_000)
+    unseen = split_words([prose(999, 10_000).encode()])
+    assert (sieve.shifts(unseen, np.arange(9, 10_000), 10) == 8).mean() > 0.85
+    assert sum(len(ends) for width, ends, _ in sieve.candidates(unseen) if width == 10) < 10
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 500])
-def test_hits_equal_plain_search(spark, shard_bytes):
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_hits_equal_plain_search(spark, budget):
     item = LONG.split()
     texts = [
         *ODD_TEXTS,
@@ -68,15 +81,15 @@ def test_hits_equal_plain_search(spark, shard_bytes):
     ]
     rows = [*enumerate(texts), (None, LONG), (4, "Two WORDS")]
     benchmark = frame(spark, "item_id long, text string", ITEMS)
-    found = find_contamination(documents(spark, rows), benchmark, shard_bytes=shard_bytes)
+    found = find_contamination(documents(spark, rows), benchmark, **budget)
     actual = [(r.doc_id, r.n_words, [at for s in r.spans for at in range(*s)], r.item_ids) for r in found.collect()]
     assert_same_rows(actual, [(doc_id, *plain_hits(text)) for doc_id, text in rows])
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 500])
-def test_only_contaminated_rows_go(spark, shard_bytes):
+@pytest.mark.parametrize("budget", BUDGETS)
+def test_only_contaminated_rows_go(spark, budget):
     docs = documents(spark, [(1, LONG), (1, "shares only an id"), (2, None), (None, OTHER), (None, "clean")])
-    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS), shard_bytes=shard_bytes)
+    kept = drop_contaminated(docs, frame(spark, "item_id long, text string", ITEMS), **budget)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, "shares only an id"), (2, None), (None, "clean")])
 
@@ -89,6 +102,22 @@ def test_very_long_texts_are_filtered_whole_and_without_a_shuffle(spark):
     assert "Exchange" not in final_plan(kept)
 
 
+@pytest.mark.parametrize(
+    ("operator", "memory_bytes"), [(find_contamination, 10**6), (drop_contaminated, 10**6), (find_contamination, 2000)]
+)
+def test_the_corpus_is_read_once_for_a_benchmark_of_many_shards(spark, operator, memory_bytes):
+    docs, reads = documents(spark, enumerate([LONG, OTHER, "clean"])), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    benchmark = frame(spark, "item_id long, text string", ITEMS)
+    operator(docs.mapInArrow(counted, docs.schema), benchmark, shard_bytes=50, memory_bytes=memory_bytes).collect()
+    assert reads.value == 3
+
+
 def test_empty_tables(spark):
     no_items = frame(spark, "item_id long, text string", [])
     assert_same_rows(find_contamination(documents(spark, [(1, LONG)]), no_items).collect(), [(1, 40, [], [])])
@@ -97,10 +126,9 @@ def test_empty_tables(spark):
 
 
 def test_a_window_that_many_items_share_is_compared_and_reported_once():
-    items = split_words([f"{OTHER} question{n}".encode() for n in range(5000)])
-    [table] = build_tables(items, 10)
-    [(text, starts, holders)] = search(split_words([b"clean", f"{OTHER} ".encode() * 300]), items, table)
-    assert len(table.pattern_ends) == 5001
+    sieve, [patterns] = tables([f"{OTHER} question{n}".encode() for n in range(5000)], 10, 1 << 16)
+    [(text, _, starts, holders)] = search(split_words([b"clean", f"{OTHER} ".encode() * 300]), sieve, [patterns])
+    assert len(patterns.keys_edges_places[10][0]) == 5001
     assert (text, starts, holders.tolist()) == (1, list(range(0, 3000, 10)), list(range(5000)))
 
 
