@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from shelfpulse.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCRATCH_TO_FREE: ContextVar[list[Scratch]] = ContextVar("scratch_to_free")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +69,7 @@ class Scratch:
         self._spark = spark
         self._folder = new_run_folder(spark, job)
         self._paths: dict[DataFrame, str] = {}
+        _SCRATCH_TO_FREE.get([]).append(self)
 
     def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` and read them back. ``replacing`` is an earlier table that nothing will read again."""
@@ -83,3 +86,22 @@ class Scratch:
         for table in tables:
             store, location = filesystem.resolve(self._spark, self._paths.pop(table))
             store.delete(location, True)
+
+    def discard_all(self) -> None:
+        self.discard(*self._paths)
+
+
+@contextmanager
+def scratch_freed() -> Iterator[None]:
+    """Free the tables of every :class:`Scratch` begun in the block when it ends, so write all results within it.
+
+    An operator's result is lazy and may still need its intermediate tables, so the operator cannot free them itself.
+    """
+    begun: list[Scratch] = []
+    token = _SCRATCH_TO_FREE.set(begun)
+    try:
+        yield
+    finally:
+        _SCRATCH_TO_FREE.reset(token)
+        for scratch in begun:
+            scratch.discard_all()

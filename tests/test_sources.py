@@ -15,13 +15,13 @@ from shelfpulse.operators.funnel import period_filter
 from shelfpulse.operators.managers import manager_lookup
 from shelfpulse.plans.common import PARAMS
 from shelfpulse.plans.registry import all_queries, check_sql
-from shelfpulse.sources import sheets
+from shelfpulse.sources import filesystem, sheets
 from shelfpulse.sources.frames import MissingColumnsError
 from shelfpulse.sources.schemas import SCHEMAS
 from shelfpulse.sources.sheets import sheet_field, sheet_lines, spread_text
 from shelfpulse.sources.sinks import TIME_FORMAT
 from shelfpulse.sources.tables import scan_table
-from shelfpulse.workspace import materialize, shared_folder
+from shelfpulse.workspace import Scratch, materialize, scratch_freed, shared_folder
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -203,6 +203,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in checkpoint
 
 
+def test_a_block_frees_the_intermediate_tables_of_the_jobs_begun_in_it_and_no_others(spark):
+    outer = Scratch(spark, "outer")
+    with scratch_freed():
+        step = Scratch(spark, "inner").store(spark.range(3))
+        result = outer.store(step)
+    assert [filesystem.exists(spark, table.inputFiles()[0]) for table in (step, result)] == [False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = MagicMock()
