@@ -20,7 +20,7 @@ from shelfpulse.llm.quality import drop_low_quality
 from shelfpulse.llm.queries import export_tokens, read_table
 from shelfpulse.llm.simhash import drop_near_duplicates
 from shelfpulse.session import build_session
-from shelfpulse.workspace import Scratch
+from shelfpulse.workspace import Scratch, scratch_freed
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
 
     The token store goes to ``output``, or else to a new folder in the shared one. An ``output`` that holds anything
-    is refused before the first stage starts.
+    is refused before the first stage starts. A stage's intermediate tables are freed once its result is stored.
     """
     if output is not None:
         unused_folder(spark, output)
@@ -71,7 +71,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs, written = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         options = {"output": output} if stage is encode else {}
-        docs = written = scratch.store(stage(spark, docs, sf_dir, **options), replacing=written)
+        with scratch_freed():
+            docs = written = scratch.store(stage(spark, docs, sf_dir, **options), replacing=written)
         if log.isEnabledFor(logging.INFO):
             log.info("%s: %d rows", name, docs.count())
     return docs
