@@ -1,126 +1,212 @@
-"""The standard wording of common public licenses and their notices, under their SPDX names."""
+"""The standard wording of common public licenses and their notices, under their SPDX names.
+
+:mod:`license_wording` explains the markup. The long licenses lie unchanged in ``full_licenses``. The text of a GNU
+license does not say whether later versions apply, so it is named without "-only" or "-or-later". A notice that gives no
+version is named by the family alone, as in "GPL".
+"""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import re
+from collections.abc import Iterator
+from importlib import resources
 
+from shelfpulse.llm.license_wording import Template
 
-class Template(NamedTuple):
-    license: str
-    text: str
+ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# Stands for whichever licenses the expression after it names.
+SPDX_TAG = "SPDX-License-Identifier"
+# Marks a passage that sounds like a notice, but is not about the document.
+NO_LICENSE = ""
 
+# How a notice leads up to a name. "License" counts only as a field name, and "or" and "and" only after another notice.
+_UNDER = """<<under|subject to|governed by|covered by|License|or|and>> <<|either|either of|both>>
+<<|the <<terms|terms and conditions|conditions>> of>> <<|either>>"""
+# Names that are also those of other things need a clearer lead.
+_LICENSED_UNDER = "<<licensed under|License|or|and>> <<|the>>"
 
-# The name and version of each GNU license, which is granted for that version only or for later ones too.
+# The names of the GNU licenses, and their versions.
 _GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL": ("<<GNU|>> General Public License", ("1.0", "2.0", "3.0")),
+    "LGPL": ("<<GNU|>> <<Lesser|Library>> General Public License", ("2.0", "2.1", "3.0")),
+    "AGPL": ("<<GNU|>> Affero General Public License", ("3.0",)),
+    "GFDL": ("GNU <<Free Documentation License|FDL>>", ("1.1", "1.2", "1.3")),
 }
 
 # The terms of the Creative Commons licenses, short and spelled out, and the versions in which all of them exist.
 _CC_TERMS = {
     "BY": "Attribution",
-    "BY-SA": "Attribution-ShareAlike",
-    "BY-ND": "Attribution-NoDerivatives",
-    "BY-NC": "Attribution-NonCommercial",
-    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
-    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "NC": "<<NonCommercial|Non-Commercial>>",
+    "SA": "<<ShareAlike|Share Alike>>",
+    "ND": "<<NoDerivatives|NoDerivs|No Derivatives|No Derivative Works>>",
 }
-_CC_VERSIONS = ("2.0", "3.0", "4.0")
+_CC_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+# What other licenses are called in notices.
+_NAMES = {
+    "MIT": "<<MIT|MIT Expat|MIT X11|Expat>> License",
+    "MIT-0": "<<MIT No Attribution|MIT-0>> License",
+    "ISC": "ISC License",
+    "0BSD": "<<Zero-Clause BSD|BSD Zero Clause|0BSD>> License",
+    "BSD-2-Clause": "<<BSD 2-Clause|2-Clause BSD|two-clause BSD|Simplified BSD>> License",
+    "BSD-3-Clause": "<<BSD 3-Clause|3-Clause BSD|three-clause BSD|<<New|Modified|Revised>> BSD>> License",
+    "BSD-4-Clause": "<<BSD 4-Clause|4-Clause BSD|Original BSD>> License",
+    "Apache-2.0": "Apache <<<<|Software>> License, <<Version|v|>> 2.0|<<|v>> 2.0 License>>",
+    "MPL-1.1": "<<Mozilla Public License,|MPL>> <<version|v|>> 1.1",
+    "MPL-2.0": "<<Mozilla Public License,|MPL>> <<version|v|>> 2.0",
+    "EPL-1.0": "Eclipse Public License, <<version|v|>> 1.0",
+    "EPL-2.0": "Eclipse Public License, <<version|v|>> 2.0",
+    "BSL-1.0": "Boost Software License, <<Version|v|>> 1.0",
+    "Zlib": "zlib <<|libpng>> License",
+    "CC0-1.0": "<<|Creative Commons>> CC0 <<1.0|>>",
+    "Unlicense": "Unlicense",
+}
+_FAMILIES = {"Apache": "Apache <<|Software>> License", "BSD": "BSD <<|style>> License", "MPL": "Mozilla Public License"}
+_BARE_NAMES = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause")
 
-def _cc_names(code: str, version: str) -> list[str]:
-    """Before version 4.0, "NoDerivatives" was written "NoDerivs"."""
-    terms = _CC_TERMS[code] if version == "4.0" else _CC_TERMS[code].replace("NoDerivatives", "NoDerivs")
-    return [f"CC {code} {version}", *(f"{article} Creative Commons {terms} {version}" for article in ("a", "the"))]
+# The full texts of short licenses.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including without
+limitation the rights to use, copy, modify, merge, publish, distribute, <<sublicense|sub-license>>, and/or sell copies of
+the Software, and to permit persons to whom the Software is furnished to do so"""
 
+_MIT_CONDITION = """, subject to the following conditions:
+The above copyright notice and this permission notice <<|(including the next paragraph)>> shall be included in all copies
+or substantial portions of the Software"""
 
-# What the licenses are called in one-line notices.
-_NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "CC0-1.0": ["CC0 1.0"],
-    **{
-        f"{spdx}-{scope}": [f"the {name}, version {version}{clause}"]
-        for spdx, (name, version) in _GNU_LICENSES.items()
-        for scope, clause in (("only", ""), ("or-later", " or later"))
-    },
-    **{f"CC-{code}-{version}": _cc_names(code, version) for code in _CC_TERMS for version in _CC_VERSIONS},
-}
+_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND <<NONINFRINGEMENT|NON-INFRINGEMENT>>.
+IN NO EVENT SHALL <<*THE AUTHORS OR COPYRIGHT HOLDERS>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE."""
 
-# The full texts of short licenses, and the file headers that long ones prescribe.
-_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
-
-_ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""
+_ISC_GRANT = """Permission to use, copy, modify, <<and/or|and>> distribute this software <<|and its documentation>> for
+any purpose with or without fee is hereby granted"""
+
+_ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND <<*THE AUTHOR>> <<DISCLAIMS|DISCLAIM>> ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<*THE AUTHOR>>
+BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
+USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
+CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
-disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution.
+<<1.|a|>> Redistributions of source code must retain the <<above|>> copyright notice, this list of conditions and the
+following disclaimer.
+<<2.|b|>> Redistributions in binary form must reproduce the <<above|>> copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+_BSD_ADVERTISING = """<<3.|c|>> All advertising materials mentioning features or use of this software must display the
+following <<acknowledgement|acknowledgment>>: This product includes software developed <<by|for|at>> <<*the authors>>.
 """
 
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
-endorse or promote products derived from this software without specific prior written permission.
+_BSD_ENDORSEMENT = """<<3.|4.|c|d|>> <<Neither <<*the name of the copyright holder nor the names of its contributors>>
+may|The <<name|names>> <<*of the author>> may not>> be used to endorse or promote products derived from this software
+without specific prior written permission.
 """
 
-_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
-IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
-PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
-INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
-SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
-OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
-OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED <<*BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS>> "AS IS" AND ANY
+<<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<*THE COPYRIGHT HOLDER OR CONTRIBUTORS>> BE LIABLE FOR
+ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
+ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH <<DAMAGE|DAMAGES>>."""
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will <<*the authors>>
+be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+<<1.|>> The origin of this software must not be misrepresented; you must not claim that you wrote the original software.
+If you use this software in a product, an <<acknowledgment|acknowledgement>> in the product documentation would be
+appreciated but is not required.
+<<2.|>> Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+<<3.|>> This notice may not be removed or altered from any source distribution."""
+
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+Software is furnished to do so, all subject to the following:
+The copyright notices in the Software and this entire statement, including the above license grant, this restriction and
+the following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative works
+of the Software, unless such copies or derivative works are solely in the form of machine-executable object code
+generated by a source language processor.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE
+COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+_CC0_WAIVER = """To the extent possible under law, <<*the author>> <<has|have>> <<waived|dedicated>> all copyright and
+related <<or|and>> <<neighboring|neighbouring>> rights to <<this work to the public domain worldwide|>>"""
+
+# Every Creative Commons 4.0 license says this of its own text.
+_CC_COLOPHON = """Creative Commons may elect to apply one of its public licenses to material it publishes and in those
+instances will be considered the "Licensor." The text of the Creative Commons public licenses is dedicated to the public
+domain under the CC0 Public Domain Dedication."""
+
+_UNLICENSE = """This is free and unencumbered software released into the public domain.
+<<Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.|>>"""
+
+# In the long licenses: the publisher's address, the blanks of their sample notices, and where the appendix starts.
+_BLANKS = re.compile(r"(?s)51 Franklin.*?USA|<https://fsf.org/>|(?:19yy|<(?!http)[^<>]*>|\[yyyy\] \[.*?\])")
+_APPENDIX = re.compile(r"(?s)(END OF TERMS AND CONDITIONS|(?=ADDENDUM:))(.+)")
+
+
+def _gnu_notices() -> Iterator[Template]:
+    published = "<<|as published by the Free Software Foundation <<|Inc>>>>"
+    for short, (name, versions) in _GNU_LICENSES.items():
+        called = f"<<{name} <<|{short}|the {short}>>|<<|GNU>> {short} <<|License>>>>"
+        yield Template(short, f"{_UNDER} <<the|a|>> {called}", vague=True)
+        for version in versions:
+            name_first = f"<<the|a|>> <<{called} {published}, <<|either>> <<version|v|ver|>>|<<|GNU>> {short}v>> {version}"
+            version_first = f"version {version} of the {called}"
+            yield Template(f"{short}-{version}-only", f"{_UNDER} <<{name_first}|{version_first}>> <<of the License|>>")
+
+
+def _creative_commons_notices() -> Iterator[Template]:
+    for code in _CC_LICENSES:
+        terms = "-".join(map(_CC_TERMS.get, code.split("-")))
+        called = f"{_UNDER} <<a|the|>> <<Creative Commons {terms}|<<CC|Creative Commons <<|CC>>>> {code}>>"
+        yield Template(f"CC-{code}", f"{called} <<License|>>", vague=True)
+        for version in _CC_VERSIONS:
+            yield Template(f"CC-{code}-{version}", f"{called} <<|License>> <<|version|v>> {version}")
+        # How the licenses' own texts name themselves.
+        yield Template(f"CC-{code}-4.0", f"conditions of this Creative Commons {terms} 4.0 International Public License")
+        yield Template(f"CC-{code}-3.0", f"Creative Commons Legal Code {terms} 3.0")
 
-_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
-http://www.apache.org/licenses/LICENSE-2.0
-Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
-"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
-language governing permissions and limitations under the License."""
 
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version."""
+def _full_licenses() -> Iterator[Template]:
+    for file in sorted(resources.files(__package__).joinpath("full_licenses").iterdir(), key=str):
+        wording = _BLANKS.sub(lambda blank: f"<<*{blank[0].strip('<>')}>>", file.read_text("utf-8"))
+        yield Template(file.name.removesuffix(".txt"), _APPENDIX.sub(r"<<\1 <<\2|>>|>>", wording))
 
-_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
-MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 TEMPLATES = (
-    *(Template(spdx, f"under {name}") for spdx, names in _NAMES.items() for name in names),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
+    Template(SPDX_TAG, SPDX_TAG),
+    *(Template(spdx, f"{_UNDER} <<the|a|an|>> {name}") for spdx, name in _NAMES.items()),
+    *(Template(family, f"{_UNDER} <<the|a|an|>> {name}", vague=True) for family, name in _FAMILIES.items()),
+    *(Template(spdx, f"{_LICENSED_UNDER} {spdx}", vague=True) for spdx in _BARE_NAMES),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
+    Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
+    Template("MIT", f"{_MIT_GRANT}{_MIT_CONDITION}.\n{_NO_WARRANTY}"),
+    Template("MIT-0", f"{_MIT_GRANT}.\n{_NO_WARRANTY}"),
+    Template("ISC", f"{_ISC_GRANT}{_ISC_CONDITION}.\n{_ISC_DISCLAIMER}"),
+    Template("0BSD", f"{_ISC_GRANT}.\n{_ISC_DISCLAIMER}"),
     Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    Template("Apache-2.0", _APACHE_HEADER),
-    Template("MPL-2.0", _MPL_HEADER),
-    *(
-        Template(f"{spdx}-or-later", _GNU_HEADER.format(name=name, version=version))
-        for spdx, (name, version) in _GNU_LICENSES.items()
-    ),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    Template("BSD-4-Clause", _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    Template("Zlib", _ZLIB),
+    Template("BSL-1.0", _BOOST),
+    Template("Unlicense", _UNLICENSE),
+    Template("CC0-1.0", _CC0_WAIVER),
+    Template(NO_LICENSE, _CC_COLOPHON),
+    *_full_licenses(),
 )

@@ -2,23 +2,27 @@
 
 Documents with legal cue words are picked out by a built-in expression, and only their texts reach Python. The words
 around each cue form a block. The block is compressed once alone and once with each template as a Zstandard raw
-dictionary. Templates are ranked by the bytes they save, as a share of what they save on their own text. The winners
-are then compared with the block word by word. One is confirmed if few words differ and none of those tells licenses
-apart, as a version or "NC" does. If no winner is confirmed, the next in rank take their turn, since sibling licenses
-compress almost alike. The rest of the block is searched again, so several licenses can be found in it.
-
-Case, punctuation and line breaks are ignored. Wording is all that is judged: a text that only talks about being
-"under the MIT License" is reported too. A null or empty text has no findings. Every row gets a result row, whatever
-its id. Between templates that fit equally well, the first listed wins.
+dictionary. Templates are ranked by the bytes they save, as a share of what they save on their own text. The winners are
+then compared with the block word by word; if none fits, the next in rank take their turn, since sibling licenses
+compress almost alike. The rest of the block is searched again, so several licenses can be found in it. Long templates
+go first, so that a notice which a license only quotes is not reported.
+
+A license is *stated* if its wording differs only in parts that its template marks as variable. It is *modified* if
+other words differ, or if the sentences around it add terms (:mod:`license_context`), and *denied* after a "not".
+The patterns are English, and no substitute for legal advice.
+
+A null or empty text has no findings. Every row gets a result row, whatever its id. Between templates that fit equally
+well, the first listed wins.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from bisect import bisect
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,166 +33,157 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfpulse.llm.batches import Batches, by_bytes, merge_spans
-from shelfpulse.llm.license_texts import TEMPLATES, Template
+from shelfpulse.llm.license_context import MODIFIED, STATED, Finding, in_context
+from shelfpulse.llm.license_texts import TEMPLATES
+from shelfpulse.llm.license_wording import NAME_WORDS, WORD, Match, Template, Wording, spelled, words_of
 from shelfpulse.llm.rows import text_of
 
 # Beginnings of words, of which every template has at least one.
-CUES = ("licen", "copyright", "rights", "permi", "warrant", "liab", "redistribut", "software", "commons", "cc")
+CUES = (
+    *("licen", "unlicen", "copyright", "rights", "permi", "warrant", "liab", "redistribut", "software", "commons"),
+    *("cc", "gpl", "lgpl", "agpl", "gfdl", "fdl", "mpl"),
+)
 MIN_SIMILARITY = 0.8
 WINNERS = 8
 
-_WORD = re.compile(r"[^\W_]+")
-# Words that may not be added, dropped or changed, because the terms would then be others.
-_DECISIVE = re.compile(r"\d+|no[nrt]?|neither|only|later|lesser|affero|nc|nd|sa|sharealike|noncommercial|noderiv.*")
-_NOTICE_WORDS = 12
+# Templates of up to so many words are notices, and of up to so many short licenses.
+_SIZE_CLASSES = (24, 512)
+_CHOICE_WORDS = 16
+# A text that shares most words with a template saves several times this share; others are not worth aligning.
+_LEAST_SAVING = 0.1
 _LEVEL = 3
-_REMEMBERED_BLOCKS = 1024
+_REMEMBERED_WORDS = 1 << 20
 _FINDINGS = (
     "doc_id long, findings array<struct<license: string, start: long, stop: long, saving: double,"
-    " similarity: double, missing: array<string>, added: array<string>>>"
+    " similarity: double, missing: array<string>, added: array<string>, status: string>>"
 )
 
 
-class _Finding(NamedTuple):
-    license: str
-    start: int
-    stop: int
+class _Hit(NamedTuple):
+    match: Match
+    template: Template
     saving: float
-    similarity: float
-    missing: list[str]
-    added: list[str]
-
 
-def _words(text: str) -> list[str]:
-    return [word.lower().replace("licenc", "licens") for word in _WORD.findall(text)]
 
-
-def _spelled(words: Sequence[str]) -> bytes:
-    return " ".join(words).encode()
-
-
-def _compressor(dictionary: bytes = b"") -> zstandard.ZstdCompressor:
+def _compressor(dictionary: str, block_words: int) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=4096, min_match=4, strategy=zstandard.STRATEGY_LAZY, write_content_size=False
+        _LEVEL, source_size=16 * block_words, min_match=4, strategy=zstandard.STRATEGY_LAZY, write_content_size=False
     )
-    raw = zstandard.ZstdCompressionDict(dictionary.rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    raw = zstandard.ZstdCompressionDict(dictionary.encode().rjust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
 
 
-def _similarity(wording: Sequence[str], missing: Sequence[str], added: Sequence[str]) -> float:
-    return (len(wording) - len(missing)) / (len(wording) + len(added))
+def _cue_positions(words: Sequence[str], cues: tuple[str, ...]) -> list[int]:
+    return [at for at, word in enumerate(words) if word.startswith(cues)]
 
 
-def _best_stretch(matches: list) -> list:
-    """The run of matching blocks that gains the most words, less those that stand between them in the text."""
-    best, best_gain, run, gain = [], 0.0, [], 0.0
-    for match in matches:
-        gain -= (match.b - run[-1].b - run[-1].size) / 2 if run else 0
-        run, gain = ([*run, match], gain + match.size) if gain >= 0 else ([match], match.size)
-        if gain >= best_gain:
-            best, best_gain = run, gain
-    return best
+def _distance_to_cues(words: Sequence[str], cues: tuple[str, ...]) -> int:
+    """How far around each cue one must look to see the whole of a template's standard text."""
+    found = _cue_positions(words, cues)
+    if not found:
+        raise ValueError(f"no cue word is in the template that starts {' '.join(words[:8])!r}")
+    return max(found[0], len(words) - found[-1], *((b - a + 1) // 2 for a, b in pairwise(found)))
 
 
-class _Scanner:
-    """The templates of one task, each with its own compressor."""
+def turn_of(wording: Wording) -> tuple[bool, int]:
+    """Long licenses are searched for first, then short ones, then notices, and last those that are vague."""
+    return wording.template.vague, -bisect(_SIZE_CLASSES, len(wording.words) - 1)
 
-    def __init__(self, templates: Sequence[Template], cues: Sequence[str], min_similarity: float, winners: int) -> None:
-        self._names = [template.license for template in templates]
-        self._wordings = [_words(template.text) for template in templates]
-        self._cues, self._min_similarity, self._winners = tuple(cues), min_similarity, winners
-        self._plain = _compressor()
-        self._primed = [_compressor(_spelled(words)) for words in self._wordings]
-        self._own_savings = [max(self._savings(words)[k], 1) for k, words in enumerate(self._wordings)]
-        self._reach = 2 + max(map(self._distance_to_cues, self._wordings), default=0)
-        self._overlap = int(max(map(len, self._wordings), default=1) / min_similarity)
+
+class _Contest:
+    """Templates that compete for the same blocks, each with its own compressor."""
+
+    def __init__(self, wordings: list[Wording], cues: tuple[str, ...], min_similarity: float, winners: int) -> None:
+        self._wordings, self._winners = wordings, winners
+        longest = max(len(wording.words) for wording in wordings)
+        # In a notice, every word names the license, and no part is as long as a name may be.
+        self._min_similarity, leeway = (min_similarity, NAME_WORDS) if longest > _SIZE_CLASSES[0] else (1, _CHOICE_WORDS)
+        self._reach = leeway + max(_distance_to_cues(wording.words, cues) for wording in wordings)
+        self._overlap = int(longest / min_similarity) + 4 * NAME_WORDS
+        self._least_words = min(len(wording.fixed_words) for wording in wordings) * self._min_similarity
+        self._plain = _compressor("", 2 * self._overlap)
+        self._primed = [_compressor(spelled(one.every_word + one.words), 2 * self._overlap) for one in wordings]
+        self._own_savings = [max(self._savings(spelled(one.words), [k])[0], 1) for k, one in enumerate(wordings)]
         # Legal boilerplate repeats word for word, within documents and across them.
-        self._best_in = lru_cache(_REMEMBERED_BLOCKS)(self._rank_and_confirm)
-
-    def _cue_positions(self, words: Sequence[str]) -> list[int]:
-        return [at for at, word in enumerate(words) if word.startswith(self._cues)]
-
-    def _distance_to_cues(self, words: Sequence[str]) -> int:
-        """How far around each cue one must look to see the whole of a template."""
-        cues = self._cue_positions(words)
-        if not cues:
-            raise ValueError(f"no cue word is in the template that starts {' '.join(words[:8])!r}")
-        return max(cues[0], len(words) - cues[-1], *((b - a + 1) // 2 for a, b in pairwise(cues)))
-
-    def _savings(self, words: Sequence[str]) -> list[int]:
-        block = _spelled(words)
-        alone = len(self._plain.compress(block))
-        return [alone - len(compressor.compress(block)) for compressor in self._primed]
-
-    def _tolerates(self, wording: list[str], missing: list[str], added: list[str]) -> bool:
-        """In a notice, every word names the license. In a full text, small numbers only label the clauses."""
-        if len(wording) <= _NOTICE_WORDS and missing or _similarity(wording, missing, added) < self._min_similarity:
-            return False
-        has_version = "version" in wording or "v" in wording
-        return not any(_DECISIVE.fullmatch(word) for word in missing + added if has_version or not word.isdigit())
-
-    def _may_fit(self, number: int, vocabulary: set[str]) -> bool:
-        """Words that the block lacks altogether are missing in any alignment, which then need not be computed."""
-        wording = self._wordings[number]
-        return self._tolerates(wording, [word for word in wording if word not in vocabulary], [])
-
-    def _confirm(self, number: int, block: Sequence[str], saving: float) -> _Finding | None:
-        wording = self._wordings[number]
-        matches = _best_stretch(SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()[:-1])
-        if not matches:
-            return None
-        missing, added = wording[: matches[0].a], []
-        for before, after in pairwise(matches):
-            missing += wording[before.a + before.size : after.a]
-            added += block[before.b + before.size : after.b]
-        missing += wording[matches[-1].a + matches[-1].size :]
-        if not self._tolerates(wording, missing, added):
-            return None
-        stop, similarity = matches[-1].b + matches[-1].size, _similarity(wording, missing, added)
-        return _Finding(self._names[number], matches[0].b, stop, saving, similarity, missing, added)
-
-    def _rank_and_confirm(self, block: Sequence[str]) -> _Finding | None:
-        shares = [saved / own for saved, own in zip(self._savings(block), self._own_savings, strict=True)]
-        ranking, vocabulary = sorted(range(len(shares)), key=lambda number: -shares[number]), set(block)
-        contenders = (number for number in ranking if shares[number] > 0 and self._may_fit(number, vocabulary))
-        while winners := sorted(islice(contenders, self._winners)):
-            confirmed = filter(None, (self._confirm(number, block, shares[number]) for number in winners))
-            if best := max(confirmed, key=_weight, default=None):
-                return best
+        self._best_in = lru_cache(_REMEMBERED_WORDS // self._overlap)(self._rank_and_confirm)
+
+    def _savings(self, block: str, numbers: Sequence[int]) -> list[int]:
+        data = block.encode()
+        alone = len(self._plain.compress(data))
+        return [alone - len(self._primed[number].compress(data)) for number in numbers]
+
+    def _first_confirmed(
+        self, ranking: list[int], shares: list[float], confirm: Callable[[Wording], Match | None]
+    ) -> _Hit | None:
+        for first in range(0, len(ranking), self._winners):
+            matches = {number: confirm(self._wordings[number]) for number in sorted(ranking[first:][: self._winners])}
+            if hits := [_Hit(match, self._wordings[k].template, shares[k]) for k, match in matches.items() if match]:
+                return max(hits, key=lambda hit: hit.match.weight)
         return None
 
-    def _blocks(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
+    def _rank_and_confirm(self, block: str) -> _Hit | None:
+        numbers, uses = range(len(self._wordings)), Counter(block.split())
+        shares = [saved / own for saved, own in zip(self._savings(block, numbers), self._own_savings, strict=True)]
+        ranking = sorted(numbers, key=lambda number: -shares[number])
+        exact = self._first_confirmed(ranking, shares, lambda wording: wording.exactly_in(block, uses))
+        if exact or self._min_similarity == 1:
+            return exact
+        close = [number for number in ranking if shares[number] >= _LEAST_SAVING]
+        return self._first_confirmed(close, shares, lambda wording: wording.nearly_in(block, uses, self._min_similarity))
+
+    def _blocks(self, cues: list[int], start: int, stop: int) -> Iterator[tuple[int, int]]:
         """The surroundings of the cues. Long ones are cut so that they overlap by more than any template."""
-        around = ((max(at - self._reach, 0), at + self._reach + 1) for at in self._cue_positions(words))
-        for start, stop in merge_spans(around):
-            for first in range(start, max(stop - self._overlap, start + 1), self._overlap):
-                yield first, min(first + 2 * self._overlap, stop)
-
-    def scan(self, text: str) -> list[_Finding]:
-        words = tuple(_words(text))
-        pending, found = list(self._blocks(words)), []
+        near = cues[bisect(cues, start - self._reach) : bisect(cues, stop + self._reach - 1)]
+        for low, high in merge_spans((max(at - self._reach, start), min(at + self._reach + 1, stop)) for at in near):
+            for first in range(low, max(high - self._overlap, low + 1), self._overlap):
+                yield first, min(first + 2 * self._overlap, high)
+
+    def search(self, words: Sequence[str], cues: list[int], start: int, stop: int) -> list[_Hit]:
+        """The hits in a stretch of words, without those that overlap a weightier one from a neighbouring block."""
+        pending, found = list(self._blocks(cues, start, stop)), []
         while pending:
-            start, stop = pending.pop()
-            if self._cue_positions(words[start:stop]) and (best := self._best_in(words[start:stop])):
-                found.append(best._replace(start=start + best.start, stop=start + best.stop))
-                pending += [(start, found[-1].start), (found[-1].stop, stop)]
-        places = [word.span() for word in _WORD.finditer(text)] if found else []
-        return [one._replace(start=places[one.start][0], stop=places[one.stop - 1][1]) for one in _apart(found)]
-
-
-def _weight(finding: _Finding) -> int:
-    """Words that agree, less words that differ."""
-    return finding.stop - finding.start - 2 * len(finding.added) - len(finding.missing)
+            low, high = pending.pop()
+            block = words[low:high]
+            if len(block) >= self._least_words and (best := self._best_in(spelled(block))):
+                match = best.match._replace(start=low + best.match.start, stop=low + best.match.stop)
+                found.append(best._replace(match=match))
+                pending += [(low, match.start), (match.stop, high)]
+        kept, taken = [], set()
+        for hit in sorted(found, key=lambda hit: hit.match.weight, reverse=True):
+            if taken.isdisjoint(span := range(hit.match.start, hit.match.stop)):
+                taken.update(span)
+                kept.append(hit)
+        return kept
+
+
+def findings_of(text: str, hits: Sequence[tuple[Match, Template, float]], known: dict[str, str]) -> list[Finding]:
+    """From matches in order of their words, with their templates and savings, to what the text says."""
+    places = [word.span() for word in WORD.finditer(text)] if hits else []
+    matches = [
+        (Finding(template.license, places[start][0], places[stop - 1][1], saving, *differences), template.vague)
+        for (start, stop, *differences), template, saving in hits
+    ]
+    return list(in_context(text, matches, known))
+
+
+class Scanner:
+    """Scans the texts of one task."""
 
-
-def _apart(findings: list[_Finding]) -> list[_Finding]:
-    """In text order, without those that overlap a weightier one from a neighbouring block."""
-    kept, taken = [], set()
-    for finding in sorted(findings, key=_weight, reverse=True):
-        if taken.isdisjoint(range(finding.start, finding.stop)):
-            taken.update(range(finding.start, finding.stop))
-            kept.append(finding)
-    return sorted(kept, key=lambda finding: finding.start)
+    def __init__(self, templates: Sequence[Template], cues: Sequence[str], min_similarity: float, winners: int) -> None:
+        self._cues, turns = tuple(cues), groupby(sorted(map(Wording, templates), key=turn_of), turn_of)
+        self._contests = [_Contest(list(wordings), self._cues, min_similarity, winners) for _, wordings in turns]
+        names = (name for one in templates for name in (one.license, one.license.replace("-only", "-or-later")))
+        self.known = {name.lower(): name for name in names}
+
+    def scan(self, text: str) -> list[Finding]:
+        words, hits = words_of(text), []
+        cues = _cue_positions(words, self._cues)
+        for contest in self._contests if cues else ():
+            edges = [0, *(edge for hit in hits for edge in hit.match[:2]), len(words)]
+            for start, stop in zip(edges[::2], edges[1::2], strict=True):
+                hits += contest.search(words, cues, start, stop)
+            hits.sort()
+        return findings_of(text, hits, self.known)
 
 
 def scan_licenses(
@@ -198,25 +193,30 @@ def scan_licenses(
     min_similarity: float = MIN_SIMILARITY,
     winners: int = WINNERS,
 ) -> DataFrame:
-    """For every document: ``doc_id``, the sorted names of its ``licenses``, and the ``findings`` behind them.
+    """For every document: ``doc_id``, the sorted names of its ``licenses`` and ``modified`` ones, and ``findings``.
 
-    A finding has the ``license``, its ``start`` and ``stop`` in code points, the relative compression ``saving``,
-    the words of the template that are ``missing`` and those ``added`` to it, and ``similarity``: the share of all
-    these words that agree. ``winners`` is how many templates, best-compressing first, compete for a block at once.
+    A license that the document modifies anywhere is not among its ``licenses``. A finding has the ``license``, its
+    ``start`` and ``stop`` in code points, the relative compression ``saving``, the words of the template that are
+    ``missing`` and those ``added`` to it, ``similarity`` (the share of all these words that agree) and its ``status``.
+    ``winners`` is how many templates, best-compressing first, compete for a block at once.
     """
     if not 0 < min_similarity <= 1 or winners < 1:
         raise ValueError("min_similarity must be above 0 and at most 1, and winners at least 1")
     settings = tuple(templates), tuple(cues), min_similarity, winners
-    _Scanner(*settings)
+    Scanner(*settings)
     schema = StructType.fromDDL(_FINDINGS)
 
     def scan(batches: Batches) -> Batches:
-        scanner, kind = _Scanner(*settings), to_arrow_schema(schema).field("findings").type
+        scanner, kind = Scanner(*settings), to_arrow_schema(schema).field("findings").type
         for batch in by_bytes(batches, "text", 4 << 20):
             findings = [scanner.scan(text.decode(errors="replace")) for text in batch["text"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": pa.array(findings, kind)})
 
-    has_cue = text_of().rlike(rf"(?iu)(?<![a-z0-9])(?:{'|'.join(map(re.escape, cues))})")
+    def names(status: str) -> str:
+        return f"sort_array(array_distinct(filter(findings, finding -> finding.status = '{status}').license))"
+
+    has_cue = text_of().rlike(rf"(?iu)(?<![a-z])(?:{'|'.join(map(re.escape, cues))})")
     candidates = docs.select(F.col("doc_id").cast("long"), F.when(has_cue, text_of()).otherwise("").alias("text"))
     scanned = candidates.withColumn("text", F.col("text").cast("binary")).mapInArrow(scan, schema)
-    return scanned.select("doc_id", F.sort_array(F.array_distinct("findings.license")).alias("licenses"), "findings")
+    unmodified = f"array_except({names(STATED)}, {names(MODIFIED)})"
+    return scanned.selectExpr("doc_id", f"{unmodified} AS licenses", f"{names(MODIFIED)} AS modified", "findings")

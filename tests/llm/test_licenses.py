@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
+from collections import Counter
+from itertools import groupby
 
 import pytest
 
-from shelfpulse.llm.license_texts import TEMPLATES, Template
-from shelfpulse.llm.licenses import scan_licenses
+from shelfpulse.llm.license_texts import NO_LICENSE, SPDX_TAG, TEMPLATES
+from shelfpulse.llm.license_wording import Template, Wording, spelled, words_of
+from shelfpulse.llm.licenses import CUES, MIN_SIMILARITY, WINNERS, Scanner, findings_of, scan_licenses, turn_of
 from shelfpulse.llm.queries import license_findings, read_table
+from tests.llm.license_cases import MIT, MODIFYING, SILENT, STATING
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, by_key
 
-MIT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
 NOTICES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
@@ -27,13 +31,53 @@ def scanned(spark, texts: list[str], **options) -> list:
     return [found[n] for n in range(len(texts))]
 
 
+def brute_force(text: str, wordings: list[Wording], known: dict[str, str]) -> list:
+    """Without cues, blocks or compression: confirm every template on all that is left, and take the best."""
+    words, hits = words_of(text), []
+    for (_, size), rivals in groupby(sorted(wordings, key=turn_of), turn_of):
+        edges, rivals = [0, *(edge for hit in sorted(hits) for edge in hit[0][:2]), len(words)], list(rivals)
+        gaps = list(zip(edges[::2], edges[1::2], strict=True))
+        for start, stop in gaps:
+            passage = spelled(words[start:stop]), Counter(words[start:stop])
+            fits = [(match, one) for one in rivals if (match := one.exactly_in(*passage))]
+            if size and not fits:
+                fits = [(match, one) for one in rivals if (match := one.nearly_in(*passage, MIN_SIMILARITY))]
+            if fits:
+                match, best = max(fits, key=lambda fit: fit[0].weight)
+                hits.append((match._replace(start=start + match.start, stop=start + match.stop), best.template, 0))
+                gaps += [(start, start + match.start), (start + match.stop, stop)]
+    return findings_of(text, sorted(hits), known)
+
+
 def test_every_template_is_told_from_all_others(spark):
-    planted = [template for template in TEMPLATES for _ in range(4)]
+    planted = [template for template in TEMPLATES if template.license not in (SPDX_TAG, NO_LICENSE) for _ in range(4)]
     texts = [f"{prose(n, n % 4 * 40)}\n{one.text}\n{prose(-n, n % 3 * 40)}" for n, one in enumerate(planted)]
     for template, text, row in zip(planted, texts, scanned(spark, texts), strict=True):
         [finding] = row.findings
-        assert (finding.license, finding.similarity) == (template.license, 1)
-        assert text[finding.start : finding.stop] == template.text.rstrip("./")
+        assert (row.licenses, finding.similarity) == ([template.license], 1)
+        assert text[finding.start : finding.stop] == template.text.rstrip("./>!]")
+
+
+def test_real_wordings_are_stated_modified_or_neither(spark):
+    expected = {text: (names, []) for text, names in STATING.items()} | dict.fromkeys(SILENT, ([], []))
+    expected |= {text: ([], names) for text, names in MODIFYING.items()}
+    rows = scanned(spark, list(expected))
+    assert {text: (row.licenses, row.modified) for text, row in zip(expected, rows, strict=True)} == expected
+
+
+def test_ranking_loses_nothing_against_confirming_every_template():
+    chance, cases = random.Random(1), [*STATING, *MODIFYING, *SILENT]
+    short = [text for text in cases if len(text) < 2000]
+    mixed = [f"\n\n{prose(n, n % 3 * 30)}\n\n".join(chance.sample(short, 4)) for n in range(150)]
+    scanner, wordings = Scanner(TEMPLATES, CUES, MIN_SIMILARITY, WINNERS), list(map(Wording, TEMPLATES))
+    for text in cases + mixed:
+        assert [found._replace(saving=0) for found in scanner.scan(text)] == brute_force(text, wordings, scanner.known)
+
+
+@pytest.mark.parametrize("names", ["AB", "BA"])
+def test_of_templates_that_fit_equally_well_the_first_listed_wins(spark, names):
+    twins = [Template(name, "Lending is fine.") for name in names]
+    assert scanned(spark, ["lending is fine"], templates=twins, cues=["lend"])[0].licenses == [names[0]]
 
 
 def test_layout_is_ignored_and_changed_words_are_listed(spark):
@@ -42,6 +86,7 @@ def test_layout_is_ignored_and_changed_words_are_listed(spark):
     [[exact], [changed]] = (row.findings for row in scanned(spark, [commented, reworded]))
     assert (exact.license, exact.missing, exact.added) == ("MIT", [], []) and exact.saving > 0.95
     assert (changed.license, changed.missing, changed.added) == ("MIT", ["free", "of", "charge"], ["for", "a", "fee"])
+    assert (exact.status, changed.status) == ("stated", "modified")
 
 
 def test_other_terms_and_mere_mentions_are_not_confirmed(spark):
@@ -87,7 +132,7 @@ def test_own_templates(spark):
 
 def test_odd_rows_have_no_findings(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "license"), (None, "license")]
-    assert_same_rows(scan_licenses(documents(spark, rows)).collect(), [(doc_id, [], []) for doc_id, _ in rows])
+    assert_same_rows(scan_licenses(documents(spark, rows)).collect(), [(doc_id, [], [], []) for doc_id, _ in rows])
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
