@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from shelfpulse.llm.queries import REPORTS
 from shelfpulse.session import build_session
 from shelfpulse.sources.sinks import write_output
+from shelfpulse.workspace import scratch_freed
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -24,7 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     stores_files = "output" in inspect.signature(args.report).parameters
     options = {"output": f"{args.output}/{args.name}_files"} if stores_files else {}
-    write_output(args.report(build_session(args.master), args.data, **options), args.output, args.name)
+    with scratch_freed():
+        write_output(args.report(build_session(args.master), args.data, **options), args.output, args.name)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from shelfpulse.llm.mixing import cycling_weights, mix_sources, plan_mix
@@ -65,6 +66,16 @@ def test_rates_are_one_capped_exponential_per_source_and_meet_its_target(plan):
             assert [row.rate for row in rows] == pytest.approx(expected)
 
 
+def test_rates_equal_those_of_a_plain_bisection(plan):
+    for source in ("big", "nearly full", None):
+        sizes, low, high = np.array([row.size for row in plan[source]]), -50.0, 50.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            rates = np.exp(np.minimum(tilt * sizes, math.log(3)))
+            low, high = (tilt, high) if rates @ sizes < plan[source][0].target else (low, tilt)
+        assert [row.rate for row in plan[source]] == pytest.approx(rates, rel=1e-4)
+
+
 def test_rounding_misses_a_target_by_at_most_half_a_document(plan):
     for rows in plan.values():
         assert all(row.copies in (math.floor(row.rate), math.ceil(row.rate)) for row in rows)
