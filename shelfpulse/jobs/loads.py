@@ -100,7 +100,8 @@ class Offer:
         has_changes = not changed.isEmpty()
         if self._files is None and not has_changes and plain.isEmpty():
             return None
-        others = materialize(lookup(self.counts.select(*_PIECE).distinct(), plain, _PIECE, "left_anti", match_nulls=True))
+        counted = self.counts.select(*_PIECE).distinct()
+        others = materialize(lookup(counted, plain, _PIECE, "left_anti", match_nulls=True))
         rows = lookup(self._rows_near(plain), broadcast_if_small(others), _PIECE, "left_anti", match_nulls=True)
         return rows.drop(*_FILE).unionByName(self._surplus(stored, changed)) if has_changes else rows.drop(*_FILE)
 
@@ -141,7 +142,8 @@ class Offer:
         offered = self._pieces_in_source().groupBy("loaded_at").agg(
             F.struct(*totals(*_SUMS)).alias("offered"), total("row_count", ~F.col("fresh")).alias("known_rows")
         )
-        stored = self._receipts.where("path IS NULL").groupBy("loaded_at").agg(F.struct(*totals(*_SUMS)).alias("stored"))
+        added = self._receipts.where("path IS NULL")
+        stored = added.groupBy("loaded_at").agg(F.struct(*totals(*_SUMS)).alias("stored"))
         both = lookup(offered, stored, "loaded_at", "inner", match_nulls=True)
         doubtful = both.where("known_rows < least(offered.row_count, stored.row_count)")
         return materialize(doubtful.selectExpr("loaded_at", "offered = stored AS same"))
