@@ -1,17 +1,19 @@
 """How far the sources of a corpus differ in their use of words, and which words set each of them apart.
 
 Sources are compared within a language, on the terms that enough of its documents use. A *share* is a term's smoothed
-frequency in billionths, plus one. A share ``p`` differs from a share ``q`` by ``(p - q)^2 / q``, a term of the chi-square
-divergence. Both are rounded down and all arithmetic is in integers, so results do not depend on partitioning.
+frequency in billionths, plus one. A share ``p`` differs from a share ``q`` by ``(p - q)^2 / q``, a term of the
+chi-square divergence. Both are rounded down and all arithmetic is in integers, so results do not depend on
+partitioning.
 
 Texts are read once, and counted per batch before anything is shuffled. All else works on one row per source and term.
 Divergences are summed in cells of a bounded number of terms and sources; terms that neither of two sources uses are
 accounted for in closed form. For the typical terms, partitions keep their :mod:`skyband`, these are merged, and what
 is left is ranked exactly.
 
-Terms are runs of letters and non-ASCII characters, with A-Z lower-cased. A null text, language or source is ''. Repeated
-rows are documents of their own, ids and other columns are ignored, and ties go to the item that is first in UTF-8 order.
-A source without terms is compared like any other. Where a language keeps no terms, all its divergences are 0.
+Terms are runs of letters and non-ASCII characters, with A-Z lower-cased. A null text, language or source is ''.
+Repeated rows are documents of their own, ids and other columns are ignored, and ties go to the item that is first in
+UTF-8 order. A source without terms is compared like any other. Where a language keeps no terms, all its divergences are
+0.
 """
 
 from __future__ import annotations
@@ -63,7 +65,7 @@ def _count_batch(docs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The ``uses`` of each kept ``term`` per ``lang`` and ``source``, and its ``lang_uses``; one row of it ``leads``."""
+    """Each kept ``term`` per ``lang`` and ``source``, with its ``uses`` and ``lang_uses``. Its first row ``leads``."""
 
     def count(batches: Batches) -> Batches:
         return map(_count_batch, by_bytes(batches, "text", _BATCH_BYTES))
@@ -87,7 +89,7 @@ def _share(uses: str, mass: str, smoothing: int) -> Column:
 
 
 def _groups(occurring: DataFrame, counts: DataFrame, smoothing: int, cell_rows: int, cell_sources: int) -> DataFrame:
-    """Per source: the denominators of its shares, the share of a term it does not use, and its place among the cells."""
+    """Per source: the denominators of its shares, the share of a term it does not use, and its cells."""
     sums = F.sum("uses").alias("uses"), F.count_if("leads").alias("leads"), F.count("*").alias("terms")
     groups = occurring.join(counts.groupBy(*_GROUP).agg(*sums), _GROUP, "left").fillna(0)
     lang = Window.partitionBy("lang")
@@ -180,8 +182,8 @@ def audit_sources(
 
     In the part ``pair``, the items are all other sources of the language, and the value is the divergence from each. In
     the part ``term``, they are the ``top_terms`` that the source uses and whose shares most exceed the language's.
-    A language keeps the terms in at least ``min_documents`` of its documents, and ``smoothing`` is added to every count.
-    ``cell_rows`` and ``cell_sources`` size the cells, and change no result.
+    A language keeps the terms in at least ``min_documents`` of its documents, and ``smoothing`` is added to every
+    count. ``cell_rows`` and ``cell_sources`` size the cells, and change no result.
     """
     if min(top_terms, smoothing, cell_rows, cell_sources) < 1:
         raise ValueError("top_terms, smoothing and the sizes of a cell must be at least 1")

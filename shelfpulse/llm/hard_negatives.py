@@ -2,8 +2,8 @@
 
 Components are scaled and rounded down to integers, and a row's score is its inner product with the anchor. Every row
 is stored with a one-bit code (:mod:`bit_codes`), which gives an interval that is sure to hold the score. The rows with
-the most promising estimates are scored first, and set a bar. Of the others, only those whose intervals reach the bar are
-scored. The result is therefore exact; how much work is saved depends on how far the best rows stand out.
+the most promising estimates are scored first, and set a bar. Of the others, only those whose intervals reach the bar
+are scored. The result is therefore exact; how much work is saved depends on how far the best rows stand out.
 
 Rows and anchors are each dealt by hash into parts of bounded size, and a task searches one part for the anchors of
 another. Nothing is broadcast, and neither a common label nor a mass of copies weighs on any one task. A task hands on
@@ -82,8 +82,10 @@ def _best_in_bands(
         if len(rows) > tried:
             rows = rows[np.argpartition(np.abs(estimates[rows] - min(ceiling, estimates.max())), tried)[:tried]]
         promising.append(rows)
-    first = ranked(np.unique(np.concatenate(promising)), floors)
-    bars = np.array([best[-1] if len(best) == places else floor for (_, best), floor in zip(first, floors, strict=True)])
+    bars = floors.copy()
+    for band, (_, scores) in enumerate(ranked(np.unique(np.concatenate(promising)), floors)):
+        if len(scores) == places:
+            bars[band] = scores[-1]
     return list(ranked(np.flatnonzero(reaching(bars).any(axis=0)), bars))
 
 
@@ -134,7 +136,7 @@ def _search_tile(rows: pa.Table, anchors: pa.Table, same_label: bool, places: in
 def _search(
     index: DataFrame, anchors: DataFrame, grid: tuple[int, int], same_label: bool, places: int, scale: int
 ) -> DataFrame:
-    """For each anchor and each of its ``bands``, the first ``places`` rows that score within it, with their ``rank``."""
+    """For each anchor and each of its ``bands``, the first ``places`` rows that score within it, by ``rank``."""
     row_parts, anchor_parts = grid
     tiles = row_parts * anchor_parts
     across = f"sequence(0L, {anchor_parts - 1}), n -> pmod(xxhash64(row_key), {row_parts}) * {anchor_parts} + n"
@@ -181,7 +183,8 @@ def mine_hard_negatives(
     dimension, count = commonest_length(rows)
     rows = rows.where(F.size("embedding") == dimension).select("row_key", "vec_id", *columns)
     index = scratch.store(_encoded(rows, dimension, scale))
-    anchors = scratch.store(index.where("is_anchor").selectExpr("row_key AS anchor_key", "vec_id", "embedding", "label"))
+    anchors = index.where("is_anchor").selectExpr("row_key AS anchor_key", "vec_id", "embedding", "label")
+    anchors = scratch.store(anchors)
 
     row_parts, anchor_parts = (math.ceil(size * dimension / part_components) or 1 for size in (count, anchors.count()))
     grid = max(row_parts, spark.sparkContext.defaultParallelism // anchor_parts), anchor_parts

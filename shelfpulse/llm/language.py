@@ -243,7 +243,8 @@ def _fuse(rows: DataFrame, model: TextModel, prior_pages: float) -> DataFrame:
     totals = np.array(overall.corpus_counts) if overall else np.zeros(size)
 
     corpus = _smoothed(F.lit(totals), F.lit(float(totals.sum())), F.array_repeat(F.lit(1 / size), size), prior_pages)
-    fused = lookup(lookup(evidence, claims, "claim"), _host_counts(evidence, scratch), "host").withColumn("prior", corpus)
+    fused = lookup(evidence.withColumn("prior", corpus), claims, "claim")
+    fused = lookup(fused, _host_counts(evidence, scratch), "host")
     for level in _LEVELS:
         refined = _smoothed(F.col(f"{level}_counts"), F.col(f"{level}_pages"), F.col("prior"), prior_pages)
         fused = fused.withColumn("prior", F.coalesce(refined, "prior"))

@@ -68,17 +68,17 @@ _BARE_NAMES = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause")
 # The full texts of short licenses.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, <<sublicense|sub-license>>, and/or sell copies of
-the Software, and to permit persons to whom the Software is furnished to do so"""
+limitation the rights to use, copy, modify, merge, publish, distribute, <<sublicense|sub-license>>, and/or sell copies
+of the Software, and to permit persons to whom the Software is furnished to do so"""
 
 _MIT_CONDITION = """, subject to the following conditions:
-The above copyright notice and this permission notice <<|(including the next paragraph)>> shall be included in all copies
-or substantial portions of the Software"""
+The above copyright notice and this permission notice <<|(including the next paragraph)>> shall be included in all
+copies or substantial portions of the Software"""
 
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND <<NONINFRINGEMENT|NON-INFRINGEMENT>>.
-IN NO EVENT SHALL <<*THE AUTHORS OR COPYRIGHT HOLDERS>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
-ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+IN NO EVENT SHALL <<*THE AUTHORS OR COPYRIGHT HOLDERS>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN
+AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
 DEALINGS IN THE SOFTWARE."""
 
 _ISC_GRANT = """Permission to use, copy, modify, <<and/or|and>> distribute this software <<|and its documentation>> for
@@ -87,10 +87,10 @@ any purpose with or without fee is hereby granted"""
 _ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies"
 
 _ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND <<*THE AUTHOR>> <<DISCLAIMS|DISCLAIM>> ALL WARRANTIES WITH
-REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<*THE AUTHOR>>
-BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
-USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN
-CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<*THE
+AUTHOR>> BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM
+LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR
+IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -110,12 +110,12 @@ without specific prior written permission.
 """
 
 _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED <<*BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS>> "AS IS" AND ANY
-<<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
-FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<*THE COPYRIGHT HOLDER OR CONTRIBUTORS>> BE LIABLE FOR
-ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
-PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND
-ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
-ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH <<DAMAGE|DAMAGES>>."""
+<<EXPRESS|EXPRESSED>> OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
+AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<*THE COPYRIGHT HOLDER OR CONTRIBUTORS>> BE
+LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED
+TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED
+AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH <<DAMAGE|DAMAGES>>."""
 
 _ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will <<*the authors>>
 be held liable for any damages arising from the use of this software.
@@ -151,8 +151,8 @@ instances will be considered the "Licensor." The text of the Creative Commons pu
 domain under the CC0 Public Domain Dedication."""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain.
-<<Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
-as a compiled binary, for any purpose, commercial or non-commercial, and by any means.|>>"""
+<<Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form
+or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.|>>"""
 
 # In the long licenses: the publisher's address, the blanks of their sample notices, and where the appendix starts.
 _BLANKS = re.compile(r"(?s)51 Franklin.*?USA|<https://fsf.org/>|(?:19yy|<(?!http)[^<>]*>|\[yyyy\] \[.*?\])")
@@ -165,9 +165,9 @@ def _gnu_notices() -> Iterator[Template]:
         called = f"<<{name} <<|{short}|the {short}>>|<<|GNU>> {short} <<|License>>>>"
         yield Template(short, f"{_UNDER} <<the|a|>> {called}", vague=True)
         for version in versions:
-            name_first = f"<<the|a|>> <<{called} {published}, <<|either>> <<version|v|ver|>>|<<|GNU>> {short}v>> {version}"
-            version_first = f"version {version} of the {called}"
-            yield Template(f"{short}-{version}-only", f"{_UNDER} <<{name_first}|{version_first}>> <<of the License|>>")
+            name_first = f"<<{called} {published}, <<|either>> <<version|v|ver|>>|<<|GNU>> {short}v>> {version}"
+            named = f"<<<<the|a|>> {name_first}|version {version} of the {called}>>"
+            yield Template(f"{short}-{version}-only", f"{_UNDER} {named} <<of the License|>>")
 
 
 def _creative_commons_notices() -> Iterator[Template]:
@@ -178,7 +178,7 @@ def _creative_commons_notices() -> Iterator[Template]:
         for version in _CC_VERSIONS:
             yield Template(f"CC-{code}-{version}", f"{called} <<|License>> <<|version|v>> {version}")
         # How the licenses' own texts name themselves.
-        yield Template(f"CC-{code}-4.0", f"conditions of this Creative Commons {terms} 4.0 International Public License")
+        yield Template(f"CC-{code}-4.0", f"conditions of this Creative Commons {terms} 4.0 International")
         yield Template(f"CC-{code}-3.0", f"Creative Commons Legal Code {terms} 3.0")
 
 

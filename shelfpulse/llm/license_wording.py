@@ -97,7 +97,7 @@ class Wording:
         return re.compile(f" (?:{''.join(parts)})")
 
     def exactly_in(self, passage: str, uses: Counter) -> Match | None:
-        """The first place where the :func:`spelled` passage differs only in variable parts. ``uses`` counts its words."""
+        """The first stretch of a spelled passage that differs only in variable parts. ``uses`` counts its words."""
         if not (self.fixed_words <= uses.keys() and (found := self._pattern.search(passage))):
             return None
         return Match(passage.count(" ", 0, found.start()), passage.count(" ", 1, found.end()), 1.0, [], [])

@@ -96,8 +96,10 @@ class _Contest:
     def __init__(self, wordings: list[Wording], cues: tuple[str, ...], min_similarity: float, winners: int) -> None:
         self._wordings, self._winners = wordings, winners
         longest = max(len(wording.words) for wording in wordings)
-        # In a notice, every word names the license, and no part is as long as a name may be.
-        self._min_similarity, leeway = (min_similarity, NAME_WORDS) if longest > _SIZE_CLASSES[0] else (1, _CHOICE_WORDS)
+        # In a notice, every word names the license.
+        is_notice = longest <= _SIZE_CLASSES[0]
+        self._min_similarity = 1 if is_notice else min_similarity
+        leeway = _CHOICE_WORDS if is_notice else NAME_WORDS
         self._reach = leeway + max(_distance_to_cues(wording.words, cues) for wording in wordings)
         self._overlap = int(longest / min_similarity) + 4 * NAME_WORDS
         self._least_words = min(len(wording.fixed_words) for wording in wordings) * self._min_similarity
@@ -125,11 +127,11 @@ class _Contest:
         numbers, uses = range(len(self._wordings)), Counter(block.split())
         shares = [saved / own for saved, own in zip(self._savings(block, numbers), self._own_savings, strict=True)]
         ranking = sorted(numbers, key=lambda number: -shares[number])
-        exact = self._first_confirmed(ranking, shares, lambda wording: wording.exactly_in(block, uses))
+        exact = self._first_confirmed(ranking, shares, lambda one: one.exactly_in(block, uses))
         if exact or self._min_similarity == 1:
             return exact
         close = [number for number in ranking if shares[number] >= _LEAST_SAVING]
-        return self._first_confirmed(close, shares, lambda wording: wording.nearly_in(block, uses, self._min_similarity))
+        return self._first_confirmed(close, shares, lambda one: one.nearly_in(block, uses, self._min_similarity))
 
     def _blocks(self, cues: list[int], start: int, stop: int) -> Iterator[tuple[int, int]]:
         """The surroundings of the cues. Long ones are cut so that they overlap by more than any template."""

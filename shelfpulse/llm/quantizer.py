@@ -4,8 +4,9 @@ A vector belongs to the list of its nearest centroid. Its residual from that cen
 part is coded by the nearest of 256 codewords. See Jégou et al., "Product Quantization for Nearest Neighbor Search"
 (2011). With a code goes the error of its reconstruction, so that a table-lookup distance never rules out a true link.
 
-If two linked vectors belong to different lists, the boundary between those lists passes between them, and one of them is
-within half the link's length of it. A vector therefore probes the lists whose boundaries are within a *margin* of it.
+If two linked vectors belong to different lists, the boundary between those lists passes between them, and one of them
+is within half the link's length of it. A vector therefore probes the lists whose boundaries are within a *margin* of
+it.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Thinning out terms that cannot be among the ``k`` most typical of a group, from their counts alone.
 
-A term *dominates* another if the group uses it at least as often, the language at most as often, and it comes earlier in
-UTF-8 order. It then ranks higher by any score that rises with the first count and falls with the second, ties included.
-The *k-skyband* (Papadias et al., "Progressive Skyline Computation in Database Systems", 2005) is the terms with fewer
-than ``k`` dominators. It holds the top ``k``, and lies within the union of the skybands of any parts of the group.
+A term *dominates* another if the group uses it at least as often, the language at most as often, and it comes earlier
+in UTF-8 order. It then ranks higher by any score that rises with the first count and falls with the second, ties
+included. The *k-skyband* (Papadias et al., "Progressive Skyline Computation in Database Systems", 2005) is the terms
+with fewer than ``k`` dominators. It holds the top ``k``, and lies within the union of the skybands of any parts of the
+group.
 """
 
 from __future__ import annotations

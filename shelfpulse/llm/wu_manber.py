@@ -101,8 +101,8 @@ class Sieve(NamedTuple):
     """What rules out most positions of a text. The sieves of parts of a benchmark add up by bitwise or.
 
     Four fifths of the ``cells`` are the shift table. Bit ``s`` of a block's cell is set if the block stands ``s`` words
-    before the end of a pattern, so the lowest bit is the shift. The rest is a Bloom filter of the buckets' keys. Each of
-    the ``widths`` is searched by itself, so that a few short patterns do not shorten every shift.
+    before the end of a pattern, so the lowest bit is the shift. The rest is a Bloom filter of the buckets' keys. Each
+    of the ``widths`` is searched by itself, so that a few short patterns do not shorten every shift.
     """
 
     widths: Sequence[int]
@@ -175,7 +175,7 @@ def build_patterns(items: Words, window_words: int, first_item: int = 0) -> Patt
 
 
 def passages(words: Words, width: int, ends: np.ndarray) -> Iterator[tuple[int, bytes, list[int], int]]:
-    """The distinct windows of each text: the text, the window, the words it starts at, and its first place in ``ends``."""
+    """Per text and distinct window: the text, the window, the words it starts at, and its first place in ``ends``."""
     texts = text_at(words, ends)
     rows = np.column_stack([texts, ends, ends + 1 - width - words.text_starts[texts], np.arange(len(ends))])
     for text, of_text in groupby(map(np.ndarray.tolist, rows), itemgetter(0)):

@@ -21,8 +21,8 @@ GPL_2_ONLY = """ * This program is free software; you can redistribute it and/or
 LGPL_OR_LATER = """# This library is free software; you can redistribute it and/or modify it under the terms of the GNU
 # Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
 # (at your option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY"""
-APACHE_HEADER = """// Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-// compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"""
+APACHE_HEADER = """// Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+// in compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"""
 
 STATING = {
     "// SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0-only", "MIT"],

@@ -96,5 +96,5 @@ def test_tables_without_a_link(spark, vectors):
 
 
 def test_report_on_the_sample_equals_brute_force(spark, sample_dir):
-    vectors = np.array([row.embedding for row in read_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()])
+    vectors = np.array([row.embedding for row in sorted(read_table(spark, sample_dir, "embeddings").collect())])
     assert_same_rows(embedding_groups(spark, sample_dir).collect(), brute_force(vectors))

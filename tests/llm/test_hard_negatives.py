@@ -17,7 +17,7 @@ from tests.llm.support import embeddings
 from tests.support import assert_same_rows, final_plan
 
 
-def brute_force(rows: list[tuple], every: int, positives=5, negatives=10, band_percent=(30, 90), scale=256) -> list[tuple]:
+def brute_force(rows: list[tuple], every: int, positives=5, negatives=10, band_percent=(30, 90), scale=256) -> list:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
     whole = [[math.floor(scale * x) for x in vector] for _, vector, _ in rows]
     (low, high), triplets = band_percent, []
@@ -26,8 +26,9 @@ def brute_force(rows: list[tuple], every: int, positives=5, negatives=10, band_p
             continue
         scores = [sum(a * b for a, b in zip(whole[at], other, strict=True)) for other in whole]
         order = sorted((n for n in range(len(rows)) if n != at and abs(scores[n]) < 2**63), key=lambda n: -scores[n])
+        others = [n for n in order if rows[n][2] != label]
         for p in [n for n in order if rows[n][2] == label][:positives]:
-            fitting = [n for n in order if rows[n][2] != label and low * scores[p] <= 100 * scores[n] <= high * scores[p]]
+            fitting = [n for n in others if low * scores[p] <= 100 * scores[n] <= high * scores[p]]
             for rank, n in enumerate(fitting[:negatives], 1):
                 triplets.append((anchor, rows[p][0], rank, rows[n][0], scores[p], scores[n]))
     return triplets
