@@ -20,7 +20,7 @@ _OR_LATER = re.compile(
     r"(?:later|newer|higher|greater|above)\b"
 )
 _LONGER_NAME = re.compile(r"-(?!only)\w")
-_VERSION = re.compile(r"(?i),? *(?:v\.? ?|version )?\d")
+_VERSION_OR_VARIANT = re.compile(r"(?i:,? *(?:v\.? ?|version )?\d)| (?!Licen)(?:[A-Z][a-z]+ ){1,3}Licen")
 _SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
 _SPDX_TERM = re.compile(rf"""[:("' \t]+({_SPDX_ID})(?:[ \t]+(?:WITH|with)[ \t]+({_SPDX_ID}))?""")
 _SPDX_OPERATOR = re.compile(r"[) \t]+(?:AND|OR|and|or)\b")
@@ -37,6 +37,7 @@ _PROVISO = re.compile(
     r"(?!(?:\S+ ){0,3}(?:noted|stated|indicated|specified|without) )"
     r"|^ (?:with|plus|subject to) (?!no )(?:\S+ ){0,6}"
     r"(?:clause|restriction|exception|modification|amendment|limitation|condition)s? "
+    r"|^ (?:for|to|within) (?:\S+ ){1,5}only "
 )
 _NARROW_USE = r"(?:academic|research|educational|personal|private|evaluation|internal|non ?profit)"
 _RESTRICTION = re.compile(
@@ -46,6 +47,8 @@ _RESTRICTION = re.compile(
     r"| commercial\S* (?:\S+ ){0,6}(?:prohibited|forbidden|excluded|requires?|not (?:allowed|permitted)) "
     rf"| {_NARROW_USE} (?:\S+ ){{0,3}}only | (?:only|solely|limited|restricted) (?:\S+ ){{0,3}}{_NARROW_USE} "
     r"| commons clause | following additional (?:restriction|condition|clause|term)s? "
+    r"|^(?!.* (?:except|unless|names?|trademarks?) ).* (?:(?:may|must|shall) (?:not|only)|cannot) (?:be )?"
+    r"(?:used?|copy|copied|modify|modified|(?:re)?distributed?) "
 )
 
 
@@ -85,7 +88,7 @@ def _sentences(text: str) -> list[str]:
 
 def _is_limited(license: str, is_vague: bool, before: str, after: str) -> bool:
     """Whether the name goes on, or this sentence or a neighbouring one adds terms that the license does not have."""
-    if _LONGER_NAME.match(after) or is_vague and _VERSION.match(after):
+    if _LONGER_NAME.match(after) or is_vague and _VERSION_OR_VARIANT.match(after):
         return True
     if license == ALL_RIGHTS_RESERVED:
         return False

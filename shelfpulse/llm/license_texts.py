@@ -49,14 +49,17 @@ _NAMES = {
     "MIT-0": "<<MIT No Attribution|MIT-0>> License",
     "ISC": "ISC License",
     "0BSD": "<<Zero-Clause BSD|BSD Zero Clause|0BSD>> License",
-    "BSD-2-Clause": "<<BSD 2-Clause|2-Clause BSD|two-clause BSD|Simplified BSD>> License",
-    "BSD-3-Clause": "<<BSD 3-Clause|3-Clause BSD|three-clause BSD|<<New|Modified|Revised>> BSD>> License",
+    "BSD-2-Clause": "<<BSD 2-Clause <<|Simplified>>|2-Clause BSD|two-clause BSD|Simplified BSD>> License",
+    "BSD-3-Clause": "<<BSD 3-Clause <<|New or Revised>>|<<3-Clause|three-clause|New|Modified|Revised>> BSD>> License",
     "BSD-4-Clause": "<<BSD 4-Clause|4-Clause BSD|Original BSD>> License",
     "Apache-2.0": "Apache <<<<|Software>> License, <<Version|v|>> 2.0|<<|v>> 2.0 License>>",
     "MPL-1.1": "<<Mozilla Public License,|MPL>> <<version|v|>> 1.1",
     "MPL-2.0": "<<Mozilla Public License,|MPL>> <<version|v|>> 2.0",
     "EPL-1.0": "Eclipse Public License, <<version|v|>> 1.0",
     "EPL-2.0": "Eclipse Public License, <<version|v|>> 2.0",
+    "EUPL-1.2": "<<European Union Public Licence|EUPL>>, <<Version|v|>> 1.2",
+    "BUSL-1.1": "Business Source License <<|version|v>> 1.1",
+    "SSPL-1.0": "Server Side Public License",
     "BSL-1.0": "Boost Software License, <<Version|v|>> 1.0",
     "Zlib": "zlib <<|libpng>> License",
     "CC0-1.0": "<<|Creative Commons>> CC0 <<1.0|>>",
@@ -174,9 +177,12 @@ def _creative_commons_notices() -> Iterator[Template]:
     for code in _CC_LICENSES:
         terms = "-".join(map(_CC_TERMS.get, code.split("-")))
         called = f"{_UNDER} <<a|the|>> <<Creative Commons {terms}|<<CC|Creative Commons <<|CC>>>> {code}>>"
-        yield Template(f"CC-{code}", f"{called} <<License|>>", vague=True)
+        # Captions and links give the code without any lead, but "cc by" alone could be anything.
+        alone = f"CC {code}|creativecommons.org/licenses/{code}"
+        without_version = called if code == "BY" else f"<<{called}|{alone}>>"
+        yield Template(f"CC-{code}", f"{without_version} <<License|>>", vague=True)
         for version in _CC_VERSIONS:
-            yield Template(f"CC-{code}-{version}", f"{called} <<|License>> <<|version|v>> {version}")
+            yield Template(f"CC-{code}-{version}", f"<<{called}|{alone}>> <<|License>> <<|version|v>> {version}")
         # How the licenses' own texts name themselves.
         yield Template(f"CC-{code}-4.0", f"conditions of this Creative Commons {terms} 4.0 International")
         yield Template(f"CC-{code}-3.0", f"Creative Commons Legal Code {terms} 3.0")
@@ -192,7 +198,7 @@ TEMPLATES = (
     Template(SPDX_TAG, SPDX_TAG),
     *(Template(spdx, f"{_UNDER} <<the|a|an|>> {name}") for spdx, name in _NAMES.items()),
     *(Template(family, f"{_UNDER} <<the|a|an|>> {name}", vague=True) for family, name in _FAMILIES.items()),
-    *(Template(spdx, f"{_LICENSED_UNDER} {spdx}", vague=True) for spdx in _BARE_NAMES),
+    *(Template(spdx, f"<<{_LICENSED_UNDER} {spdx}|{spdx} licensed>>", vague=True) for spdx in _BARE_NAMES),
     *_gnu_notices(),
     *_creative_commons_notices(),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),

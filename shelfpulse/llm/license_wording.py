@@ -86,7 +86,7 @@ class Wording:
     def __init__(self, template: Template) -> None:
         self.template, self.words, self.every_word = template, words_of(template.text), words_of(template.wording)
         self.fixed_words = set(words_of(_without_markup(template.wording, " ")))
-        self._uses = Counter(self.words)
+        self.vocabulary, self._uses = set(self.every_word), Counter(self.words)
 
     @cached_property
     def _pattern(self) -> re.Pattern:

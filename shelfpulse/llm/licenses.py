@@ -115,23 +115,32 @@ class _Contest:
         return [alone - len(self._primed[number].compress(data)) for number in numbers]
 
     def _first_confirmed(
-        self, ranking: list[int], shares: list[float], confirm: Callable[[Wording], Match | None]
+        self, block: str, ranking: list[int], shares: list[float], confirm: Callable[[Wording], Match | None]
     ) -> _Hit | None:
+        """The best of the first winners that fit. A sibling with all the same words may fit more, and is tried too."""
+
+        def best_of(numbers: list[int]) -> _Hit | None:
+            matches = ((number, confirm(self._wordings[number])) for number in sorted(numbers))
+            hits = (_Hit(match, self._wordings[number].template, shares[number]) for number, match in matches if match)
+            return max(hits, key=lambda hit: hit.match.weight, default=None)
+
         for first in range(0, len(ranking), self._winners):
-            matches = {number: confirm(self._wordings[number]) for number in sorted(ranking[first:][: self._winners])}
-            if hits := [_Hit(match, self._wordings[k].template, shares[k]) for k, match in matches.items() if match]:
-                return max(hits, key=lambda hit: hit.match.weight)
+            winners, rest = ranking[first : first + self._winners], ranking[first + self._winners :]
+            if best := best_of(winners):
+                matched = set(block.split()[best.match.start : best.match.stop])
+                siblings = [number for number in rest if matched <= self._wordings[number].vocabulary]
+                return best_of(winners + siblings) if siblings else best
         return None
 
     def _rank_and_confirm(self, block: str) -> _Hit | None:
         numbers, uses = range(len(self._wordings)), Counter(block.split())
         shares = [saved / own for saved, own in zip(self._savings(block, numbers), self._own_savings, strict=True)]
         ranking = sorted(numbers, key=lambda number: -shares[number])
-        exact = self._first_confirmed(ranking, shares, lambda one: one.exactly_in(block, uses))
+        exact = self._first_confirmed(block, ranking, shares, lambda one: one.exactly_in(block, uses))
         if exact or self._min_similarity == 1:
             return exact
-        close = [number for number in ranking if shares[number] >= _LEAST_SAVING]
-        return self._first_confirmed(close, shares, lambda one: one.nearly_in(block, uses, self._min_similarity))
+        close, least = [number for number in ranking if shares[number] >= _LEAST_SAVING], self._min_similarity
+        return self._first_confirmed(block, close, shares, lambda one: one.nearly_in(block, uses, least))
 
     def _blocks(self, cues: list[int], start: int, stop: int) -> Iterator[tuple[int, int]]:
         """The surroundings of the cues. Long ones are cut so that they overlap by more than any template."""

@@ -22,7 +22,8 @@ LGPL_OR_LATER = """# This library is free software; you can redistribute it and/
 # Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
 # (at your option) any later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY"""
 APACHE_HEADER = """// Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
-// in compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/LICENSE-2.0"""
+// in compliance with the License. You may obtain a copy of the License at
+// https://www.apache.org/licenses/LICENSE-2.0"""
 
 STATING = {
     "// SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0-only", "MIT"],
@@ -56,6 +57,9 @@ STATING = {
     "Dual-licensed under the MIT License or the Apache License 2.0, at your option.": ["Apache-2.0", "MIT"],
     "Licensed under the MIT No Attribution License.": ["MIT-0"],
     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["BSD"],
+    "Licensed under CC BY NC": ["CC-BY-NC"],
+    "Map (CC BY-SA 4.0), see https://creativecommons.org/licenses/by-nd/3.0/": ["CC-BY-ND-3.0", "CC-BY-SA-4.0"],
+    "This project is MIT licensed.": ["MIT"],
     "Photo by Ann, under CC BY-NC-SA 2.5, so for non-commercial use only.": ["CC-BY-NC-SA-2.5"],
     "Code is under the MIT License. Art is under a Creative Commons Attribution-NonCommercial 4.0 License.": [
         "CC-BY-NC-4.0",
@@ -87,6 +91,9 @@ MODIFYING = {
     "Licensed under the Apache License 2.0 with the Commons Clause.": ["Apache-2.0"],
     "Released under the MIT License for non-commercial purposes.": ["MIT"],
     "Released under the MIT License, but you may not train models on it.": ["MIT"],
+    "Licensed under the MIT License for students only.": ["MIT"],
+    f"{MIT}\nThe Software may not be used by any government agency.": ["MIT"],
+    "Licensed under BSD 3-Clause Clear License": ["BSD-3-Clause"],
     "Licensed under the GNU General Public License, version 4.": ["GPL"],
 }
 

@@ -65,11 +65,12 @@ def test_real_wordings_are_stated_modified_or_neither(spark):
     assert {text: (row.licenses, row.modified) for text, row in zip(expected, rows, strict=True)} == expected
 
 
-def test_ranking_loses_nothing_against_confirming_every_template():
+@pytest.mark.parametrize("winners", [1, WINNERS])
+def test_ranking_loses_nothing_against_confirming_every_template(winners):
     chance, cases = random.Random(1), [*STATING, *MODIFYING, *SILENT]
     short = [text for text in cases if len(text) < 2000]
     mixed = [f"\n\n{prose(n, n % 3 * 30)}\n\n".join(chance.sample(short, 4)) for n in range(150)]
-    scanner, wordings = Scanner(TEMPLATES, CUES, MIN_SIMILARITY, WINNERS), list(map(Wording, TEMPLATES))
+    scanner, wordings = Scanner(TEMPLATES, CUES, MIN_SIMILARITY, winners), list(map(Wording, TEMPLATES))
     for text in cases + mixed:
         assert [found._replace(saving=0) for found in scanner.scan(text)] == brute_force(text, wordings, scanner.known)
 
