@@ -98,6 +98,7 @@ class Quantizer(NamedTuple):
         """Learn from unit vectors in random order; the last ones are held out, if there are enough, for the margin.
 
         No two centroids are close enough to be linked, so a mass of near copies gets one list and lies at its centre.
+        It also counts once among the trials, or many of them would point straight at that centroid.
         """
         learnt, closest = sample[: SAMPLE_PER_LIST * lists].astype(np.float32), min(min_cosine, 0.99)
         centroids = _apart(learnt[: 2 * lists], closest)[:lists]
@@ -108,7 +109,8 @@ class Quantizer(NamedTuple):
         codebooks = parts[:, :CODEWORDS]
         for _ in range(_ROUNDS):
             codebooks = np.stack(list(map(_means, parts, codebooks)))
-        return cls(centroids, codebooks, min_cosine, _margin(sample[-TRIAL_LINKS:], centroids, min_cosine, recall))
+        trial = _apart(sample[-TRIAL_LINKS:], closest)
+        return cls(centroids, codebooks, min_cosine, _margin(trial, centroids, min_cosine, recall))
 
     def assign(self, units: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Each vector's own list, and all that it probes, its own among them."""
