@@ -89,7 +89,7 @@ def _verified(tile_pairs: DataFrame, max_distance: int) -> DataFrame:
                 left = np.repeat(batch["left"][rows].flatten().to_numpy(), partners)
                 right = batch["right"][rows].flatten().to_numpy()[ranges(first_partner, partners)]
                 close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance
-                yield pa.record_batch(spanning_forest(left[close], right[close]), ["left", "right"])
+                yield pa.record_batch(list(spanning_forest(left[close], right[close])), ["left", "right"])
 
     return tile_pairs.select("left", "right").mapInArrow(verify, "left long, right long")
 
