@@ -42,3 +42,25 @@ def place_stock(units: DataFrame) -> DataFrame:
     gets_one_more = turn <= F.sum(F.col("stock_qty") - F.col("whole")).over(item)
     placed = shares.withColumn("target_qty", F.coalesce(F.col("whole") + gets_one_more.cast("long"), "stock_qty"))
     return placed.selectExpr(*units.columns, "target_qty", "stock_qty - target_qty AS surplus")
+
+
+def plan_transfers(placement: DataFrame) -> DataFrame:
+    """The moves that even out :func:`place_stock`: ``item_id``, ``from_warehouse``, ``to_warehouse`` and ``units``.
+
+    An item's spare units are numbered through, largest surplus first, and so are its wanted ones; each spare unit fills
+    the want with its number. That takes fewer moves than there are warehouses, and no pairing of them all.
+    """
+    uneven = placement.where("surplus != 0").selectExpr("*", "surplus > 0 AS gives", "abs(surplus) AS units")
+    in_turn = Window.partitionBy("item_id", "gives").orderBy(F.desc("units"), "warehouse")
+    starts = uneven.withColumn("first_unit", F.sum("units").over(in_turn) - F.col("units"))
+
+    # A move starts wherever a warehouse of either side does, and lasts until the next such start.
+    by_start, gives = Window.partitionBy("item_id").orderBy("first_unit", "gives"), F.col("gives")
+    all_units = F.sum(F.when(gives, F.col("units"))).over(Window.partitionBy("item_id"))
+    moves = starts.select(
+        "item_id",
+        F.last(F.when(gives, F.col("warehouse")), ignorenulls=True).over(by_start).alias("from_warehouse"),
+        F.last(F.when(~gives, F.col("warehouse")), ignorenulls=True).over(by_start).alias("to_warehouse"),
+        (F.coalesce(F.lead("first_unit").over(by_start), all_units) - F.col("first_unit")).alias("units"),
+    )
+    return moves.where("units > 0")

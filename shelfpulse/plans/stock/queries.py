@@ -41,6 +41,11 @@ def warehouse_stock_placement(spark: SparkSession, data: Data, params: ReportPar
     return placement.place_stock(placement.warehouse_units(tables["stock_daily"], tables["sale_ledger"], params.period))
 
 
+def stock_transfer_plan(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
+    """Which units to move from which warehouse to which, so that each item's stock lies where it sells."""
+    return placement.plan_transfers(warehouse_stock_placement(spark, data, params))
+
+
 def depot_stock_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Total stock per item in the retailer's own depots."""
     return supply.warehouse_stock(open_tables(spark, data)["dropped_files"])

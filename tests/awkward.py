@@ -24,6 +24,7 @@ GROUP_CODES = ["001", "001", "002", "003", "", None]
 GROUP_NAMES = ["Shirts", "SHIRTS", f"Shirts{NBSP}", "Crème", DECOMPOSED, "Сапоги", None]
 BRANDS = ["Acme", "ACME", " Acme", "Ёлка", 'Say "hi", or\nnot', "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "", None]
 PEOPLE = ["Ann Example", " Bo Example ", "Вера Пример", "a/b=c", "", WIDE_SPACE, None]
+WAREHOUSES = ["East", "east", "", None]
 MARKETPLACES = [*["alpha"] * 6, "beta", "beta", "beta", "gamma", ""]
 POSTINGS = [*(f"post-{n}" for n in range(40)), *["post-0"] * 15, "POST-1", "post-1 ", "", None, None]
 
@@ -85,6 +86,11 @@ def _rows(rng: random.Random, count: int, **pools: Sequence) -> list[dict]:
     return rows + rows[::10]
 
 
+def _dealt(rows: list[dict], column: str, pool: Sequence) -> list[dict]:
+    """The rows with one more column, whose values are dealt out in turn."""
+    return [{**row, column: pool[number % len(pool)]} for number, row in enumerate(rows)]
+
+
 def _sheet(rng: random.Random, header: str, lines: int, *pools: Sequence) -> str:
     """A sheet with blank lines, lines cut short or too long, and either line ending."""
     fields = [[rng.choice(pool) or "" for pool in pools] + ["surplus"] for _ in range(lines)]
@@ -96,6 +102,7 @@ def _card_pages(rng: random.Random) -> list[dict]:
     numbers = [*LISTINGS, "101", "0102", " 103", "-104", "105\n", 106.0, True, 2**63, str(2**63), [107]]
     photos = [*([{"big": "x"}] * n for n in (0, 1, 3, 3, 3, 3, 5)), [None, 1, "x"], "[1, 2]", {"big": "x"}, None]
     cards = [_rows(rng, 12, nmID=numbers, photos=photos, createdAt=CARD_TIMES, updatedAt=CARD_TIMES) for _ in range(20)]
+    cards = [_dealt(page, "vendorCode", [5, " ", *ITEMS][n:]) for n, page in enumerate(cards)]
     bodies = [*(json.dumps({"cards": page, "error": False}) for page in cards), *BROKEN_PAGES]
     page_numbers = rng.sample(range(-5, 500), len(bodies))
     return [
@@ -204,7 +211,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             niche=["Niche", "niche", "", None],
             prices=[None, [], *(rng.sample(updates, 3) for _ in range(10))],
         ),
-        "stock_daily": _rows(rng, 2500, item_id=ITEMS, dt=DAYS, marketplace=MARKETPLACES, size=SIZES, qty=QUANTITIES),
+        "stock_daily": _dealt(
+            _rows(rng, 2500, item_id=ITEMS, dt=DAYS, marketplace=MARKETPLACES, size=SIZES, qty=QUANTITIES),
+            "warehouse",
+            WAREHOUSES,
+        ),
         "funnel_daily": _rows(
             rng,
             900,
@@ -227,7 +238,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             item_id=[*ITEMS, "UNKNOWN"],
             doc_type=["sale", "sale", "sale", "return", "Sale", "", None],
             sale_date=DAYS,
-            warehouse=["East", "east", "", None],
+            warehouse=WAREHOUSES,
             qty=QUANTITIES,
             retail_price=AMOUNTS,
             discounted_price=AMOUNTS,

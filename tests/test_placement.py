@@ -6,7 +6,7 @@ import random
 from datetime import timedelta
 from fractions import Fraction
 
-from shelfpulse.operators.placement import place_stock, warehouse_units
+from shelfpulse.operators.placement import place_stock, plan_transfers, warehouse_units
 from shelfpulse.plans.common import PARAMS
 from tests.support import assert_same_rows, frame, source_frame
 
@@ -65,3 +65,11 @@ def test_targets_equal_exact_apportionment_even_where_products_pass_64_bits(spar
             rows.append((item, name, held, shipped))
             expected.append((*rows[-1], target, held - target))
     assert_same_rows(place_stock(frame(spark, UNITS, rows)).collect(), expected)
+
+
+def test_the_largest_surplus_goes_to_the_largest_want_first(spark):
+    surpluses = {"HAT": {"a": 7, "b": 2, "c": 2, "d": -5, "e": -4, "f": -2, "g": 0}, "SOCK": {"a": 0}}
+    rows = [(item, *place) for item, places in surpluses.items() for place in places.items()]
+    moves = plan_transfers(frame(spark, "item_id string, warehouse string, surplus long", rows))
+    expected = [("HAT", "a", "d", 5), ("HAT", "a", "e", 2), ("HAT", "b", "e", 2), ("HAT", "c", "f", 2)]
+    assert_same_rows(moves.collect(), expected)
