@@ -38,6 +38,7 @@ MIN_COSINE = 0.95
 _INDEXED = "home int, probes array<int>, central boolean, code array<tinyint>, error float"
 _INDEXED_AT_ONCE = 1 << 20
 _LEAST_SAMPLE_PER_LIST = 8
+_OVERSIZE = 4
 
 
 @dataclass(frozen=True)
@@ -46,14 +47,14 @@ class IndexSettings:
 
     ``recall`` is the share that is found of trial links which are barely close enough; closer ones are found more
     surely. At 1, so many lists are probed that every link is certain to be found. The sample, and with it the broadcast
-    quantiser, has at most ``sample_components`` vector components. A tile holds about ``tile_components`` of members
-    and as many of queries. More than ``crowd`` vectors at the centre of a list are counted instead of compared.
+    quantiser, has at most ``sample_components`` vector components. A tile holds up to about ``tile_components`` of
+    members and as many of queries. More than ``crowd`` vectors at the centre of a list are counted instead of compared.
     """
 
     recall: float = 0.999
     sample_components: int = 1 << 23
     tile_components: int = 1 << 21
-    crowd: int = 1024
+    crowd: int = 256
 
     def __post_init__(self) -> None:
         if not 0 < self.recall <= 1 or min(self.sample_components, self.tile_components, self.crowd) < 1:
@@ -102,7 +103,7 @@ def _cores(index: DataFrame, crowd: int) -> DataFrame:
     return index.where("central").groupBy("home", "central").agg(*sums).where(F.col("vectors") > crowd).drop("vectors")
 
 
-def _tiles(index: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
+def _tiles(index: DataFrame, tile_members: int, tile_queries: int, scratch: Scratch) -> DataFrame:
     """Every vector once for each ``tile`` of a ``list`` in which it ``is_member``, ``is_query`` or both.
 
     A list's tiles form a grid, with a row for each share of its members and a column for each share of its queries.
@@ -110,10 +111,10 @@ def _tiles(index: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
     asking = index.withColumn("probes", F.expr("if(core_key IS NULL, probes, array_remove(probes, home))"))
     visits = asking.withColumn("list", F.explode(F.array_union("probes", F.array("home"))))
     visits = visits.selectExpr("*", "list = home AS is_member", "array_contains(probes, list) AS is_query")
-    height, width = (F.ceil(F.count_if(role) / tile_vectors) for role in ("is_member", "is_query"))
+    height, width = F.ceil(F.count_if("is_member") / tile_members), F.ceil(F.count_if("is_query") / tile_queries)
     sent = F.count_if("is_member") * width + F.count_if("is_query") * height
     grids = scratch.store(visits.groupBy("list").agg(height.alias("height"), width.alias("width"), sent.alias("sent")))
-    tasks = math.ceil((grids.agg(F.sum("sent")).first()[0] or 0) / (4 * tile_vectors))
+    tasks = math.ceil((grids.agg(F.sum("sent")).first()[0] or 0) / (4 * tile_queries))
 
     placed = visits.join(F.broadcast(grids.where("sent > 0")), "list").selectExpr(
         "*", "pmod(xxhash64(row_key), height) * width AS row_start", "pmod(xxhash64(row_key), width) AS column"
@@ -165,7 +166,8 @@ def _links(distinct: DataFrame, dimension: int, min_cosine: float, settings: Ind
     if not count:
         return distinct.selectExpr("row_key", "0L AS links", "row_key AS root")
     scratch = Scratch(distinct.sparkSession, "vector-index")
-    shared = distinct.sparkSession.sparkContext.broadcast(tuple(_fit(distinct, count, dimension, min_cosine, settings)))
+    quantizer = _fit(distinct, count, dimension, min_cosine, settings)
+    shared = distinct.sparkSession.sparkContext.broadcast(tuple(quantizer))
     stored = scratch.store(_indexed(distinct.select("row_key", "copies", "embedding"), dimension, shared))
     # This table and that of the grids have a row per list at most, and so fewer rows than the sample.
     cores = scratch.store(_cores(stored, settings.crowd))
@@ -174,7 +176,10 @@ def _links(distinct: DataFrame, dimension: int, min_cosine: float, settings: Ind
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, Quantizer(*shared.value))
 
-    tiles = _tiles(index, math.ceil(settings.tile_components / dimension), scratch).groupBy("list", "tile")
+    # A list far above the average is split even if it would fit, so that its task does not outlast all others.
+    fitting = math.ceil(settings.tile_components / dimension)
+    members = min(fitting, max(settings.crowd, _OVERSIZE * count // len(quantizer.centroids)))
+    tiles = _tiles(index, members, fitting, scratch).groupBy("list", "tile")
     counted = index.where("core_key IS NOT NULL").selectExpr("row_key", "core_rows - copies", "core_key")
     links = scratch.store(tiles.applyInArrow(link, "row_key long, links long, root long").union(counted))
     scratch.discard(stored, cores)
@@ -182,6 +187,11 @@ def _links(distinct: DataFrame, dimension: int, min_cosine: float, settings: Ind
     return links
 
 
+def _digest() -> Column:
+    """128 bits that stand for a vector, so that rows find their merged one without being shuffled whole."""
+    return F.struct(F.xxhash64("embedding").alias("forward"), F.xxhash64(F.reverse("embedding")).alias("backward"))
+
+
 def _components(rows: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
@@ -209,11 +219,6 @@ def _components(rows: DataFrame, min_cosine: float, settings: IndexSettings) ->
     )
 
 
-def _digest() -> Column:
-    """128 bits that stand for a vector, so that rows find their merged one without being shuffled whole."""
-    return F.struct(F.xxhash64("embedding").alias("forward"), F.xxhash64(F.reverse("embedding")).alias("backward"))
-
-
 def embedding_components(
     vectors: DataFrame, min_cosine: float = MIN_COSINE, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
