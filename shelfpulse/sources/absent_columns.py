@@ -16,26 +16,28 @@ FORMATS = ("parquet", "orc")
 
 # Values near the end of each type's range, and so outside the minimum and maximum that a file records.
 _MARKERS = {
-    "string": f"'{chr(0x10FFFF)}absent'",
-    "bigint": "-9223372036854775783L",
-    "int": "-2147483629",
-    "date": "DATE '9998-07-23'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9998-07-23 01:02:03'",
+    "string": "'\U0010ffffabsent{digit}'",
+    "bigint": "-922337203685477578{digit}L",
+    "int": "-214748362{digit}",
+    "date": "DATE '9998-07-2{digit}'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9998-07-23 01:02:0{digit}'",
 }
 
 
-def _marker(kind: DataType) -> str:
+def _marker(kind: DataType, digit: str = "3") -> str:
     if isinstance(kind, ArrayType):
-        return f"array({_marker(kind.elementType)})"
+        return f"array({_marker(kind.elementType, digit)})"
     if isinstance(kind, StructType):
-        return "named_struct(" + ", ".join(f"'{field.name}', {_marker(field.dataType)}" for field in kind) + ")"
+        return "named_struct(" + ", ".join(f"'{field.name}', {_marker(field.dataType, digit)}" for field in kind) + ")"
     if isinstance(kind, DecimalType):
-        return f"-{'9' * (kind.precision - kind.scale)}.{'7' * kind.scale}BD"
-    return _MARKERS[kind.simpleString()]
+        return f"-{'9' * (kind.precision - kind.scale)}.{digit * kind.scale}BD"
+    return _MARKERS[kind.simpleString()].format(digit=digit)
 
 
 def _any_absent(fields: Sequence[StructField]) -> Column:
-    return F.expr(" OR ".join(f"`{field.name}` = {_marker(field.dataType)}" for field in fields))
+    """Spark would fold an equality away in a query that asks for another value. It leaves a list of two alone."""
+    tests = (f"`{field.name}` IN ({_marker(field.dataType)}, {_marker(field.dataType, '4')})" for field in fields)
+    return F.expr(" OR ".join(tests))
 
 
 def _failure(fields: Sequence[StructField], table: str) -> Column:

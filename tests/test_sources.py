@@ -59,6 +59,9 @@ def test_missing_columns_are_an_error_not_nulls(spark, example_dir, output):
     [
         ("stock_daily", "qty", "stock_snapshot_ingest"),
         ("stock_daily", "item_id", "outlier_report"),
+        ("stock_daily", "dt", "closing_stock"),
+        ("listings", "marketplace", "primary_listing"),
+        ("funnel_daily", "dt", "funnel_totals"),
         ("funnel_daily", "dt", "funnel_ingest"),
         ("funnel_daily", "loaded_at", "funnel_ingest"),
         ("sale_ledger", "commission_pct", "sales_commission"),
