@@ -100,8 +100,10 @@ def _ingest(args: Namespace) -> None:
     """Load a raw source into its partitioned table."""
     tables = _tables(args)
     store = STORES[args.table](tables.spark, args.output)
-    files = tables.files(args.table) if isinstance(store, FunnelStore) else None
-    store.ingest(files or tables[args.table])
+    if isinstance(store, FunnelStore):
+        store.ingest(tables.files(args.table) or tables[args.table], args.only_new_rows)
+    else:
+        store.ingest(tables[args.table])
 
 
 def _stream(args: Namespace) -> None:
@@ -196,7 +198,9 @@ def _parser() -> ArgumentParser:
     photo_audit = command("photo-audit", _photo_audit, _add_locations, _add_format)
     photo_audit.add_argument("files", nargs="+", help="text files with listing ids")
 
-    command("ingest", _ingest, _add_locations).add_argument("table", choices=STORES)
+    ingest = command("ingest", _ingest, _add_locations)
+    ingest.add_argument("table", choices=STORES)
+    ingest.add_argument("--only-new-rows", action="store_true", help="add unknown funnel files without comparing rows")
 
     stream = command("stream", _stream, _add_locations, _add_settings)
     stream.add_argument("job", choices=STREAMS)

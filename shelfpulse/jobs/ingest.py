@@ -69,13 +69,14 @@ class FunnelStore(_CheckedStore):
         progress = Progress(spark, f"{output}/funnel_progress", loads.RECEIPT_SCHEMA, unit=())
         super().__init__(spark, f"{output}/funnel", "funnel_daily", ["dt"], progress)
 
-    def ingest(self, funnel: DataFrame | SourceFiles) -> None:
+    def ingest(self, funnel: DataFrame | SourceFiles, only_new_rows: bool = False) -> None:
         """Store the rows that are not stored yet, as :mod:`loads` tells them.
 
-        Of a table that is given as :meth:`Tables.files`, only new files are opened.
+        Of a table that is given as :meth:`Tables.files`, only new files are opened. Set ``only_new_rows`` for a source
+        that never exports a row twice: all that is not a known file is then added, whatever rows it shares.
         """
         offer = loads.Offer(funnel, self._progress.finished())
-        rows = offer.new_rows(self._committed())
+        rows = offer.new_rows(self._committed(), only_new_rows)
         if rows is None:
             return
         batch = self._progress.begin()

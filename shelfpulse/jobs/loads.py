@@ -9,7 +9,6 @@ accounts for. Then they may be those rows again, cut differently, and are compar
 
 * a further part of the load, if they share none;
 * the load once more, if they include them all, and only the rest is new;
-* a part once more, if they come in files and are all among them;
 * a further part with some equal rows, if they come in files, are not mostly shared, and hold no earlier piece whole.
 
 Anything else could be a part as well as a correction, so it is an error. Without files, all rows are fresh.
@@ -89,13 +88,16 @@ class Offer:
         self.counts = materialize(by_task.agg(*_figures(self._names)))
         self._pieces = self._new_pieces()
 
-    def new_rows(self, stored: DataFrame) -> DataFrame | None:
-        """The rows to add to ``stored``; None if there is neither a new row nor a new piece to take note of."""
+    def new_rows(self, stored: DataFrame, only_new_rows: bool = False) -> DataFrame | None:
+        """The rows to add to ``stored``; None if there is neither a new row nor a new piece to take note of.
+
+        With ``only_new_rows`` the caller vouches for all fresh pieces, and they are not compared.
+        """
         if self._is_first:
             return None if self.counts.isEmpty() else self._rows.drop(*_FILE)
         if self._pieces.isEmpty():
             return None
-        doubtful = self._doubtful_loads()
+        doubtful = self._doubtful_loads().where(F.lit(not only_new_rows))
         plain, changed = _of_loads(self._pieces.where("fresh"), doubtful, "left_anti"), doubtful.where("NOT same")
         has_changes = not changed.isEmpty()
         if self._files is None and not has_changes and plain.isEmpty():
@@ -172,15 +174,16 @@ class Offer:
         """The new ones among the fresh rows of ``loads``."""
         compared = self._compared(stored, loads)
         sums = compared.groupBy("loaded_at").agg(*totals("fresh", "unaccounted", "shared"))
-        again = "shared = unaccounted" if self._files is None else "shared IN (unaccounted, fresh)"
-        sums = materialize(sums.withColumn("again", F.expr(again)))
+        sums = materialize(sums.withColumn("again", F.expr("shared = unaccounted")))
         overlaps = sums.where("shared > 0 AND NOT again")
         if example := overlaps.first():
             if self._files is not None:
                 mostly_shared = overlaps.where("2 * shared > fresh").select("loaded_at")
                 overlaps = mostly_shared.union(self._holding_earlier_pieces(compared, overlaps))
             if unclear := overlaps.first():
-                raise AmbiguousLoadError(f"the load of {unclear.loaded_at} partly repeats stored rows; offer it whole")
+                raise AmbiguousLoadError(
+                    f"the load of {unclear.loaded_at} partly repeats stored rows; offer it whole, or as only new rows"
+                )
             log.warning("%d new rows of the load of %s equal stored ones, and count", example.shared, example.loaded_at)
         copies = F.expr("int(if(again, fresh - shared, fresh))")
         repeated = F.explode(F.array_repeat(F.struct(*self._names), copies)).alias("row")

@@ -34,12 +34,13 @@ class Landing:
     def file(self, folder: str, name: str) -> Path:
         return self.root / folder / f"{name}, 100%.parquet"
 
-    def offer(self, folder: str, **files: list[int]) -> list[int]:
+    def offer(self, folder: str, only_new_rows: bool = False, **files: list[int]) -> list[int]:
         """Add files to a folder, load it, and give the stored listings."""
         (self.root / folder).mkdir(exist_ok=True)
         for name, listings in files.items():
             pq.write_table(arrow_table("funnel_daily", one_load(listings)), self.file(folder, name))
-        self.store.ingest(Tables(self.spark, funnel_daily=FileSource(str(self.root / folder))).files("funnel_daily"))
+        tables = Tables(self.spark, funnel_daily=FileSource(str(self.root / folder)))
+        self.store.ingest(tables.files("funnel_daily"), only_new_rows)
         return sorted(row.listing_id for row in self.store.stored().collect())
 
 
@@ -84,16 +85,16 @@ def test_a_further_file_may_hold_rows_equal_to_those_of_a_file_that_has_gone(lan
 def test_rows_that_are_cut_into_other_files_count_once(landing):
     landing.offer("in", a=A, b=[0, *B])
     assert landing.offer("in", b=[0, *B, *C]) == [0, *A, *B, *C]
-    assert landing.offer("partly again", mixed=A[50:] + B[:50]) == [0, *A, *B, *C]
 
 
-@pytest.mark.parametrize("unclear", [A[1:] + B[1:] + [999], B + C + C], ids=["corrected", "merged with a new part"])
-def test_files_that_repeat_much_of_a_load_but_not_all_are_refused(landing, unclear):
+def test_files_that_repeat_much_of_a_load_but_not_all_are_refused_unless_vouched_for(landing):
     landing.offer("in", a=A, b=B)
     everything = data_files(landing.root / "store")
-    with pytest.raises(AmbiguousLoadError):
-        landing.offer("elsewhere", unclear=unclear)
+    for folder, unclear in {"corrected": [*A[1:], *B[1:], 999], "merged": B + C + C, "part": A[:2]}.items():
+        with pytest.raises(AmbiguousLoadError):
+            landing.offer(folder, unclear=unclear)
     assert data_files(landing.root / "store") == everything
+    assert landing.offer("part", only_new_rows=True) == sorted(A + B + A[:2])
 
 
 def test_pieces_without_files_are_added_or_refused_but_never_dropped(spark, output):
