@@ -8,15 +8,18 @@ Large groups stay cheap, and no link is ever written out. Equal vectors are merg
 the centre of a list, their exact cosines to it prove them all linked, and they are counted instead of compared. Any
 other large list is searched in tiles of bounded size, which give a count per vector and a spanning forest.
 
-A vector links with nothing if it is null or zero, has a component that is null or not finite, or does not have the
-table's commonest length. Every row gets a result row. Repeated rows are exact copies, a null id counts as larger than
-all others, and other columns are ignored.
+A table may mix vectors of any lengths, and each is compared with all of its own. Every length has an index to itself.
+Those of rare lengths, whose vectors fit in one tile, are built and searched side by side in a single job.
+
+A vector links with nothing if it is null or zero, or has a component that is null or not finite. Every row gets a
+result row. Repeated rows are exact copies, a null id counts as larger than all others, and other columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm.batches import Batches, spanning_forest
 from shelfpulse.llm.quantizer import SAMPLE_PER_LIST, TRIAL_LINKS, Quantizer, chunks
 from shelfpulse.llm.rows import keyed, without
-from shelfpulse.llm.vectors import commonest_length, embedding_of, is_bounded, matrix, row_lists, unit_rows
+from shelfpulse.llm.vectors import embedding_of, is_bounded, length_counts, matrix, of_one_length, row_lists, unit_rows
 from shelfpulse.operators.components import connected_components
 from shelfpulse.operators.joins import lookup
 from shelfpulse.workspace import Scratch
@@ -36,7 +39,9 @@ from shelfpulse.workspace import Scratch
 MIN_COSINE = 0.95
 
 _INDEXED = "home int, probes array<int>, central boolean, code array<tinyint>, error float"
+_LINKS = "row_key long, links long, root long"
 _INDEXED_AT_ONCE = 1 << 20
+_RARE_VECTORS = 4096
 _LEAST_SAMPLE_PER_LIST = 8
 _OVERSIZE = 4
 
@@ -77,22 +82,24 @@ def _fit(distinct: DataFrame, count: int, dimension: int, min_cosine: float, set
     return Quantizer.fit(unit_rows(_vectors(drawn))[0], lists, min_cosine, settings.recall)
 
 
-def _indexed(distinct: DataFrame, dimension: int, shared: Broadcast) -> DataFrame:
+def _index_batch(rows: pa.RecordBatch, quantizer: Quantizer) -> pa.RecordBatch:
+    units, _ = unit_rows(_vectors(rows))
+    homes, probes = quantizer.assign(units)
+    codes, errors = quantizer.encode(units, homes)
+    added = {
+        "home": pa.array(homes, pa.int32()),
+        "probes": pa.array(probes).cast(pa.list_(pa.int32())),
+        "central": quantizer.is_central(units, homes),
+        "code": row_lists(codes.view(np.int8)),
+        "error": errors,
+    }
+    return pa.record_batch([*rows.columns, *added.values()], [*rows.column_names, *added])
+
+
+def _indexed(distinct: DataFrame, shared: Broadcast) -> DataFrame:
     def index(batches: Batches) -> Batches:
         quantizer = Quantizer(*shared.value)
-        for batch in batches:
-            for some in pa.table(batch).to_batches(math.ceil(_INDEXED_AT_ONCE / dimension)):
-                units, _ = unit_rows(_vectors(some))
-                homes, probes = quantizer.assign(units)
-                codes, errors = quantizer.encode(units, homes)
-                added = {
-                    "home": pa.array(homes, pa.int32()),
-                    "probes": pa.array(probes).cast(pa.list_(pa.int32())),
-                    "central": quantizer.is_central(units, homes),
-                    "code": row_lists(codes.view(np.int8)),
-                    "error": errors,
-                }
-                yield pa.record_batch([*some.columns, *added.values()], [*some.column_names, *added])
+        return (_index_batch(some, quantizer) for some in of_one_length(batches, _INDEXED_AT_ONCE))
 
     return distinct.mapInArrow(index, f"{distinct.schema.toDDL()}, {_INDEXED}")
 
@@ -160,15 +167,15 @@ def _link_tile(tile: pa.Table, quantizer: Quantizer) -> pa.Table:
     return pa.table({"row_key": keys, "links": links, "root": roots}).filter(links > 0)
 
 
-def _links(distinct: DataFrame, dimension: int, min_cosine: float, settings: IndexSettings) -> DataFrame:
-    """Rows whose ``links`` add up to those of a distinct vector, and whose ``root`` values span its component."""
-    count = distinct.count()
-    if not count:
-        return distinct.selectExpr("row_key", "0L AS links", "row_key AS root")
+def _common_links(
+    distinct: DataFrame, dimension: int, count: int, min_cosine: float, settings: IndexSettings
+) -> DataFrame:
+    """The links among the ``count`` vectors of one length, through an index that is spread over the cluster."""
+    distinct = distinct.where(F.size("embedding") == dimension)
     scratch = Scratch(distinct.sparkSession, "vector-index")
     quantizer = _fit(distinct, count, dimension, min_cosine, settings)
     shared = distinct.sparkSession.sparkContext.broadcast(tuple(quantizer))
-    stored = scratch.store(_indexed(distinct.select("row_key", "copies", "embedding"), dimension, shared))
+    stored = scratch.store(_indexed(distinct, shared))
     # This table and that of the grids have a row per list at most, and so fewer rows than the sample.
     cores = scratch.store(_cores(stored, settings.crowd))
     index = stored.join(F.broadcast(cores), ["home", "central"], "left")
@@ -181,12 +188,39 @@ def _links(distinct: DataFrame, dimension: int, min_cosine: float, settings: Ind
     members = min(fitting, max(settings.crowd, _OVERSIZE * count // len(quantizer.centroids)))
     tiles = _tiles(index, members, fitting, scratch).groupBy("list", "tile")
     counted = index.where("core_key IS NOT NULL").selectExpr("row_key", "core_rows - copies", "core_key")
-    links = scratch.store(tiles.applyInArrow(link, "row_key long, links long, root long").union(counted))
+    links = scratch.store(tiles.applyInArrow(link, _LINKS).union(counted))
     scratch.discard(stored, cores)
     shared.destroy()
     return links
 
 
+def _rare_links(distinct: DataFrame, lengths: list[int], min_cosine: float) -> DataFrame:
+    """The links within each of ``lengths``. Its vectors form a single list, so none of their links can be missed."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        [batch] = rows.sort_by("row_key").combine_chunks().to_batches()
+        quantizer = Quantizer.fit(unit_rows(_vectors(batch))[0], 1, min_cosine, recall=1)
+        tile, every_row = pa.table(_index_batch(batch, quantizer)), pa.repeat(True, len(batch))
+        return _link_tile(tile.append_column("is_member", every_row).append_column("is_query", every_row), quantizer)
+
+    rare = distinct.withColumn("length", F.size("embedding")).where(F.col("length").isin(lengths))
+    return Scratch(distinct.sparkSession, "rare-vectors").store(rare.groupBy("length").applyInArrow(link, _LINKS))
+
+
+def _links(distinct: DataFrame, min_cosine: float, settings: IndexSettings) -> DataFrame:
+    """Rows whose ``links`` add up to those of a distinct vector, and whose ``root`` values span its component."""
+    counts = dict(length_counts(distinct).where("vectors > 1").collect())
+    commonest, parts, rare = max(sorted(counts), key=counts.get, default=None), [], []
+    for length, count in counts.items():
+        if length != commonest and count <= min(_RARE_VECTORS, settings.tile_components / length):
+            rare.append(length)
+        else:
+            parts.append(_common_links(distinct, length, count, min_cosine, settings))
+    if rare:
+        parts.append(_rare_links(distinct, rare, min_cosine))
+    return reduce(DataFrame.union, parts, distinct.selectExpr("row_key", "0L AS links", "row_key AS root").limit(0))
+
+
 def _digest() -> Column:
     """128 bits that stand for a vector, so that rows find their merged one without being shuffled whole."""
     return F.struct(F.xxhash64("embedding").alias("forward"), F.xxhash64(F.reverse("embedding")).alias("backward"))
@@ -196,13 +230,11 @@ def _components(rows: DataFrame, min_cosine: float, settings: IndexSettings) ->
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")
     rows = rows.select("row_key", "vec_id", embedding_of(rows))
-    has_direction = is_bounded() & F.exists("embedding", lambda component: component != 0)
-    dimension, _ = commonest_length(rows.where(has_direction))
-    comparable = has_direction & (F.size("embedding") == dimension)
+    comparable = is_bounded() & F.exists("embedding", lambda component: component != 0)
     firsts = F.min("row_key").alias("row_key"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")
     distinct = Scratch(rows.sparkSession, "vectors").store(rows.where(comparable).groupBy("embedding").agg(*firsts))
 
-    links = _links(distinct, dimension, min_cosine, settings)
+    links = _links(distinct.select("row_key", "copies", "embedding"), min_cosine, settings)
     roots = connected_components(links, "row_key", "root").withColumnRenamed("node", "row_key")
     sums = links.groupBy("row_key").agg(F.sum("links").alias("links")).join(roots, "row_key", "left")
     classes = distinct.select("row_key", "copies", _digest().alias("digest")).join(sums, "row_key", "left").selectExpr(

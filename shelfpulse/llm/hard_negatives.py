@@ -6,18 +6,17 @@ the most promising estimates are scored first, and set a bar. Of the others, onl
 are scored. The result is therefore exact; how much work is saved depends on how far the best rows stand out.
 
 Rows and anchors are each dealt by hash into parts of bounded size, and a task searches one part for the anchors of
-another. Nothing is broadcast, and neither a common label nor a mass of copies weighs on any one task. A task hands on
+another. No vector is broadcast, and neither a common label nor a mass of copies weighs on any one task. A task hands on
 only its best few rows per anchor. The work, and the copies that are shuffled, grow with rows times anchors.
 
-A row takes no part if its label or vector is null, if a component is null, not finite or too large for 64 bits once
-scaled, or if its vector does not have the table's commonest length. A score beyond 64 bits is never chosen. Ties go to
-the smaller id, and a null id comes last. Repeated rows are rows of their own, and other columns are ignored. An anchor
-without a positive or a negative has no result row.
+A table may mix vectors of any lengths, and an anchor meets all rows of its own. A row takes no part if its label is
+null, its vector is null or empty, or a component is null, not finite or too large for 64 bits once scaled. A score
+beyond 64 bits is never chosen. Ties go to the smaller id, and a null id comes last. Repeated rows are rows of their
+own, and other columns are ignored. An anchor without a positive or a negative has no result row.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm import bit_codes
 from shelfpulse.llm.batches import Batches
 from shelfpulse.llm.rows import keyed
-from shelfpulse.llm.vectors import commonest_length, embedding_of, is_bounded, matrix, row_lists
+from shelfpulse.llm.vectors import embedding_of, is_bounded, length_counts, matrix, of_one_length, row_lists
 from shelfpulse.operators.joins import lookup
 from shelfpulse.workspace import Scratch
 
@@ -43,6 +42,7 @@ _ANY_SCORE = [-(2**63) + 1, 2**63 - 1]
 _TRIED_PER_PLACE = 8
 _ENCODED_AT_ONCE = 1 << 20
 _MAX_TASKS = 1 << 15
+_GRID = ("first_tile", "row_parts", "anchor_parts")
 _FOUND = ("anchor_key", "band", "row_key", "score")
 
 
@@ -50,13 +50,28 @@ def _whole_numbers(rows: pa.Table | pa.RecordBatch, scale: int) -> np.ndarray:
     return np.floor(matrix(rows["embedding"]).astype(np.float64) * scale)
 
 
-def _encoded(rows: DataFrame, dimension: int, scale: int) -> DataFrame:
+def _grids(rows: DataFrame, part_components: int) -> DataFrame:
+    """For each ``length`` that an anchor has: the parts of its rows and anchors, and where its tiles' numbers start.
+
+    Rows are cut finer than memory requires where that gives a length its share of the cluster's cores.
+    """
+    sizes = length_counts(rows, F.count_if("is_anchor").alias("anchors")).where("anchors > 0")
+    sides = "vectors", "anchors"
+    row_parts, anchor_parts = (F.ceil(F.col(size) * F.col("length") / part_components) for size in sides)
+    work = F.expr("double(vectors) * anchors * length")
+    cores = work / F.sum(work).over(Window.partitionBy()) * rows.sparkSession.sparkContext.defaultParallelism
+    parts = {"row_parts": F.greatest(row_parts, F.floor(F.round(cores) / anchor_parts)), "anchor_parts": anchor_parts}
+    tiles = F.col("row_parts") * F.col("anchor_parts")
+    grids = sizes.withColumns(parts).withColumn("first_tile", F.sum(tiles).over(Window.orderBy("length")) - tiles)
+    return grids.select("length", *_GRID)
+
+
+def _encoded(rows: DataFrame, scale: int) -> DataFrame:
     def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            for some in pa.table(batch).to_batches(math.ceil(_ENCODED_AT_ONCE / dimension)):
-                bits, *measures = bit_codes.encode(_whole_numbers(some, scale))
-                columns = [*some.columns, row_lists(bits.view("<i8")), *measures]
-                yield pa.record_batch(columns, [*some.column_names, *bit_codes.Codes._fields])
+        for some in of_one_length(batches, _ENCODED_AT_ONCE):
+            bits, *measures = bit_codes.encode(_whole_numbers(some, scale))
+            columns = [*some.columns, row_lists(bits.view("<i8")), *measures]
+            yield pa.record_batch(columns, [*some.column_names, *bit_codes.Codes._fields])
 
     return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, bits array<long>, alignment double, norm double")
 
@@ -133,16 +148,13 @@ def _search_tile(rows: pa.Table, anchors: pa.Table, same_label: bool, places: in
             yield np.stack(np.broadcast_arrays(key, band, found, scores))
 
 
-def _search(
-    index: DataFrame, anchors: DataFrame, grid: tuple[int, int], same_label: bool, places: int, scale: int
-) -> DataFrame:
+def _search(index: DataFrame, anchors: DataFrame, tiles: int, same_label: bool, places: int, scale: int) -> DataFrame:
     """For each anchor and each of its ``bands``, the first ``places`` rows that score within it, by ``rank``."""
-    row_parts, anchor_parts = grid
-    tiles = row_parts * anchor_parts
-    across = f"sequence(0L, {anchor_parts - 1}), n -> pmod(xxhash64(row_key), {row_parts}) * {anchor_parts} + n"
-    down = f"sequence(0L, {row_parts - 1}), n -> n * {anchor_parts} + pmod(xxhash64(anchor_key), {anchor_parts})"
+    across = "sequence(0L, anchor_parts - 1), n -> first_tile + pmod(xxhash64(row_key), row_parts) * anchor_parts + n"
+    down = "sequence(0L, row_parts - 1), n -> first_tile + n * anchor_parts + pmod(xxhash64(anchor_key), anchor_parts)"
     rows, anchors = (
         side.withColumn("tile", F.expr(f"explode(transform({its_tiles}))"))
+        .drop(*_GRID)
         .withColumn("task", (F.col("tile") % _MAX_TASKS).cast("int"))
         .repartitionById(min(tiles, _MAX_TASKS), "task")
         .groupBy("task", "tile")
@@ -176,22 +188,19 @@ def mine_hard_negatives(
     """
     if min(positives, negatives, scale, part_components) < 1 or not 0 <= band_percent[0] <= band_percent[1] <= 100:
         raise ValueError("counts and scale must be at least 1, and band_percent must rise within 0 to 100")
-    spark, columns = vectors.sparkSession, ("embedding", "label", "is_anchor")
-    scratch = Scratch(spark, "hard-negatives")
+    scratch, columns = Scratch(vectors.sparkSession, "hard-negatives"), ("embedding", "label", "is_anchor")
     rows = vectors.select("vec_id", embedding_of(vectors), F.col("label").cast("string"), is_anchor.alias("is_anchor"))
     rows = keyed(rows, "vec_id", *columns).where(F.col("label").isNotNull() & is_bounded(2.0**63 / scale))
-    dimension, count = commonest_length(rows)
-    rows = rows.where(F.size("embedding") == dimension).select("row_key", "vec_id", *columns)
-    index = scratch.store(_encoded(rows, dimension, scale))
-    anchors = index.where("is_anchor").selectExpr("row_key AS anchor_key", "vec_id", "embedding", "label")
+    grids = scratch.store(_grids(rows, part_components))
+    tiles = grids.agg(F.expr("sum(row_parts * anchor_parts)")).first()[0] or 1
+    rows = rows.join(F.broadcast(grids), F.size("embedding") == F.col("length"))
+    index = scratch.store(_encoded(rows.select("row_key", "vec_id", *columns, *_GRID), scale), replacing=grids)
+    anchors = index.where("is_anchor").selectExpr("row_key AS anchor_key", "vec_id", "embedding", "label", *_GRID)
     anchors = scratch.store(anchors)
-
-    row_parts, anchor_parts = (math.ceil(size * dimension / part_components) or 1 for size in (count, anchors.count()))
-    grid = max(row_parts, spark.sparkContext.defaultParallelism // anchor_parts), anchor_parts
     searched, ids = index.drop("vec_id", "is_anchor"), index.select("row_key", "vec_id")
 
     def best(role: str, with_bands: DataFrame, places: int) -> DataFrame:
-        found = lookup(_search(searched, with_bands, grid, role == "positive", places, scale), ids, "row_key")
+        found = lookup(_search(searched, with_bands, tiles, role == "positive", places, scale), ids, "row_key")
         return found.withColumnsRenamed({"vec_id": f"{role}_id", "score": f"{role}_score"}).drop("row_key")
 
     pairs = scratch.store(best("positive", anchors.withColumn("bands", F.array(F.lit(_ANY_SCORE))), positives))

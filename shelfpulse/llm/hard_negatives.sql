@@ -1,11 +1,11 @@
 WITH whole AS (
     SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
-    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    WHERE label IS NOT NULL AND len(embedding) > 0 AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS same_label,
            list_inner_product(anchor.vector, other.vector)::BIGINT AS score
-    FROM whole anchor JOIN whole other ON anchor.vec_id <> other.vec_id
+    FROM whole anchor JOIN whole other ON anchor.vec_id <> other.vec_id AND len(anchor.vector) = len(other.vector)
     WHERE anchor.vec_id % 100 = 0
 ), positives AS (
     SELECT anchor_id, vec_id AS positive_id, score AS positive_score

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.llm.batches import Batches
+
 
 def embedding_of(rows: DataFrame) -> Column:
     """The ``embedding`` column as doubles, unless it holds floats, which are shuffled at half the size."""
@@ -22,10 +24,21 @@ def is_bounded(limit: float = math.inf) -> Column:
     return F.forall("embedding", lambda component: F.abs(component) < limit)
 
 
-def commonest_length(rows: DataFrame) -> tuple[int, int]:
-    """The length that most non-empty vectors have, the greater of two in a tie, and how many have it."""
-    lengths = rows.groupBy(F.size("embedding").alias("length")).count().where("length > 0")
-    return tuple(lengths.orderBy(F.desc("count"), F.desc("length")).first() or (1, 0))
+def length_counts(rows: DataFrame, *figures: Column) -> DataFrame:
+    """For each ``length`` above 0, the number of ``vectors`` that have it, and further ``figures``.
+
+    The result has no more rows than the longest vector has components, so it fits wherever that one row does.
+    """
+    by_length = rows.groupBy(F.size("embedding").alias("length"))
+    return by_length.agg(F.count("*").alias("vectors"), *figures).where("length > 0")
+
+
+def of_one_length(batches: Batches, components: int) -> Batches:
+    """The same rows, in batches of equally long vectors with up to about that many ``components`` in all."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"]).to_numpy()
+        for length in np.unique(lengths).tolist():
+            yield from pa.table(batch.filter(lengths == length)).to_batches(math.ceil(components / length))
 
 
 def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

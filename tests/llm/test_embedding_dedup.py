@@ -76,6 +76,22 @@ def test_a_third_of_the_rows_may_be_near_copies_and_a_third_exact_ones(spark, as
     assert components(spark, np.vstack([others, near, exact])) == expected
 
 
+@pytest.mark.parametrize("tile_components", [1 << 21, 2000])
+def test_vectors_of_every_length_link_among_themselves(spark, tile_components):
+    families = [np.array([[2.0], [-1.0], [3.0], [2.0]]), np.ones((2, 500))]
+    for dimension, count in {16: 120, 48: 60, 2: 9, **dict.fromkeys(range(20, 40), 4)}.items():
+        originals = directions(dimension, count, dimension)
+        near = turned(originals, np.linspace(0.93, 0.98, count)[:, None], 100)
+        families.append(np.vstack([originals, near, originals[:1]]))
+    rows, expected = [], []
+    for first, vectors in zip(range(0, 10**6, 1000), families, strict=False):
+        rows += [(first + n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+        expected += [(first + n, links, first + root, kept) for n, links, root, kept in brute_force(vectors)]
+    mixed = embeddings(spark, sorted(rows, key=lambda row: row[0] % 1000))
+    found = embedding_components(mixed, settings=IndexSettings(recall=1, tile_components=tile_components))
+    assert_same_rows(found.collect(), expected)
+
+
 def test_odd_rows(spark):
     alone = [None, None, [], [0, -0.0], [0, 0], [1, None], [1, None, 1], [1, math.nan], [1, math.inf], [1, 1, 1], [1]]
     linked = [(7, [1, 1]), (7, [1, 1]), (None, [1, 1.01]), (3, [1e300, 1e300]), (4, [1e-320, 1e-320])]

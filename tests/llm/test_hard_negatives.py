@@ -84,6 +84,19 @@ def test_ties_band_ends_and_a_mass_of_copies(spark, as_on_a_cluster):
     assert "Broadcast" not in final_plan(found) and "Cartesian" not in final_plan(found)
 
 
+@pytest.mark.parametrize("part_components", [1 << 20, 700])
+def test_anchors_of_every_length_meet_the_rows_of_that_length(spark, part_components):
+    families = [
+        [(1000 * dimension + vec_id, *row) for vec_id, *row in clustered(count, dimension)]
+        for dimension, count in {8: 200, 1: 40, 5: 60, 70: 120}.items()
+    ]
+    mixed = sorted((row for family in families for row in family), key=lambda row: row[0] % 1000)
+    expected = [brute_force(family, 10) for family in families]
+    assert all(expected)
+    found = mined(spark, [*mixed, (1, [1.0, 1.0], 0)], 10, part_components=part_components)
+    assert_same_rows(found.collect(), [triplet for triplets in expected for triplet in triplets])
+
+
 def test_odd_rows(spark):
     usable = clustered(80, 3)
     usable += [usable[50], usable[51], (None, [0.5, 0.5, 0.5], 1), (40, [0, 0, 0], 1), (50, [1, 1, 1], 9)]
