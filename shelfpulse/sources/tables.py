@@ -56,6 +56,9 @@ Source = FileSource | JdbcSource | DataFrame
 
 # Spark then compares the header of every file with the columns it expects.
 _CSV_OPTIONS = {"header": "true", "enforceSchema": "false"}
+# Spark would read a broken line, or a value of the wrong type, as nulls.
+_JSON_OPTIONS = {"mode": "FAILFAST"}
+_JSON_HEAD_ROWS = 1000
 _PATH_BUCKET = "pmod(xxhash64(path), 16384)"
 
 
@@ -78,12 +81,27 @@ class SourceFiles:
         return self.rows.where(f"modified >= {oldest} AND {_PATH_BUCKET} IN ({', '.join(map(str, buckets))})")
 
 
+def _json_columns(spark: SparkSession, source: FileSource, schema: StructType) -> list[str]:
+    """Columns that occur in a JSON table. Only if its first rows leave a declared one empty is all of it searched."""
+    lenient = {**source.options, "mode": "PERMISSIVE"}
+    rows = spark.read.load(source.path, "json", schema, **lenient)
+    in_folders = filesystem.folder_columns(files[0]) if len(files := rows._jdf.inputFiles()) else []
+    head = rows.select(*(F.isnotnull(name).alias(name) for name in schema.names)).take(_JSON_HEAD_ROWS)
+    if all(name in in_folders or any(row[name] for row in head) for name in schema.names):
+        return schema.names
+    return spark.read.load(source.path, "json", **lenient).columns
+
+
 def _scan_files(
     spark: SparkSession, source: FileSource, schema: StructType, name: str, extra: Sequence[Column] = ()
 ) -> DataFrame:
     if source.format == "csv":
         scan = spark.read.options(**{**_CSV_OPTIONS, **source.options}).csv(source.path)
         return conform(scan, schema, name).select("*", *extra)
+    if source.format == "json":
+        require_columns(_json_columns(spark, source, schema), schema.names, name)
+        scan = spark.read.load(source.path, "json", schema, **{**_JSON_OPTIONS, **source.options})
+        return scan.select(*schema.names, *extra)
     if source.format in absent_columns.FORMATS and not filesystem.is_file(spark, source.path):
         marked = spark.read.load(source.path, source.format, absent_columns.with_markers(schema), **source.options)
         if len(files := marked._jdf.inputFiles()) > 1:
@@ -101,7 +119,8 @@ def scan_table(spark: SparkSession, source: Source, schema: StructType, name: st
 
     Spark would fill a missing column with nulls, which the reports would then count as zeros. A table of several
     Parquet or ORC files is checked by the queries that read it, each in its own partitions; any other, at once. JSON
-    leaves null fields out, so there a column need only occur somewhere in the table.
+    leaves null fields out, so there a column need only occur somewhere in the table, which its first rows usually show.
+    A JSON line that cannot be read fails the queries that need it.
     """
     if isinstance(source, DataFrame):
         return conform(source, schema, name)
@@ -160,6 +179,8 @@ class Tables:
         reader = reader.schema(absent_columns.with_markers(schema) if is_marked else schema)
         if source.format == "csv":
             reader = reader.options(**_CSV_OPTIONS)
+        if source.format == "json":
+            reader = reader.options(**_JSON_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = source.path

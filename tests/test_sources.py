@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
@@ -124,6 +125,39 @@ def test_a_faulty_partition_fails_the_queries_that_read_it_and_no_others(spark,
         clicked.where(on_that_day).count()
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_opening_a_text_table_reads_only_its_first_file(spark, output, configure, file_format):
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    values = {"dt": "date_add(DATE '2026-04-06', int(id % 3))", "loaded_at": "TIMESTAMP_NTZ '2026-04-10 00:00:00'"}
+    filled = (f"CAST({values.get(c.name, 1)} AS {c.dataType.simpleString()}) {c.name}" for c in SCHEMAS["funnel_daily"])
+    rows = spark.range(0, 30_000, numPartitions=1).where("id % 3 = 0 OR id < 30").selectExpr(*filled)
+    rows.write.save(output, file_format, partitionBy="dt", header=True, compression="gzip")
+    spoil(next(Path(output, "dt=2026-04-08").glob("part-*")))
+
+    funnel = Tables(spark, funnel_daily=FileSource(output, file_format))["funnel_daily"]
+    assert funnel.where("dt = DATE '2026-04-07'").agg(F.sum("clicks")).first()[0] == 10
+    with pytest.raises(Exception, match="dt=2026-04-08"):
+        funnel.agg(F.sum("clicks")).first()
+
+
+def test_a_json_column_may_first_occur_late_but_must_occur(spark, tmp_path):
+    file, unnamed = tmp_path / "owners.json", '{"group_code": "001", "brand": "Acme"}\n' * 1500
+    file.write_text(unnamed)
+    with pytest.raises(MissingColumnsError, match="manager_name"):
+        scan_table(spark, FileSource(str(file), "json"), SCHEMAS["group_owners"])
+    file.write_text(unnamed + '{"manager_name": null}\n')
+    assert scan_table(spark, FileSource(str(file), "json"), SCHEMAS["group_owners"]).count() == 1501
+
+
+def test_a_broken_json_line_is_an_error_unless_the_source_allows_it(spark, tmp_path):
+    # The second line is cut short on purpose.
+    (tmp_path / "owners.json").write_text('{"group_code": "001", "brand": "Acme", "manager_name": "Ann"}\n{"brand": "A')
+    with pytest.raises(Exception, match="owners.json"):
+        scan_table(spark, FileSource(str(tmp_path), "json"), SCHEMAS["group_owners"]).collect()
+    lenient = FileSource(str(tmp_path), "json", {"mode": "DROPMALFORMED"})
+    assert scan_table(spark, lenient, SCHEMAS["group_owners"]).collect() == [("001", "Acme", "Ann")]
+
+
 def test_partition_columns_count_as_present(spark, example_dir, tmp_path):
     funnel, folder = Tables(spark, example_dir)["funnel_daily"], str(tmp_path / "by day, 100%")
     funnel.write.partitionBy("dt", "loaded_at").parquet(folder)
