@@ -100,10 +100,14 @@ def _ingest(args: Namespace) -> None:
     """Load a raw source into its partitioned table."""
     tables = _tables(args)
     store = STORES[args.table](tables.spark, args.output)
-    if isinstance(store, FunnelStore):
-        store.ingest(tables.files(args.table) or tables[args.table], args.only_new_rows)
-    else:
+    if not isinstance(store, FunnelStore):
         store.ingest(tables[args.table])
+        return
+    funnel = tables.files(args.table) or tables[args.table]
+    if args.correct:
+        store.correct(funnel)
+    else:
+        store.ingest(funnel, args.only_new_rows, args.strict)
 
 
 def _stream(args: Namespace) -> None:
@@ -200,7 +204,10 @@ def _parser() -> ArgumentParser:
 
     ingest = command("ingest", _ingest, _add_locations)
     ingest.add_argument("table", choices=STORES)
-    ingest.add_argument("--only-new-rows", action="store_true", help="add unknown funnel files without comparing rows")
+    rule = ingest.add_mutually_exclusive_group()
+    rule.add_argument("--only-new-rows", action="store_true", help="add unknown funnel files without comparing rows")
+    rule.add_argument("--strict", action="store_true", help="refuse funnel files that share rows with vanished ones")
+    rule.add_argument("--correct", action="store_true", help="replace every stored funnel load that the source holds")
 
     stream = command("stream", _stream, _add_locations, _add_settings)
     stream.add_argument("job", choices=STREAMS)

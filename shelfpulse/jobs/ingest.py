@@ -15,6 +15,7 @@ from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import lookup
+from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
 from shelfpulse.sources.stores import PartitionedTable, is_scattered, makes_small_files
 from shelfpulse.sources.tables import SourceFiles
@@ -69,20 +70,49 @@ class FunnelStore(_CheckedStore):
         progress = Progress(spark, f"{output}/funnel_progress", loads.RECEIPT_SCHEMA, unit=())
         super().__init__(spark, f"{output}/funnel", "funnel_daily", ["dt"], progress)
 
-    def ingest(self, funnel: DataFrame | SourceFiles, only_new_rows: bool = False) -> None:
+    def ingest(self, funnel: DataFrame | SourceFiles, only_new_rows: bool = False, strict: bool = False) -> None:
         """Store the rows that are not stored yet, as :mod:`loads` tells them.
 
         Of a table that is given as :meth:`Tables.files`, only new files are opened. Set ``only_new_rows`` for a source
-        that never exports a row twice: all that is not a known file is then added, whatever rows it shares.
+        that never exports a row twice: all that is not a known file is then added, whatever rows it shares. Set
+        ``strict`` for one whose exports overlap: sharing just some rows of files that have gone then fails the run.
         """
-        offer = loads.Offer(funnel, self._progress.finished())
-        rows = offer.new_rows(self._committed(), only_new_rows)
+        if only_new_rows and strict:
+            raise ValueError("only_new_rows and strict exclude each other")
+        offer = self._offer(funnel, self._progress.finished())
+        self._take(offer, offer.new_rows(self._committed(), only_new_rows, strict))
+
+    def correct(self, funnel: DataFrame | SourceFiles) -> None:
+        """Replace every load that ``funnel`` has rows of by those rows, in the quarantine too. Other loads stay.
+
+        Readers see either all the old rows or all the new ones. No stored file is rewritten.
+        """
+        offer = self._offer(funnel, empty_frame(self._table.spark, loads.RECEIPT_SCHEMA))
+        self._take(offer, offer.new_rows(empty_frame(self._table.spark, SCHEMAS["funnel_daily"])), corrects=True)
+
+    def audit(self) -> DataFrame:
+        """Per load, whether table and quarantine still hold just what was written. :meth:`correct` repairs one."""
+        return loads.audit_loads(self._committed().drop("status"), self._progress.finished())
+
+    @staticmethod
+    def _offer(funnel: DataFrame | SourceFiles, receipts: DataFrame) -> loads.Offer:
+        """Checksums depend on the order and types of the columns, so a caller's rows get the declared ones."""
+        if isinstance(funnel, DataFrame):
+            funnel = conform(funnel, SCHEMAS["funnel_daily"], "funnel_daily")
+        return loads.Offer(funnel, receipts)
+
+    def _take(self, offer: loads.Offer, rows: DataFrame | None, corrects: bool = False) -> None:
         if rows is None:
             return
         batch = self._progress.begin()
         judged = rows.withColumn("reason", _missing("dt", "listing_id"))
         written = self._write(judged, batch, makes_small_files(offer.counts, ["dt"]))
-        self._progress.commit(offer.receipts(written), batch)
+        self._progress.commit(offer.receipts(written, corrects), batch)
+
+    def _committed(self) -> DataFrame:
+        """Both steps go by the same receipts, or a correction that is committed between them would show by half."""
+        receipts = self._progress.finished()
+        return self._progress.committed(loads.in_force(self._read(), receipts), receipts)
 
     def summary(self) -> DataFrame:
         """Per day, the rows stored and rejected, and the traffic and latest load among those stored."""
@@ -122,8 +152,21 @@ class StockStore(_CheckedStore):
     def _committed(self) -> DataFrame:
         """Superseded folders are pruned unopened, by a list of one number per marketplace and day."""
         folder = F.xxhash64(*self._UNIT.names, "batch")
-        current = self._progress.finished().agg(F.collect_list(folder)).scalar()
-        return self._progress.committed(self._read().where(F.array_contains(current, folder)))
+        finished = self._progress.finished()
+        current = finished.agg(F.collect_list(folder)).scalar()
+        return self._progress.committed(self._read().where(F.array_contains(current, folder)), finished)
+
+    def expired_folders(self) -> DataFrame:
+        """Each ``folder`` that a reload has superseded or a stopped load has left, with its snapshot and ``bytes``.
+
+        No read opens them, but every read lists them until a retention job clears them. The folders of a load that may
+        still be running are not among them.
+        """
+        upcoming = self._progress.begin().number
+        files = _restore_blank(self._table.files(), "marketplace").where(F.col("batch") < upcoming)
+        key = [*self._UNIT.names, "batch"]
+        expired = lookup(files, self._progress.finished().select(*key), key, "left_anti", match_nulls=True)
+        return expired.groupBy("folder", *self._UNIT.names).agg(*totals("bytes"))
 
     def summary(self) -> DataFrame:
         """Per snapshot, what was stored and rejected; ``days_since_previous`` above 1 reveals a missing one."""

@@ -12,6 +12,9 @@ accounts for. Then they may be those rows again, cut differently, and are compar
 * a further part with some equal rows, if they come in files, are not mostly shared, and hold no earlier piece whole.
 
 Anything else could be a part as well as a correction, so it is an error. Without files, all rows are fresh.
+
+A *correction* is a run that the caller declares to hold its loads whole. It supersedes all their earlier rows and
+pieces. A superseded piece that it does not repeat is *withdrawn*, and adds nothing wherever it turns up again.
 """
 
 from __future__ import annotations
@@ -41,6 +44,8 @@ RECEIPT_SCHEMA = extended(
     least_hash=LONG,
     greatest_hash=LONG,
     fresh=FLAG,
+    corrects=FLAG,
+    batch=LONG,
 )
 
 _FILE = _FILE_SCHEMA.names
@@ -72,11 +77,50 @@ def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> Data
     return lookup(rows, broadcast_if_small(loads), "loaded_at", how, match_nulls=True)
 
 
+def in_force(rows: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The stamped ``rows``, stored ones or receipts, less those whose load a later run has corrected."""
+    corrections = receipts.where("corrects")
+    if corrections.isEmpty():
+        return rows
+    latest = corrections.groupBy("loaded_at").agg(F.max("batch").alias("corrected_in"))
+    is_earlier = F.coalesce("batch", F.lit(-1)) < F.col("corrected_in")
+    return lookup(rows, broadcast_if_small(latest), "loaded_at", "left_anti", match_nulls=True, where=is_earlier)
+
+
+def audit_loads(held: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per load, the ``held`` rows against the count and checksum that were noted when they were written.
+
+    Rows with a ``reason`` are rejected ones. The ``state`` is intact, rows_lost, rows_added or rows_changed.
+    """
+    found = held.groupBy("loaded_at").agg(
+        *_figures(held.drop("reason").columns),
+        F.count("reason").alias("rejected_rows"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+    )
+    added = in_force(receipts, receipts).where("path IS NULL")
+    noted = added.selectExpr("loaded_at", "row_count AS written_rows", "checksum AS written_checksum")
+    both = found.unionByName(noted, allowMissingColumns=True).groupBy("loaded_at").agg(
+        *totals(*_SUMS, "rejected_rows", "written_rows", "written_checksum"),
+        *(F.max(name).alias(name) for name in ("first_dt", "last_dt")),
+    )
+    state = (
+        F.when(F.expr("row_count < written_rows"), "rows_lost")
+        .when(F.expr("row_count > written_rows"), "rows_added")
+        .when(F.expr("checksum <> written_checksum"), "rows_changed")
+        .otherwise("intact")
+    )
+    stored = F.expr("row_count - rejected_rows AS stored_rows")
+    counts = "written_rows", stored, "rejected_rows"
+    return both.select("loaded_at", *counts, "first_dt", "last_dt", state.alias("state"))
+
+
 class Offer:
     """What one run finds in a source. ``counts`` holds the figures of its one pass over the unread rows."""
 
     def __init__(self, source: DataFrame | SourceFiles, receipts: DataFrame) -> None:
-        self._receipts, self._is_first = receipts, receipts.isEmpty()
+        self._all_receipts, self._is_first = receipts, receipts.isEmpty()
+        self._receipts = receipts if self._is_first else in_force(receipts, receipts)
         if isinstance(source, SourceFiles):
             self._files, self._listing = source, source.listing
             self._rows = source.rows if self._is_first else source.rows_near(self._unread(source.listing))
@@ -88,10 +132,11 @@ class Offer:
         self.counts = materialize(by_task.agg(*_figures(self._names)))
         self._pieces = self._new_pieces()
 
-    def new_rows(self, stored: DataFrame, only_new_rows: bool = False) -> DataFrame | None:
+    def new_rows(self, stored: DataFrame, only_new_rows: bool = False, strict: bool = False) -> DataFrame | None:
         """The rows to add to ``stored``; None if there is neither a new row nor a new piece to take note of.
 
-        With ``only_new_rows`` the caller vouches for all fresh pieces, and they are not compared.
+        With ``only_new_rows`` the caller vouches for all fresh pieces, and they are not compared. With ``strict``,
+        those that share some of the unaccounted rows but not all are an error, however few they share.
         """
         if self._is_first:
             return None if self.counts.isEmpty() else self._rows.drop(*_FILE)
@@ -105,15 +150,23 @@ class Offer:
         counted = self.counts.select(*_PIECE).distinct()
         others = materialize(lookup(counted, plain, _PIECE, "left_anti", match_nulls=True))
         rows = lookup(self._rows_near(plain), broadcast_if_small(others), _PIECE, "left_anti", match_nulls=True)
-        return rows.drop(*_FILE).unionByName(self._surplus(stored, changed)) if has_changes else rows.drop(*_FILE)
+        rows = rows.drop(*_FILE)
+        return rows.unionByName(self._surplus(stored, changed, strict)) if has_changes else rows
 
-    def receipts(self, written: DataFrame) -> DataFrame:
-        """What to remember once the new rows have been ``written``."""
+    def receipts(self, written: DataFrame, corrects: bool = False) -> DataFrame:
+        """What to remember once the new rows have been ``written``, by a run that adds to or ``corrects`` loads."""
         read = self._pieces.where("path IS NOT NULL").join(self._unread(self._listing), _FILE, "full")
-        return read.unionByName(written.groupBy("loaded_at").agg(*_figures(self._names)), allowMissingColumns=True)
+        added = written.groupBy("loaded_at").agg(*_figures(self._names), F.lit(corrects).alias("corrects"))
+        return read.unionByName(added, allowMissingColumns=True)
 
     def _unread(self, files: DataFrame) -> DataFrame:
-        return files.join(self._receipts.select(*_FILE), _FILE, "left_anti")
+        return files.join(self._all_receipts.select(*_FILE), _FILE, "left_anti")
+
+    def _not_withdrawn(self, pieces: DataFrame) -> DataFrame:
+        if self._receipts is self._all_receipts:
+            return pieces
+        ever, now = (some.where("path IS NOT NULL").select(*_CONTENT) for some in (self._all_receipts, self._receipts))
+        return lookup(pieces, ever.subtract(now), _CONTENT, "left_anti", match_nulls=True)
 
     def _rows_near(self, pieces: DataFrame) -> DataFrame:
         """Of the rows that were counted, at least those in the files of ``pieces``."""
@@ -136,7 +189,7 @@ class Offer:
         taken = self._receipts.where("fresh").select(*_CONTENT)
         gone = taken.exceptAll(self._remaining_pieces().select(*_CONTENT)).groupBy(*_CONTENT).count()
         copy = F.row_number().over(Window.partitionBy(*_CONTENT).orderBy("path"))
-        matched = lookup(self._unread(pieces), gone, _CONTENT, match_nulls=True)
+        matched = lookup(self._not_withdrawn(self._unread(pieces)), gone, _CONTENT, match_nulls=True)
         return materialize(matched.withColumn("fresh", copy > or_zero("count")).drop("count"))
 
     def _doubtful_loads(self) -> DataFrame:
@@ -170,19 +223,20 @@ class Offer:
             pieces = lookup(pieces, shared.toDF(*key), key, "left_semi", match_nulls=True)
         return pieces.where("row_count <= shared").select("loaded_at")
 
-    def _surplus(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
+    def _surplus(self, stored: DataFrame, loads: DataFrame, strict: bool) -> DataFrame:
         """The new ones among the fresh rows of ``loads``."""
         compared = self._compared(stored, loads)
         sums = compared.groupBy("loaded_at").agg(*totals("fresh", "unaccounted", "shared"))
         sums = materialize(sums.withColumn("again", F.expr("shared = unaccounted")))
         overlaps = sums.where("shared > 0 AND NOT again")
         if example := overlaps.first():
-            if self._files is not None:
+            if self._files is not None and not strict:
                 mostly_shared = overlaps.where("2 * shared > fresh").select("loaded_at")
                 overlaps = mostly_shared.union(self._holding_earlier_pieces(compared, overlaps))
             if unclear := overlaps.first():
                 raise AmbiguousLoadError(
-                    f"the load of {unclear.loaded_at} partly repeats stored rows; offer it whole, or as only new rows"
+                    f"the load of {unclear.loaded_at} partly repeats stored rows; "
+                    "offer it whole, as only new rows, or as a correction"
                 )
             log.warning("%d new rows of the load of %s equal stored ones, and count", example.shared, example.loaded_at)
         copies = F.expr("int(if(again, fresh - shared, fresh))")

@@ -55,7 +55,8 @@ class Progress:
         """Mark finished units as unfinished, before their rows are replaced."""
         self._table.upsert(units.withColumn("attempt", F.lit(None)))
 
-    def committed(self, rows: DataFrame) -> DataFrame:
-        """The stamped ``rows`` that count, without their stamp."""
-        valid = lookup(rows, self.finished(), [*self._table.keys, "attempt"], "left_semi", match_nulls=True)
+    def committed(self, rows: DataFrame, finished: DataFrame | None = None) -> DataFrame:
+        """The stamped ``rows`` that count, now or by an earlier result of :meth:`finished`, without their stamp."""
+        finished = self.finished() if finished is None else finished
+        valid = lookup(rows, finished, [*self._table.keys, "attempt"], "left_semi", match_nulls=True)
         return valid.drop("batch", "attempt")

@@ -13,12 +13,21 @@ from shelfpulse.plans.common import PARAMS, PRICES_SINCE, Data, open_tables, per
 from shelfpulse.workspace import new_run_folder
 
 
-def funnel_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Load new funnel rows into a table by day, quarantine the bad ones, and sum up what is stored."""
+def _loaded_store(spark: SparkSession, data: Data, output: str | None) -> FunnelStore:
     store = FunnelStore(spark, output or new_run_folder(spark, "funnel"))
     tables = open_tables(spark, data)
     store.ingest(tables.files("funnel_daily") or tables["funnel_daily"])
-    return store.summary()
+    return store
+
+
+def funnel_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load new funnel rows into a table by day, quarantine the bad ones, and sum up what is stored."""
+    return _loaded_store(spark, data, output).summary()
+
+
+def funnel_load_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load new funnel rows, then check each stored load for rows that were lost, doubled or changed since."""
+    return _loaded_store(spark, data, output).audit()
 
 
 def funnel_totals(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:

@@ -18,12 +18,13 @@ from pyspark.sql.types import StructType
 from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.sources import filesystem
 from shelfpulse.sources.frames import conform, empty_frame
-from shelfpulse.sources.schemas import LONG, extended
+from shelfpulse.sources.schemas import LONG, TEXT, extended
 from shelfpulse.workspace import materialize
 
 MIN_ROWS_PER_FILE = 50_000
 
 _VERSION = "_version"
+_LISTED = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _FOLDER_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>whole|changes|since(?P<first>[0-9]+))-[0-9a-f]+")
 
 
@@ -167,6 +168,15 @@ class PartitionedTable:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
+    def files(self) -> DataFrame:
+        """The partition values, ``folder`` and size in ``bytes`` of every file, from the listing alone."""
+        partitions = [self.schema[name] for name in self.partition_by]
+        if not filesystem.exists(self.spark, self.path):
+            return empty_frame(self.spark, extended(StructType(partitions), folder=TEXT, bytes=LONG))
+        listing = self.spark.read.load(self.path, "binaryFile", StructType([*StructType.fromDDL(_LISTED), *partitions]))
+        folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+        return listing.select(*self.partition_by, folder, F.col("length").alias("bytes"))
+
     def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         rows = conform(rows, self.schema, self.path)

@@ -9,6 +9,7 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.jobs.backfill import read_history
+from shelfpulse.jobs.ingest import FunnelStore
 from tests.support import rows_in_files
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -74,6 +75,16 @@ def test_ingest_from_a_described_source_and_report_from_the_result(run, output,
     assert sum(row["stock_qty"] for row in rows_in_files(f"{output}/detail")) == 4
 
 
+def test_ingest_of_a_corrected_funnel_export(spark, run, output, tmp_path):
+    export, sources = tmp_path / "funnel.json", tmp_path / "sources.json"
+    sources.write_text(json.dumps({"funnel_daily": {"path": str(export), "format": "json"}}))
+    counters = dict.fromkeys(["listing_id", "impressions", "carts", "orders", "buyouts", "order_amount"], 1)
+    for clicks, options in ((500, []), (5, ["--correct"])):
+        export.write_text(json.dumps({**counters, "clicks": clicks, "dt": "2026-04-12", "loaded_at": "2026-04-13"}))
+        assert run("ingest", "funnel_daily", "--sources", sources, *options) == 0
+    assert [row.clicks for row in FunnelStore(spark, output).stored().collect()] == [5]
+
+
 def test_verdict_stream_keeps_periods_apart(run, output):
     for run_date in ("2026-04-06", "2026-04-13"):
         assert run("stream", "item-verdicts", "--run-date", run_date) == 0
