@@ -9,6 +9,7 @@ from shelfpulse.jobs.ingest import StockStore
 from shelfpulse.operators import placement, sketches, stock, supply
 from shelfpulse.operators.assortment import barcode_sizes
 from shelfpulse.operators.listings import primary_listing
+from shelfpulse.operators.snapshot_health import snapshot_health
 from shelfpulse.params import ReportParams
 from shelfpulse.plans.common import PARAMS, Data, base_metrics, open_tables
 from shelfpulse.workspace import new_run_folder
@@ -21,6 +22,11 @@ def stock_snapshot_ingest(spark: SparkSession, data: Data, output: str | None =
     return store.summary()
 
 
+def stock_snapshot_health(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each warehouse's snapshots arrived whole, cut short or doubled, and how many it then missed."""
+    return snapshot_health(open_tables(spark, data)["stock_daily"])
+
+
 def closing_stock(spark: SparkSession, data: Data, params: ReportParams = PARAMS) -> DataFrame:
     """Units and sizes in stock per marketplace and item on the period's last day."""
     rows = stock.clean_stock(open_tables(spark, data)["stock_daily"])
