@@ -39,6 +39,13 @@ NUMERIC_SETTINGS = {
     "min_impressions": "impressions an item needs to be judged",
 }
 STORES = {"funnel_daily": FunnelStore, "stock_daily": StockStore, "unit_costs": CostStore}
+LOAD_OPTIONS = {
+    "only_new_rows": ["funnel_daily"],
+    "strict": ["funnel_daily"],
+    "correct": ["funnel_daily", "stock_daily"],
+    "repair": ["funnel_daily", "stock_daily"],
+    "min_share": ["stock_daily"],
+}
 STREAMS = {
     "weekly-funnel": WeeklyFunnelStream,
     "item-verdicts": ItemVerdictStream,
@@ -98,16 +105,23 @@ def _photo_audit(args: Namespace) -> None:
 
 def _ingest(args: Namespace) -> None:
     """Load a raw source into its partitioned table."""
+    for option, its_tables in LOAD_OPTIONS.items():
+        if getattr(args, option) and args.table not in its_tables:
+            raise ValueError(f"--{option.replace('_', '-')} does not apply to {args.table}")
     tables = _tables(args)
     store = STORES[args.table](tables.spark, args.output)
-    if not isinstance(store, FunnelStore):
+    if isinstance(store, CostStore) or (isinstance(store, StockStore) and args.correct):
         store.ingest(tables[args.table])
         return
-    funnel = tables.files(args.table) or tables[args.table]
-    if args.correct:
-        store.correct(funnel)
+    source = tables.files(args.table) or tables[args.table]
+    if args.repair:
+        log.info("%d loads or snapshots were written anew", store.repair(source).count())
+    elif isinstance(store, StockStore):
+        store.refresh(source, args.min_share)
+    elif args.correct:
+        store.correct(source)
     else:
-        store.ingest(funnel, args.only_new_rows, args.strict)
+        store.ingest(source, args.only_new_rows, args.strict)
 
 
 def _stream(args: Namespace) -> None:
@@ -207,7 +221,9 @@ def _parser() -> ArgumentParser:
     rule = ingest.add_mutually_exclusive_group()
     rule.add_argument("--only-new-rows", action="store_true", help="add unknown funnel files without comparing rows")
     rule.add_argument("--strict", action="store_true", help="refuse funnel files that share rows with vanished ones")
-    rule.add_argument("--correct", action="store_true", help="replace every stored funnel load that the source holds")
+    rule.add_argument("--correct", action="store_true", help="replace every load or snapshot that the source holds")
+    rule.add_argument("--repair", action="store_true", help="restore damaged loads or snapshots, and load nothing new")
+    rule.add_argument("--min-share", type=float, default=0, help="hold back stock snapshots that shrank below this")
 
     stream = command("stream", _stream, _add_locations, _add_settings)
     stream.add_argument("job", choices=STREAMS)

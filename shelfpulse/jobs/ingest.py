@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfpulse.functions.sums import total, totals
 from shelfpulse.functions.text import clean_code
-from shelfpulse.jobs import loads
+from shelfpulse.jobs import loads, repairs
+from shelfpulse.jobs.checksums import CHECKSUM, INTACT, compare, content
 from shelfpulse.jobs.progress import Batch, Progress, stamped
+from shelfpulse.jobs.snapshots import ADDED, HELD_BACK, REPLACED, UNCHANGED, SnapshotSource
 from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import lookup
 from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
-from shelfpulse.sources.stores import PartitionedTable, is_scattered, makes_small_files
-from shelfpulse.sources.tables import SourceFiles
+from shelfpulse.sources.stores import PartitionedTable, VersionedTable, is_scattered, makes_small_files
+from shelfpulse.sources.tables import FILE_SCHEMA, SourceFiles
+from shelfpulse.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 STORED, REJECTED = "stored", "rejected"
 
@@ -50,11 +58,17 @@ class _CheckedStore:
     def rejected(self) -> DataFrame:
         return self._committed().where(F.col("status") == REJECTED).drop("status")
 
-    def _read(self) -> DataFrame:
-        return self._table.read()
+    def _read(self, skip_unreadable: bool = False) -> DataFrame:
+        return self._table.read(skip_unreadable)
+
+    def _current(self, rows: DataFrame, finished: DataFrame) -> DataFrame:
+        """The stamped ``rows`` that no later run has superseded."""
+        raise NotImplementedError
 
-    def _committed(self) -> DataFrame:
-        return self._progress.committed(self._read())
+    def _committed(self, finished: DataFrame | None = None, skip_unreadable: bool = False) -> DataFrame:
+        """Both steps go by the same record, or a run that is committed between them would show by half."""
+        finished = self._progress.finished() if finished is None else finished
+        return self._progress.committed(self._current(self._read(skip_unreadable), finished), finished)
 
     def _write(self, rows: DataFrame, batch: Batch, rebalance: bool) -> DataFrame:
         """Write rows, of which those with a ``reason`` are rejected, and return what was written."""
@@ -79,7 +93,7 @@ class FunnelStore(_CheckedStore):
         """
         if only_new_rows and strict:
             raise ValueError("only_new_rows and strict exclude each other")
-        offer = self._offer(funnel, self._progress.finished())
+        offer = loads.Offer(self._declared(funnel), self._progress.finished())
         self._take(offer, offer.new_rows(self._committed(), only_new_rows, strict))
 
     def correct(self, funnel: DataFrame | SourceFiles) -> None:
@@ -87,32 +101,51 @@ class FunnelStore(_CheckedStore):
 
         Readers see either all the old rows or all the new ones. No stored file is rewritten.
         """
-        offer = self._offer(funnel, empty_frame(self._table.spark, loads.RECEIPT_SCHEMA))
+        offer = loads.Offer(self._declared(funnel), empty_frame(self._table.spark, loads.RECEIPT_SCHEMA))
         self._take(offer, offer.new_rows(empty_frame(self._table.spark, SCHEMAS["funnel_daily"])), corrects=True)
 
     def audit(self) -> DataFrame:
-        """Per load, whether table and quarantine still hold just what was written. :meth:`correct` repairs one."""
-        return loads.audit_loads(self._committed().drop("status"), self._progress.finished())
+        """Per load, whether table and quarantine still hold just what was written. Unreadable rows count as lost."""
+        receipts = self._progress.finished()
+        return repairs.audit_loads(self._committed(receipts, skip_unreadable=True).drop("status"), receipts)
+
+    def repair(self, funnel: DataFrame | SourceFiles) -> DataFrame:
+        """Restore damaged loads from ``funnel``, and return the ``loaded_at`` and ``row_count`` of all written anew.
+
+        Nothing new is loaded. If the source no longer holds a load as it was stored, this fails and changes nothing.
+        """
+        receipts = self._progress.finished()
+        repair = repairs.Repair(self._committed(receipts, skip_unreadable=True).drop("status", "reason"), receipts)
+        if not repair.loads.isEmpty():
+            rows, batch = repair.rows(self._declared(funnel)), self._progress.begin()
+            written = self._write(self._judged(rows), batch, is_scattered(rows, ["dt"]))
+            self._progress.commit(repair.receipts(written), batch)
+        return repair.loads.drop("checksum")
+
+    def expired_folders(self) -> DataFrame:
+        """Each ``folder`` that no read opens since its loads were corrected or repaired, with ``dt`` and ``bytes``."""
+        superseded = loads.superseded_folders(self._progress.finished())
+        expired = lookup(self._table.files(), superseded, loads.FOLDER, "left_semi", match_nulls=True)
+        return expired.groupBy("folder", "dt").agg(*totals("bytes"))
 
     @staticmethod
-    def _offer(funnel: DataFrame | SourceFiles, receipts: DataFrame) -> loads.Offer:
+    def _declared(funnel: DataFrame | SourceFiles) -> DataFrame | SourceFiles:
         """Checksums depend on the order and types of the columns, so a caller's rows get the declared ones."""
-        if isinstance(funnel, DataFrame):
-            funnel = conform(funnel, SCHEMAS["funnel_daily"], "funnel_daily")
-        return loads.Offer(funnel, receipts)
+        return conform(funnel, SCHEMAS["funnel_daily"], "funnel_daily") if isinstance(funnel, DataFrame) else funnel
+
+    @staticmethod
+    def _judged(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("reason", _missing("dt", "listing_id"))
 
     def _take(self, offer: loads.Offer, rows: DataFrame | None, corrects: bool = False) -> None:
         if rows is None:
             return
         batch = self._progress.begin()
-        judged = rows.withColumn("reason", _missing("dt", "listing_id"))
-        written = self._write(judged, batch, makes_small_files(offer.counts, ["dt"]))
+        written = self._write(self._judged(rows), batch, makes_small_files(offer.counts, ["dt"]))
         self._progress.commit(offer.receipts(written, corrects), batch)
 
-    def _committed(self) -> DataFrame:
-        """Both steps go by the same receipts, or a correction that is committed between them would show by half."""
-        receipts = self._progress.finished()
-        return self._progress.committed(loads.in_force(self._read(), receipts), receipts)
+    def _current(self, rows: DataFrame, finished: DataFrame) -> DataFrame:
+        return loads.current_rows(rows, finished)
 
     def summary(self) -> DataFrame:
         """Per day, the rows stored and rejected, and the traffic and latest load among those stored."""
@@ -133,28 +166,85 @@ class StockStore(_CheckedStore):
     """Stock snapshots by marketplace and day, with clean item ids and sizes."""
 
     _UNIT = columns(marketplace=TEXT, dt=DAY)
+    _SOURCE = SCHEMAS["stock_daily"]
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        progress = Progress(spark, f"{output}/stock_progress", extended(self._UNIT, batch=LONG), self._UNIT.names)
+        sums = extended(self._UNIT, row_count=LONG, checksum=CHECKSUM)
+        progress = Progress(spark, f"{output}/stock_progress", extended(sums, batch=LONG), self._UNIT.names)
         super().__init__(spark, f"{output}/stock", "stock_daily", self._UNIT.names, progress)
+        pieces = extended(StructType([*FILE_SCHEMA, *sums]), task=LONG)
+        self._notes = VersionedTable(spark, f"{output}/stock_source_files", pieces)
 
     def ingest(self, stock: DataFrame) -> None:
         """Replace the snapshots that ``stock`` holds, rejected rows included, and leave all others alone."""
+        cleaned = self._cleaned(conform(stock, self._SOURCE, "stock_daily"))
+        self._replace(cleaned, is_scattered(cleaned, self._UNIT.names))
+
+    def refresh(self, stock: DataFrame | SourceFiles, min_share: float = 0) -> DataFrame:
+        """As :meth:`ingest`, but write only the snapshots that differ from the stored ones; see :mod:`snapshots`.
+
+        One that has shrunk to under ``min_share`` of its stored rows is held back, as when the source is halfway
+        through clearing an old day. Returns each snapshot of the source with ``offered_rows``, ``previous_rows`` and
+        the ``action`` taken: added, replaced, unchanged or held_back.
+        """
+        if not 0 <= min_share <= 1:
+            raise ValueError("min_share must be between 0 and 1")
+        source = self._source(stock)
+        plan = source.plan(self._progress.finished(), min_share)
+        actions = dict(plan.groupBy("action").count().collect())
+        if HELD_BACK in actions:
+            log.warning("%d stock snapshots have shrunk in the source, and were held back", actions[HELD_BACK])
+        if ADDED in actions or REPLACED in actions:
+            wanted = plan.where(F.col("action").isin(ADDED, REPLACED)).select(*self._UNIT.names)
+            self._replace(source.rows(wanted), source.is_scattered(wanted))
+        return plan
+
+    def audit(self) -> DataFrame:
+        """Per snapshot, whether table and quarantine hold just what was written. Unreadable rows count as lost."""
+        finished, snapshot = self._progress.finished(), self._UNIT.names
+        found = self._committed(finished, skip_unreadable=True).groupBy(*snapshot).agg(*content(self._SOURCE.names))
+        counts = "written_rows", "row_count AS held_rows"
+        return compare(found, finished, snapshot).selectExpr(*snapshot, *counts, "state")
+
+    def repair(self, stock: DataFrame | SourceFiles) -> DataFrame:
+        """Restore damaged snapshots from ``stock``, and return their rows of the :meth:`audit` that found them.
+
+        Nothing new is loaded. If the source no longer holds one just as it was stored, this fails and changes nothing.
+        """
+        damaged = materialize(self.audit().where(F.col("state") != INTACT))
+        if not damaged.isEmpty():
+            source, wanted = self._source(stock), damaged.select(*self._UNIT.names)
+            sound = source.plan(self._progress.finished()).where(F.col("action") == UNCHANGED)
+            if other := lookup(wanted, sound, wanted.columns, "left_anti", match_nulls=True).first():
+                raise repairs.RepairError(f"the source lacks the stored {other.marketplace} snapshot of {other.dt}")
+            self._replace(source.rows(wanted), source.is_scattered(wanted))
+        return damaged
+
+    @staticmethod
+    def _cleaned(stock: DataFrame) -> DataFrame:
+        return stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size")})
+
+    def _source(self, stock: DataFrame | SourceFiles) -> SnapshotSource:
+        """Sums are taken over rows as they would be stored, so that they can be held against the store's."""
+        if isinstance(stock, SourceFiles):
+            stock = replace(stock, rows=self._cleaned(stock.rows))
+        else:
+            stock = self._cleaned(conform(stock, self._SOURCE, "stock_daily"))
+        return SnapshotSource(stock, self._SOURCE.names, self._notes)
+
+    def _replace(self, cleaned: DataFrame, rebalance: bool) -> None:
         batch = self._progress.begin()
-        reason = F.coalesce(_missing("dt", "item_id"), F.when(F.rtrim("item_id") == "", "empty item_id"))
-        cleaned = stock.withColumns({"item_id": clean_code("item_id"), "size": clean_code("size"), "reason": reason})
-        written = self._write(cleaned, batch, is_scattered(stock, self._UNIT.names))
-        self._progress.commit(written.select(*self._UNIT.names).distinct(), batch)
+        reason = F.coalesce(_missing("dt", "item_id"), F.when(F.col("item_id") == "", "empty item_id"))
+        written = self._write(cleaned.withColumn("reason", reason), batch, rebalance)
+        self._progress.commit(written.groupBy(*self._UNIT.names).agg(*content(self._SOURCE.names)), batch)
 
-    def _read(self) -> DataFrame:
-        return _restore_blank(super()._read(), "marketplace")
+    def _read(self, skip_unreadable: bool = False) -> DataFrame:
+        return _restore_blank(super()._read(skip_unreadable), "marketplace")
 
-    def _committed(self) -> DataFrame:
+    def _current(self, rows: DataFrame, finished: DataFrame) -> DataFrame:
         """Superseded folders are pruned unopened, by a list of one number per marketplace and day."""
         folder = F.xxhash64(*self._UNIT.names, "batch")
-        finished = self._progress.finished()
-        current = finished.agg(F.collect_list(folder)).scalar()
-        return self._progress.committed(self._read().where(F.array_contains(current, folder)), finished)
+        return rows.where(F.array_contains(finished.agg(F.collect_list(folder)).scalar(), folder))
 
     def expired_folders(self) -> DataFrame:
         """Each ``folder`` that a reload has superseded or a stopped load has left, with its snapshot and ``bytes``.

@@ -23,57 +23,51 @@ import logging
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from shelfpulse.functions.sums import or_zero, total, totals
+from shelfpulse.jobs.checksums import CHECKSUM, SUMS, content, row_hash
 from shelfpulse.operators.joins import broadcast_if_small, lookup
 from shelfpulse.sources.frames import empty_frame
-from shelfpulse.sources.schemas import FLAG, LONG, TEXT, TIME, columns, extended
-from shelfpulse.sources.tables import SourceFiles
+from shelfpulse.sources.schemas import DAY, FLAG, LONG, TIME, extended
+from shelfpulse.sources.tables import FILE_SCHEMA, SourceFiles
 from shelfpulse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_FILE_SCHEMA = columns(path=TEXT, size=LONG, modified=LONG)
-# A receipt describes a piece that was read, a file without rows, or (with no path) what a run added to a load.
+# A receipt describes a piece that was read, a file without rows, or (with no path) what a run added to a load and day.
 RECEIPT_SCHEMA = extended(
-    _FILE_SCHEMA,
+    FILE_SCHEMA,
     loaded_at=TIME,
+    dt=DAY,
     row_count=LONG,
-    checksum=DecimalType(38, 0),
+    checksum=CHECKSUM,
     least_hash=LONG,
     greatest_hash=LONG,
     fresh=FLAG,
     corrects=FLAG,
     batch=LONG,
 )
+PIECE = ["path", "loaded_at"]
+FOLDER = ["dt", "batch"]
 
-_FILE = _FILE_SCHEMA.names
-_PIECE = ["path", "loaded_at"]
-_SUMS = ("row_count", "checksum")
-_CONTENT = ["loaded_at", *_SUMS]
+_FILE = FILE_SCHEMA.names
+_CONTENT = ["loaded_at", *SUMS]
 
 
 class AmbiguousLoadError(ValueError):
     """Some rows of a stored load are offered again, and nothing tells whether they are new."""
 
 
-def _row_hash(names: list[str]) -> Column:
-    """Hashes skip nulls, so their places are hashed too."""
-    return F.xxhash64(*names, *(F.isnull(name) for name in names))
-
-
 def _figures(names: list[str]) -> list[Column]:
     """What identifies some rows in any order. The two extreme hashes name rows that any superset must hold."""
-    return [
-        F.count("*").alias("row_count"),
-        F.sum(_row_hash(names).cast("decimal(38, 0)")).alias("checksum"),
-        F.min(_row_hash(names)).alias("least_hash"),
-        F.max(_row_hash(names)).alias("greatest_hash"),
-    ]
+    return [*content(names), F.min(row_hash(names)).alias("least_hash"), F.max(row_hash(names)).alias("greatest_hash")]
+
+
+def _merged_figures() -> list[Column]:
+    return [*totals(*SUMS), F.min("least_hash").alias("least_hash"), F.max("greatest_hash").alias("greatest_hash")]
 
 
-def _of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
+def of_loads(rows: DataFrame, loads: DataFrame, how: str = "left_semi") -> DataFrame:
     return lookup(rows, broadcast_if_small(loads), "loaded_at", how, match_nulls=True)
 
 
@@ -87,32 +81,23 @@ def in_force(rows: DataFrame, receipts: DataFrame) -> DataFrame:
     return lookup(rows, broadcast_if_small(latest), "loaded_at", "left_anti", match_nulls=True, where=is_earlier)
 
 
-def audit_loads(held: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Per load, the ``held`` rows against the count and checksum that were noted when they were written.
-
-    Rows with a ``reason`` are rejected ones. The ``state`` is intact, rows_lost, rows_added or rows_changed.
-    """
-    found = held.groupBy("loaded_at").agg(
-        *_figures(held.drop("reason").columns),
-        F.count("reason").alias("rejected_rows"),
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-    )
-    added = in_force(receipts, receipts).where("path IS NULL")
-    noted = added.selectExpr("loaded_at", "row_count AS written_rows", "checksum AS written_checksum")
-    both = found.unionByName(noted, allowMissingColumns=True).groupBy("loaded_at").agg(
-        *totals(*_SUMS, "rejected_rows", "written_rows", "written_checksum"),
-        *(F.max(name).alias(name) for name in ("first_dt", "last_dt")),
-    )
-    state = (
-        F.when(F.expr("row_count < written_rows"), "rows_lost")
-        .when(F.expr("row_count > written_rows"), "rows_added")
-        .when(F.expr("checksum <> written_checksum"), "rows_changed")
-        .otherwise("intact")
-    )
-    stored = F.expr("row_count - rejected_rows AS stored_rows")
-    counts = "written_rows", stored, "rejected_rows"
-    return both.select("loaded_at", *counts, "first_dt", "last_dt", state.alias("state"))
+def superseded_folders(receipts: DataFrame) -> DataFrame:
+    """The ``dt`` and ``batch`` of each folder all of whose loads a later run has corrected."""
+    added = receipts.where("path IS NULL")
+    return added.select(*FOLDER).subtract(in_force(added, receipts).select(*FOLDER))
+
+
+def current_rows(stored: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The ``stored`` rows :func:`in_force`. Superseded folders are pruned unopened, by a list of their hashes."""
+    if receipts.where("corrects").isEmpty():
+        return stored
+    superseded = superseded_folders(receipts).agg(F.collect_list(F.xxhash64(*FOLDER))).scalar()
+    return in_force(stored.where(~F.array_contains(superseded, F.xxhash64(*FOLDER))), receipts)
+
+
+def additions(written: DataFrame, names: list[str], corrects: bool) -> DataFrame:
+    """The receipts for what a run has ``written`` of each load and day."""
+    return written.groupBy("loaded_at", "dt").agg(*_figures(names), F.lit(corrects).alias("corrects"))
 
 
 class Offer:
@@ -125,8 +110,8 @@ class Offer:
             self._files, self._listing = source, source.listing
             self._rows = source.rows if self._is_first else source.rows_near(self._unread(source.listing))
         else:
-            self._files, self._listing = None, empty_frame(source.sparkSession, _FILE_SCHEMA)
-            self._rows = source.withColumns({field.name: F.lit(None).cast(field.dataType) for field in _FILE_SCHEMA})
+            self._files, self._listing = None, empty_frame(source.sparkSession, FILE_SCHEMA)
+            self._rows = source.withColumns({field.name: F.lit(None).cast(field.dataType) for field in FILE_SCHEMA})
         self._names = self._rows.drop(*_FILE).columns
         by_task = self._rows.withColumn("task", F.spark_partition_id()).groupBy(*_FILE, "loaded_at", "dt", "task")
         self.counts = materialize(by_task.agg(*_figures(self._names)))
@@ -143,21 +128,20 @@ class Offer:
         if self._pieces.isEmpty():
             return None
         doubtful = self._doubtful_loads().where(F.lit(not only_new_rows))
-        plain, changed = _of_loads(self._pieces.where("fresh"), doubtful, "left_anti"), doubtful.where("NOT same")
+        plain, changed = of_loads(self._pieces.where("fresh"), doubtful, "left_anti"), doubtful.where("NOT same")
         has_changes = not changed.isEmpty()
         if self._files is None and not has_changes and plain.isEmpty():
             return None
-        counted = self.counts.select(*_PIECE).distinct()
-        others = materialize(lookup(counted, plain, _PIECE, "left_anti", match_nulls=True))
-        rows = lookup(self._rows_near(plain), broadcast_if_small(others), _PIECE, "left_anti", match_nulls=True)
+        counted = self.counts.select(*PIECE).distinct()
+        others = materialize(lookup(counted, plain, PIECE, "left_anti", match_nulls=True))
+        rows = lookup(self._rows_near(plain), broadcast_if_small(others), PIECE, "left_anti", match_nulls=True)
         rows = rows.drop(*_FILE)
         return rows.unionByName(self._surplus(stored, changed, strict)) if has_changes else rows
 
     def receipts(self, written: DataFrame, corrects: bool = False) -> DataFrame:
         """What to remember once the new rows have been ``written``, by a run that adds to or ``corrects`` loads."""
         read = self._pieces.where("path IS NOT NULL").join(self._unread(self._listing), _FILE, "full")
-        added = written.groupBy("loaded_at").agg(*_figures(self._names), F.lit(corrects).alias("corrects"))
-        return read.unionByName(added, allowMissingColumns=True)
+        return read.unionByName(additions(written, self._names, corrects), allowMissingColumns=True)
 
     def _unread(self, files: DataFrame) -> DataFrame:
         return files.join(self._all_receipts.select(*_FILE), _FILE, "left_anti")
@@ -182,8 +166,7 @@ class Offer:
 
     def _new_pieces(self) -> DataFrame:
         """The pieces of unread files. Of those with one content, as many were moved as have gone from elsewhere."""
-        extremes = F.min("least_hash").alias("least_hash"), F.max("greatest_hash").alias("greatest_hash")
-        pieces = self.counts.groupBy(*_FILE, "loaded_at").agg(*totals(*_SUMS), *extremes)
+        pieces = self.counts.groupBy(*_FILE, "loaded_at").agg(*_merged_figures())
         if self._is_first or self._files is None:
             return pieces.withColumn("fresh", F.lit(True))
         taken = self._receipts.where("fresh").select(*_CONTENT)
@@ -195,29 +178,30 @@ class Offer:
     def _doubtful_loads(self) -> DataFrame:
         """The loads whose fresh pieces may repeat stored rows, and whether source and store hold the ``same``."""
         offered = self._pieces_in_source().groupBy("loaded_at").agg(
-            F.struct(*totals(*_SUMS)).alias("offered"), total("row_count", ~F.col("fresh")).alias("known_rows")
+            F.struct(*totals(*SUMS)).alias("offered"), total("row_count", ~F.col("fresh")).alias("known_rows")
         )
         added = self._receipts.where("path IS NULL")
-        stored = added.groupBy("loaded_at").agg(F.struct(*totals(*_SUMS)).alias("stored"))
+        stored = added.groupBy("loaded_at").agg(F.struct(*totals(*SUMS)).alias("stored"))
         both = lookup(offered, stored, "loaded_at", "inner", match_nulls=True)
         doubtful = both.where("known_rows < least(offered.row_count, stored.row_count)")
         return materialize(doubtful.selectExpr("loaded_at", "offered = stored AS same"))
 
     def _compared(self, stored: DataFrame, loads: DataFrame) -> DataFrame:
         """Each distinct row of ``loads``: how often it is ``fresh``, stored but ``unaccounted`` for, and ``shared``."""
-        pieces = materialize(_of_loads(self._pieces_in_source(), loads))
+        pieces = materialize(of_loads(self._pieces_in_source(), loads))
         rows = self._rows if self._files is None else self._files.rows_near(pieces)
-        rows = lookup(rows, broadcast_if_small(pieces.select(*_PIECE, "fresh")), _PIECE, "inner", match_nulls=True)
+        rows = lookup(rows, broadcast_if_small(pieces.select(*PIECE, "fresh")), PIECE, "inner", match_nulls=True)
         offered = rows.selectExpr(*self._names, "int(fresh) AS fresh", "int(fresh) - 1 AS unaccounted")
-        both = offered.unionByName(_of_loads(stored, loads).selectExpr(*self._names, "0 AS fresh", "1 AS unaccounted"))
+        both = offered.unionByName(of_loads(stored, loads).selectExpr(*self._names, "0 AS fresh", "1 AS unaccounted"))
         unaccounted = F.greatest(total("unaccounted"), F.lit(0)).alias("unaccounted")
         counted = both.groupBy(*self._names).agg(*totals("fresh"), unaccounted)
         return materialize(counted.withColumn("shared", F.least("fresh", "unaccounted")))
 
     def _holding_earlier_pieces(self, compared: DataFrame, overlaps: DataFrame) -> DataFrame:
         """The loads that share as many rows as an earlier piece had, both its extreme rows among them."""
-        shared = compared.where("shared > 0").select("loaded_at", _row_hash(self._names))
-        pieces = lookup(self._receipts, overlaps.select("loaded_at", "shared"), "loaded_at", "inner", match_nulls=True)
+        shared = compared.where("shared > 0").select("loaded_at", row_hash(self._names))
+        pieces = self._receipts.groupBy(*PIECE, "batch").agg(*_merged_figures())
+        pieces = lookup(pieces, overlaps.select("loaded_at", "shared"), "loaded_at", "inner", match_nulls=True)
         for extreme in ("least_hash", "greatest_hash"):
             key = ["loaded_at", extreme]
             pieces = lookup(pieces, shared.toDF(*key), key, "left_semi", match_nulls=True)

@@ -15,11 +15,21 @@ from shelfpulse.plans.common import PARAMS, Data, base_metrics, open_tables
 from shelfpulse.workspace import new_run_folder
 
 
-def stock_snapshot_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Load the daily snapshots into one table with clean keys, and reveal missing days."""
+def _loaded_store(spark: SparkSession, data: Data, output: str | None) -> StockStore:
     store = StockStore(spark, output or new_run_folder(spark, "stock"))
-    store.ingest(open_tables(spark, data)["stock_daily"])
-    return store.summary()
+    tables = open_tables(spark, data)
+    store.refresh(tables.files("stock_daily") or tables["stock_daily"])
+    return store
+
+
+def stock_snapshot_ingest(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load new and changed daily snapshots into one table with clean keys, and reveal missing days."""
+    return _loaded_store(spark, data, output).summary()
+
+
+def stock_snapshot_audit(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Load new and changed snapshots, then check each stored one for rows that were lost, doubled or changed since."""
+    return _loaded_store(spark, data, output).audit()
 
 
 def stock_snapshot_health(spark: SparkSession, data: Data) -> DataFrame:

@@ -163,10 +163,11 @@ class PartitionedTable:
     schema: StructType
     partition_by: Sequence[str]
 
-    def read(self) -> DataFrame:
+    def read(self, skip_unreadable: bool = False) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        options = {"ignoreCorruptFiles": "true"} if skip_unreadable else {}
+        return self.spark.read.load(self.path, "parquet", self.schema, **options).select(*self.schema.names)
 
     def files(self) -> DataFrame:
         """The partition values, ``folder`` and size in ``bytes`` of every file, from the listing alone."""

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.sources import absent_columns, filesystem
 from shelfpulse.sources.frames import conform, require_columns
-from shelfpulse.sources.schemas import SCHEMAS
+from shelfpulse.sources.schemas import LONG, SCHEMAS, TEXT, columns
+
+FILE_SCHEMA = columns(path=TEXT, bytes=LONG, modified=LONG)
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ _PATH_BUCKET = "pmod(xxhash64(path), 16384)"
 
 @dataclass(frozen=True)
 class SourceFiles:
-    """A ``listing`` of a table's files by ``path``, ``size`` and time ``modified``, and its ``rows`` with the same."""
+    """A ``listing`` of a table's files by ``path``, ``bytes`` and time ``modified``, and its ``rows`` with these."""
 
     listing: DataFrame
     rows: DataFrame
@@ -157,7 +159,7 @@ class Tables:
             return None
         identity = [
             F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_size").alias("size"),
+            F.col("_metadata.file_size").alias("bytes"),
             F.unix_micros("_metadata.file_modification_time").alias("modified"),
         ]
         # In this order, a file that lands meanwhile is never listed without its rows.

@@ -9,8 +9,8 @@ import pytest
 
 from shelfpulse.cli import main
 from shelfpulse.jobs.backfill import read_history
-from shelfpulse.jobs.ingest import FunnelStore
-from tests.support import rows_in_files
+from shelfpulse.jobs.ingest import FunnelStore, StockStore
+from tests.support import assert_same_rows, data_files, rows_in_files, spoil
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +43,8 @@ def test_report_options_override_the_settings_file(run, output, tmp_path):
         (["report", "--offset-days", -1], "settings"),
         (["report", "--strict-pages"], "cards"),
         (["photo-audit", "absent.txt"], "photo-audit"),
+        (["ingest", "unit_costs", "--repair"], "ingest"),
+        (["ingest", "stock_daily", "--min-share", 2], "ingest"),
     ],
 )
 def test_failure_names_its_stage_and_exits_non_zero(run, caplog, arguments, stage):
@@ -85,6 +87,15 @@ def test_ingest_of_a_corrected_funnel_export(spark, run, output, tmp_path):
     assert [row.clicks for row in FunnelStore(spark, output).stored().collect()] == [5]
 
 
+@pytest.mark.parametrize(("store", "name"), [(FunnelStore, "funnel"), (StockStore, "stock")])
+def test_repair_of_a_store_with_an_unreadable_file(spark, run, output, store, name):
+    assert run("ingest", f"{name}_daily") == 0
+    rows = store(spark, output).stored().collect()
+    spoil(min(data_files(f"{output}/{name}/status=stored")))
+    assert run("ingest", f"{name}_daily", "--repair") == 0
+    assert_same_rows(store(spark, output).stored().collect(), rows)
+
+
 def test_verdict_stream_keeps_periods_apart(run, output):
     for run_date in ("2026-04-06", "2026-04-13"):
         assert run("stream", "item-verdicts", "--run-date", run_date) == 0
