@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from shelfpulse.llm.license_texts import ALL_RIGHTS_RESERVED, NO_LICENSE, SPDX_TAG
+from shelfpulse.llm.license_texts import ALL_RIGHTS_RESERVED, NO_LICENSE, PROPRIETARY, SPDX_TAG
 from shelfpulse.llm.license_wording import WORD, spelled, words_of
 
 STATED, MODIFIED, DENIED = "stated", "modified", "denied"
@@ -14,7 +14,7 @@ STATED, MODIFIED, DENIED = "stated", "modified", "denied"
 _REACH = 300
 _SENTENCE_END = re.compile(r"[.!?](?=\W*?\s\W*[A-Z])|\n\W*\n")
 _CLAUSE_END = re.compile(r"[.!?;,]\s|\n\W*\n|\n\W*(?=[A-Z][a-z])")
-_FIELD_NAME = re.compile(r"""(?i)licen[cs]e["'*_ \t\r]*[:=\n]""")
+_FIELD_NAME = re.compile(r"""(?i)licen[cs]e(?:["'*_ \t\r]*[:=\n]|-Expression:)|(?<=@)licen[cs]e\s""")
 _OR_LATER = re.compile(
     r"(?i)\+|(?:[^\w.]+(?!only|not?\b)\w+){0,7}?[^\w.]+(?:or|and)\W+(?:at\W+your\W+\w+\W+)?(?:(?:any|a)\W+)?"
     r"(?:later|newer|higher|greater|above)\b"
@@ -24,6 +24,12 @@ _VERSION_OR_VARIANT = re.compile(r"(?i:,? *(?:v\.? ?|version )?\d)| (?!Licen)(?:
 _SPDX_ID = r"[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?"
 _SPDX_TERM = re.compile(rf"""[:("' \t]+({_SPDX_ID})(?:[ \t]+(?:WITH|with)[ \t]+({_SPDX_ID}))?""")
 _SPDX_OPERATOR = re.compile(r"[) \t]+(?:AND|OR|and|or)\b")
+_LIST_SEPARATOR = re.compile(r"""[)"' \t]*(?:,?[ \t]*\b(AND|OR|and|or)\b|[,/])""")
+_LIST_ITEM = re.compile(
+    rf"""[("' \t]*({_SPDX_ID})(?:[ \t]+WITH[ \t]+({_SPDX_ID}))?"""
+    r"""(?=[ \t]*(?:[,/)"'*;\]\r\n]|\.?$|\.\s)|[ \t]+(?:AND|OR|and|or)\b)"""
+)
+_VERSIONED_ID = re.compile(r"\S+-\d+\.\d")
 
 # The patterns below are matched against spelled words.
 _DENIAL = re.compile(
@@ -67,14 +73,18 @@ def _says(pattern: re.Pattern, *texts: str) -> bool:
     return any(pattern.search(spelled(words_of(text))) for text in texts)
 
 
+def _spdx_name(name: str, exception: str | None, known: Mapping[str, str]) -> str:
+    """The current form of an id. Unknown ones stay as they are written."""
+    current = f"{name[:-1]}-or-later" if name.endswith("+") else f"{name}-only"
+    name = known.get(current.lower()) or known.get(name.lower(), name)
+    return f"{name} WITH {exception}" if exception else name
+
+
 def _spdx_expression(text: str, start: int, known: Mapping[str, str]) -> tuple[list[str], int]:
-    """The licenses of the expression at ``start``, and where it ends. Unknown ids stay as they are written."""
+    """The licenses of the expression at ``start``, and where it ends."""
     names, stop = [], start
     while term := _SPDX_TERM.match(text, start):
-        name, exception = term.groups()
-        current = f"{name[:-1]}-or-later" if name.endswith("+") else f"{name}-only"
-        name = known.get(current.lower()) or known.get(name.lower(), name)
-        names.append(f"{name} WITH {exception}" if exception else name)
+        names.append(_spdx_name(*term.groups(), known))
         stop = term.end()
         if not (operator := _SPDX_OPERATOR.match(text, stop)):
             break
@@ -82,6 +92,27 @@ def _spdx_expression(text: str, start: int, known: Mapping[str, str]) -> tuple[l
     return list(dict.fromkeys(names)), stop
 
 
+def _listed_after(text: str, stop: int, next_match: int, known: Mapping[str, str]) -> tuple[list[str], int]:
+    """The further ids of a list such as "MIT AND BUSL-1.1" or "MIT/GPL-3.0", and where the last of them ends.
+
+    An item counts if it is a known id, a custom one, or one with a version after an operator in capitals.
+    """
+    names = []
+    while (separator := _LIST_SEPARATOR.match(text, stop)) and (item := _LIST_ITEM.match(text, separator.end())):
+        is_id = item[1].lower().rstrip("+") in known or item[1].startswith("LicenseRef-")
+        if item.end() > next_match or not (is_id or separator[1] in ("AND", "OR") and _VERSIONED_ID.match(item[1])):
+            break
+        name, stop = _with_later_versions(text, _spdx_name(*item.groups(), known), item.end())
+        names.append(name)
+    return names, stop
+
+
+def _with_later_versions(text: str, name: str, stop: int) -> tuple[str, int]:
+    if name.endswith("-only") and (later := _OR_LATER.match(text, stop, stop + _REACH)):
+        return name.removesuffix("only") + "or-later", later.end()
+    return name, stop
+
+
 def _sentences(text: str) -> list[str]:
     return [sentence for sentence in _SENTENCE_END.split(text) if WORD.search(sentence)]
 
@@ -90,20 +121,22 @@ def _is_limited(license: str, is_vague: bool, before: str, after: str) -> bool:
     """Whether the name goes on, or this sentence or a neighbouring one adds terms that the license does not have."""
     if _LONGER_NAME.match(after) or is_vague and _VERSION_OR_VARIANT.match(after):
         return True
-    if license == ALL_RIGHTS_RESERVED:
+    if license in (ALL_RIGHTS_RESERVED, PROPRIETARY):
         return False
     rest = _SENTENCE_END.split(after)[0]
     nearby = [*_sentences(before)[-2:], rest, *_sentences(after[len(rest) :])[:1]]
     return _says(_PROVISO, rest) or "-NC" not in license and _says(_RESTRICTION, *nearby)
 
 
-def _named(text: str, found: Finding, known: Mapping[str, str]) -> tuple[list[str], int]:
+def _named(text: str, found: Finding, next_match: int, known: Mapping[str, str]) -> tuple[list[str], int]:
     """The licenses that a match names together with the words after it, and where those end."""
     if found.license == SPDX_TAG:
         return _spdx_expression(text, found.stop, known)
-    if found.license.endswith("-only") and (later := _OR_LATER.match(text, found.stop, found.stop + _REACH)):
-        return [found.license.removesuffix("only") + "or-later"], later.end()
-    return [found.license] if found.license != NO_LICENSE else [], found.stop
+    if found.license == NO_LICENSE:
+        return [], found.stop
+    name, stop = _with_later_versions(text, found.license, found.stop)
+    listed, end = _listed_after(text, stop + len("-only") * text.startswith("-only", stop), next_match, known)
+    return list(dict.fromkeys([name, *listed])), end if listed else stop
 
 
 def _claim(text: str, start: int, since: int, last: Finding | None) -> str | None:
@@ -128,7 +161,8 @@ def in_context(text: str, matches: Sequence[tuple[Finding, bool]], known: Mappin
         since = max(last.stop if last else 0, found.start - _REACH)
         if since > found.start or not (status := _claim(text, found.start, since, last)):
             continue
-        names, stop = _named(text, found, known)
+        next_match = matches[number + 1][0].start if number + 1 < len(matches) else len(text)
+        names, stop = _named(text, found, next_match, known)
         following = [other.start for other, _ in matches[number + 1 : number + 2] if other.start >= stop]
         around = text[since : found.start + 2], text[stop : min([stop + _REACH, *following])]
         if status == STATED and (found.similarity < 1 or _is_limited(" ".join(names), is_vague, *around)):

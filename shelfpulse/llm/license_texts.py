@@ -14,13 +14,14 @@ from importlib import resources
 from shelfpulse.llm.license_wording import Template
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+PROPRIETARY = "LicenseRef-Proprietary"
 # Stands for whichever licenses the expression after it names.
 SPDX_TAG = "SPDX-License-Identifier"
 # Marks a passage that sounds like a notice, but is not about the document.
 NO_LICENSE = ""
 
 # How a notice leads up to a name. "License" counts only as a field name, and "or" and "and" only after another notice.
-_UNDER = """<<under|subject to|governed by|covered by|License|or|and>> <<|either|either of|both>>
+_UNDER = """<<under|subject to|governed by|covered by|License <<|OSI Approved>>|or|and>> <<|either|either of|both>>
 <<|the <<terms|terms and conditions|conditions>> of>> <<|either>>"""
 # Names that are also those of other things need a clearer lead.
 _LICENSED_UNDER = "<<licensed under|License|or|and>> <<|the>>"
@@ -48,25 +49,25 @@ _NAMES = {
     "MIT": "<<MIT|MIT Expat|MIT X11|Expat>> License",
     "MIT-0": "<<MIT No Attribution|MIT-0>> License",
     "ISC": "ISC License",
-    "0BSD": "<<Zero-Clause BSD|BSD Zero Clause|0BSD>> License",
+    "0BSD": "<<<<Zero-Clause BSD|BSD Zero Clause|0BSD>> License|0BSD>>",
     "BSD-2-Clause": "<<BSD 2-Clause <<|Simplified>>|2-Clause BSD|two-clause BSD|Simplified BSD>> License",
     "BSD-3-Clause": "<<BSD 3-Clause <<|New or Revised>>|<<3-Clause|three-clause|New|Modified|Revised>> BSD>> License",
     "BSD-4-Clause": "<<BSD 4-Clause|4-Clause BSD|Original BSD>> License",
     "Apache-2.0": "Apache <<<<|Software>> License, <<Version|v|>> 2.0|<<|v>> 2.0 License>>",
     "MPL-1.1": "<<Mozilla Public License,|MPL>> <<version|v|>> 1.1",
     "MPL-2.0": "<<Mozilla Public License,|MPL>> <<version|v|>> 2.0",
-    "EPL-1.0": "Eclipse Public License, <<version|v|>> 1.0",
-    "EPL-2.0": "Eclipse Public License, <<version|v|>> 2.0",
+    "EPL-1.0": "<<Eclipse Public License,|EPL>> <<version|v|>> 1.0",
+    "EPL-2.0": "<<Eclipse Public License,|EPL>> <<version|v|>> 2.0",
     "EUPL-1.2": "<<European Union Public Licence|EUPL>>, <<Version|v|>> 1.2",
-    "BUSL-1.1": "Business Source License <<|version|v>> 1.1",
-    "SSPL-1.0": "Server Side Public License",
-    "BSL-1.0": "Boost Software License, <<Version|v|>> 1.0",
+    "BUSL-1.1": "<<Business Source License|BUSL>> <<|version|v>> 1.1",
+    "SSPL-1.0": "<<Server Side Public License|SSPL <<|v>> 1.0>>",
+    "BSL-1.0": "<<Boost Software License,|BSL>> <<Version|v|>> 1.0",
     "Zlib": "zlib <<|libpng>> License",
     "CC0-1.0": "<<|Creative Commons>> CC0 <<1.0|>>",
     "Unlicense": "Unlicense",
 }
 _FAMILIES = {"Apache": "Apache <<|Software>> License", "BSD": "BSD <<|style>> License", "MPL": "Mozilla Public License"}
-_BARE_NAMES = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause")
+_BARE_NAMES = ("MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause")
 
 # The full texts of short licenses.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -195,7 +196,8 @@ def _full_licenses() -> Iterator[Template]:
 
 
 TEMPLATES = (
-    Template(SPDX_TAG, SPDX_TAG),
+    Template(SPDX_TAG, f"<<{SPDX_TAG}|License-Expression>>"),
+    Template(PROPRIETARY, "License: <<Proprietary|Other/Proprietary|UNLICENSED>>"),
     *(Template(spdx, f"{_UNDER} <<the|a|an|>> {name}") for spdx, name in _NAMES.items()),
     *(Template(family, f"{_UNDER} <<the|a|an|>> {name}", vague=True) for family, name in _FAMILIES.items()),
     *(Template(spdx, f"<<{_LICENSED_UNDER} {spdx}|{spdx} licensed>>", vague=True) for spdx in _BARE_NAMES),

@@ -117,7 +117,7 @@ class _Contest:
     def _first_confirmed(
         self, block: str, ranking: list[int], shares: list[float], confirm: Callable[[Wording], Match | None]
     ) -> _Hit | None:
-        """The best of the first winners that fit. A sibling with all the same words may fit more, and is tried too."""
+        """The best of the first winners that fit. Siblings that may cover it, or cross its edge, are tried too."""
 
         def best_of(numbers: list[int]) -> _Hit | None:
             matches = ((number, confirm(self._wordings[number])) for number in sorted(numbers))
@@ -127,8 +127,10 @@ class _Contest:
         for first in range(0, len(ranking), self._winners):
             winners, rest = ranking[first : first + self._winners], ranking[first + self._winners :]
             if best := best_of(winners):
-                matched = set(block.split()[best.match.start : best.match.stop])
-                siblings = [number for number in rest if matched <= self._wordings[number].vocabulary]
+                words, (start, stop) = block.split(), best.match[:2]
+                edges = (words[edge - 1 : edge + 1] for edge in (start, stop) if 0 < edge < len(words))
+                shared = [words[start:stop], *edges]
+                siblings = [n for n in rest if any(map(self._wordings[n].vocabulary.issuperset, shared))]
                 return best_of(winners + siblings) if siblings else best
         return None
 

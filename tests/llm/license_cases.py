@@ -54,6 +54,20 @@ STATING = {
     "Free for commercial and non-commercial use under the MIT license.": ["MIT"],
     "Like it or not\nReleased under the MIT License": ["MIT"],
     '{"name": "left-shelf", "license": "ISC"}': ["ISC"],
+    '{"license": "Apache-2.0 AND BUSL-1.1"}': ["Apache-2.0", "BUSL-1.1"],
+    '{"license": "(MIT AND LicenseRef-Own)", "private": true}': ["LicenseRef-Own", "MIT"],
+    '{"license": "MIT AND Elastic-2.0 AND SSPL-1.0"}': ["Elastic-2.0", "MIT", "SSPL-1.0"],
+    '{"license": ["MIT", "AGPL-3.0-or-later"]}': ["AGPL-3.0-or-later", "MIT"],
+    '{"license": "EPL-2.0"}': ["EPL-2.0"],
+    '{"license": "UNLICENSED"}': ["LicenseRef-Proprietary"],
+    'license = "MIT/Apache-2.0"': ["Apache-2.0", "MIT"],
+    "License: GPL-2.0-only, 0BSD, LGPL-3.0 or later": ["0BSD", "GPL-2.0-only", "LGPL-3.0-or-later"],
+    "License: MIT or GPL version 2": ["GPL-2.0-only", "MIT"],
+    "License-Expression: MIT AND (GPL-2.0+ OR PSF-2.0)": ["GPL-2.0-or-later", "MIT", "PSF-2.0"],
+    "License :: OSI Approved :: GNU General Public License v3 or later (GPLv3+)": ["GPL-3.0-or-later"],
+    "/** @license MIT */": ["MIT"],
+    "Released under the MIT License, GPL compatible, and Python-3.12.": ["MIT"],
+    "RELEASED UNDER THE MIT LICENSE AND FREE.": ["MIT"],
     "Dual-licensed under the MIT License or the Apache License 2.0, at your option.": ["Apache-2.0", "MIT"],
     "Licensed under the MIT No Attribution License.": ["MIT-0"],
     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["BSD"],
@@ -100,6 +114,8 @@ MODIFYING = {
 SILENT = [
     "This file is not licensed under the MIT License",
     "It isn't available under the GPL v3 or the MIT License.",
+    "This is not under the MIT License, Apache-2.0 or Zlib.",
+    "Run pip install license-expression first, since the license proprietary tools use is unclear.",
     "None of the artwork is covered by the MIT License.",
     "Formerly distributed under the Apache License, Version 2.0.",
     "We compared the MIT License and the Apache License 2.0 in class.",
