@@ -76,15 +76,22 @@ def _encoded(rows: DataFrame, scale: int) -> DataFrame:
     return rows.mapInArrow(encode, f"{rows.schema.toDDL()}, bits array<long>, alignment double, norm double")
 
 
+def _most_promising(estimates: np.ndarray, ceilings: np.ndarray, count: int) -> np.ndarray:
+    """For each ceiling, the ``count`` rows whose estimates are nearest to it. One selection serves all ceilings."""
+    below = estimates[estimates <= ceilings.min()]
+    rows = np.flatnonzero(estimates >= (np.partition(below, -count)[-count] if len(below) > count else -np.inf))
+    if len(rows) <= count:
+        return rows
+    distances = np.abs(estimates[rows] - np.unique(np.minimum(ceilings, estimates.max()))[:, None])
+    return rows[np.unique(np.argpartition(distances, count)[:, :count])]
+
+
 def _best_in_bands(
     lower: np.ndarray, upper: np.ndarray, score: Callable[[np.ndarray], np.ndarray], bands: np.ndarray, places: int
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each band of a least and a greatest score, its first ``places`` rows and their scores."""
     floors, ceilings = bands.T
 
-    def reaching(bars: np.ndarray) -> np.ndarray:
-        return (upper >= bars[:, None]) & (lower <= ceilings[:, None])
-
     def ranked(rows: np.ndarray, bars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         scores = score(rows)
         for bar, ceiling in zip(bars.tolist(), ceilings.tolist(), strict=True):
@@ -92,16 +99,12 @@ def _best_in_bands(
             best = inside[np.argsort(-scores[inside], kind="stable")[:places]]
             yield rows[best], scores[best].astype(np.int64)
 
-    estimates, tried, promising = (lower + upper) / 2, _TRIED_PER_PLACE * places, []
-    for rows, ceiling in zip(map(np.flatnonzero, reaching(floors)), ceilings, strict=True):
-        if len(rows) > tried:
-            rows = rows[np.argpartition(np.abs(estimates[rows] - min(ceiling, estimates.max())), tried)[:tried]]
-        promising.append(rows)
-    bars = floors.copy()
-    for band, (_, scores) in enumerate(ranked(np.unique(np.concatenate(promising)), floors)):
+    bars, promising = floors.copy(), _most_promising((lower + upper) / 2, ceilings, _TRIED_PER_PLACE * places)
+    for band, (_, scores) in enumerate(ranked(promising, floors)):
         if len(scores) == places:
             bars[band] = scores[-1]
-    return list(ranked(np.flatnonzero(reaching(bars).any(axis=0)), bars))
+    reaching = (upper >= bars[:, None]) & (lower <= ceilings[:, None])
+    return list(ranked(np.flatnonzero(reaching.any(axis=0)), bars))
 
 
 class _Part:

@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from shelfpulse.llm import bit_codes
-from shelfpulse.llm.hard_negatives import _ANY_SCORE, _best_in_bands, mine_hard_negatives
+from shelfpulse.llm.hard_negatives import _ANY_SCORE, _best_in_bands, _most_promising, mine_hard_negatives
 from tests.llm.support import embeddings
 from tests.support import assert_same_rows, final_plan
 
@@ -68,6 +68,13 @@ def test_most_rows_are_never_scored_when_the_best_stand_out():
     assert sorted(best) == [*range(6)] and len(scored) < 500
 
 
+@pytest.mark.parametrize("rows", [0, 5, 2000])
+def test_the_rows_tried_first_are_those_nearest_to_each_ceiling(rows):
+    estimates, ceilings = np.random.default_rng(3).normal(0, 100, rows), np.array([10**6, 150, 150, 20])
+    nearest = {row for ceiling in ceilings for row in np.argsort(np.abs(estimates - ceiling))[:8]}
+    assert _most_promising(estimates, ceilings, 8).tolist() == sorted(nearest)
+
+
 @pytest.mark.parametrize(("dimension", "part_components"), [(3, 1 << 20), (130, 2000)])
 def test_triplets_equal_brute_force_however_the_work_is_cut(spark, dimension, part_components):
     rows = clustered(400, dimension)
