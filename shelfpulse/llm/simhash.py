@@ -66,6 +66,14 @@ def _segment_values(bounds: list[int]) -> Column:
     return F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Mark a ``table`` that grows with the corpus, so that a join never broadcasts it.
+
+    Spark judges it by its compressed files, and does not count the rows that an explode adds to them.
+    """
+    return table.hint("merge")
+
+
 def _cell_pairs(cells: DataFrame, bounds: list[int]) -> DataFrame:
     """Pairs of cells whose values differ in at most one bit. A cell is all fingerprints with one segment value."""
     edges = F.lit(bounds)
@@ -74,7 +82,7 @@ def _cell_pairs(cells: DataFrame, bounds: list[int]) -> DataFrame:
     variants = variants.withColumn("signature", F.expr("value & ~shiftleft(1L, wildcard)"))
     as_other = [F.col("value").alias("other_value"), F.col("tiles").alias("other_tiles")]
     bit_is_set = F.col("value") != F.col("signature")
-    with_bit = variants.where(bit_is_set).select("wildcard", "signature", *as_other)
+    with_bit = _shuffled(variants.where(bit_is_set).select("wildcard", "signature", *as_other))
     one_apart = variants.where(~bit_is_set).join(with_bit, ["wildcard", "signature"]).drop("wildcard", "signature")
     return one_apart.unionByName(cells.where("members > 1").select(*_CELL, "tiles", *as_other))
 
@@ -111,9 +119,9 @@ def link_fingerprints(
     tiles = lookup(members, cells.where("tiles > 1"), _CELL).groupBy(*_CELL, tile)
     tiles = scratch.store(tiles.agg(F.collect_list("fingerprint").alias("left")))
 
-    other_tiles = tiles.toDF("segment", "other_value", "other_tile", "right")
+    other_tiles = _shuffled(tiles.toDF("segment", "other_value", "other_tile", "right"))
     pairs = _cell_pairs(cells, bounds).withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    pairs = lookup(pairs, tiles, [*_CELL, "tile"], "inner")
+    pairs = lookup(pairs, _shuffled(tiles), [*_CELL, "tile"], "inner")
     pairs = pairs.selectExpr("*", "explode(sequence(if(value = other_value, tile, 0), other_tiles - 1)) AS other_tile")
     pairs = lookup(pairs, other_tiles, ["segment", "other_value", "other_tile"], "inner")
     groups = connected_components(_verified(pairs, max_distance), "left", "right")

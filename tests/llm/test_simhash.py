@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from shelfpulse.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components
+from shelfpulse.workspace import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, frame
 
@@ -73,5 +76,22 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(4, text + " more"), (None, prose(2, 60))])
 
 
+def join_keys(plan: str, kind: str) -> set[str]:
+    return {key for line in plan.splitlines() if kind in line for key in re.findall(r"(\w+)#\d", line)}
+
+
+def plans_of(store) -> str:
+    return "\n".join(call.args[1]._jdf.queryExecution().executedPlan().toString() for call in store.call_args_list)
+
+
+def test_signatures_and_tiles_are_not_broadcast_however_small_their_files(spark):
+    docs = documents(spark, [(n, prose(n % 5, 60)) for n in range(10)])
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [0, 1, 2, 3, 4]
+    plans, index_keys = plans_of(store), {"signature", "tile", "other_tile"}
+    assert not index_keys & join_keys(plans, "BroadcastHashJoin")
+    assert index_keys <= join_keys(plans, "SortMergeJoin")
+
+
 def test_no_documents(spark):
     assert simhash_components(documents(spark, [])).count() == 0
