@@ -136,10 +136,11 @@ def _components(rows: DataFrame, shingle_words: int, max_distance: int) -> DataF
     prints = scratch.store(_fingerprints(rows, shingle_words))
     firsts = F.min("row_key").alias("first_key"), F.min("doc_id").alias("component_id")
     distinct = scratch.store(prints.groupBy("fingerprint").agg(*firsts))
-    linked = lookup(distinct, link_fingerprints(distinct, max_distance), "fingerprint")
+    linked = lookup(distinct, _shuffled(link_fingerprints(distinct, max_distance)), "fingerprint")
     linked = scratch.store(linked.withColumn("root", F.coalesce("root", "fingerprint")), replacing=distinct)
     heads = linked.groupBy("root").agg(*(F.min(name).alias(name) for name in ("first_key", "component_id")))
-    return lookup(prints, lookup(linked.select("fingerprint", "root"), heads, "root"), "fingerprint")
+    groups = lookup(linked.select("fingerprint", "root"), _shuffled(heads), "root")
+    return lookup(prints, _shuffled(groups), "fingerprint")
 
 
 def simhash_components(

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from shelfpulse.llm.simhash import drop_near_duplicates, link_fingerprints, simhash_components
 from shelfpulse.workspace import Scratch
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 
 def signed(value: int) -> int:
@@ -93,5 +93,13 @@ def test_signatures_and_tiles_are_not_broadcast_however_small_their_files(spark)
     assert index_keys <= join_keys(plans, "SortMergeJoin")
 
 
+def test_documents_get_their_groups_without_a_broadcast_of_all_fingerprints(spark):
+    with patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store:
+        groups = simhash_components(documents(spark, [(n, prose(n % 5, 60)) for n in range(10)]))
+    assert "Broadcast" not in final_plan(groups)
+    assert "fingerprint" not in join_keys(plans_of(store), "BroadcastHashJoin")
+    assert_same_rows(groups.select("doc_id", "component_id").collect(), [(n, n % 5) for n in range(10)])
+
+
 def test_no_documents(spark):
     assert simhash_components(documents(spark, [])).count() == 0
