@@ -22,7 +22,7 @@ from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import lookup
 from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
-from shelfpulse.sources.stores import PartitionedTable, VersionedTable, is_scattered, makes_small_files
+from shelfpulse.sources.stores import Layout, PartitionedTable, VersionedTable
 from shelfpulse.sources.tables import FILE_SCHEMA, SourceFiles
 from shelfpulse.workspace import materialize
 
@@ -70,10 +70,10 @@ class _CheckedStore:
         finished = self._progress.finished() if finished is None else finished
         return self._progress.committed(self._current(self._read(skip_unreadable), finished), finished)
 
-    def _write(self, rows: DataFrame, batch: Batch, rebalance: bool) -> DataFrame:
+    def _write(self, rows: DataFrame, batch: Batch, layout: Layout) -> DataFrame:
         """Write rows, of which those with a ``reason`` are rejected, and return what was written."""
         status = F.when(F.col("reason").isNull(), STORED).otherwise(REJECTED)
-        self._table.replace_partitions(batch.stamp(rows).withColumn("status", status), rebalance)
+        self._table.load(batch.stamp(rows).withColumn("status", status), layout)
         return self._read().where((F.col("batch") == batch.number) & (F.col("attempt") == batch.attempt))
 
 
@@ -118,7 +118,7 @@ class FunnelStore(_CheckedStore):
         repair = repairs.Repair(self._committed(receipts, skip_unreadable=True).drop("status", "reason"), receipts)
         if not repair.loads.isEmpty():
             rows, batch = repair.rows(self._declared(funnel)), self._progress.begin()
-            written = self._write(self._judged(rows), batch, is_scattered(rows, ["dt"]))
+            written = self._write(self._judged(rows), batch, Layout.of(rows, ["dt"]))
             self._progress.commit(repair.receipts(written), batch)
         return repair.loads.drop("checksum")
 
@@ -141,7 +141,7 @@ class FunnelStore(_CheckedStore):
         if rows is None:
             return
         batch = self._progress.begin()
-        written = self._write(self._judged(rows), batch, makes_small_files(offer.counts, ["dt"]))
+        written = self._write(self._judged(rows), batch, Layout.from_counts(offer.counts, ["dt"]))
         self._progress.commit(offer.receipts(written, corrects), batch)
 
     def _current(self, rows: DataFrame, finished: DataFrame) -> DataFrame:
@@ -178,7 +178,7 @@ class StockStore(_CheckedStore):
     def ingest(self, stock: DataFrame) -> None:
         """Replace the snapshots that ``stock`` holds, rejected rows included, and leave all others alone."""
         cleaned = self._cleaned(conform(stock, self._SOURCE, "stock_daily"))
-        self._replace(cleaned, is_scattered(cleaned, self._UNIT.names))
+        self._replace(cleaned, Layout.of(cleaned, self._UNIT.names))
 
     def refresh(self, stock: DataFrame | SourceFiles, min_share: float = 0) -> DataFrame:
         """As :meth:`ingest`, but write only the snapshots that differ from the stored ones; see :mod:`snapshots`.
@@ -196,7 +196,7 @@ class StockStore(_CheckedStore):
             log.warning("%d stock snapshots have shrunk in the source, and were held back", actions[HELD_BACK])
         if ADDED in actions or REPLACED in actions:
             wanted = plan.where(F.col("action").isin(ADDED, REPLACED)).select(*self._UNIT.names)
-            self._replace(source.rows(wanted), source.is_scattered(wanted))
+            self._replace(source.rows(wanted), source.layout(wanted))
         return plan
 
     def audit(self) -> DataFrame:
@@ -217,7 +217,7 @@ class StockStore(_CheckedStore):
             sound = source.plan(self._progress.finished()).where(F.col("action") == UNCHANGED)
             if other := lookup(wanted, sound, wanted.columns, "left_anti", match_nulls=True).first():
                 raise repairs.RepairError(f"the source lacks the stored {other.marketplace} snapshot of {other.dt}")
-            self._replace(source.rows(wanted), source.is_scattered(wanted))
+            self._replace(source.rows(wanted), source.layout(wanted))
         return damaged
 
     @staticmethod
@@ -232,10 +232,10 @@ class StockStore(_CheckedStore):
             stock = self._cleaned(conform(stock, self._SOURCE, "stock_daily"))
         return SnapshotSource(stock, self._SOURCE.names, self._notes)
 
-    def _replace(self, cleaned: DataFrame, rebalance: bool) -> None:
+    def _replace(self, cleaned: DataFrame, layout: Layout) -> None:
         batch = self._progress.begin()
         reason = F.coalesce(_missing("dt", "item_id"), F.when(F.col("item_id") == "", "empty item_id"))
-        written = self._write(cleaned.withColumn("reason", reason), batch, rebalance)
+        written = self._write(cleaned.withColumn("reason", reason), batch, layout)
         self._progress.commit(written.groupBy(*self._UNIT.names).agg(*content(self._SOURCE.names)), batch)
 
     def _read(self, skip_unreadable: bool = False) -> DataFrame:
@@ -299,7 +299,7 @@ class CostStore:
         set_aside = costs.withColumns({"reason": _missing(*COST_DAY), "load": load_name}).where("reason IS NOT NULL")
         run_together(
             costs.sparkSession,
-            lambda: self._table.replace_partitions(rows_of_loads(costs, newer), is_scattered(costs, COST_DAY)),
+            lambda: self._table.load(rows_of_loads(costs, newer), Layout.of(costs, COST_DAY)),
             lambda: self._quarantine.replace_partitions(set_aside),
         )
 

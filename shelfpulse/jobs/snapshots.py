@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.jobs.checksums import INTACT, SUMS, compare, content
 from shelfpulse.operators.joins import broadcast_if_small, lookup
-from shelfpulse.sources.stores import VersionedTable, makes_small_files
+from shelfpulse.sources.stores import Layout, VersionedTable
 from shelfpulse.sources.tables import FILE_SCHEMA, SourceFiles
 from shelfpulse.workspace import materialize
 
@@ -62,9 +62,9 @@ class SnapshotSource:
             rows = self._source.where(F.col("dt").isNull() | (F.col("dt") >= first_day))
         return _of_snapshots(rows, broadcast_if_small(snapshots)).select(*self._names)
 
-    def is_scattered(self, snapshots: DataFrame) -> bool:
-        """Whether writing the rows of ``snapshots`` as they lie would give small files."""
-        return makes_small_files(_of_snapshots(self._pieces, snapshots), SNAPSHOT)
+    def layout(self, snapshots: DataFrame) -> Layout:
+        """How the rows of ``snapshots`` lay in the tasks that counted them."""
+        return Layout.from_counts(_of_snapshots(self._pieces, snapshots), SNAPSHOT)
 
     def _counted(self, rows: DataFrame, *by: str) -> DataFrame:
         by_task = rows.withColumn("task", F.spark_partition_id()).groupBy(*by, *SNAPSHOT, "task")

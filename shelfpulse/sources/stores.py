@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfpulse.functions.sums import or_zero, total, totals
 from shelfpulse.operators.joins import broadcast_if_small, lookup
+from shelfpulse.operators.tasks import fits_one_task, spread_in_order
 from shelfpulse.sources import filesystem
 from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import LONG, TEXT, extended
@@ -154,6 +156,31 @@ class VersionedTable:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
 
+class Layout(NamedTuple):
+    """How a load lies in its tasks: all its rows, those of the fullest task, and the files that they would write."""
+
+    row_count: int
+    fullest_task: int
+    files: int
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, partition_by: Sequence[str]) -> Layout:
+        """From rows that tell a ``task``, the partition columns and a ``row_count``."""
+        files = counts.groupBy(*partition_by, "task").agg(*totals("row_count"))
+        tasks = files.groupBy("task").agg(*totals("row_count"), F.count("*").alias("files"))
+        return cls(*tasks.agg(total("row_count"), or_zero(F.max("row_count")), total("files")).first())
+
+    @classmethod
+    def of(cls, rows: DataFrame, partition_by: Sequence[str]) -> Layout:
+        """Only the partition columns of ``rows`` are read."""
+        counts = rows.select(*partition_by, F.spark_partition_id().alias("task"), F.lit(1).alias("row_count"))
+        return cls.from_counts(counts, partition_by)
+
+    @property
+    def is_scattered(self) -> bool:
+        return self.row_count < MIN_ROWS_PER_FILE * max(self.files, 1)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A plain partitioned table, in which a write replaces only the partitions it has rows for."""
@@ -186,11 +213,17 @@ class PartitionedTable:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
+    def load(self, rows: DataFrame, layout: Layout) -> None:
+        """As :meth:`replace_partitions`, with a shuffle only where the ``layout`` of ``rows`` calls for one.
 
-def makes_small_files(counts: DataFrame, partition_by: Sequence[str]) -> bool:
-    """As :func:`is_scattered`, from rows that tell a ``task``, the partition columns and a ``row_count``."""
-    files = counts.groupBy(*partition_by, "task").agg(F.sum("row_count").alias("row_count"))
-    return (files.agg(F.avg("row_count")).first()[0] or 0) < MIN_ROWS_PER_FILE
+        A task sorts all its rows by partition before it writes any, even if they come in that order. So besides a load
+        that would give small files, one with overfull tasks is shuffled too.
+        """
+        if fits_one_task(layout.fullest_task):
+            self.replace_partitions(rows, layout.is_scattered)
+        else:
+            rows = conform(rows, self.schema, self.path)
+            self.replace_partitions(spread_in_order(rows, layout.row_count, *self.partition_by), rebalance=False)
 
 
 def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
@@ -198,5 +231,4 @@ def is_scattered(rows: DataFrame, partition_by: Sequence[str]) -> bool:
 
     A large load usually comes day by day, and can then be written without any shuffle.
     """
-    counts = rows.select(*partition_by, F.spark_partition_id().alias("task"), F.lit(1).alias("row_count"))
-    return makes_small_files(counts, partition_by)
+    return Layout.of(rows, partition_by).is_scattered
