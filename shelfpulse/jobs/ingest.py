@@ -20,6 +20,7 @@ from shelfpulse.jobs.stages import run_together
 from shelfpulse.operators.costs import COST_DAY, latest_loads, rows_of_loads
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import lookup
+from shelfpulse.operators.tasks import spread
 from shelfpulse.sources.frames import conform, empty_frame
 from shelfpulse.sources.schemas import AMOUNT, DAY, LONG, SCHEMAS, TEXT, TIME, columns, extended
 from shelfpulse.sources.stores import Layout, PartitionedTable, VersionedTable
@@ -261,7 +262,8 @@ class StockStore(_CheckedStore):
     def summary(self) -> DataFrame:
         """Per snapshot, what was stored and rejected; ``days_since_previous`` above 1 reveals a missing one."""
         snapshot = self._UNIT.names
-        stored = self.stored().groupBy(*snapshot).agg(
+        row_count = self._progress.finished().agg(total("row_count")).first()[0]
+        stored = spread(self.stored(), row_count, *snapshot, "item_id").groupBy(*snapshot).agg(
             F.count("*").alias("stored_rows"),
             F.count_distinct("item_id").alias("item_count"),
             total("qty").alias("total_qty"),

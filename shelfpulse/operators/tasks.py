@@ -22,6 +22,14 @@ def _task_count(rows: DataFrame, row_count: int) -> int:
     return max(math.ceil(row_count / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
+    """Deal up to ``row_count`` rows by ``keys``, to a task for every :data:`ROWS_PER_TASK` of them.
+
+    An aggregate on these keys then needs no shuffle of its own, and holds no groups in the tasks that read the source.
+    """
+    return rows if fits_one_task(row_count) else rows.repartition(_task_count(rows, row_count), *keys)
+
+
 def spread_in_order(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """Cut up to ``row_count`` rows into ranges of ``keys``, each about :data:`ROWS_PER_TASK` rows at most.
 

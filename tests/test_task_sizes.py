@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ import pytest
 
 from shelfpulse.jobs.ingest import StockStore
 from shelfpulse.plans.registry import all_queries, check_sql
-from tests.support import assert_matches_sql, data_files
+from tests.support import assert_matches_sql, data_files, final_plan, sql_rows
 
 FEW_ROWS = 20
 
@@ -19,6 +21,18 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("shelfpulse.operators.tasks.ROWS_PER_TASK", FEW_ROWS)
 
 
+def assert_spread_before_grouping(plan: str, row_count: int) -> None:
+    """Rows are dealt by item to enough tasks, and nothing before that holds a group per item or listing and day."""
+    dealt = re.search(r"hashpartitioning\([^)]*item_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert dealt and int(dealt[1]) >= math.ceil(row_count / FEW_ROWS)
+    for keys in re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan[dealt.end() :]):
+        assert not ("_id#" in keys and "dt#" in keys)
+
+
+def usable_stock_rows(data_dir: str) -> int:
+    return len(sql_rows(data_dir, "FROM stock_daily WHERE dt IS NOT NULL AND rtrim(item_id) <> ''"))
+
+
 def test_snapshot_read_by_one_task_is_sorted_and_written_by_several(spark, output):
     stock = spark.range(0, 1_500_000, 1, 1).selectExpr(
         "string(id) AS item_id",
@@ -40,3 +54,9 @@ def test_snapshot_read_by_one_task_is_sorted_and_written_by_several(spark, outpu
 @pytest.mark.parametrize("name", ["stock_snapshot_audit", "funnel_ingest", "cost_history_merge"])
 def test_spread_loads_keep_null_and_repeated_rows(spark, awkward_dir, small_tasks, name):
     assert_matches_sql(all_queries()[name](spark, awkward_dir), awkward_dir, check_sql(name))
+
+
+def test_stored_items_are_counted_in_tasks_of_bounded_size(spark, awkward_dir, small_tasks):
+    summary = all_queries()["stock_snapshot_ingest"](spark, awkward_dir)
+    assert_spread_before_grouping(final_plan(summary), usable_stock_rows(awkward_dir))
+    assert_matches_sql(summary, awkward_dir, check_sql("stock_snapshot_ingest"))
