@@ -15,6 +15,7 @@ from shelfpulse.operators.costs import net_cost
 from shelfpulse.operators.funnel import COUNTERS
 from shelfpulse.operators.joins import broadcast_if_small, lookup, with_keys
 from shelfpulse.operators.stock import clean_stock
+from shelfpulse.operators.tasks import spread
 from shelfpulse.workspace import materialize
 
 _KEYS = ("item_id", "dt")
@@ -24,10 +25,12 @@ _CARRIED = ("price", "unit_cost")
 
 def _traffic(funnel: DataFrame, listing_items: DataFrame) -> DataFrame:
     ordered = F.col("orders") > 0
-    by_listing = with_keys(funnel, "listing_id", "dt").groupBy("listing_id", "dt").agg(
-        *totals(*COUNTERS),
-        total("orders", ordered).alias("priced_orders"),
-        F.sum(F.when(ordered, F.col("order_amount"))).alias("order_amount"),
+    by_listing = with_keys(funnel, "listing_id", "dt").select(
+        "listing_id",
+        "dt",
+        *COUNTERS,
+        F.when(ordered, F.col("orders")).alias("priced_orders"),
+        F.when(ordered, F.col("order_amount")).alias("order_amount"),
     )
     return lookup(by_listing, listing_items, "listing_id", "inner").drop("listing_id")
 
@@ -50,7 +53,8 @@ def item_days(
     costs = cost_history.select(*_KEYS, net_cost().alias("unit_cost")).where(F.col("unit_cost") > 0)
     parts = _traffic(funnel, listing_items), clean_stock(stock).select(*_KEYS, "qty"), documents, costs
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
-    days = with_keys(stacked, *_KEYS).groupBy(*_KEYS).agg(
+    row_count = reduce(DataFrame.union, (rows.select("dt") for rows in (funnel, stock, documents, costs))).count()
+    days = spread(with_keys(stacked, *_KEYS), row_count, *_KEYS).groupBy(*_KEYS).agg(
         *totals(*COUNTERS, "net_units", "qty"),
         *(money(total(name)).alias(name) for name in _AMOUNTS),
         ratio(F.sum("order_amount").cast("double"), F.sum("priced_orders")).alias("price"),
@@ -59,7 +63,8 @@ def item_days(
     )
 
     so_far = Window.partitionBy("item_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    days = days.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in _CARRIED})
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in _CARRIED}
+    days = spread(days, row_count, "item_id").withColumns(carried)
     snapshots = materialize(stock.select("dt", F.lit(True).alias("has_snapshot")).distinct())
     stock_qty = F.when(F.col("has_snapshot"), F.col("qty")).alias("stock_qty")
     dated = lookup(days.where("has_activity"), broadcast_if_small(snapshots), "dt")

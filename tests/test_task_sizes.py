@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.jobs.ingest import StockStore
+from shelfpulse.plans.finance import queries as finance
 from shelfpulse.plans.registry import all_queries, check_sql
 from tests.support import assert_matches_sql, data_files, final_plan, sql_rows
 
@@ -60,3 +62,12 @@ def test_stored_items_are_counted_in_tasks_of_bounded_size(spark, awkward_dir, s
     summary = all_queries()["stock_snapshot_ingest"](spark, awkward_dir)
     assert_spread_before_grouping(final_plan(summary), usable_stock_rows(awkward_dir))
     assert_matches_sql(summary, awkward_dir, check_sql("stock_snapshot_ingest"))
+
+
+def test_item_days_are_summed_and_carried_forward_in_tasks_of_bounded_size(spark, awkward_dir, small_tasks):
+    with patch.object(finance, "export_item_days", side_effect=finance.export_item_days) as export:
+        mart = finance.item_daily_mart(spark, awkward_dir)
+    windowed, _, summed = final_plan(export.call_args.args[0]).partition("HashAggregate")
+    for plan in (windowed, summed):
+        assert_spread_before_grouping(plan, mart.count())
+    assert_matches_sql(mart, awkward_dir, check_sql("item_daily_mart"))
