@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.sums import total
 from shelfpulse.functions.text import clean_code
 from shelfpulse.operators.joins import lookup, with_keys
+from shelfpulse.operators.tasks import spread
 from shelfpulse.workspace import materialize
 
 FIRST, PARTIAL, DOUBLED, WHOLE = "first", "partial", "doubled", "whole"
@@ -33,7 +34,7 @@ def _lower_median(value: Column, earlier: WindowSpec) -> Column:
 def warehouse_snapshots(stock: DataFrame) -> DataFrame:
     """Rows, items and units per marketplace, warehouse and day. Rows without a day or an item do not count."""
     rows = with_keys(stock, "dt").withColumn("item_id", clean_code("item_id")).where(F.col("item_id") != "")
-    return rows.groupBy(*_WAREHOUSE, "dt").agg(
+    return spread(rows, stock.count(), *_WAREHOUSE, "dt", "item_id").groupBy(*_WAREHOUSE, "dt").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("item_id").alias("item_count"),
         total("qty").alias("total_qty"),

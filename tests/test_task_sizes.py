@@ -10,7 +10,9 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from shelfpulse import Tables
 from shelfpulse.jobs.ingest import StockStore
+from shelfpulse.operators.snapshot_health import snapshot_health, warehouse_snapshots
 from shelfpulse.plans.finance import queries as finance
 from shelfpulse.plans.registry import all_queries, check_sql
 from tests.support import assert_matches_sql, data_files, final_plan, sql_rows
@@ -71,3 +73,9 @@ def test_item_days_are_summed_and_carried_forward_in_tasks_of_bounded_size(spark
     for plan in (windowed, summed):
         assert_spread_before_grouping(plan, mart.count())
     assert_matches_sql(mart, awkward_dir, check_sql("item_daily_mart"))
+
+
+def test_items_of_warehouses_are_counted_in_tasks_of_bounded_size(spark, awkward_dir, small_tasks):
+    stock = Tables(spark, awkward_dir)["stock_daily"]
+    assert_spread_before_grouping(final_plan(warehouse_snapshots(stock)), usable_stock_rows(awkward_dir))
+    assert_matches_sql(snapshot_health(stock), awkward_dir, check_sql("stock_snapshot_health"))
